@@ -1,0 +1,34 @@
+"""Spark session defaults, and a way to run independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# These only tune speed. Results are the same in any session, whatever its time zone or ANSI mode.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("stayledger").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If one fails, its error is raised after the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

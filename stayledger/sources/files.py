@@ -1,0 +1,58 @@
+"""Small-file and folder operations on whatever file system the session can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a local disk, HDFS or an object store, handled through Spark's Hadoop client."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Nothing is ever replaced."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")

@@ -1,0 +1,56 @@
+"""Intermediate results on shared storage, where they outlive the loss of any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from stayledger.sources.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Written(NamedTuple):
+    """Rows as read back from where they were written, their number, and figures taken during the write."""
+
+    rows: DataFrame
+    row_count: int
+    figures: dict[str, Any]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the cluster's checkpoint directory that lasts until the application ends."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.gettempdir()
+    folder = f"{root.rstrip('/')}/stayledger-{purpose}-{uuid.uuid4().hex}"
+    Location(spark, folder).make_temporary_folder()
+    return folder
+
+
+def write_new(rows: DataFrame, folder: str, **figures: Column) -> Written:
+    """Write ``rows`` to a Parquet folder that does not exist yet, computing the aggregates ``figures`` on the way.
+
+    The figures are taken in the writing stage, whose tasks Spark counts once however often they are retried.
+    """
+    observation = Observation()
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates).write.parquet(folder)
+    seen = observation.get
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.pop("row_count"), seen)
+
+
+def write_scratch(rows: DataFrame, **figures: Column) -> Written:
+    """:func:`write_new` into a scratch folder."""
+    return write_new(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **figures)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once. The result has no lineage, and the optimizer knows its true size."""
+    return write_scratch(rows).rows
