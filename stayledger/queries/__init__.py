@@ -31,7 +31,11 @@ def catalogue() -> dict[str, Query]:
 def plain_sql(query: Query) -> str | None:
     """One DuckDB statement over the export tables that returns what ``query`` does; None if it has none."""
     own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_name("shared_views.sql")
-    return f"{shared.read_text(encoding='utf-8')}\nSELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_shared_views(own.read_text(encoding="utf-8"), own.parent) if own.exists() else None
+
+
+def with_shared_views(statement: str, *folders: Path) -> str:
+    """``statement``, preceded by the views in the ``shared_views.sql`` of this package and of ``folders``."""
+    files = (folder / "shared_views.sql" for folder in (Path(__file__).parent, *folders))
+    views = ",\n".join(file.read_text(encoding="utf-8") for file in files if file.exists())
+    return f"{views}\nSELECT * FROM (\n{statement})"
