@@ -45,6 +45,7 @@ def unquoted(field: Column) -> Column:
 
 
 def is_null_marker(cell: Column) -> Column:
+    """The unquoted cell says that there is no value."""
     return cell.isin(*NULL_MARKERS)
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import seconds_between, time_literal
+from stayledger.functions.clock import day_literal, seconds_between, time_literal
 from stayledger.schemas import DATE, LONG, TOTAL
 
 # The statuses of a stay that took place, and those of a booking that was lost.
@@ -22,19 +22,33 @@ def took_place() -> Column:
     return F.col("status").isin(*OCCUPYING_STATUSES)
 
 
+def is_lost() -> Column:
+    """The booking was cancelled, or the guest never came."""
+    return F.col("status").isin(*LOST_STATUSES)
+
+
+def is_checked_in() -> Column:
+    """The guest is in the hotel now: checked in, and without a checkout."""
+    return (F.col("status") == CHECKED_IN) & F.col("checkout_datetime").isNull()
+
+
 def has_checkin() -> Column:
+    """The row has a check-in time, actual or planned."""
     return F.col("checkin_datetime").isNotNull()
 
 
 def checkin_date() -> Column:
+    """The day of arrival."""
     return F.col("checkin_datetime").cast(DATE)
 
 
 def checkout_date() -> Column:
+    """The day of departure."""
     return F.col("checkout_datetime").cast(DATE)
 
 
 def checkin_month() -> Column:
+    """The first day of the month of arrival."""
     return F.trunc(checkin_date(), "month")
 
 
@@ -65,6 +79,12 @@ def stay_seconds(as_of: datetime) -> Column:
     return seconds_between(F.col("checkin_datetime"), stay_end(as_of))
 
 
+def calendar_nights(open_until: date) -> Column:
+    """Nights from the day of arrival to that of departure, or to ``open_until`` for an open stay; at least one."""
+    departure = F.coalesce(checkout_date(), day_literal(open_until))
+    return F.greatest(F.datediff(departure, checkin_date()), F.lit(1))
+
+
 def billed_nights(days: Column) -> Column:
     """Every day begun is billed as a night, and every stay at least one."""
     return F.greatest(F.ceil(days).cast(LONG), F.lit(1))

@@ -49,7 +49,8 @@ def digits(text: Column | str) -> Column:
 
 def folded(text: Column | str) -> Column:
     """Only the letters and digits of ``text``, in lower case and without accents, composed or not."""
-    plain = F.translate(F.lower(text), *_accent_table())
+    is_ascii = F.length(text) == F.octet_length(text)
+    plain = F.when(is_ascii, F.lower(text)).otherwise(F.translate(F.lower(text), *_accent_table()))
     return F.regexp_replace(plain, rf"{_ACCENTS}|[^\p{{L}}\p{{M}}\p{{N}}]", "")
 
 

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.money import or_zero
 from stayledger.functions.stay import CHECKED_OUT, checkin_date, checkout_date
 from stayledger.functions.text import code, or_unknown
 from stayledger.models.peers import PeerGroups
 from stayledger.operators.ordered import with_rank
+from stayledger.schemas import AMOUNT, INT
 from stayledger.sources.scratch import materialize
 
+# A score from which a bill is worth a look.
+REVIEW_SCORE = 6
+
 _TRAITS = ("peer_type", "peer_season", "peer_source")
 _AMOUNTS = ("room_rate", "extra_charges", "discount_amount", "total_amount")
+_LEVELS = tuple(f"{amount}_level" for amount in _AMOUNTS)
 
 # The 5th to 95th percentile of a normal distribution spans this many standard deviations.
 _CENTRAL_SPAN = 3.29
 # Most bills have no extras and no discount. A floor under the spread keeps a small one from being an outlier.
-_MIN_SPREAD = 0.05
+_MIN_SPREAD = 5
 
 
 def score_bills(stays: DataFrame, min_peers: int = 50) -> DataFrame:
@@ -27,32 +33,36 @@ def score_bills(stays: DataFrame, min_peers: int = 50) -> DataFrame:
     the median of its peers in robust standard deviations. ``anomaly_score`` is the largest of the four distances
     and ``reason`` names that amount. A stay with nothing to compare scores 0.
     """
-    season = F.coalesce(F.quarter(checkin_date()), F.lit(0))
-    traits = [code(or_unknown("room_type")), season, code(or_unknown("booking_source"))]
-    measures = {f"_{amount}": measure for amount, measure in zip(_AMOUNTS, _measures())}
+    traits = [code(or_unknown("room_type")), or_zero(F.quarter(checkin_date())), code(or_unknown("booking_source"))]
     shown = ["stay_id", "room_type", "booking_source", "checkin_datetime", "status", *_AMOUNTS]
-    bills = stays.withColumns({**dict(zip(_TRAITS, traits)), **measures})
-    bills = materialize(bills.select(*shown, *_TRAITS, *measures))
-
-    ranges = F.array(*(F.percentile_approx(measure, [0.05, 0.5, 0.95], 1_000) for measure in measures))
-    peers = PeerGroups.fit(bills, _TRAITS, ranges, enough=F.count("*") >= min_peers)
+    described = stays.select(*shown, *traits, *_levels()).toDF(*shown, *_TRAITS, *_LEVELS)
+    bills = materialize(described)
 
-    def distance(index: int, amount: str) -> Column:
-        low, median, high = (F.col("ranges")[index][point] for point in range(3))
-        spread = F.greatest((high - low) / _CENTRAL_SPAN, F.lit(_MIN_SPREAD))
-        score = F.coalesce(F.abs(F.col(f"_{amount}") - median) / spread, F.lit(0)).cast("decimal(10,3)")
-        return F.struct(score.alias("anomaly_score"), F.when(score > 0, amount).alias("reason"))
+    distances = [_distance(index, level) for index, level in enumerate(_LEVELS)]
+    scored = (
+        _peer_ranges(bills, min_peers)
+        .attach(bills, "ranges")
+        .select(*shown, F.array(*distances).alias("distances"))
+        .withColumn("greatest", F.array_max("distances"))
+        .select(
+            *shown,
+            F.when(
+                F.col("greatest") > 0,
+                F.element_at(F.lit(list(_AMOUNTS)), F.array_position("distances", F.col("greatest")).cast(INT)),
+            ).alias("reason"),
+            (F.col("greatest") >= REVIEW_SCORE).alias("needs_review"),
+            F.col("greatest").cast(AMOUNT).alias("anomaly_score"),
+        )
+    )
+    return with_rank(scored, "anomaly_rank", "anomaly_score")
 
-    worst = F.greatest(*(distance(index, amount) for index, amount in enumerate(_AMOUNTS)))
-    scored = peers.attach(bills, "ranges").withColumn("worst", worst).select(*shown, "worst.*")
-    return with_rank(scored, "anomaly_rank", "anomaly_score", band_width=1)
 
-
-def _measures() -> list[Column]:
+def _levels() -> list[Column]:
     """The rate; and extras, discount and the unexplained part of the total as shares of the room charge.
 
-    The inverse hyperbolic sine acts like a logarithm on large values but also takes zero and negative ones.
-    Open stays have no room charge yet and lost bookings owe only a fee, so their totals stand out only if negative.
+    Each is a whole number of hundredths on a scale that acts like a logarithm on large values but also takes zero
+    and negative ones. Open stays have no room charge yet and lost bookings owe only a fee, so their totals stand
+    out only if negative.
     """
     rate, extras, discount, billed = (F.col(amount).cast("double") for amount in _AMOUNTS)
     nights = F.datediff(checkout_date(), checkin_date())
@@ -60,4 +70,21 @@ def _measures() -> list[Column]:
     scale = F.when(room_charge.isNotNull(), F.greatest(F.abs(room_charge), F.lit(1.0)))
     unexplained = F.when(F.col("status") == CHECKED_OUT, (billed - (room_charge + extras - discount)) / scale)
     total = F.coalesce(unexplained, F.when(billed < 0, billed / F.greatest(F.abs(rate), F.lit(1.0))))
-    return [F.asinh(measure) for measure in (rate, extras / scale, discount / scale, total)]
+    measures = (rate, extras / scale, discount / scale, total)
+    return [F.rint(100 * F.signum(measure) * F.log1p(F.abs(measure))).cast(INT) for measure in measures]
+
+
+def _peer_ranges(bills: DataFrame, min_peers: int) -> PeerGroups:
+    """Per peer group and amount, the 5th, 50th and 95th percentile, from a histogram of a few thousand levels."""
+    levels = bills.select(*_TRAITS, F.posexplode(F.array(*_LEVELS)).alias("amount", "level"))
+    histogram = levels.groupBy(*_TRAITS, "amount", "level").agg(F.count("*").alias("bills"))
+    ranges = (
+        F.percentile(F.when(F.col("amount") == index, F.col("level")), [0.05, 0.5, 0.95], F.col("bills"))
+        for index in range(len(_LEVELS))
+    )
+    return PeerGroups.fit(histogram, _TRAITS, F.array(*ranges), enough=F.sum("bills") >= min_peers * len(_LEVELS))
+
+
+def _distance(index: int, level: str) -> Column:
+    low, median, high = (F.col("ranges")[index][point] for point in range(3))
+    return or_zero(F.abs(F.col(level) - median) / F.greatest((high - low) / _CENTRAL_SPAN, F.lit(_MIN_SPREAD)))

@@ -2,56 +2,69 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.stay import LOST_STATUSES, checkin_date, took_place
+from stayledger.functions.money import or_zero
+from stayledger.functions.stay import checkin_date, is_lost, took_place
 from stayledger.functions.text import code
 from stayledger.schemas import TEXT
 from stayledger.sources.scratch import write_scratch
 
-_HASHED_FEATURES = 2**12
+# The model's size: the commonest trait values get a weight, and rarer ones are treated like unseen ones.
+MAX_WEIGHTS = 256
+
+# A normal prior on each weight. It keeps rare values from fitting noise, and fades as stays accumulate.
+_PRIOR_VARIANCE = 0.5
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression on what is known at booking time: source, weekday, discount, rate and party size."""
+    """A logistic regression on what is known at booking time: source, weekday, discount, rate and party size.
+
+    ``weights`` holds what each trait value, such as ``source=ota``, adds to the log-odds of losing a booking.
+    """
 
-    regression: LogisticRegressionModel | None
-    overall_rate: float
+    intercept: float
+    weights: Mapping[str, float]
 
     @classmethod
     def fit(cls, stays: DataFrame) -> CancellationModel:
         """Learn from the stays that were lost or took place. With only one outcome, all risks are alike."""
-        lost = F.col("status").isin(*LOST_STATUSES)
-        labelled = stays.where(lost | took_place()).withColumns({**_traits(), "label": lost.cast("double")})
+        lost = is_lost()
+        counted = stays.where(lost | took_place()).groupBy(lost.cast("double").alias("label"), *_traits()).count()
         cells = write_scratch(
-            labelled.groupBy("label", *_traits()).agg(F.count("*").alias("stays")),
-            stays=F.sum("stays"),
-            lost=F.sum(F.col("stays") * F.col("label")),
+            counted.select("label", "count", F.array(*counted.columns[1:-1]).alias("traits")),
+            known=or_zero(F.sum("count")),
+            losses=or_zero(F.sum(F.col("count") * F.col("label"))),
         )
-        known, losses = cells.figures["stays"] or 0, cells.figures["lost"] or 0
-        overall_rate = (losses + 1) / (known + 2)
+        known, losses = cells.figures["known"], cells.figures["losses"]
         if losses in (0, known):
-            return cls(None, overall_rate)
-        # This penalty is a standard normal prior on each weight: it fades as stays accumulate.
-        learner = LogisticRegression(weightCol="stays", regParam=1 / known, standardization=False, tol=1e-5)
-        return cls(learner.fit(_hashed(cells.rows)), overall_rate)
+            return cls(math.log((losses + 1) / (known - losses + 1)), {})
+
+        values = _commonest_values(cells.rows)
+        present = F.transform(F.lit(values), lambda value: F.array_contains("traits", value).cast("double"))
+        penalty = known / (_PRIOR_VARIANCE * losses * (known - losses))
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
+        fitted = learner.fit(cells.rows.withColumn("features", array_to_vector(present)))
+        return cls(fitted.intercept, dict(zip(values, fitted.coefficients.tolist())))
 
     def score(self, stays: DataFrame) -> DataFrame:
-        """``stay_id`` and ``risk``, from 0 to 1. Unseen values carry no weight."""
-        if self.regression is None:
-            return stays.select("stay_id", F.lit(self.overall_rate).alias("risk"))
-        scored = self.regression.transform(_hashed(stays.withColumns(_traits())))
-        return scored.select("stay_id", vector_to_array("probability")[1].alias("risk"))
+        """``stay_id`` and ``risk``, from 0 to 1."""
+        names = F.lit(list(self.weights)).cast("array<string>")
+        weights = F.map_from_arrays(names, F.lit(list(self.weights.values())).cast("array<double>"))
+        log_odds = self.intercept + sum(or_zero(F.try_element_at(weights, trait)) for trait in _traits())
+        return stays.select("stay_id", (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
-def _traits() -> dict[str, Column]:
+def _traits() -> list[Column]:
+    """Each trait as ``name=value``; the name alone where the value is null."""
     traits = {
         "source": code("booking_source"),
         "weekday": F.dayofweek(checkin_date()),
@@ -59,8 +72,10 @@ def _traits() -> dict[str, Column]:
         "rate_band": F.floor(F.log2("room_rate")),
         "party": F.floor(F.log2("number_of_guests")),
     }
-    return {name: F.coalesce(trait.cast(TEXT), F.lit("")) for name, trait in traits.items()}
+    return [F.concat_ws("=", F.lit(name), trait.cast(TEXT)).alias(name) for name, trait in traits.items()]
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(_traits()), outputCol="features").transform(rows)
+def _commonest_values(cells: DataFrame) -> list[str]:
+    values = cells.select(F.explode("traits").alias("value"), "count")
+    usage = values.groupBy("value").agg(F.sum("count").alias("stays"))
+    return [row.value for row in usage.orderBy(F.desc("stays"), "value").take(MAX_WEIGHTS)]

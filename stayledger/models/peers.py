@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import materialize
 
 

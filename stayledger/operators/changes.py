@@ -1,4 +1,4 @@
-"""What changed about a stay. A change is a new status or a new total; two nulls are equal."""
+"""What changed. For a stay, a change is a new status or a new total; two nulls are equal."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.clock import day_literal
 from stayledger.functions.money import total_or_zero
-from stayledger.operators.dedup import current_stays, latest
+from stayledger.operators.dedup import current_stays, daily_states, latest
 from stayledger.operators.ordered import with_earlier_max
+from stayledger.schemas import TEXT, Entity
 
 # The operation types of the audit log.
 INSERT = "INSERT"
@@ -47,14 +48,24 @@ def unaudited(stays: DataFrame, audit_log: DataFrame) -> DataFrame:
     return batch_changes(stays.where(F.lit(False)), lacking)
 
 
-def record_changes(rows: DataFrame, order: Sequence[str] = ("record_no",)) -> DataFrame:
+def unreconciled(stays: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """The entries after which the last one of every stay shows its present status and total."""
+    last_entries = latest(audit_log, ["stay_id"], ["audit_id"])
+    audited = last_entries.withColumnsRenamed({"new_status": "status", "new_total_amount": "total_amount"})
+    return batch_changes(audited, stays)
+
+
+def record_changes(
+    rows: DataFrame, order: Sequence[str] = ("record_no",), origin: DataFrame | None = None
+) -> DataFrame:
     """The audit entries of a load that applies raw ``rows`` one by one in ``order``.
 
-    A repeated record follows its own copy and changes nothing, so copies need no pass of their own.
+    A repeated record follows its own copy and changes nothing, so copies need no pass of their own. ``origin`` is
+    the table that ``rows`` were derived from, if they are not stored themselves.
     """
     states = rows.where(F.col("stay_id").isNotNull()).select("stay_id", *order, "status", "total_amount")
     placed_state = F.struct(*order, _audited_state().alias("state"))
-    paired = with_earlier_max(states, "previous", placed_state, ["stay_id"], order)
+    paired = with_earlier_max(states, "previous", placed_state, "stay_id", order, rows if origin is None else origin)
     return audit_entries(paired.withColumn("before", F.col("previous.state")), *order, "stay_id")
 
 
@@ -100,14 +111,11 @@ def status_transitions(rows: DataFrame) -> DataFrame:
 
 
 def validity_periods(rows: DataFrame) -> DataFrame:
-    """Each stay's status and total as periods from ``valid_from`` up to, not including, ``valid_to``.
-
-    Only a day's last record counts, which leaves the window at most one row per stay and calendar day.
-    """
-    daily = latest(rows.dropna(subset=["stay_id", "last_updated"]), ["stay_id", "last_updated"], ["record_no"])
+    """Each stay's status and total as periods from ``valid_from`` up to, not including, ``valid_to``."""
     by_day = Window.partitionBy("stay_id").orderBy("last_updated")
     return (
-        daily.withColumn("before", F.lag(_audited_state()).over(by_day))
+        daily_states(rows)
+        .withColumn("before", F.lag(_audited_state()).over(by_day))
         .where(_differs())
         .select(
             "stay_id",
@@ -143,6 +151,27 @@ def missed_changes(stored: DataFrame, delivered: DataFrame, last_run: date) -> D
     )
 
 
+def master_changes(rows: DataFrame, entity: Entity) -> DataFrame:
+    """One row per value that a later record of a guest or room replaces, with the old and the new value as text."""
+    order = [entity.recency, "record_no"]
+    details = [name for name in entity.columns if name not in (entity.key, entity.recency)]
+    keyed = rows.where(F.col(entity.key).isNotNull())
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"previous.{name}").cast(TEXT).alias("old_value"),
+            F.col(name).cast(TEXT).alias("new_value"),
+        )
+        for name in details
+    )
+    return (
+        with_earlier_max(keyed, "previous", F.struct(*order, *details), entity.key, order)
+        .where(F.col("previous").isNotNull())
+        .select(F.col(entity.key).alias("key_value"), "record_no", F.inline(F.array(*cells)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def _audited_state() -> Column:
     return F.struct("status", "total_amount")
 

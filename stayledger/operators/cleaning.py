@@ -8,16 +8,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup, narrowed
+from stayledger.operators.sizes import fits_broadcast
+from stayledger.sources.scratch import materialize
+
+_FLAGS = ("missing_guest", "missing_room")
 
 
 def with_missing_flags(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Add ``missing_guest`` and ``missing_room``: the id is null or absent from its master."""
+    """Add ``missing_guest`` and ``missing_room``: the id is null or absent from its master.
+
+    A master too large to broadcast is compared with the distinct ids only. The rows are then joined with the
+    unknown ones among them, which as a rule are few enough to spare the rows a shuffle.
+    """
     flagged = rows
-    for flag, key, master in (("missing_guest", "guest_id", guests), ("missing_room", "room_id", rooms)):
-        known = master.select(key).distinct().withColumn(flag, F.lit(False))
-        flagged = lookup(flagged, known, [key], skew_of=rows).fillna({flag: True})
-    return flagged
+    for flag, key, master in zip(_FLAGS, ("guest_id", "room_id"), (guests, rooms)):
+        known = master.select(key)
+        if fits_broadcast(known):
+            listed, missing = known.distinct(), F.col(flag).isNull()
+        else:
+            unknown = rows.select(key).distinct().join(narrowed(known, rows, [key]).distinct(), key, "left_anti")
+            listed, missing = materialize(unknown), F.col(flag).isNotNull() | F.col(key).isNull()
+        flagged = lookup(flagged, listed.withColumn(flag, F.lit(True)), [key], origin=rows).withColumn(flag, missing)
+    return flagged.select(*rows.columns, *_FLAGS)
 
 
 def faults() -> dict[str, Column]:
@@ -37,16 +50,14 @@ def is_faulty() -> Column:
     return reduce(operator.or_, faults().values())
 
 
-def clean(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The rows without any fault, unchanged and with their repeats.
+def faultless(flagged: DataFrame) -> DataFrame:
+    """The flagged rows without any fault, less their flags."""
+    return flagged.where(~is_faulty()).drop(*_FLAGS)
 
-    Faults that show in the row itself are filtered at the scan, before the masters are consulted.
-    """
-    own_faults = (fault for name, fault in faults().items() if name not in ("missing_guest", "missing_room"))
-    kept = rows.where(~reduce(operator.or_, own_faults))
-    for key, master in (("guest_id", guests), ("room_id", rooms)):
-        kept = lookup(kept, master.select(key).distinct(), [key], "left_semi", skew_of=rows)
-    return kept.select(*rows.columns)
+
+def clean(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The rows without any fault, unchanged and with their repeats."""
+    return faultless(with_missing_flags(rows, guests, rooms))
 
 
 def quarantine(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:

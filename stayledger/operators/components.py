@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import materialize, write_scratch
 
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
     while True:
-        stepped = _small_star(_large_star(edges), skew_of=edges)
+        stepped = _small_star(_large_star(edges), origin=edges)
         written = write_scratch(
             stepped.groupBy("high", "low").agg(F.max("moved").alias("moved")), moved=F.count_if("moved")
         )
@@ -41,10 +41,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, skew_of: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, origin: DataFrame) -> DataFrame:
     """Leave each node the edge to its lowest neighbour, and tie its other lower neighbours to that one."""
     other = F.col("low") != F.col("lowest")
-    return lookup(edges, _lowest_neighbours(edges, "high"), ["high"], skew_of=skew_of).select(
+    return lookup(edges, _lowest_neighbours(edges, "high"), ["high"], origin=origin).select(
         F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | other).alias("moved"),

@@ -39,3 +39,8 @@ def current_rooms(rows: DataFrame) -> DataFrame:
 def current_stays(rows: DataFrame) -> DataFrame:
     """Each stay's newest state. An old state that was written late does not win."""
     return current(rows, STAY)
+
+
+def daily_states(rows: DataFrame) -> DataFrame:
+    """Each stay's last record of every day. A window over these is no longer than the calendar."""
+    return latest(rows.dropna(subset=["stay_id", "last_updated"]), ["stay_id", "last_updated"], ["record_no"])

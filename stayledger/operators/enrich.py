@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import DAY, HOUR, in_units
+from stayledger.functions.clock import DAY, HOUR, in_units, time_literal
 from stayledger.functions.stay import billed_nights, expected_total, stay_seconds
 from stayledger.functions.text import UNKNOWN, full_name, or_unknown
 from stayledger.operators.dedup import current_guests, current_rooms, current_stays
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup, narrowed
 from stayledger.schemas import ENRICHED_STAY
 
 # What stands in for a value that the master lacks.
@@ -32,14 +32,21 @@ def room_details(rooms: DataFrame) -> DataFrame:
     return listed.fillna(_ROOM_DEFAULTS)
 
 
-def with_guest(rows: DataFrame, guests: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
-    """Add the guest's details to every row. Rows without a known guest are kept."""
-    return lookup(rows, guest_details(guests), ["guest_id"], skew_of=skew_of).fillna(_GUEST_DEFAULTS)
+def with_guest(rows: DataFrame, guests: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Add the guest's details to every row. Rows without a known guest are kept.
+
+    ``origin`` is the table that ``rows`` were derived from, if they are not stored themselves.
+    """
+    origin = rows if origin is None else origin
+    details = guest_details(narrowed(guests, origin, ["guest_id"]))
+    return lookup(rows, details, ["guest_id"], origin=origin).fillna(_GUEST_DEFAULTS)
 
 
-def with_room(rows: DataFrame, rooms: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
-    """Add the room's details to every row. Rows without a known room are kept."""
-    return lookup(rows, room_details(rooms), ["room_id"], skew_of=skew_of).fillna(_ROOM_DEFAULTS)
+def with_room(rows: DataFrame, rooms: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Add the room's details to every row, as :func:`with_guest` adds the guest's."""
+    origin = rows if origin is None else origin
+    details = room_details(narrowed(rooms, origin, ["room_id"]))
+    return lookup(rows, details, ["room_id"], origin=origin).fillna(_ROOM_DEFAULTS)
 
 
 def with_duration(stays: DataFrame, as_of: datetime) -> DataFrame:
@@ -56,14 +63,21 @@ def with_charges(stays: DataFrame) -> DataFrame:
 
 
 def enrich(
-    rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of: datetime, skew_of: DataFrame | None = None
+    rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of: datetime, origin: DataFrame | None = None
 ) -> DataFrame:
-    """The final table's rows for raw stay ``rows``: one per stay, reduced before anything is joined to it."""
-    skew_of = rows if skew_of is None else skew_of
-    joined = with_room(with_guest(current_stays(rows), guests, skew_of), rooms, skew_of)
+    """Raw stay ``rows`` reduced to one per stay, and only then given their guest, their room and their length."""
+    origin = rows if origin is None else origin
+    joined = with_room(with_guest(current_stays(rows), guests, origin), rooms, origin)
     return with_duration(joined, as_of).select(*ENRICHED_STAY.names)
 
 
+def final_rows(
+    rows: DataFrame, guests: DataFrame, rooms: DataFrame, run_time: datetime, origin: DataFrame | None = None
+) -> DataFrame:
+    """What a run at ``run_time`` writes to the final table: :func:`enrich`, with the run's stamp."""
+    return enrich(rows, guests, rooms, run_time, origin).withColumn("etl_load_timestamp", time_literal(run_time))
+
+
 def per_room(stays: DataFrame, rooms: DataFrame | None, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate stays per room and further ``by`` columns, labelled with ``room_type``.
 
@@ -75,11 +89,3 @@ def per_room(stays: DataFrame, rooms: DataFrame | None, *figures: Column, by: Se
     types = room_details(rooms).select("room_id", "room_type")
     totals = stays.groupBy("room_id", *by).agg(*figures)
     return totals.join(types, "room_id", "left").withColumn("room_type", or_unknown("room_type"))
-
-
-def per_guest(stays: DataFrame, guests: DataFrame | None, *figures: Column) -> DataFrame:
-    """Aggregate stays per guest, labelled with ``guest_full_name`` and ``country``; see :func:`per_room`."""
-    if guests is None:
-        return stays.groupBy("guest_id", "guest_full_name", "country").agg(*figures)
-    names = guest_details(guests).select("guest_id", "guest_full_name", "country")
-    return stays.groupBy("guest_id").agg(*figures).join(names, "guest_id", "left").fillna(_GUEST_DEFAULTS)

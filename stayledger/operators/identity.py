@@ -2,52 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import code, digits, non_empty
 from stayledger.operators.components import connected_components
 from stayledger.operators.dedup import current_guests
-from stayledger.operators.skew import lookup
-from stayledger.sources.scratch import materialize
+from stayledger.operators.joins import lookup
 
 # A contact detail held by more guests than this is a filler or a company's, and identifies nobody.
 MAX_HOLDERS = 10
 
 
-def contact_details() -> Column:
-    """A guest's email, phone number and identity document in comparable form, as an array with nulls.
-
-    Each starts with its kind, and the document with the length of its type, so unlike details never collide.
-    """
-    proof_type, proof_number = non_empty("id_proof_type"), non_empty("id_proof_number")
-    return F.array(
-        F.concat(F.lit("e:"), non_empty(code("email"))),
-        F.concat(F.lit("p:"), non_empty(digits("phone_number"))),
-        F.concat(F.lit("d:"), F.length(proof_type).cast("string"), F.lit(":"), proof_type, proof_number),
-    )
-
-
 def contact_links(guests: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """One row per ``guest_id`` and identifying ``contact`` that it shares, with the contact's ``first_holder``.
 
-    Tying each holder to the first connects the same guests as all pairs would.
+    ``guests`` has one row per guest. Tying each holder to the first connects the same guests as all pairs would.
+    One holder beyond the limit proves a contact a filler, and Spark drops the further ones before the shuffle, so
+    a filler on millions of guests weighs on no task.
     """
-    held = current_guests(guests).select("guest_id", F.explode(contact_details()).alias("contact"))
-    held = materialize(held.where(F.col("contact").isNotNull()))
-    shared = (
-        held.groupBy("contact")
-        .agg(F.min("guest_id").alias("first_holder"), F.count("*").alias("holders"))
+    holders = Window.partitionBy("contact").orderBy("guest_id")
+    all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        guests.select("guest_id", F.explode(_contact_details()).alias("contact"))
+        .where(F.col("contact").isNotNull())
+        .withColumn("place", F.row_number().over(holders))
+        .where(F.col("place") <= max_holders + 1)
+        .withColumns({"holders": F.max("place").over(all_holders), "first_holder": F.min("guest_id").over(all_holders)})
         .where(F.col("holders").between(2, max_holders))
-        .drop("holders")
+        .select("guest_id", "contact", "first_holder")
     )
-    return lookup(held, shared, ["contact"], "inner")
 
 
 def linked_guests(guests: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """``guest_id``, ``person_id`` and ``group_size`` of the guests that chains of shared contacts join to others."""
-    components = connected_components(contact_links(guests, max_holders), "guest_id", "first_holder")
-    followers = components.toDF("guest_id", "person_id")
+    links = contact_links(current_guests(guests), max_holders)
+    followers = connected_components(links, "guest_id", "first_holder").toDF("guest_id", "person_id")
     persons = followers.groupBy("person_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = persons.select(F.col("person_id").alias("guest_id"), "person_id", "group_size")
     return leaders.unionByName(lookup(followers, persons, ["person_id"]))
@@ -61,3 +51,16 @@ def identity_groups(guests: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFr
         F.coalesce("person_id", "guest_id").alias("person_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _contact_details() -> Column:
+    """A guest's email, phone number and identity document in comparable form, as an array with nulls.
+
+    Each starts with its kind, and the document with the length of its type, so unlike details never collide.
+    """
+    proof_type, proof_number = non_empty("id_proof_type"), non_empty("id_proof_number")
+    return F.array(
+        F.concat(F.lit("e:"), non_empty(code("email"))),
+        F.concat(F.lit("p:"), non_empty(digits("phone_number"))),
+        F.concat(F.lit("d:"), F.length(proof_type).cast("string"), F.lit(":"), proof_type, proof_number),
+    )

@@ -1,9 +1,10 @@
 """Guests who are probably one person although no contact detail links them.
 
-Two names that are one typing slip apart become equal when at most one letter is left out of each. Every guest
-therefore gets a signature per such spelling, combined with other facts about them, and guests are matched on
-equal signatures. Each is tied to the lowest id with that signature, so even a crowd of namesakes yields one
-row per guest and never all pairs.
+A typing slip leaves one of a guest's two names intact. That name, together with the birth date or the address,
+is an *anchor*, and only guests who share an anchor are looked at further. Their other names become equal when at
+most one letter is left out of each, so every such spelling is a signature and guests are matched on equal ones.
+Each is tied to the lowest id with that signature: even a crowd of namesakes yields one row per guest, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -17,15 +18,12 @@ from stayledger.functions.clock import day_literal, quotient
 from stayledger.functions.text import folded, full_name, non_empty, squeezed
 from stayledger.operators.dedup import current_guests
 from stayledger.operators.identity import contact_links
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import materialize
 
 # What the desk enters when a guest gives no date of birth.
 FILLER_BIRTH_DATE = date(1901, 1, 1)
 
-# Besides a similar name, two guests must agree in all facts of one of these sets.
-_REQUIRED_FACTS = (("birth_date", "city"), ("birth_date", "state"), ("address", "city"))
-
 # What each agreement adds to a match's score; equal names add the rest, up to 1.
 _FACT_WEIGHTS = {"birth_date": 0.3, "address": 0.15, "city": 0.1, "state": 0.05, "gender": 0.05}
 _NAME_WEIGHT = 0.35
@@ -40,61 +38,72 @@ def fuzzy_matches(guests: DataFrame) -> DataFrame:
     added, lost, replaced or transposed. Pairs that share an identifying contact detail are left out, because
     :mod:`stayledger.operators.identity` already links them, and so are pairs with different birth dates.
     """
-    profiles = materialize(_profiles(guests))
-    signatures = profiles.select("guest_id", "first", "last", F.explode(_contexts()).alias("context"))
-    signatures = signatures.select("guest_id", "context", F.explode(_spellings()).alias("spelling"))
-    signatures = signatures.select("guest_id", F.xxhash64("context", "spelling").alias("signature"), "context")
-    keys = ["context", "signature"]
-    shared = (
-        signatures.groupBy(*keys)
-        .agg(F.min("guest_id").alias("matched_guest_id"), F.max("guest_id").alias("highest"))
-        .where(F.col("highest") > F.col("matched_guest_id"))
-    )
-    pairs = materialize(
-        lookup(signatures, materialize(shared), keys, "inner")
-        .where(F.col("guest_id") > F.col("matched_guest_id"))
-        .select("guest_id", "matched_guest_id")
-        .distinct()
-    )
-    own = profiles.select("guest_id", F.struct("*").alias("own"))
-    other = profiles.select(F.col("guest_id").alias("matched_guest_id"), F.struct("*").alias("other"))
-    return _scored(lookup(pairs.join(own, "guest_id"), other, ["matched_guest_id"], "inner", skew_of=pairs))
+    registered = current_guests(guests)
+    profiles = materialize(_profiles(registered))
+    pairs = materialize(_similar_names(profiles))
+    # A guest has three contact details at most.
+    contacts = contact_links(registered).groupBy("guest_id").agg(F.collect_list("contact").alias("contacts"))
+    described = profiles.join(contacts, "guest_id", "left").select("guest_id", F.struct("*"))
+    with_own = pairs.join(described.toDF("guest_id", "own"), "guest_id")
+    return _scored(lookup(with_own, described.toDF("matched_guest_id", "other"), ["matched_guest_id"], origin=pairs))
 
 
 def _profiles(guests: DataFrame) -> DataFrame:
-    """Per guest with both names: comparable names and facts, and the identifying contacts shared with anyone."""
-    # A guest has three contact details at most.
-    links = contact_links(guests).groupBy("guest_id").agg(F.collect_list("contact").alias("contacts"))
-    described = current_guests(guests).select(
+    """Each guest's names and facts in comparable form, null where nothing is known."""
+    return guests.select(
         "guest_id",
         full_name("first_name", "last_name").alias("name"),
-        non_empty(squeezed(folded("first_name"))).alias("first"),
-        non_empty(squeezed(folded("last_name"))).alias("last"),
+        squeezed(folded("first_name")).alias("first"),
+        squeezed(folded("last_name")).alias("last"),
         F.nullif("date_of_birth", day_literal(FILLER_BIRTH_DATE)).alias("birth_date"),
-        non_empty(folded("address_line1")).alias("address"),
-        *(non_empty(folded(fact)).alias(fact) for fact in ("city", "state", "gender")),
+        folded("address_line1").alias("address"),
+        *(folded(fact).alias(fact) for fact in ("city", "state", "gender")),
+    ).withColumns({text: non_empty(text) for text in ("first", "last", "address", "city", "state", "gender")})
+
+
+def _similar_names(profiles: DataFrame) -> DataFrame:
+    """``guest_id`` and ``matched_guest_id``, the lowest id with which it shares an anchor and a spelling."""
+    anchored = profiles.dropna(subset=["first", "last"]).select("guest_id", F.inline(_anchors())).dropna()
+    candidates = materialize(lookup(anchored, _first_of_several(anchored, "anchor"), ["anchor"], "left_semi"))
+    spelt = candidates.select("guest_id", "anchor", F.explode(_spellings(F.col("loose"))).alias("spelling"))
+    return (
+        lookup(spelt, _first_of_several(spelt, "anchor", "spelling"), ["anchor", "spelling"], "inner")
+        .where(F.col("guest_id") > F.col("matched_guest_id"))
+        .select("guest_id", "matched_guest_id")
+        .distinct()
     )
-    return described.dropna(subset=["first", "last"]).join(links, "guest_id", "left")
 
 
-def _contexts() -> Column:
-    """A hash for each set of required facts that the guest has in full."""
-    hashes = (
-        F.when(F.concat(*(F.col(fact).cast("string") for fact in facts)).isNotNull(), F.xxhash64(F.lit(kind), *facts))
-        for kind, facts in enumerate(_REQUIRED_FACTS)
+def _anchors() -> Column:
+    """Each name hashed with the birth date and with the address, if known, next to the other, ``loose`` name."""
+
+    def anchor(name: str, facts: tuple[str, ...]) -> Column:
+        known = F.concat(*(F.col(fact).cast("string") for fact in facts)).isNotNull()
+        return F.when(known, F.xxhash64(name, *facts)).alias("anchor")
+
+    return F.array(
+        *(
+            F.struct(anchor(intact, facts), F.col(loose).alias("loose"))
+            for intact, loose in (("first", "last"), ("last", "first"))
+            for facts in (("birth_date",), ("address", "city"))
+        )
     )
-    return F.array_compact(F.array(*hashes))
 
 
-def _spellings() -> Column:
-    """The name, the name reversed, and the name without each of its letters in turn.
+def _first_of_several(rows: DataFrame, *keys: str) -> DataFrame:
+    """The values of ``keys`` that two or more guests have, with the lowest of them as ``matched_guest_id``."""
+    holders = rows.groupBy(*keys).agg(F.min("guest_id").alias("matched_guest_id"), F.max("guest_id").alias("last"))
+    return holders.where(F.col("last") > F.col("matched_guest_id")).drop("last")
+
+
+def _spellings(name: Column) -> Column:
+    """Hashes of the name, and of the name without each of its letters in turn.
 
     A name of more than :data:`_MAX_SPELLINGS` letters loses runs of letters instead, to keep the work linear.
     """
-    name = F.concat_ws(" ", "first", "last")
     run = (quotient(F.length(name), F.lit(_MAX_SPELLINGS)) + 1).cast("int")
-    shortened = F.transform(F.sequence(F.lit(1), F.length(name), run), lambda at: F.overlay(name, F.lit(""), at, run))
-    return F.concat(F.array(name, F.concat_ws(" ", "last", "first")), shortened)
+    places = F.sequence(F.lit(1), F.length(name) + run, run)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, run)))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
@@ -107,7 +116,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
     evidence = sum(F.when(agrees[fact], weight).otherwise(0) for fact, weight in _FACT_WEIGHTS.items())
     linked = F.coalesce(F.arrays_overlap("own.contacts", "other.contacts"), F.lit(False))
     return (
-        pairs.where(~linked & F.coalesce(agrees["birth_date"], F.lit(True)))
+        pairs.where(~linked & F.coalesce(agrees["birth_date"], agrees["address"]))
         .withColumn("name_distance", distance)
         .select(
             "guest_id",

@@ -6,55 +6,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from stayledger.operators.skew import MAX_PIECES, HotKeys, find_hot_keys, lookup
-from stayledger.sources.scratch import materialize
+from stayledger.operators.joins import lookup
+from stayledger.operators.skew import find_hot_keys
+from stayledger.sources.scratch import materialize, measured
 
 
 def with_earlier_max(
     rows: DataFrame,
     name: str,
     value: Column,
-    keys: Sequence[str],
+    key: str,
     order: Sequence[str],
-    skew_of: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the key's rows that come earlier in ``order`` (nulls first).
+    """Add ``name``: the greatest ``value`` among the rows with the same ``key`` that come earlier in ``order``.
 
-    With a struct that starts with the order columns, this is the previous row. Ordinary keys take one window.
-    A hot key is cut into consecutive slices that are worked on in parallel; each slice is then told the maximum
-    of the slices before it. ``skew_of`` is as in :func:`~stayledger.operators.skew.lookup`.
+    Nulls come first in the order, and ``key`` must not be null. With a struct that starts with the order columns
+    as ``value``, this is the previous row.
+
+    Ordinary keys take one window. A hot key is cut into consecutive slices that are worked on in parallel, and
+    each slice is told the maximum of those before it. ``origin`` is as in :func:`~stayledger.operators.joins.lookup`.
     """
-    hot = find_hot_keys(rows if skew_of is None else skew_of, keys)
+    hot = find_hot_keys((rows if origin is None else origin).where(F.col(key).isNotNull()), [key])
     if hot is None:
-        return rows.withColumn(name, _earlier_max(value, keys, order))
+        return rows.withColumn(name, _earlier_max(value, [key], order))
 
-    sliced = _sliced(rows.where(hot.match()), hot, order)
-    slice_keys = [*keys, "_slice"]
+    # The input partition as last sort column cuts a mass of identical rows too. Writing fixes the slices.
+    ranged = rows.where(hot.match()).withColumn("_slice", F.spark_partition_id())
+    ranged = ranged.repartitionByRange(hot.pieces, key, *order, "_slice")
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     # At most MAX_HOT_KEYS + MAX_PIECES rows, because slices follow one another across the keys.
     carried = (
-        sliced.groupBy(*slice_keys)
+        sliced.groupBy(key, "_slice")
         .agg(F.max(value).alias("_highest"))
-        .select(
-            F.struct(*slice_keys).alias("_part"),
-            _earlier_max(F.col("_highest"), keys, ["_slice"]).alias("_carried"),
-        )
+        .select(key, "_slice", _earlier_max(F.col("_highest"), [key], ["_slice"]).alias("_carried"))
     )
-    heavy = sliced.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_part")).select(
-        *rows.columns, F.greatest("_carried", _earlier_max(value, slice_keys, order)).alias(name)
+    heavy = sliced.join(F.broadcast(carried), [key, "_slice"]).select(
+        *rows.columns, F.greatest("_carried", _earlier_max(value, [key, "_slice"], order)).alias(name)
     )
-    return rows.where(~hot.match()).withColumn(name, _earlier_max(value, keys, order)).unionByName(heavy)
+    return rows.where(~hot.match()).withColumn(name, _earlier_max(value, [key], order)).unionByName(heavy)
 
 
 def with_rank(rows: DataFrame, name: str, value: str, keys: Sequence[str] = (), band_width: int = 500) -> DataFrame:
     """Add ``name``: 1 plus the number of the key's rows with a strictly greater ``value``.
 
-    ``value`` is a decimal; neither it nor the keys may be null. Equal values are counted first, and the
-    distinct ones are ranked within bands of ``band_width``, which a fixed scale lets hold only so many. Just one
-    total per band is brought together, never the rows themselves.
+    ``value`` is a decimal; neither it nor the keys may be null. ``rows`` are read twice and should be stored.
+
+    Equal values are counted first, and the distinct ones are ranked within bands of ``band_width``, which a fixed
+    scale lets hold only so many. Just one total per band is brought together, never the rows themselves.
     """
-    rows = materialize(rows)
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     ties = ties.withColumn("_band", F.floor(F.col(value) / band_width))
     bands = (
@@ -64,7 +65,7 @@ def with_rank(rows: DataFrame, name: str, value: str, keys: Sequence[str] = (),
     )
     rank = F.col("_in_higher_bands") + _rows_above([*keys, "_band"], value) + 1
     ranks = ties.join(bands, [*keys, "_band"]).select(*keys, value, rank.alias(name))
-    return lookup(rows, ranks, [*keys, value]).select(*rows.columns, name)
+    return lookup(rows, measured(ranks), [*keys, value]).select(*rows.columns, name)
 
 
 def _earlier_max(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -73,22 +74,3 @@ def _earlier_max(value: Column, keys: Sequence[str], order: Sequence[str]) -> Co
 
 def _rows_above(keys: Sequence[str], value: str) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc(value))) - F.col("_rows")
-
-
-def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order``, by cutting at a bounded sample of the rows.
-
-    The input partition is the last part of a row's position, so that a mass of identical rows is cut too.
-    """
-    position = F.struct(F.xxhash64(*hot.columns).alias("_key"), *order, F.spark_partition_id().alias("_source"))
-    placed = materialize(rows.withColumn("_position", position))
-    sample = placed.select("_position").sample(min(1.0, hot.pieces / hot.estimated_rows), seed=0)
-    cuts = [cut[0] for cut in sample.orderBy("_position").limit(MAX_PIECES).select(F.to_json("_position")).collect()]
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_position"].dataType))
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cut_array, passed + stride) <= F.col("_position")
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
-    return placed.withColumn("_slice", F.aggregate(strides, F.lit(0), bisect)).drop("_position")

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from stayledger.functions.money import or_zero
-from stayledger.functions.stay import billed_nights, expected_total, stay_end, took_place
+from stayledger.functions.stay import billed_nights, expected_total
 from stayledger.operators.cleaning import is_faulty, with_missing_flags
-from stayledger.operators.dedup import current_rooms, current_stays
+from stayledger.operators.dedup import current_stays
 from stayledger.operators.enrich import with_charges, with_duration
-from stayledger.operators.ordered import with_earlier_max
-from stayledger.operators.skew import lookup
-from stayledger.schemas import LONG, TEXT, TOTAL, Entity, struct
+from stayledger.operators.joins import lookup
+from stayledger.schemas import LONG, TEXT, TOTAL, struct
 
 # The names under which the six standard checks are reported.
 MISSING_GUESTS = "MISSING GUEST IDs"
@@ -42,8 +41,8 @@ def _checks() -> dict[str, Column]:
     }
 
 
-def assess(rows: DataFrame, guests: DataFrame, rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Run the six checks on raw stay rows in one pass.
+def assess(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Run the six checks in one pass over raw stay rows that carry the flags of ``with_missing_flags``.
 
     One row in all, or per value of ``by``: ``rows_seen``, ``faulty_rows`` (those that cleaning drops) and
     ``checks``, an array of :data:`CHECK_RESULT`. Open stays are counted for information and always pass.
@@ -54,20 +53,16 @@ def assess(rows: DataFrame, guests: DataFrame, rooms: DataFrame, by: Sequence[st
         MISSING_GUESTS: F.when(F.col("missing_guest"), F.struct("guest_id")),
         MISSING_ROOMS: F.when(F.col("missing_room"), F.struct("room_id")),
     }
-    tallies = (
-        with_missing_flags(rows, guests, rooms)
-        .groupBy(
-            *by,
-            "missing_guest",
-            "missing_room",
-            F.when(F.col("missing_guest"), F.col("guest_id")).alias("guest_id"),
-            F.when(F.col("missing_room"), F.col("room_id")).alias("room_id"),
-        )
-        .agg(
-            F.count("*").alias("rows_seen"),
-            F.count_if(is_faulty()).alias("faulty_rows"),
-            F.array(*map(F.count_if, checks.values())).alias("issues"),
-        )
+    tallies = flagged.groupBy(
+        *by,
+        "missing_guest",
+        "missing_room",
+        F.when(F.col("missing_guest"), F.col("guest_id")).alias("guest_id"),
+        F.when(F.col("missing_room"), F.col("room_id")).alias("room_id"),
+    ).agg(
+        F.count("*").alias("rows_seen"),
+        F.count_if(is_faulty()).alias("faulty_rows"),
+        F.array(*map(F.count_if, checks.values())).alias("issues"),
     )
 
     def result(index: int, name: str) -> Column:
@@ -84,41 +79,16 @@ def assess(rows: DataFrame, guests: DataFrame, rooms: DataFrame, by: Sequence[st
 
 def check_report(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
     """The six checks as six rows."""
-    return assess(rows, guests, rooms).select(F.inline("checks"))
+    return assess(with_missing_flags(rows, guests, rooms)).select(F.inline("checks"))
 
 
 def missing_keys(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Every value of ``key``, null included, that stay rows carry and ``master`` lacks."""
-    orphans = lookup(rows.select(key, "stay_id"), master.select(key).distinct(), [key], "left_anti", skew_of=rows)
+    orphans = lookup(rows.select(key, "stay_id"), master.select(key).distinct(), [key], "left_anti", origin=rows)
     counted = orphans.groupBy(key).agg(F.count("*").alias("stay_rows"), F.count_distinct("stay_id").alias("stays"))
     return counted.select(F.lit(key).alias("key_name"), F.col(key).alias("missing_id"), "stay_rows", "stays")
 
 
-def repeated_keys(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Ids on several rows. ``distinct_versions`` is 1 where those rows are harmless copies."""
-    versions = rows.where(F.col(entity.key).isNotNull()).groupBy(*entity.columns).agg(F.count("*").alias("copies"))
-    return (
-        versions.groupBy(F.col(entity.key).alias("key_value"))
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_versions"))
-        .where(F.col("row_count") > 1)
-    )
-
-
-def overlong_text(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Per text column, the number of values beyond its declared length and the greatest length found."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.max_length).alias("declared_length"),
-            F.count_if(F.length(field.name) > field.max_length).alias("too_long"),
-            F.max(F.length(field.name)).alias("longest"),
-        )
-        for field in entity.fields
-        if field.max_length
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
 def is_misbilled() -> Column:
     """The billed total of a stay with a duration is off the recomputed one by more than the tolerance."""
     recomputed = expected_total(billed_nights(F.col("stay_duration_days")))
@@ -137,32 +107,3 @@ def open_stays(rows: DataFrame, as_of: datetime) -> DataFrame:
     still_open = with_duration(current_stays(rows).where(F.col("checkout_datetime").isNull()), as_of)
     hours = F.col("stay_duration_hours").alias("hours_so_far")
     return still_open.select("stay_id", "guest_id", "room_id", "status", "checkin_datetime", hours)
-
-
-def over_occupancy(rows: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Stays that took place with more persons than the room's current listing allows."""
-    limits = current_rooms(rooms).select("room_id", "max_occupancy")
-    excess = F.col("number_of_guests").cast(LONG) - F.col("max_occupancy")
-    return (
-        lookup(current_stays(rows).where(took_place()), limits, ["room_id"], "inner", skew_of=rows)
-        .where(excess > 0)
-        .select("stay_id", "room_id", "number_of_guests", "max_occupancy", excess.alias("excess_guests"))
-    )
-
-
-def double_bookings(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Stays that begin while their room is still taken, with the earlier stay that holds it longest.
-
-    A running maximum of the end times finds them without comparing stays pair by pair.
-    """
-    bookings = (
-        current_stays(rows)
-        .where(took_place() & F.col("room_id").isNotNull() & (F.col("checkin_datetime") < stay_end(as_of)))
-        .select("stay_id", "room_id", "checkin_datetime", stay_end(as_of).alias("ends_at"))
-    )
-    claim = F.struct(F.col("ends_at").alias("taken_until"), F.col("stay_id").alias("blocking_stay_id"))
-    return (
-        with_earlier_max(bookings, "holder", claim, ["room_id"], ["checkin_datetime", "stay_id"], skew_of=rows)
-        .select("stay_id", "room_id", "checkin_datetime", "holder.*")
-        .where(F.col("checkin_datetime") < F.col("taken_until"))
-    )

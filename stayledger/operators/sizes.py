@@ -1,0 +1,30 @@
+"""Size checks that decide how a join is run. They use Spark's own estimates and start no job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``rows.explain("cost")`` shows. Filters do not lower it, so it errs on the high side."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each task's share of evenly shuffled ``rows`` is within the broadcast threshold."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as the desk's house account, holds much of a table."""
+"""Finding the keys that hold much of a table, such as the desk's house account."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.sizes import fits_broadcast, shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.stayledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -16,16 +18,15 @@ MAX_HOT_KEYS = 1_024
 MAX_PIECES = 32_768
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_PIECES_PER_PARTITION = 8
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns: their hashes, their rows in all, and how many pieces to cut."""
+    """The hashes of the heaviest values of some key columns, and how many pieces to cut their rows into."""
 
     columns: Sequence[str]
     hashes: Sequence[int]
-    estimated_rows: int
     pieces: int
 
     def match(self) -> Column:
@@ -33,12 +34,6 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys, null included, with more rows than ``spark.stayledger.hotKeyRows``; None if there are none.
 
@@ -46,13 +41,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     if fits_broadcast(rows):
         return None
-    conf = rows.sparkSession.conf
-    threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") > threshold * fraction)
         .orderBy(F.desc("sampled"))
@@ -60,32 +54,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not heaviest:
         return None
-    return HotKeys(
-        columns=keys,
-        hashes=[key.key_hash for key in heaviest],
-        estimated_rows=int(sum(key.sampled for key in heaviest) / fraction),
-        pieces=min(MAX_PIECES, _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))),
-    )
-
-
-def lookup(
-    rows: DataFrame, master: DataFrame, keys: Sequence[str], how: str = "left", skew_of: DataFrame | None = None
-) -> DataFrame:
-    """``rows.join(master, keys, how)`` for a master with few rows per key, safe against hot keys in ``rows``.
-
-    A master within the broadcast threshold is left to Spark to broadcast. Beyond it the join is shuffled and
-    salted: the rows of a hot key are spread over many tasks, and only that key's master rows are repeated. The
-    salt is the input partition, which also splits identical rows and is the same when a task is retried.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``skew_of`` names a frame that has the same
-    heavy keys and is cheaper to read than ``rows``, usually the raw table behind it.
-    """
-    keys = list(keys)
-    hot = None if fits_broadcast(master) else find_hot_keys(rows if skew_of is None else skew_of, keys)
-    if hot is None:
-        return rows.join(master, keys, how)
-    salt = F.when(hot.match(), F.spark_partition_id() % hot.pieces).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.match(), hot.pieces - 1).otherwise(0))
-    hashed_alike = master.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = hashed_alike.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return HotKeys(keys, [key.key_hash for key in heaviest], pieces)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.clock import time_literal
 from stayledger.operators.changes import INSERT, unaudited
-from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
-from stayledger.sources.scratch import Written
+from stayledger.plans.tables import AUDIT_LOG
+from stayledger.sources.parquet import Written
 from stayledger.sources.warehouse import Table, Transaction
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,11 @@ def append_entries(
         inserts=F.count_if(F.col("operation_type") == INSERT),
     )
     transaction.bookmarks[bookmark] = written.figures["last_id"] or last_id
-    stored = sum(folder["rows"] for folder in transaction.folders[table.name])
+    stored = transaction.rows_written(table)
     log.info("appended %d entries to %s, which now has %d", written.row_count, table.name, stored)
     return written
 
 
-def backfill(transaction: Transaction, run_time: datetime) -> Written:
-    """Append an INSERT entry for each stay of the final table that the log does not mention yet."""
-    return append_entries(transaction, unaudited(transaction.read(GUEST_STAY), transaction.read(AUDIT_LOG)), run_time)
+def backfill(transaction: Transaction, stays: DataFrame, run_time: datetime) -> Written:
+    """Append an INSERT entry for each of ``stays`` that the log does not mention. A second call appends nothing."""
+    return append_entries(transaction, unaudited(stays, transaction.read(AUDIT_LOG)), run_time)

@@ -12,16 +12,16 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import time_literal
 from stayledger.operators.changes import batch_changes
-from stayledger.operators.cleaning import clean
-from stayledger.operators.enrich import enrich
+from stayledger.operators.cleaning import faultless, with_missing_flags
+from stayledger.operators.enrich import final_rows
 from stayledger.operators.quality import assess, is_misbilled
 from stayledger.plans.audit_log import append_entries
 from stayledger.plans.staging import Feed, stage_all
 from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, LAST_RUN, LOAD_RUNS, STAGING, STORED_STAYS
 from stayledger.schemas import GUEST, ROOM, STAY
 from stayledger.session import run_together
+from stayledger.sources.scratch import scratch_scope
 from stayledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,7 @@ class LoadSummary:
     checks: list[dict[str, Any]]
 
     def to_json(self) -> str:
+        """The summary as one JSON object."""
         return json.dumps(asdict(self), default=lambda moment: moment.isoformat())
 
 
@@ -72,6 +73,7 @@ def run_load(
         raise
 
 
+@scratch_scope()
 def apply_load(
     transaction: Transaction,
     feeds: Sequence[Feed],
@@ -87,13 +89,13 @@ def apply_load(
     on_step(STAGED)
 
     guests, rooms = transaction.read(STAGING[GUEST]), transaction.read(STAGING[ROOM])
-    stored_before = transaction.read(GUEST_STAY)
-    batch = enrich(clean(extracted.rows, guests, rooms), guests, rooms, run_time, skew_of=extracted.rows)
-    batch = batch.withColumn("etl_load_timestamp", time_literal(run_time))
+    stored_before = transaction.read_for(GUEST_STAY, extracted.rows)
+    flagged = with_missing_flags(extracted.rows, guests, rooms)
+    batch = final_rows(faultless(flagged), guests, rooms, run_time, origin=extracted.rows)
     upserted, quality, rows_read = run_together(
         spark,
         lambda: transaction.upsert(GUEST_STAY, batch, misbilled=F.count_if(is_misbilled())),
-        lambda: report_quality(extracted.rows, guests, rooms),
+        lambda: report_quality(flagged),
         lambda: extracted.row_count if last_run is None else delivered.count(),
     )
     on_step(UPSERTED)
@@ -125,9 +127,9 @@ def last_run_date(snapshot: Snapshot) -> date | None:
     return date.fromisoformat(stored) if stored else None
 
 
-def report_quality(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> Row:
+def report_quality(flagged: DataFrame) -> Row:
     """Run and log the six checks; the result is the one row of :func:`~stayledger.operators.quality.assess`."""
-    quality = assess(rows, guests, rooms).first()
+    quality = assess(flagged).first()
     for check in quality.checks:
         log.log(logging.INFO if check.passed else logging.WARNING, "%s: %d rows", check.check_name, check.issue_count)
     return quality

@@ -32,7 +32,7 @@ _CONTROLS = {
 
 def business_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
     """The six business reports, all from one state of the final table."""
-    stays, room_master = _report_inputs(snapshot)
+    stays, room_master = report_inputs(snapshot)
     return {
         "daily_summary_in_house": daily.in_house_summary(stays, room_master, run_date),
         "room_type_performance": rooms.room_type_performance(stays),
@@ -45,13 +45,13 @@ def business_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]
 
 def reload_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
     """What follows a bulk reload: the in-house KPI record and the six business reports."""
-    kpis = daily.IN_HOUSE_KPIS.on(*_report_inputs(snapshot), run_date)
+    kpis = daily.IN_HOUSE_KPIS.on(*report_inputs(snapshot), run_date)
     return {daily.IN_HOUSE_KPIS.name: daily.with_json_record(kpis), **business_reports(snapshot, run_date)}
 
 
 def load_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
     """What follows a main load: the arrivals KPI record and four short reports."""
-    stays, room_master = _report_inputs(snapshot)
+    stays, room_master = report_inputs(snapshot)
     return {
         daily.ARRIVAL_KPIS.name: daily.with_json_record(daily.ARRIVAL_KPIS.on(stays, room_master, run_date)),
         "daily_summary_arrivals": daily.arrivals_summary(stays, room_master, run_date),
@@ -68,8 +68,8 @@ def write_reports(
 
     They replace that date's reports of the same names all at once; other dates are untouched.
     """
-    with Warehouse(spark, folder).transaction() as transaction:
-        tables = {name: Table(f"{run_date}/{name}", report.schema) for name, report in reports.items()}
+    with Warehouse(spark, f"{folder}/{run_date}").transaction() as transaction:
+        tables = {name: Table(name, report.schema) for name, report in reports.items()}
         run_together(spark, *(partial(transaction.replace, tables[name], reports[name]) for name in reports))
     log.info("wrote %s for %s to %s", ", ".join(reports), run_date, folder)
     return {name: transaction.read(table) for name, table in tables.items()}
@@ -77,7 +77,7 @@ def write_reports(
 
 def read_report(spark: SparkSession, folder: str, run_date: date, name: str) -> DataFrame:
     """The current version of a report that :func:`write_reports` wrote."""
-    return Warehouse(spark, folder).read(f"{run_date}/{name}")
+    return Warehouse(spark, f"{folder}/{run_date}").read(name)
 
 
 def export_report_pack(warehouse: Warehouse, run_date: date, folder: str) -> DataFrame:
@@ -94,13 +94,25 @@ def export_report_pack(warehouse: Warehouse, run_date: date, folder: str) -> Dat
     return reduce(DataFrame.unionByName, controls)
 
 
-def publish_to_sql(snapshot: Snapshot) -> None:
-    """Make every table a view of the session, and the two KPI records table functions over the final table."""
+def publish_to_sql(snapshot: Snapshot, header_names: bool = False) -> None:
+    """Make every table a view of the session, and the two KPI records table functions over the final table.
+
+    With ``header_names`` the views spell their columns in the style of the CSV headers, such as ``TotalAmount``.
+    """
     for name in snapshot.tables:
-        snapshot.read(name).createOrReplaceTempView(name)
+        rows = snapshot.read(name)
+        (rows.toDF(*map(_header_style, rows.columns)) if header_names else rows).createOrReplaceTempView(name)
     for kpis in (daily.IN_HOUSE_KPIS, daily.ARRIVAL_KPIS):
-        kpis.register(*_report_inputs(snapshot))
+        kpis.register(*report_inputs(snapshot))
 
 
-def _report_inputs(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+def report_inputs(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The final table and the staged room master."""
     return snapshot.read(GUEST_STAY), snapshot.read(STAGING[ROOM])
+
+
+def _header_style(column: str) -> str:
+    """``stay_id`` as ``StayID``. The load stamps, which no file has, keep their underscores."""
+    if column.endswith("load_timestamp"):
+        return column.upper()
+    return "".join("ID" if word == "id" else word.capitalize() for word in column.split("_"))

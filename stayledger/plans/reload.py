@@ -12,14 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import time_literal
-from stayledger.operators.enrich import enrich
-from stayledger.plans.audit_log import backfill
+from stayledger.operators.changes import unreconciled
+from stayledger.operators.cleaning import with_missing_flags
+from stayledger.operators.enrich import final_rows
+from stayledger.plans.audit_log import append_entries, backfill
 from stayledger.plans.load import report_quality
 from stayledger.plans.staging import Feed, stage_all
-from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, STAGING, STORED_STAYS
+from stayledger.plans.tables import ALL_TABLES, AUDIT_LOG, GUEST_STAY, STAGING, STORED_STAYS
 from stayledger.schemas import GUEST, ROOM, STAY
-from stayledger.sources.scratch import Written
+from stayledger.sources.parquet import Written
 from stayledger.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def replace_staging(warehouse: Warehouse, feeds: Sequence[Feed], run_time: datet
 
 def check_staging(warehouse: Warehouse) -> list[Row]:
     """Run and log the six quality checks on the staged stays."""
-    return report_quality(*_staged(warehouse.snapshot())).checks
+    return report_quality(with_missing_flags(*_staged(warehouse.snapshot()))).checks
 
 
 def merge_staging(warehouse: Warehouse, run_time: datetime) -> int:
@@ -44,8 +45,7 @@ def merge_staging(warehouse: Warehouse, run_time: datetime) -> int:
     The merge is published only after ``stay_id`` has been confirmed unique.
     """
     with warehouse.transaction() as transaction:
-        batch = enrich(*_staged(transaction), run_time).withColumn("etl_load_timestamp", time_literal(run_time))
-        merged = transaction.upsert(GUEST_STAY, batch)
+        merged = transaction.upsert(GUEST_STAY, final_rows(*_staged(transaction), run_time))
         stored, ids = transaction.read(GUEST_STAY).agg(F.count("*"), F.count_distinct("stay_id")).first()
         if stored != ids:
             raise ValueError(f"{GUEST_STAY.name} would have {stored} rows for {ids} stay ids")
@@ -57,7 +57,21 @@ def merge_staging(warehouse: Warehouse, run_time: datetime) -> int:
 def backfill_audit(warehouse: Warehouse, run_time: datetime) -> Written:
     """Give every stay that the audit log lacks an INSERT entry. Returns the new entries."""
     with warehouse.transaction() as transaction:
-        return backfill(transaction, run_time)
+        return backfill(transaction, transaction.read(GUEST_STAY), run_time)
+
+
+def reconcile_audit(warehouse: Warehouse, run_time: datetime) -> Written:
+    """Also log the changes of status and total that merges made, which a backfill ignores. Returns the new entries."""
+    with warehouse.transaction() as transaction:
+        entries = unreconciled(transaction.read(GUEST_STAY), transaction.read(AUDIT_LOG))
+        return append_entries(transaction, entries, run_time)
+
+
+def merge_feeds(warehouse: Warehouse, feeds: Sequence[Feed], run_time: datetime) -> None:
+    """The stages that change tables, one after the other: replace staging, merge, and backfill the audit log."""
+    replace_staging(warehouse, feeds, run_time)
+    merge_staging(warehouse, run_time)
+    backfill_audit(warehouse, run_time)
 
 
 def _staged(snapshot: Snapshot) -> list[DataFrame]:

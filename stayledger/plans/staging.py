@@ -15,16 +15,19 @@ from stayledger.functions.clock import time_literal
 from stayledger.functions.money import total_or_zero
 from stayledger.operators.changes import changed_since
 from stayledger.plans.tables import REJECTED_LINES, STAGING
-from stayledger.schemas import ENTITIES, LONG, STAY, Entity
+from stayledger.schemas import ENTITIES, GUEST, LONG, ROOM, STAY, Entity
 from stayledger.session import run_together
 from stayledger.sources.csv_files import read_csv_folder
 from stayledger.sources.csv_lines import Binding, rejected_lines, typed_rows
 from stayledger.sources.exports import Exports
-from stayledger.sources.scratch import Written
+from stayledger.sources.files import Location
+from stayledger.sources.parquet import Written
 from stayledger.sources.warehouse import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
+_FILE_NAMES = {GUEST: "[Gg]uest*.csv*", ROOM: "[Rr]oom*.csv*", STAY: "{[Ss]tay,[Cc]heckin}*.csv*"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,10 +51,16 @@ class Feed:
 def csv_feeds(
     spark: SparkSession, input_folder: str, binding: Binding, entities: Collection[Entity] = ENTITIES
 ) -> list[Feed]:
-    """The CSV files in the subfolders ``guests``, ``rooms`` and ``stays`` of ``input_folder``."""
+    """The CSV files in the subfolders ``guests``, ``rooms`` and ``stays`` of ``input_folder``.
+
+    Where such a subfolder is absent, the files in ``input_folder`` itself are told apart by how their names begin.
+    """
 
     def read(entity: Entity) -> Feed:
-        return Feed.from_lines(entity, read_csv_folder(spark, csv_folder(input_folder, entity), entity, binding))
+        own_folder = csv_folder(input_folder, entity)
+        if Location(spark, own_folder).exists():
+            return Feed.from_lines(entity, read_csv_folder(spark, own_folder, entity, binding))
+        return Feed.from_lines(entity, read_csv_folder(spark, input_folder, entity, binding, _FILE_NAMES[entity]))
 
     return run_together(spark, *(partial(read, entity) for entity in entities))
 

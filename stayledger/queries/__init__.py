@@ -19,7 +19,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalogue() -> dict[str, Query]:
     """Every query of this package's subpackages, by name."""
-    areas = [importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    members = pkgutil.iter_modules(__path__, f"{__name__}.")
+    areas = [importlib.import_module(member.name) for member in members if member.ispkg]
     return {
         name: query
         for area in areas

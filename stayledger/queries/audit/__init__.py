@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayledger.functions.clock import time_literal
 from stayledger.operators import changes
 from stayledger.operators.cleaning import clean
 from stayledger.operators.dedup import current_stays
-from stayledger.operators.enrich import enrich
-from stayledger.plans.audit_log import append_entries
-from stayledger.plans.reload import backfill_audit
-from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
+from stayledger.plans import reload
+from stayledger.plans.audit_log import append_entries, backfill
+from stayledger.plans.staging import Feed, export_feeds
+from stayledger.plans.tables import AUDIT_LOG
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_TIME, empty_warehouse
-from stayledger.schemas import RECORD_POSITION, struct
-from stayledger.session import run_together
-from stayledger.sources.exports import Exports
+from stayledger.schemas import GUEST, RECORD_POSITION, ROOM, STAY, STAY_CHANGE, struct
+from stayledger.sources.exports import EXPORT_NAMES, Exports
 from stayledger.sources.warehouse import Table
 
 RECORD_AUDIT_LOG = Table("stay_record_audit", struct(AUDIT_LOG.schema, RECORD_POSITION))
 
+# What audit_backfill returns, less the generated id and user.
+BACKFILLED_ENTRIES_SQL = """
+    SELECT stay_id, run_time AS changed_at, 'INSERT' AS operation_type,
+           NULL::VARCHAR AS old_status, status AS new_status,
+           NULL::DECIMAL(10, 2) AS old_total_amount, total_amount AS new_total_amount
+    FROM stays ANTI JOIN clean_stays USING (stay_id)
+"""
+
 
 def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit entries, as stored, for merging the nightly exports into the full one."""
@@ -32,20 +39,24 @@ def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that a backfill appends when the log knows only clean stays and the final table holds all."""
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
-    stays, guests, rooms = exports.stays, exports.guests, exports.rooms
     with warehouse.transaction() as transaction:
-        logged = changes.batch_changes(transaction.read(GUEST_STAY), current_stays(clean(stays, guests, rooms)))
-        merged = enrich(stays, guests, rooms, RUN_TIME).withColumn("etl_load_timestamp", time_literal(RUN_TIME))
-        run_together(
-            spark, lambda: append_entries(transaction, logged, RUN_TIME), lambda: transaction.upsert(GUEST_STAY, merged)
-        )
-    return backfill_audit(warehouse, RUN_TIME).rows
+        backfill(transaction, current_stays(clean(exports.stays, exports.guests, exports.rooms)), RUN_TIME)
+    with warehouse.transaction() as transaction:
+        return backfill(transaction, current_stays(exports.stays), RUN_TIME).rows
+
+
+def audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries, as stored, that the log lacks after two bulk reloads, which audit new stays but no changes."""
+    exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
+    reload.merge_feeds(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
+    reload.merge_feeds(warehouse, [Feed.from_records(STAY, exports.updates)], NEXT_RUN_TIME)
+    return reload.reconcile_audit(warehouse, NEXT_RUN_TIME).rows.select("stay_id", *STAY_CHANGE.names)
 
 
 def audit_every_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit entries, as stored, of applying every clean record in the order it was written."""
     exports = Exports(spark, data_dir)
-    entries = changes.record_changes(clean(exports.stays, exports.guests, exports.rooms))
+    entries = changes.record_changes(clean(exports.stays, exports.guests, exports.rooms), origin=exports.stays)
     with empty_warehouse(spark).transaction() as transaction:
         return append_entries(transaction, entries, RUN_TIME, RECORD_AUDIT_LOG).rows.select(*entries.columns)
 
@@ -58,3 +69,14 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's status and total as validity periods, for looking up any past day."""
     return changes.validity_periods(Exports(spark, data_dir).stays)
+
+
+def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guest and room details that later master records replace, which a load takes over without a trace."""
+    exports = Exports(spark, data_dir)
+    guests, rooms = (
+        changes.master_changes(exports.records(entity), entity).select(F.lit(name).alias("table_name"), "*")
+        for entity, name in EXPORT_NAMES.items()
+        if entity in (GUEST, ROOM)
+    )
+    return guests.unionByName(rooms)

@@ -74,4 +74,4 @@ def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stays_with_room(exports: Exports) -> DataFrame:
-    return with_room(current_stays(exports.stays), exports.rooms, skew_of=exports.stays)
+    return with_room(current_stays(exports.stays), exports.rooms, origin=exports.stays)

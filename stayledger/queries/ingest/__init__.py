@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.operators import profiling
 from stayledger.operators.changes import changed_since, missed_changes
 from stayledger.operators.dedup import current_stays
 from stayledger.plans.staging import export_feeds, stage_all, staging_counts
@@ -17,7 +18,8 @@ from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty
 from stayledger.schemas import Entity
 from stayledger.sources import csv_lines
 from stayledger.sources.exports import CSV_LINE_NAMES, Exports
-from stayledger.sources.scratch import scratch_folder, write_new
+from stayledger.sources.parquet import write_new
+from stayledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,11 @@ def incremental_missed_changes(spark: SparkSession, data_dir: str, last_run: dat
     return missed_changes(current_stays(exports.stays), current_stays(exports.updates), last_run)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows of each nightly export are, which tells how far back an incremental load should look."""
+    return profiling.delivery_lateness(Exports(spark, data_dir).updates)
+
+
 def _bound_archives(exports: Exports) -> dict[Entity, DataFrame]:
     return {entity: csv_lines.bind(exports.csv_lines(entity), entity) for entity in CSV_LINE_NAMES}
 

@@ -8,5 +8,6 @@ WHERE coalesce(delivered.last_updated <= DATE '2026-05-28', true)
   AND (
       stored.stay_id IS NULL
       OR (stored.last_updated IS NULL OR delivered.last_updated >= stored.last_updated)
-         AND (delivered.status IS DISTINCT FROM stored.status OR delivered.total_amount IS DISTINCT FROM stored.total_amount)
+         AND (delivered.status IS DISTINCT FROM stored.status
+              OR delivered.total_amount IS DISTINCT FROM stored.total_amount)
   )

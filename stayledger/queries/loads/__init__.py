@@ -8,19 +8,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.operators.enrich import final_rows
 from stayledger.plans import reload
 from stayledger.plans.catch_up import catch_up
 from stayledger.plans.load import UPSERTED, last_run_date, run_load
 from stayledger.plans.publish import export_report_pack
-from stayledger.plans.staging import export_feeds
+from stayledger.plans.staging import Feed, export_feeds, stage
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
-from stayledger.schemas import DATE, STAY
+from stayledger.schemas import DATE, ROOM, STAY
 from stayledger.sources.exports import Exports
 from stayledger.sources.scratch import scratch_folder
 
 _STORED_COLUMNS = (*STAY.columns, "room_type", "stay_duration_hours", "etl_load_timestamp")
 
+# What load_restart_after_stop returns, less the generated id and user.
+UNDISTURBED_AUDIT_SQL = """
+    SELECT stay_id, run_time AS changed_at,
+           CASE WHEN row_number() OVER by_run = 1 THEN 'INSERT' ELSE 'UPDATE' END AS operation_type,
+           lag(status) OVER by_run AS old_status, status AS new_status,
+           lag(total_amount) OVER by_run AS old_total_amount, total_amount AS new_total_amount
+    FROM (SELECT * FROM clean_stays UNION ALL SELECT * FROM extracted_updates)
+    WINDOW by_run AS (PARTITION BY stay_id ORDER BY run_time)
+    QUALIFY old_status IS DISTINCT FROM new_status OR old_total_amount IS DISTINCT FROM new_total_amount
+"""
+
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after a full load and an incremental one that upserts only the stays changed since."""
@@ -33,10 +45,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after two bulk reloads, which merge all of staging whatever its age or quality."""
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
-    for stays, run_time in ((exports.stays, RUN_TIME), (exports.updates, NEXT_RUN_TIME)):
-        reload.replace_staging(warehouse, export_feeds(exports, stays), run_time)
-        reload.merge_staging(warehouse, run_time)
-        reload.backfill_audit(warehouse, run_time)
+    reload.merge_feeds(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
+    reload.merge_feeds(warehouse, [Feed.from_records(STAY, exports.updates)], NEXT_RUN_TIME)
     return warehouse.read(GUEST_STAY).select(*_STORED_COLUMNS)
 
 
@@ -87,6 +97,7 @@ def report_pack_export(
 ) -> DataFrame:
     """Store the final table, write the six business reports from it, and return their control totals."""
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
-    reload.replace_staging(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
-    reload.merge_staging(warehouse, RUN_TIME)
+    with warehouse.transaction() as transaction:
+        stage(transaction, Feed.from_records(ROOM, exports.rooms), RUN_TIME)
+        transaction.upsert(GUEST_STAY, final_rows(exports.stays, exports.guests, exports.rooms, RUN_TIME))
     return export_report_pack(warehouse, run_date, output_folder or scratch_folder(spark, "reports"))

@@ -10,13 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators import quality
-from stayledger.operators.cleaning import clean, quarantine
+from stayledger.operators import profiling, quality, room_use
+from stayledger.operators.cleaning import clean, faultless, is_faulty, quarantine, with_missing_flags
 from stayledger.operators.dedup import current_stays
 from stayledger.operators.enrich import with_duration
 from stayledger.queries.defaults import RUN_TIME, empty_warehouse
 from stayledger.schemas import Entity
-from stayledger.session import run_together
 from stayledger.sources.exports import EXPORT_NAMES, Exports
 from stayledger.sources.scratch import write_scratch
 from stayledger.sources.warehouse import Table
@@ -40,10 +39,10 @@ def dq_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay rows that are fit to load. Logs how many are dropped and how many remain."""
     exports = Exports(spark, data_dir)
-    kept = clean(exports.stays, exports.guests, exports.rooms)
-    delivered, remaining = run_together(spark, exports.stays.count, kept.count)
-    log.info("dropped %d stay rows; %d remain", delivered - remaining, remaining)
-    return kept
+    flagged = with_missing_flags(exports.stays, exports.guests, exports.rooms)
+    dropped, remaining = flagged.agg(F.count_if(is_faulty()), F.count_if(~is_faulty())).first()
+    log.info("dropped %d stay rows; %d remain", dropped, remaining)
+    return faultless(flagged)
 
 
 def quarantine_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,23 +72,39 @@ def active_stays(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in each export, and in how many different versions."""
-    return _per_export(Exports(spark, data_dir), quality.repeated_keys)
+    return _per_export(Exports(spark, data_dir), profiling.repeated_keys)
 
 
 def dq_text_too_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of each export, the values that exceed its declared length."""
-    return _per_export(Exports(spark, data_dir), quality.overlong_text)
+    return _per_export(Exports(spark, data_dir), profiling.overlong_text)
 
 
 def dq_over_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays with more persons than their room allows."""
     exports = Exports(spark, data_dir)
-    return quality.over_occupancy(exports.stays, exports.rooms)
+    return room_use.over_occupancy(exports.stays, exports.rooms)
 
 
 def room_double_bookings(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Stays that begin while their room is still taken."""
-    return quality.double_bookings(Exports(spark, data_dir).stays, as_of)
+    return room_use.double_bookings(Exports(spark, data_dir).stays, as_of)
+
+
+def room_status_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms listed as occupied with nobody checked in, and rooms with guests that are not listed so."""
+    exports = Exports(spark, data_dir)
+    return room_use.status_discrepancies(exports.stays, exports.rooms)
+
+
+def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of each export, its null, blank and padded values and its range."""
+    return _per_export(Exports(spark, data_dir), profiling.column_profile)
+
+
+def dq_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, sources and payment modes typed in unusual case or with padding, and the revenue they split off."""
+    return profiling.code_variants(current_stays(Exports(spark, data_dir).stays))
 
 
 def _per_export(exports: Exports, check: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:

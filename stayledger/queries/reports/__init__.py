@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.operators import room_use
 from stayledger.operators.cleaning import clean
 from stayledger.operators.dedup import current_stays
 from stayledger.operators.enrich import enrich, with_duration
@@ -77,6 +78,20 @@ def room_type_monthly_occupancy(
     return rooms.monthly_occupancy(current_stays(exports.stays), exports.rooms, first, last)
 
 
+def room_type_monthly_yield(
+    spark: SparkSession, data_dir: str, first: date = YEAR_START, last: date = YEAR_END, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Each room type's monthly revenue per night sold and per available night."""
+    exports = Exports(spark, data_dir)
+    return rooms.monthly_yield(current_stays(exports.stays), exports.rooms, first, last, as_of)
+
+
+def room_idle_gaps(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """How long the rooms of each type stand empty between stays."""
+    exports = Exports(spark, data_dir)
+    return room_use.idle_gaps(exports.stays, exports.rooms, as_of)
+
+
 def room_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room's bookings and revenue, ranked within its type."""
     exports = Exports(spark, data_dir)
@@ -147,6 +162,11 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.restatement(current_stays(exports.stays), current_stays(exports.updates))
 
 
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each arrival month's bookings and revenue built up, month end by month end."""
+    return revenue.booking_pace(Exports(spark, data_dir).stays)
+
+
 def _clean_stays(exports: Exports) -> DataFrame:
     return current_stays(clean(exports.stays, exports.guests, exports.rooms))
 

@@ -2,7 +2,8 @@ WITH monthly AS (
     SELECT month_start, payment_mode,
            count(*) AS total_transactions,
            coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS total_amount_collected,
-           (round(10000 * count(*) / sum(count(*)) OVER (PARTITION BY month_start)) / 100)::DECIMAL(10, 2) AS transaction_pct
+           (round(10000 * count(*) / sum(count(*)) OVER (PARTITION BY month_start)) / 100)
+               ::DECIMAL(10, 2) AS transaction_pct
     FROM stays
     WHERE checkin_datetime IS NOT NULL
     GROUP BY month_start, payment_mode

@@ -135,7 +135,8 @@ csv_cells AS (
                    THEN try_cast(regexp_extract(plain, '^[+-]?\d+$') AS INTEGER)::VARCHAR
                WHEN column_name IN ('BaseRate', 'RoomRate', 'ExtraCharges', 'DiscountAmount', 'TotalAmount')
                    THEN try_cast(round(try_cast(
-                       regexp_extract(regexp_extract(plain, '^[+-]?\d+(\.\d+)?$'), '^[^.]*(\.\d{1,3})?') AS DECIMAL(38, 3)
+                       regexp_extract(regexp_extract(plain, '^[+-]?\d+(\.\d+)?$'), '^[^.]*(\.\d{1,3})?')
+                       AS DECIMAL(38, 3)
                    ), 2) AS DECIMAL(10, 2))::VARCHAR
                WHEN column_name IN ('DateOfBirth', 'RegistrationDate', 'LastCleanedDate', 'LastUpdated')
                    THEN try_cast(regexp_extract(if(plain ^@ '0000', '', plain), '^\d{4}-\d\d-\d\d$') AS DATE)::VARCHAR

@@ -98,7 +98,8 @@ def with_json_record(kpis: DataFrame) -> DataFrame:
 def kpis_by_day(stays: DataFrame, rooms: DataFrame, first: date, last: date) -> DataFrame:
     """:data:`IN_HOUSE_KPIS` for every date from ``first`` to ``last``, from a single pass over the stays."""
     occupies = F.col("occupies")
-    marked = stays.withColumn("occupies", took_place() & (checkout_date().isNull() | (checkout_date() >= checkin_date())))
+    in_sequence = checkout_date().isNull() | (checkout_date() >= checkin_date())
+    marked = stays.withColumn("occupies", took_place() & in_sequence)
     # A stay that occupies no room still counts as an arrival, so it is given its check-in day alone.
     last_day = F.when(occupies, checkout_date()).otherwise(checkin_date())
     months = by_month(marked, checkin_date(), last_day, first, last).withColumns(

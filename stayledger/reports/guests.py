@@ -10,35 +10,32 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import mean, or_zero, percent, ratio, total, total_or_zero
 from stayledger.functions.stay import checkin_date, checkin_month, has_checkin, took_place
-from stayledger.operators.enrich import guest_details, per_guest
+from stayledger.functions.text import or_unknown
+from stayledger.operators.enrich import guest_details, with_guest
 from stayledger.operators.identity import linked_guests
 from stayledger.operators.ordered import with_rank
 from stayledger.schemas import INT
+from stayledger.sources.scratch import materialize
 
 
 def top_guests(stays: DataFrame, guests: DataFrame | None = None, count: int = 10) -> DataFrame:
-    """The ``count`` guests with the most revenue, in ranking order; ties go to the lowest id."""
-    by_guest = per_guest(
-        stays,
-        guests,
-        total("total_amount").alias("total_revenue_per_guest"),
-        F.count("*").alias("number_of_visits"),
-        mean("total_amount").alias("avg_spend_per_stay"),
-        mean("stay_duration_days").alias("avg_stay_days"),
-    )
-    return (
-        by_guest.orderBy(F.desc_nulls_last("total_revenue_per_guest"), F.asc_nulls_last("guest_id"))
-        .limit(count)
-        .select(
-            "guest_id",
-            "guest_full_name",
-            "country",
-            "total_revenue_per_guest",
-            "number_of_visits",
-            "avg_spend_per_stay",
-            "avg_stay_days",
-        )
-    )
+    """The ``count`` guests with the most revenue, in ranking order; ties go to the lowest id.
+
+    Given the master, only the names of those few are looked up in it.
+    """
+    labels = ["guest_id", "guest_full_name", "country"]
+    figures = {
+        "total_revenue_per_guest": total("total_amount"),
+        "number_of_visits": F.count("*"),
+        "avg_spend_per_stay": mean("total_amount"),
+        "avg_stay_days": mean("stay_duration_days"),
+    }
+    ranking = [F.desc_nulls_last("total_revenue_per_guest"), F.asc_nulls_last("guest_id")]
+    by_guest = stays.groupBy(labels if guests is None else "guest_id")
+    best = by_guest.agg(*(figure.alias(name) for name, figure in figures.items())).orderBy(ranking).limit(count)
+    if guests is None:
+        return best
+    return with_guest(materialize(best), guests).select(*labels, *figures).orderBy(ranking).limit(count)
 
 
 def top_guests_brief(stays: DataFrame, guests: DataFrame | None = None, count: int = 10) -> DataFrame:
@@ -48,10 +45,12 @@ def top_guests_brief(stays: DataFrame, guests: DataFrame | None = None, count: i
 
 def revenue_by_name(stays: DataFrame, guests: DataFrame | None = None) -> DataFrame:
     """Revenue per guest name, highest first. Namesakes share a row."""
+    if guests is not None:
+        by_guest = stays.groupBy("guest_id").agg(F.sum("total_amount").alias("total_amount"))
+        stays = by_guest.join(guest_details(guests), "guest_id", "left")
     return (
-        per_guest(stays, guests, F.sum("total_amount").alias("revenue"))
-        .groupBy("guest_full_name")
-        .agg(total("revenue").alias("revenue"))
+        stays.groupBy(or_unknown("guest_full_name").alias("guest_full_name"))
+        .agg(total("total_amount").alias("revenue"))
         .orderBy(F.desc_nulls_last("revenue"), "guest_full_name")
     )
 
@@ -83,7 +82,7 @@ def person_ranking(stays: DataFrame, guests: DataFrame) -> DataFrame:
             total_or_zero("total_revenue").alias("total_revenue"),
         )
     )
-    return with_rank(persons, "revenue_rank", "total_revenue")
+    return with_rank(materialize(persons), "revenue_rank", "total_revenue")
 
 
 def visits(stays: DataFrame) -> DataFrame:

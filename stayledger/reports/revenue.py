@@ -1,16 +1,17 @@
-"""Revenue as finance sees it: per night earned, with subtotals, and restated after a merge."""
+"""Revenue as finance sees it: per night earned, with subtotals, restated after a merge, and as it built up."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import day_literal, quotient
+from stayledger.functions.clock import quotient
 from stayledger.functions.money import or_zero, total_or_zero
-from stayledger.functions.stay import checkin_date, checkin_month, checkout_date, has_checkin, took_place
+from stayledger.functions.stay import calendar_nights, checkin_date, checkin_month, has_checkin, is_lost, took_place
 from stayledger.operators.calendar import by_day, by_month, days
+from stayledger.operators.dedup import daily_states
 from stayledger.operators.enrich import per_room
 from stayledger.schemas import INT, LONG, TOTAL
 
@@ -24,9 +25,7 @@ def earned_per_night(stays: DataFrame, first: date, last: date, open_until: date
     nights, cents = F.col("nights"), F.col("cents")
     billed = stays.where(took_place() & F.col("total_amount").isNotNull()).select(
         checkin_date().alias("arrival"),
-        F.greatest(F.datediff(F.coalesce(checkout_date(), day_literal(open_until)), checkin_date()), F.lit(1)).alias(
-            "nights"
-        ),
+        calendar_nights(open_until).alias("nights"),
         (F.col("total_amount") * 100).cast(LONG).alias("cents"),
     )
     arrival = F.col("arrival")
@@ -54,21 +53,33 @@ def earned_per_night(stays: DataFrame, first: date, last: date, open_until: date
 def subtotals(stays: DataFrame, rooms: DataFrame | None = None) -> DataFrame:
     """Bookings, rooms and revenue for every combination of room type, booking source and payment mode.
 
-    ``total_level`` adds 4, 2 and 1 for each of the three that is summed over, which tells subtotals from real
-    nulls. The cube is taken over totals per room, not over the stays.
+    ``total_level`` adds 4, 2 and 1 for each of the three that is summed over, which tells subtotals from real nulls.
+
+    A room has one type, so distinct rooms add up across types. Across sources and modes they do once a room is
+    counted only in the first of its rows. The cube is thus taken over a few totals, and no stay is repeated for it.
     """
-    by_room = per_room(
-        stays,
-        rooms,
-        F.count("*").alias("bookings"),
-        F.sum("total_amount").alias("revenue"),
-        by=("booking_source", "payment_mode"),
+    codes = ("booking_source", "payment_mode")
+    figures = [F.count("*").alias("bookings"), F.sum("total_amount").alias("revenue")]
+
+    def first_of_room(*kept: str) -> Column:
+        return F.when(F.row_number().over(Window.partitionBy("room_id", *kept).orderBy(*codes)) == 1, F.col("room_id"))
+
+    # Indexed by the part of ``total_level`` that the two codes make up.
+    counted = [F.col("room_id"), first_of_room("booking_source"), first_of_room("payment_mode"), first_of_room()]
+    names = [f"rooms_{level}" for level in range(len(counted))]
+    cells = (
+        per_room(stays, rooms, *figures, by=codes)
+        .repartition("room_id")
+        .withColumns(dict(zip(names, counted)))
+        .groupBy("room_type", *codes)
+        .agg(*(F.sum(name).alias(name) for name in ("bookings", "revenue")), *(F.count(n).alias(n) for n in names))
     )
-    cube = by_room.cube("room_type", "booking_source", "payment_mode").agg(
+    level = F.grouping_id().cast(INT)
+    cube = cells.cube("room_type", *codes).agg(
         F.sum("bookings").alias("total_bookings"),
-        F.count_distinct("room_id").alias("rooms_used"),
+        F.array(*map(F.sum, names))[level % len(names)].alias("rooms_used"),
         total_or_zero("revenue").alias("total_revenue"),
-        F.grouping_id().cast(INT).alias("total_level"),
+        level.alias("total_level"),
     )
     return cube.select("total_level", *cube.columns[:-1])
 
@@ -100,3 +111,36 @@ def restatement(stored: DataFrame, batch: DataFrame) -> DataFrame:
             (revenue_after - revenue_before).cast(TOTAL).alias("revenue_change"),
         )
     )
+
+
+def booking_pace(rows: DataFrame) -> DataFrame:
+    """Per arrival month, the bookings and revenue on hand at the end of each month in which they changed.
+
+    ``rows`` are raw, with all exported states. A booking is on hand unless it is lost. Each state adds to its
+    arrival month and its successor takes that back, so no snapshot of all stays is built for any date.
+    """
+    replaced_on = F.lead("last_updated").over(Window.partitionBy("stay_id").orderBy("last_updated"))
+    bookings, revenue = F.col("bookings_picked_up"), F.col("revenue_picked_up")
+    so_far = Window.partitionBy("arrival_month").orderBy("as_of")
+    sign = 1 - 2 * F.col("withdraws")
+    return (
+        daily_states(rows)
+        .withColumn("replaced_on", replaced_on)
+        .where(has_checkin() & ~is_lost().eqNullSafe(True))
+        .select("*", F.posexplode(F.array("last_updated", "replaced_on")).alias("withdraws", "day"))
+        .where(F.col("day").isNotNull())
+        .groupBy(checkin_month().alias("arrival_month"), F.last_day("day").alias("as_of"))
+        .agg(
+            F.sum(sign).alias("bookings_picked_up"),
+            total_or_zero(sign * F.col("total_amount")).alias("revenue_picked_up"),
+        )
+        .where((bookings != 0) | (revenue != 0))
+        .select(
+            "arrival_month",
+            "as_of",
+            F.sum(bookings).over(so_far).alias("bookings_on_hand"),
+            F.sum(revenue).over(so_far).cast(TOTAL).alias("revenue_on_hand"),
+            bookings,
+            revenue,
+        )
+    )

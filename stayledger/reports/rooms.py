@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayledger.functions.clock import day_literal
-from stayledger.functions.money import mean, or_zero, percent, ratio, total
+from stayledger.functions.money import mean, or_zero, percent, ratio, total, total_or_zero
+from stayledger.functions.stay import calendar_nights, checkin_date, took_place
 from stayledger.operators.calendar import by_month, room_months
 from stayledger.operators.enrich import per_room, room_details
 from stayledger.operators.ordered import with_rank
-from stayledger.schemas import AMOUNT
+from stayledger.schemas import AMOUNT, TOTAL
+from stayledger.sources.scratch import materialize
 
 
 def room_type_performance(stays: DataFrame, rooms: DataFrame | None = None) -> DataFrame:
@@ -56,24 +58,37 @@ def room_type_brief(stays: DataFrame, rooms: DataFrame | None = None) -> DataFra
 
 def monthly_occupancy(stays: DataFrame, rooms: DataFrame, first: date, last: date) -> DataFrame:
     """Per room type and month, occupied room days against the type's own stock. Overlapping stays count once."""
-    types = room_details(rooms).select("room_id", "room_type")
-    stock = by_month(types.groupBy("room_type").count(), day_literal(first), day_literal(last), first, last)
-    used = (
-        room_months(stays, first, last)
-        .join(types, "room_id")
-        .groupBy("room_type", "month_start")
-        .agg(F.sum(F.bit_count("day_mask")).alias("occupied"))
-    )
-    available, occupied = F.col("count") * F.bit_count("day_mask"), or_zero("occupied")
-    return stock.join(used, ["room_type", "month_start"], "left").select(
-        "room_type",
-        "month_start",
+    used = room_months(stays, first, last).select("room_id", "month_start", F.bit_count("day_mask").alias("days"))
+    available, occupied = F.sum("available"), or_zero(F.sum("days"))
+    return _by_type_and_month(used, rooms, first, last).agg(
         available.alias("available_room_days"),
         occupied.alias("occupied_room_days"),
         percent(occupied, available).alias("occupancy_pct"),
     )
 
 
+def monthly_yield(stays: DataFrame, rooms: DataFrame, first: date, last: date, open_until: date) -> DataFrame:
+    """Per room type and month, room revenue per night sold (the night-weighted ADR) and per available night (RevPAR).
+
+    A stay that took place earns its rate on each of its nights. Stays without a rate are left out.
+    """
+    rated = stays.where(took_place() & F.col("room_rate").isNotNull())
+    last_night, nights = F.date_add(checkin_date(), calendar_nights(open_until) - 1), F.bit_count("day_mask")
+    sales = (
+        by_month(rated, checkin_date(), last_night, first, last)
+        .groupBy("room_id", "month_start")
+        .agg(F.sum(nights).alias("nights"), F.sum(nights * F.col("room_rate")).alias("revenue"))
+    )
+    available, sold, revenue = F.sum("available"), or_zero(F.sum("nights")), total_or_zero("revenue")
+    return _by_type_and_month(sales, rooms, first, last).agg(
+        available.alias("available_room_nights"),
+        sold.alias("room_nights_sold"),
+        revenue.alias("room_revenue"),
+        ratio(revenue, sold, TOTAL).alias("revenue_per_night_sold"),
+        ratio(revenue, available, TOTAL).alias("revenue_per_available_night"),
+    )
+
+
 def room_ranking(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     """Every listed room, idle ones included, with its figures and its revenue rank within its type."""
     figures = stays.groupBy("room_id").agg(
@@ -92,4 +107,13 @@ def room_ranking(stays: DataFrame, rooms: DataFrame) -> DataFrame:
             "adr_avg_daily_rate",
         )
     )
-    return with_rank(listed, "revenue_rank", "total_revenue", ["room_type"])
+    return with_rank(materialize(listed), "revenue_rank", "total_revenue", ["room_type"])
+
+
+def _by_type_and_month(usage: DataFrame, rooms: DataFrame, first: date, last: date) -> GroupedData:
+    """Group figures per listed room and month by type, each group with one more row for its ``available`` room days."""
+    types = room_details(rooms).select("room_id", "room_type")
+    stock = by_month(types.groupBy("room_type").count(), day_literal(first), day_literal(last), first, last)
+    offered = stock.select("room_type", "month_start", (F.col("count") * F.bit_count("day_mask")).alias("available"))
+    together = usage.join(types, "room_id").unionByName(offered, allowMissingColumns=True)
+    return together.groupBy("room_type", "month_start")

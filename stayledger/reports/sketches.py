@@ -74,13 +74,12 @@ def frequent_guests(rows: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, because an ungrouped merge fails in a task that has no sketch to start from.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(size)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     # No more than 1/cutoff ids can reach the cutoff.
     heaviest = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
-    return (
-        merged.select(F.inline(heaviest).alias("guest_id", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * cutoff)
-    )
+    estimated = merged.select(F.inline(heaviest).alias("guest_id", "approx_rows"), "total_rows")
+    return estimated.where(F.col("approx_rows") >= F.col("total_rows") * cutoff)

@@ -43,14 +43,17 @@ class Entity:
 
     @property
     def columns(self) -> list[str]:
+        """The names in tables."""
         return [field.name for field in self.fields]
 
     @property
     def headers(self) -> list[str]:
+        """The standard CSV header."""
         return [field.header for field in self.fields]
 
     @property
     def schema(self) -> T.StructType:
+        """The typed columns."""
         return struct(**{field.name: field.kind for field in self.fields})
 
 

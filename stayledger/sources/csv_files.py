@@ -1,8 +1,8 @@
 """A folder of CSV files as numbered lines, each with the layout of its own file.
 
 The digits in a file's name are its ``file_id``, and higher means later: ``stays_2026-05-28.csv`` is 20260528, a
-name without digits is 0. A very large file may come as a subfolder of that name, holding its consecutive parts
-in name order; only the first part has a header.
+name without digits is 0. A very large file may come as a subfolder, such as ``file_id=7``, that holds its
+consecutive parts in name order; only the first part has a header.
 
 Files are split across tasks like any text input. A first scan counts the lines of each block and picks up the
 headers; joining that small index back numbers the lines without sorting or shuffling them.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import digits
-from stayledger.operators.skew import lookup
+from stayledger.operators.joins import lookup
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
 from stayledger.sources.files import Location
@@ -23,15 +23,21 @@ from stayledger.sources.scratch import materialize
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_SCHEMA = "value string"
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_MAX_ID_DIGITS = 18
 _BLOCK = ["path", "block_start"]
 
 
-def read_csv_folder(spark: SparkSession, folder: str, entity: Entity, binding: Binding = Binding.BY_NAME) -> DataFrame:
-    """The bound lines of every file in ``folder``; see :mod:`stayledger.sources.csv_lines`."""
+def read_csv_folder(
+    spark: SparkSession, folder: str, entity: Entity, binding: Binding = Binding.BY_NAME, names: str | None = None
+) -> DataFrame:
+    """The bound lines (see :mod:`~stayledger.sources.csv_lines`) of the files in ``folder``.
+
+    Given the glob pattern ``names``, only the files and subfolders that match it are read.
+    """
     # Unless this is set, block sizes follow the number of live executors and could differ between the two scans.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
         spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(folder)
+    text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(f"{folder}/{names}" if names else folder)
     return number_lines(_with_block(text), folder, entity, binding)
 
 
@@ -48,23 +54,22 @@ def number_lines(text: DataFrame, folder: str, entity: Entity, binding: Binding)
     line_no = F.when(in_block.between(0, F.col("lines") - 1), F.col("lines_before") + in_block + 1).otherwise(
         F.raise_error(F.concat(F.lit("file or split size changed while reading "), "path"))
     )
-    line = F.col("value")
-    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lookup(scanned, index, _BLOCK).select(
-        "file_id", line_no.alias("line_no"), line_text.alias("line_text"), "layout"
-    )
+    return lookup(scanned, index, _BLOCK).select("file_id", line_no.alias("line_no"), "line_text", "layout")
 
 
 def _with_block(text: DataFrame) -> DataFrame:
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("value", *_BLOCK)
+    """Each line without its line end, LF or CR LF, and the block of the file that it was read from."""
+    line = F.col("value")
+    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(line_text, "_metadata.file_path", "_metadata.file_block_start").toDF("line_text", *_BLOCK)
 
 
 def _block_index(scanned: DataFrame, folder: str, entity: Entity) -> DataFrame:
     """Per block: its file's id and header, its first serial number, its lines and the file's lines before it."""
     # A usable header names the id column. Carrying only such lines keeps this a light hash aggregation.
-    could_be_header = (F.col("block_start") == 0) & F.col("value").contains(entity.headers[0])
+    could_be_header = (F.col("block_start") == 0) & F.col("line_text").contains(entity.headers[0])
     blocks = (
-        scanned.groupBy(*_BLOCK, F.when(could_be_header, F.col("value")).alias("opening"))
+        scanned.groupBy(*_BLOCK, F.when(could_be_header, F.col("line_text")).alias("opening"))
         .agg(F.count("*").alias("lines"), F.min("serial").alias("serial"))
         .groupBy(*_BLOCK)
         .agg(
@@ -73,21 +78,24 @@ def _block_index(scanned: DataFrame, folder: str, entity: Entity) -> DataFrame:
             F.min_by("opening", "serial").alias("opening"),
         )
         .withColumn("name", _entry_name(Location(scanned.sparkSession, folder).depth))
-        .withColumn("file_id", F.concat(F.lit("0"), digits(F.substring_index("name", ".csv", 1))).try_cast(LONG))
     )
-    in_file = Window.partitionBy("file_id").orderBy(F.length("path"), *_BLOCK)
-    own_id = F.col("file_id").isNotNull() & (F.col("name") == F.first("name").over(in_file))
-    no_id = F.raise_error(F.concat(F.lit("the digits in a file's name must give it an id of its own: "), "name"))
+    in_file = Window.partitionBy("name").orderBy(F.length("path"), *_BLOCK)
     return blocks.select(
         *_BLOCK,
         "first_serial",
         "lines",
-        F.when(own_id, F.col("file_id")).otherwise(no_id).alias("file_id"),
+        _file_id(F.col("name")).alias("file_id"),
         (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
         F.first("opening").over(in_file).alias("header"),
     )
 
 
+def _file_id(name: Column) -> Column:
+    stated = F.regexp_extract(name, "^file_id=(.*)", 1).try_cast(LONG)
+    last_digits = F.right(digits(F.substring_index(name, ".csv", 1)), F.lit(_MAX_ID_DIGITS))
+    return F.coalesce(stated, F.concat(F.lit("0"), last_digits).cast(LONG))
+
+
 def _entry_name(folder_depth: int) -> Column:
     """The name of the file or subfolder, directly inside the folder being read, that ``path`` belongs to."""
     escaped = F.regexp_extract("path", rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder_depth}}}/([^/]+)", 1)

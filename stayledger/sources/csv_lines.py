@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.csv_cells import is_null_marker, split_fields, typed, unquoted
-from stayledger.operators.skew import fits_broadcast, lookup
+from stayledger.operators.joins import lookup
 from stayledger.schemas import Entity
-from stayledger.sources.scratch import materialize
+from stayledger.sources.scratch import measured
 
 
 class Binding(Enum):
@@ -40,9 +40,7 @@ def bind(lines: DataFrame, entity: Entity, binding: Binding = Binding.BY_NAME) -
     if binding is Binding.BY_POSITION:
         return with_layout(lines, entity, binding)
     headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
-    layouts = with_layout(headers, entity, binding)
-    # Spark cannot tell how few lines are headers. Once they are written it can, and need not shuffle the lines.
-    return lookup(lines, layouts if fits_broadcast(layouts) else materialize(layouts), ["file_id"])
+    return lookup(lines, measured(with_layout(headers, entity, binding)), ["file_id"])
 
 
 def typed_rows(bound: DataFrame, entity: Entity) -> DataFrame:

@@ -26,10 +26,12 @@ class Exports:
 
     @property
     def guests(self) -> DataFrame:
+        """The guest master: one row per registration."""
         return self.records(GUEST)
 
     @property
     def rooms(self) -> DataFrame:
+        """The room master: one row per listing."""
         return self.records(ROOM)
 
     @property
@@ -43,6 +45,7 @@ class Exports:
         return self._read("stay_updates", STAY_UPDATE)
 
     def records(self, entity: Entity) -> DataFrame:
+        """The typed table of ``entity``, with each row's ``record_no``."""
         return self._read(EXPORT_NAMES[entity], struct(entity.schema, RECORD_POSITION))
 
     def csv_lines(self, entity: Entity) -> DataFrame:

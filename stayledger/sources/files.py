@@ -24,16 +24,11 @@ class Location:
         return self._fs.makeQualified(self._path).depth()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
+        """The content of this file, which must be small."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,3 +51,21 @@ class Location:
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A folder with a random name, made on construction and removed when the application ends at the latest.
+
+    These are the only paths that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/stayledger-{purpose}-{uuid.uuid4().hex}")
+        if self.exists() or not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create a new folder {self}")
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove this folder now, with all that is in it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

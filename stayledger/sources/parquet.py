@@ -1,0 +1,46 @@
+"""Writing Parquet folders, and learning what was written without reading it again."""
+
+from __future__ import annotations
+
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+# Nearly all values of these columns differ. Parquet would build a dictionary for each, only to throw it away.
+_MOSTLY_DISTINCT = (
+    "audit_id",
+    "stay_id",
+    "guest_id",
+    "record_no",
+    "line_no",
+    "checkin_datetime",
+    "checkout_datetime",
+    "guest_full_name",
+    "email",
+    "phone_number",
+    "address_line1",
+    "id_proof_number",
+)
+_WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_DISTINCT}
+
+
+class Written(NamedTuple):
+    """Rows as read back from where they were written, their number, and figures taken during the write."""
+
+    rows: DataFrame
+    row_count: int
+    figures: dict[str, Any]
+
+
+def write_new(rows: DataFrame, folder: str, **figures: Column) -> Written:
+    """Write ``rows`` to a Parquet folder that does not exist yet, computing the aggregates ``figures`` on the way.
+
+    The figures are taken in the writing stage, whose tasks Spark counts once however often they are retried.
+    """
+    observation = Observation()
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    observed = rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates)
+    observed.write.options(**_WRITE_OPTIONS).parquet(folder)
+    seen = observation.get
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.pop("row_count"), seen)

@@ -3,54 +3,62 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from typing import Any, NamedTuple
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from stayledger.sources.files import Location
+from stayledger.operators.sizes import fits_broadcast
+from stayledger.sources.files import TemporaryFolder
+from stayledger.sources.parquet import Written, write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-class Written(NamedTuple):
-    """Rows as read back from where they were written, their number, and figures taken during the write."""
-
-    rows: DataFrame
-    row_count: int
-    figures: dict[str, Any]
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the cluster's checkpoint directory that lasts until the application ends."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.gettempdir()
-    folder = f"{root.rstrip('/')}/stayledger-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    """A new folder under the cluster's checkpoint directory.
 
+    It lasts to the end of the enclosing :func:`scratch_scope` or, without one, of the application.
+    """
+    folder = TemporaryFolder(spark, _scratch_root(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return str(folder)
 
-def write_new(rows: DataFrame, folder: str, **figures: Column) -> Written:
-    """Write ``rows`` to a Parquet folder that does not exist yet, computing the aggregates ``figures`` on the way.
 
-    The figures are taken in the writing stage, whose tasks Spark counts once however often they are retried.
-    """
-    observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates).write.parquet(folder)
-    seen = observation.get
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.pop("row_count"), seen)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes when it ends, so that long runs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def write_scratch(rows: DataFrame, **figures: Column) -> Written:
-    """:func:`write_new` into a scratch folder."""
+    """:func:`~stayledger.sources.parquet.write_new` into a scratch folder."""
     return write_new(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **figures)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The result has no lineage, and the optimizer knows its true size."""
     return write_scratch(rows).rows
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of a large table, in a form whose size Spark can judge.
+
+    Spark takes a filtered or grouped table to be about as large as its input. Written out, it shows its true size,
+    and is broadcast if that allows.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()

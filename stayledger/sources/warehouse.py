@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayledger.operators.dedup import latest
+from stayledger.operators.joins import narrowed
 from stayledger.sources.files import Location
-from stayledger.sources.scratch import Written, write_new
+from stayledger.sources.parquet import Written, write_new
 
+# A table with more folders than this has its small ones folded together.
 MAX_FOLDERS = 16
 
 
@@ -81,6 +83,7 @@ class Warehouse:
         return bisect_left(candidates, True, lo=beyond // 2, key=lambda v: not self.version_file(v).exists())
 
     def version_file(self, version: int) -> Location:
+        """The file that lists the tables' folders after commit number ``version``."""
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
 
@@ -105,16 +108,28 @@ class Snapshot:
             table = self.tables[table]
         return self._combine(table, self.folders.get(table.name, []))
 
+    def read_for(self, table: Table, batch: DataFrame) -> DataFrame:
+        """What ``batch`` must be joined with to find its stored rows. A small batch shuffles only those."""
+        return self._newest(table, self.folders.get(table.name, []), batch)
+
+    def rows_written(self, table: Table) -> int:
+        """The rows in the table's folders, known without reading them. In a keyed table, replaced rows count too."""
+        return sum(folder["rows"] for folder in self.folders.get(table.name, []))
+
     def _combine(self, table: Table, folders: list[Folder]) -> DataFrame:
+        """The rows of the first folder are only filtered, so a reader's own filters still reach its scan."""
         if not table.key or len(folders) < 2:
             return self._scan(table, folders)
-        key, upserts = list(table.key), folders[1:]
-        newest = self._scan(table, upserts)
-        untouched = self._scan(table, folders[:1]).join(newest.select(*key), key, "left_anti")
-        if len(upserts) > 1:
-            numbered = (self._scan(table, [folder]).withColumn("_write", F.lit(n)) for n, folder in enumerate(upserts))
-            newest = latest(reduce(DataFrame.unionByName, numbered), key, ["_write"]).drop("_write")
-        return newest.unionByName(untouched)
+        replaced = self._scan(table, folders[1:]).select(*table.key)
+        untouched = self._scan(table, folders[:1]).join(replaced, list(table.key), "left_anti")
+        return self._newest(table, folders[1:]).unionByName(untouched)
+
+    def _newest(self, table: Table, folders: list[Folder], batch: DataFrame | None = None) -> DataFrame:
+        numbered = [self._scan(table, [folder]).withColumn("_write", F.lit(n)) for n, folder in enumerate(folders)]
+        rows = reduce(DataFrame.unionByName, numbered) if folders else self._scan(table, [])
+        if batch is not None:
+            rows = narrowed(rows, batch, table.key)
+        return (latest(rows, table.key, ["_write"]) if len(folders) > 1 else rows).drop("_write")
 
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
@@ -177,11 +192,11 @@ class Transaction(Snapshot):
         return written
 
     def _compact_if_due(self, table: Table) -> None:
-        """Fold folders together, sparing any that is larger than all those after it."""
+        """Fold folders together, sparing the leading ones that are larger than all those after them."""
         sizes = [folder["rows"] for folder in self.folders[table.name]]
-        outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
-        if len(sizes) > MAX_FOLDERS or (table.key and 0 in outgrown):
-            self.compact(table, start=min(outgrown, default=len(sizes) - 2))
+        if len(sizes) > MAX_FOLDERS:
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            self.compact(table, start=next(outgrown, len(sizes) - 2))
 
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[Folder, Written]:
         path = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.clock import time_literal
 from stayledger.operators.changes import accepted_states, audit_entries, newer_states
-from stayledger.operators.cleaning import clean
+from stayledger.operators.cleaning import clean, with_missing_flags
 from stayledger.operators.dedup import current_stays, latest
 from stayledger.operators.enrich import with_duration, with_guest, with_room
 from stayledger.operators.quality import assess
@@ -55,7 +55,7 @@ def upsert_stays(records: DataFrame, guests: DataFrame, rooms: DataFrame, clock:
 
     def apply(transaction: Transaction, increment: DataFrame) -> None:
         now = clock()
-        stored = transaction.read(LIVE_STAYS).select("stay_id", "last_updated", "record_no")
+        stored = transaction.read_for(LIVE_STAYS, increment).select("stay_id", "last_updated", "record_no")
         newer = newer_states(stored, clean(increment, guests, rooms)).drop("replaced")
         enriched = with_duration(with_room(with_guest(newer, guests, increment), rooms, increment), now)
         transaction.upsert(LIVE_STAYS, enriched.withColumn("etl_load_timestamp", time_literal(now)))
@@ -72,7 +72,7 @@ def audit_deliveries(updates: DataFrame, starting_records: DataFrame, clock: Clo
     def apply(transaction: Transaction, increment: DataFrame) -> None:
         if AUDITED_STATES.name not in transaction.tables:
             transaction.replace(AUDITED_STATES, current_stays(starting_records))
-        accepted = materialize(accepted_states(transaction.read(AUDITED_STATES), increment))
+        accepted = materialize(accepted_states(transaction.read_for(AUDITED_STATES, increment), increment))
         entries = audit_entries(accepted, "export_date", "stay_id")
         run_together(
             transaction.spark,
@@ -80,14 +80,15 @@ def audit_deliveries(updates: DataFrame, starting_records: DataFrame, clock: Clo
             lambda: append_entries(transaction, entries, clock(), LIVE_AUDIT_LOG),
         )
 
-    return StreamJob("audit_deliveries", updates.select("export_date", "record_no", *AUDITED_STATES.schema.names), apply)
+    states = updates.select("export_date", "record_no", *AUDITED_STATES.schema.names)
+    return StreamJob("audit_deliveries", states, apply)
 
 
 def count_quality_issues(updates: DataFrame, guests: DataFrame, rooms: DataFrame) -> StreamJob:
     """Keep :data:`QUALITY_COUNTS`, the six checks per ``export_date``, current as rows stream in."""
 
     def apply(transaction: Transaction, increment: DataFrame) -> None:
-        assessed = assess(increment, guests, rooms, by=["export_date"])
+        assessed = assess(with_missing_flags(increment, guests, rooms), by=["export_date"])
         added = assessed.select("export_date", "rows_seen", F.inline("checks")).select(*QUALITY_COUNTS.schema.names)
         totals = (
             added.unionByName(transaction.read(QUALITY_COUNTS))
