@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files by header name, drop bad stays, upsert, audit and write the short reports."""
     last_run = last_run_date(Warehouse(spark, options.warehouse).snapshot()) if options.incremental else options.since
-    print(csv_jobs.load_from_csv(spark, options.input, options.warehouse, options.run_time, last_run).to_json())
+    folders = options.input, options.warehouse
+    print(csv_jobs.load_from_csv(spark, *folders, options.run_time, last_run, options.max_dropped).to_json())
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
@@ -151,7 +152,9 @@ def _parser() -> ArgumentParser:
     delivered.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     delivered.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    since = add("load", _load, ["input", "warehouse"], timed).add_mutually_exclusive_group()
+    load = add("load", _load, ["input", "warehouse"], timed)
+    load.add_argument("--max-dropped", type=float, default=1.0, help="fail if more than this share of rows is faulty")
+    since = load.add_mutually_exclusive_group()
     since.add_argument("--since", type=date.fromisoformat, help="load only stays changed after this date")
     since.add_argument("--incremental", action="store_true", help="load only stays changed after the last run")
 

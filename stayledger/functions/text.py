@@ -49,9 +49,10 @@ def digits(text: Column | str) -> Column:
 
 def folded(text: Column | str) -> Column:
     """Only the letters and digits of ``text``, in lower case and without accents, composed or not."""
+    unaccented = F.translate(F.lower(text), *_accent_table())
+    any_script = F.regexp_replace(unaccented, rf"{_ACCENTS}|[^\p{{L}}\p{{M}}\p{{N}}]", "")
     is_ascii = F.length(text) == F.octet_length(text)
-    plain = F.when(is_ascii, F.lower(text)).otherwise(F.translate(F.lower(text), *_accent_table()))
-    return F.regexp_replace(plain, rf"{_ACCENTS}|[^\p{{L}}\p{{M}}\p{{N}}]", "")
+    return F.when(is_ascii, F.regexp_replace(F.lower(text), "[^a-z0-9]+", "")).otherwise(any_script)
 
 
 def squeezed(text: Column | str) -> Column:

@@ -37,12 +37,12 @@ class CancellationModel:
     @classmethod
     def fit(cls, stays: DataFrame) -> CancellationModel:
         """Learn from the stays that were lost or took place. With only one outcome, all risks are alike."""
-        lost = is_lost()
-        counted = stays.where(lost | took_place()).groupBy(lost.cast("double").alias("label"), *_traits()).count()
+        labelled = stays.where(is_lost() | took_place())
+        counted = labelled.groupBy(*_traits()).agg(F.count("*").alias("stays"), F.count_if(is_lost()).alias("lost"))
         cells = write_scratch(
-            counted.select("label", "count", F.array(*counted.columns[1:-1]).alias("traits")),
-            known=or_zero(F.sum("count")),
-            losses=or_zero(F.sum(F.col("count") * F.col("label"))),
+            counted.select(F.array(*counted.columns[:-2]).alias("traits"), "stays", "lost"),
+            known=or_zero(F.sum("stays")),
+            losses=or_zero(F.sum("lost")),
         )
         known, losses = cells.figures["known"], cells.figures["losses"]
         if losses in (0, known):
@@ -51,8 +51,10 @@ class CancellationModel:
         values = _commonest_values(cells.rows)
         present = F.transform(F.lit(values), lambda value: F.array_contains("traits", value).cast("double"))
         penalty = known / (_PRIOR_VARIANCE * losses * (known - losses))
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
-        fitted = learner.fit(cells.rows.withColumn("features", array_to_vector(present)))
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="stays", regParam=penalty, tol=1e-3)
+        # The label is a cell's share of losses. Heavily weighted labels of 0 and 1 would make the solver diverge.
+        training = {"features": array_to_vector(present), "label": F.col("lost") / F.col("stays")}
+        fitted = learner.fit(cells.rows.withColumns(training))
         return cls(fitted.intercept, dict(zip(values, fitted.coefficients.tolist())))
 
     def score(self, stays: DataFrame) -> DataFrame:
@@ -76,6 +78,6 @@ def _traits() -> list[Column]:
 
 
 def _commonest_values(cells: DataFrame) -> list[str]:
-    values = cells.select(F.explode("traits").alias("value"), "count")
-    usage = values.groupBy("value").agg(F.sum("count").alias("stays"))
+    values = cells.select(F.explode("traits").alias("value"), "stays")
+    usage = values.groupBy("value").agg(F.sum("stays").alias("stays"))
     return [row.value for row in usage.orderBy(F.desc("stays"), "value").take(MAX_WEIGHTS)]

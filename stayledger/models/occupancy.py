@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,57 +12,67 @@ from stayledger.functions.clock import day_literal
 from stayledger.functions.money import or_zero
 from stayledger.operators.calendar import by_day, each_day, room_months
 from stayledger.operators.enrich import room_details
-from stayledger.sources.scratch import write_scratch
+from stayledger.sources.scratch import materialize
 
 # History lacks the stays that began before it, so its first days look too empty to learn from.
 WARM_UP_DAYS = 14
-RECENT_DAYS = 28
+# In a room type's level, a day counts half as much as one this much later.
+HALF_LIFE_DAYS = 28
 
 _YEAR_DAYS = 365.25
-_HARMONICS = 2
+# Ridge penalties. One year of history hardly tells a trend from a yearly wave, so both are held back until more
+# days outweigh that. Half-yearly waves and weekdays repeat within a year and are left all but free.
+_TREND_PENALTY = 1.3
+_YEARLY_PENALTY = 50.0
+_SLIGHT_PENALTY = 1e-3
 
 
 def forecast_occupancy(stays: DataFrame, rooms: DataFrame, first: date, last: date, days_ahead: int = 28) -> DataFrame:
     """Forecast the ``days_ahead`` days after ``last`` from the daily occupied rooms between ``first`` and ``last``.
 
     The chain's share of vacant rooms is modelled as trend times season times weekday. Each room type follows that
-    curve at its own level of the most recent weeks, which keeps types with few rooms from fitting noise.
+    curve at its own recent level, which keeps types with few rooms from fitting noise.
     """
+    start = min(first + timedelta(days=WARM_UP_DAYS), last)
     types = room_details(rooms).select("room_id", "room_type")
-    occupied = by_day(room_months(stays, first, last).join(types, "room_id")).groupBy("room_type", "day").count()
-    series = write_scratch(
+    occupied = by_day(room_months(stays, start, last).join(types, "room_id")).groupBy("room_type", "day").count()
+    series = materialize(
         types.groupBy("room_type")
         .agg(F.count("*").alias("rooms"))
-        .withColumn("day", each_day(first, last + timedelta(days=days_ahead)))
+        .withColumn("day", each_day(start, last + timedelta(days=days_ahead)))
         .join(occupied, ["room_type", "day"], "left")
         .select("room_type", "day", "rooms", (F.col("rooms") - or_zero("count")).alias("vacant"))
     )
-    curve = _with_vacancy(series.rows, first, last) if series.row_count else series.rows.withColumn("vacancy", F.lit(1))
     age = F.datediff(day_literal(last), "day")
+    chain = series.where(age >= 0).groupBy("day").agg((F.sum("vacant") + 1) / (F.sum("rooms") + 1))
+    curve = _vacancy_curve([share for _, share in sorted(chain.collect())], days_ahead)
 
     def recent(value: str) -> Column:
-        return F.sum(F.when(age.between(0, RECENT_DAYS - 1), F.col(value))).over(Window.partitionBy("room_type"))
+        weight = F.when(age >= 0, F.pow(0.5, age / HALF_LIFE_DAYS))
+        return F.sum(weight * F.col(value)).over(Window.partitionBy("room_type"))
 
     vacant = F.col("vacancy") * recent("vacant") / recent("vacancy")
     return (
-        curve.withColumn("forecast_rooms", F.greatest(F.col("rooms") - vacant, F.lit(0.0)))
+        series.withColumn("vacancy", F.lit(curve)[F.datediff("day", day_literal(start))])
+        .withColumn("forecast_rooms", F.greatest(F.col("rooms") - vacant, F.lit(0.0)))
         .where(age < 0)
         .select("room_type", F.col("day").alias("forecast_date"), "rooms", "forecast_rooms")
     )
 
 
-def _with_vacancy(series: DataFrame, first: date, last: date) -> DataFrame:
-    """Add ``vacancy``, the chain's expected share of vacant rooms that day, by regression on its logarithm."""
-    years = F.datediff("day", day_literal(first)) / _YEAR_DAYS
-    seasons = (wave(2 * math.pi * n * years) for n in range(1, _HARMONICS + 1) for wave in (F.sin, F.cos))
-    weekdays = ((F.weekday("day") == weekday).cast("double") for weekday in range(7))
-    features = array_to_vector(F.array(years, *seasons, *weekdays))
-
-    usable_from = min(first + timedelta(days=WARM_UP_DAYS), last)
-    history = (
-        series.where(F.col("day").between(day_literal(usable_from), day_literal(last)))
-        .groupBy("day")
-        .agg(F.log((F.sum("vacant") + 1) / (F.sum("rooms") + 1)).alias("label"))
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(history.withColumn("features", features))
-    return model.transform(series.withColumn("features", features)).withColumn("vacancy", F.exp("prediction"))
+def _vacancy_curve(shares: list[float], days_ahead: int) -> np.ndarray:
+    """The chain's daily ``shares`` of vacant rooms, smoothed and continued by a regression on their logarithm."""
+    known = len(shares)
+    day = np.arange(known + days_ahead)
+    years = day / _YEAR_DAYS
+    terms = [
+        (np.ones(len(day)), _SLIGHT_PENALTY**2),
+        (years, _TREND_PENALTY),
+        *((wave(2 * np.pi * years), _YEARLY_PENALTY) for wave in (np.sin, np.cos)),
+        *((wave(4 * np.pi * years), _SLIGHT_PENALTY) for wave in (np.sin, np.cos) if known > _YEAR_DAYS / 2),
+        *((day % 7 == weekday, _SLIGHT_PENALTY) for weekday in range(7)),
+    ]
+    columns, penalties = zip(*terms)
+    design = np.column_stack(columns)
+    past = design[:known]
+    return np.exp(design @ np.linalg.solve(past.T @ past + np.diag(penalties), past.T @ np.log(shares)))

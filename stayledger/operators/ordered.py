@@ -58,13 +58,17 @@ def with_rank(rows: DataFrame, name: str, value: str, keys: Sequence[str] = (),
     """
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     ties = ties.withColumn("_band", F.floor(F.col(value) / band_width))
-    bands = (
+    # Each band gets one more row, without a value and therefore first, that stands for all higher bands.
+    higher_bands = (
         ties.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_rows"))
-        .select(*keys, "_band", _rows_above(keys, "_band").alias("_in_higher_bands"))
+        .withColumn("_rows", _rows_above(keys, "_band"))
+    )
+    ranks = (
+        ties.unionByName(higher_bands, allowMissingColumns=True)
+        .select(*keys, value, (_rows_above([*keys, "_band"], value) + 1).alias(name))
+        .where(F.col(value).isNotNull())
     )
-    rank = F.col("_in_higher_bands") + _rows_above([*keys, "_band"], value) + 1
-    ranks = ties.join(bands, [*keys, "_band"]).select(*keys, value, rank.alias(name))
     return lookup(rows, measured(ranks), [*keys, value]).select(*rows.columns, name)
 
 
@@ -73,4 +77,4 @@ def _earlier_max(value: Column, keys: Sequence[str], order: Sequence[str]) -> Co
 
 
 def _rows_above(keys: Sequence[str], value: str) -> Column:
-    return F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc(value))) - F.col("_rows")
+    return F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc_nulls_first(value))) - F.col("_rows")

@@ -35,24 +35,18 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys, null included, with more rows than ``spark.stayledger.hotKeyRows``; None if there are none.
+    """The keys, null included, that would unbalance a shuffle; None if there are none.
 
-    Reads only the key columns and shuffles only a sample of them. Input small enough to broadcast is not read.
+    Such a key has more rows than ``spark.stayledger.hotKeyRows`` and than a quarter of an average partition. Only
+    the key columns are read, and only a sample of them is shuffled. Input small enough to broadcast is not read.
     """
     if fits_broadcast(rows):
         return None
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") > threshold * fraction)
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return None
     pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    return HotKeys(keys, [key.key_hash for key in heaviest], pieces)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(1 + MAX_HOT_KEYS))
+    enough = max(threshold * fraction, heaviest.pop(None, 0) / pieces)
+    hashes = [key_hash for key_hash, sampled in heaviest.items() if sampled > enough]
+    return HotKeys(keys, hashes, pieces) if hashes else None

@@ -27,11 +27,17 @@ def reports_folder(output_folder: str) -> str:
 
 
 def load_from_csv(
-    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime, last_run: date | None = None
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    last_run: date | None = None,
+    max_dropped: float = 1.0,
 ) -> LoadSummary:
     """The main job: read by header name, drop bad stays, upsert, audit every change and write the short reports."""
     warehouse = Warehouse(spark, output_folder)
-    summary = run_load(warehouse, csv_feeds(spark, input_folder, Binding.BY_NAME), run_time, last_run)
+    feeds = csv_feeds(spark, input_folder, Binding.BY_NAME)
+    summary = run_load(warehouse, feeds, run_time, last_run, max_dropped=max_dropped)
     run_date = run_time.date()
     write_reports(spark, load_reports(warehouse.snapshot(), run_date), run_date, reports_folder(output_folder))
     return summary

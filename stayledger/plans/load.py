@@ -59,15 +59,17 @@ def run_load(
     run_time: datetime,
     last_run: date | None = None,
     on_step: Callable[[str], None] = log.debug,
+    max_dropped: float = 1.0,
 ) -> LoadSummary:
     """Load ``feeds``: fully, or given ``last_run`` only the stays changed after that date.
 
     ``feeds`` must hold stays; a master that it lacks stays as staged. ``on_step`` hears of each finished step and
-    may raise to stop the run. A run that fails changes nothing that readers see, and can simply be started again.
+    may raise to stop the run. The run also fails if more than the share ``max_dropped`` of its stay rows is faulty,
+    as when a master's files were rejected. A failed run changes nothing that readers see, and can be started again.
     """
     try:
         with warehouse.transaction() as transaction:
-            return apply_load(transaction, feeds, run_time, last_run, on_step)
+            return apply_load(transaction, feeds, run_time, last_run, on_step, max_dropped)
     except Exception as error:
         log.error("the load of %s failed and published nothing: %s", run_time, error)
         raise
@@ -80,6 +82,7 @@ def apply_load(
     run_time: datetime,
     last_run: date | None = None,
     on_step: Callable[[str], None] = log.debug,
+    max_dropped: float = 1.0,
 ) -> LoadSummary:
     """The work of :func:`run_load`, inside a transaction of the caller's."""
     spark = transaction.spark
@@ -98,6 +101,8 @@ def apply_load(
         lambda: report_quality(flagged),
         lambda: extracted.row_count if last_run is None else delivered.count(),
     )
+    if quality.faulty_rows > max_dropped * extracted.row_count:
+        raise ValueError(f"{quality.faulty_rows} of {extracted.row_count} stay rows are faulty")
     on_step(UPSERTED)
 
     audited = append_entries(transaction, batch_changes(stored_before, upserted.rows), run_time)

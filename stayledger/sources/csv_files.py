@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import digits
-from stayledger.operators.joins import lookup
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
 from stayledger.sources.files import Location
-from stayledger.sources.scratch import materialize
+from stayledger.sources.scratch import write_scratch
+
+# An index row takes about 300 bytes and stands for up to 128 MB of text. A larger index is joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_SCHEMA = "value string"
@@ -49,12 +51,13 @@ def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def number_lines(text: DataFrame, folder: str, entity: Entity, binding: Binding) -> DataFrame:
     """Turn the scanned text of whole files of ``folder`` into bound lines."""
     scanned = text.withColumn("serial", F.monotonically_increasing_id())
-    index = materialize(with_layout(_block_index(scanned, folder, entity), entity, binding))
+    blocks = write_scratch(with_layout(_block_index(scanned, folder, entity), entity, binding))
+    index = F.broadcast(blocks.rows) if blocks.row_count <= MAX_BROADCAST_BLOCKS else blocks.rows
     in_block = F.col("serial") - F.col("first_serial")
     line_no = F.when(in_block.between(0, F.col("lines") - 1), F.col("lines_before") + in_block + 1).otherwise(
         F.raise_error(F.concat(F.lit("file or split size changed while reading "), "path"))
     )
-    return lookup(scanned, index, _BLOCK).select("file_id", line_no.alias("line_no"), "line_text", "layout")
+    return scanned.join(index, _BLOCK, "left").select("file_id", line_no.alias("line_no"), "line_text", "layout")
 
 
 def _with_block(text: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
+    def names(self) -> list[str]:
+        """What this folder directly holds, in name order, without Spark's marker files."""
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def read_text(self) -> str:
         """The content of this file, which must be small."""
         stream = self._fs.open(self._path)

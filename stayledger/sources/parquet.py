@@ -22,7 +22,7 @@ _MOSTLY_DISTINCT = (
     "address_line1",
     "id_proof_number",
 )
-_WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_DISTINCT}
+WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_DISTINCT}
 
 
 class Written(NamedTuple):
@@ -41,6 +41,6 @@ def write_new(rows: DataFrame, folder: str, **figures: Column) -> Written:
     observation = Observation()
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates)
-    observed.write.options(**_WRITE_OPTIONS).parquet(folder)
+    observed.write.options(**WRITE_OPTIONS).parquet(folder)
     seen = observation.get
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.pop("row_count"), seen)

@@ -68,6 +68,12 @@ def sample_exports() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def training_exports(request: pytest.FixtureRequest) -> str:
+    """Two sizes of history, since a model can fail from too little data and from too much."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_exports(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=7))

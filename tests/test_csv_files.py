@@ -25,10 +25,11 @@ def numbered_rooms(spark, folder, binding: Binding = Binding.BY_NAME) -> list[tu
     return sorted(values(rows, "file_id", "line_no", "room_id"))
 
 
-@pytest.mark.parametrize("broadcast_limit", [10_000_000, -1])
-def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, configure, broadcast_limit):
+@pytest.mark.parametrize("max_blocks", [1_000, 0], ids=["broadcast index", "shuffled index"])
+def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, configure, monkeypatch, max_blocks):
+    monkeypatch.setattr("stayledger.sources.csv_files.MAX_BROADCAST_BLOCKS", max_blocks)
     configure("spark.sql.files.maxPartitionBytes", 2_000)
-    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lines = [HEADER, *("" if number % 9 == 0 else room(number) for number in range(2, 600))]
     (tmp_path / "rooms 2026-05-28.csv").write_text("\n".join(lines))
     assert numbered_rooms(spark, tmp_path) == [(20260528, number, number) for number in range(2, 600) if number % 9]

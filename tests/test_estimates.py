@@ -79,15 +79,15 @@ def test_every_later_stay_gets_one_prediction_in_range(spark, any_exports, query
     assert all(0 <= prediction <= highest for _, prediction in predicted)
 
 
-def test_risk_is_calibrated_and_beats_the_rate_of_the_source(spark, sample_exports):
+def test_risk_is_calibrated_and_beats_the_rate_of_the_source(spark, training_exports):
     labelled = truth(
-        sample_exports,
+        training_exports,
         """SELECT stay_id, coalesce(booking_source, '?') AS source, NOT took_place AS lost,
                   checkin_date < DATE '2026-03-01' AS training
            FROM stays WHERE (took_place OR status IN ('Cancelled', 'NoShow')) AND checkin_date < DATE '2026-05-28'""",
     )
     training = labelled[labelled["training"]]
-    held_out = labelled.merge(estimates.cancellation_risk(spark, sample_exports).toPandas())
+    held_out = labelled.merge(estimates.cancellation_risk(spark, training_exports).toPandas())
     baseline = held_out["source"].map(training.groupby("source")["lost"].mean()).fillna(training["lost"].mean())
     assert held_out["risk"].mean() == pytest.approx(held_out["lost"].mean(), abs=0.02)
     assert area_under_roc(held_out["risk"], held_out["lost"]) > area_under_roc(baseline, held_out["lost"]) + 0.03
@@ -98,13 +98,13 @@ def test_risk_without_any_loss_to_learn_from_is_low_and_even(spark):
     assert values(CancellationModel.fit(stays).score(stays), "risk") == [(pytest.approx(0.1),)] * 8
 
 
-def test_predicted_nights_beat_the_overall_median(spark, sample_exports):
+def test_predicted_nights_beat_the_overall_median(spark, training_exports):
     finished = truth(
-        sample_exports,
+        training_exports,
         """SELECT stay_id, checkout_date - checkin_date AS nights, checkout_date < DATE '2026-03-01' AS training
            FROM stays WHERE status = 'CheckedOut' AND nights BETWEEN 0 AND 60""",
     )
-    held_out = finished.merge(estimates.stay_length_prediction(spark, sample_exports).toPandas())
+    held_out = finished.merge(estimates.stay_length_prediction(spark, training_exports).toPandas())
     baseline = (held_out["nights"] - finished[finished["training"]]["nights"].median()).abs().mean()
     assert (held_out["nights"] - held_out["predicted_nights"]).abs().mean() <= 0.95 * baseline
 
@@ -128,15 +128,15 @@ def test_forecast_covers_every_type_and_day_within_its_stock(spark, any_exports)
     assert all(0 <= row.forecast_rooms <= row.rooms for row in forecast)
 
 
-def test_forecast_beats_the_recent_mean(spark, sample_exports):
+def test_forecast_beats_the_recent_mean(spark, training_exports):
     counts = truth(
-        sample_exports,
+        training_exports,
         """SELECT room_type, day, count(DISTINCT room_id) AS rooms
            FROM days_in_house WHERE NOT missing_room GROUP BY ALL""",
     )
     occupied = counts.pivot(index="day", columns="room_type", values="rooms").fillna(0)
     actual, recent_mean = occupied["2026-05-01":"2026-05-28"], occupied["2026-04-03":"2026-04-30"].mean()
-    forecast = estimates.occupancy_forecast(spark, sample_exports).toPandas()
+    forecast = estimates.occupancy_forecast(spark, training_exports).toPandas()
     predicted = forecast.pivot(index="forecast_date", columns="room_type", values="forecast_rooms")[actual.columns]
     assert np.abs(predicted.to_numpy() - actual.to_numpy()).sum() < (actual - recent_mean).abs().sum().sum()
 
@@ -153,8 +153,8 @@ def test_segments_describe_every_visitor_and_rise_with_revenue(spark, any_export
     assert [segment for segment, _ in means] == list(range(len(means)))
 
 
-def test_segments_are_compact(spark, sample_exports):
-    guests = estimates.guest_value_segments(spark, sample_exports).toPandas()
+def test_segments_are_compact(spark, training_exports):
+    guests = estimates.guest_value_segments(spark, training_exports).toPandas()
     logs = np.log1p(guests[["visits", "revenue", "recency_days"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(guests["segment"]).mean().to_numpy()

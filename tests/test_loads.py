@@ -147,6 +147,12 @@ def test_an_incremental_load_survives_stops_and_repetition(spark, warehouse):
     assert (stored(warehouse), audit_entries(warehouse)) == (after, FIRST_ENTRIES + NEXT_ENTRIES)
 
 
+def test_a_load_that_would_drop_too_much_publishes_nothing(spark, warehouse):
+    with pytest.raises(ValueError, match="5 of 11"):
+        load.run_load(warehouse, hotel.feeds(spark, hotel.STAYS), RUN_TIME, max_dropped=0.4)
+    assert warehouse.latest_version() == 0
+
+
 def test_catching_up_resumes_with_the_export_that_failed_and_skips_those_loaded(spark, warehouse, monkeypatch):
     nights = [date(2026, 5, 29), date(2026, 5, 31)]
     rows = [{**stay(11, total=night.day, updated=f"05-{night.day}"), "export_date": night} for night in nights]
