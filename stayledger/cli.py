@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.plans import csv_jobs, publish, reload
+from stayledger.plans import csv_jobs, publish, reload, sql_access
 from stayledger.plans.catch_up import catch_up
 from stayledger.plans.load import last_run_date, run_load
 from stayledger.plans.staging import export_feeds
@@ -71,12 +71,12 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Append the audit entries that bring the log in line with the final table."""
-    reload.reconcile_audit(Warehouse(spark, options.warehouse), options.run_time)
+    reload.reconcile_audit(_existing(spark, options), options.run_time)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite each table as one folder, which makes reading it cheaper."""
-    with Warehouse(spark, options.warehouse).transaction() as transaction:
+    with _existing(spark, options).transaction() as transaction:
         for table in transaction.tables.values():
             transaction.compact(table)
 
@@ -84,12 +84,12 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Write the six business reports of a date and show their control totals."""
     folder = options.output or csv_jobs.reports_folder(options.warehouse)
-    publish.export_report_pack(Warehouse(spark, options.warehouse), options.date, folder).show(truncate=False)
+    publish.export_report_pack(_existing(spark, options), options.date, folder).show(truncate=False)
 
 
 def _kpis(spark: SparkSession, options: Namespace) -> None:
     """Print the occupancy and revenue record of a date, or of each day of a period, as JSON."""
-    stays, rooms = publish.report_inputs(Warehouse(spark, options.warehouse).snapshot())
+    stays, rooms = publish.report_inputs(_existing(spark, options).snapshot())
     if options.until:
         records = daily.kpis_by_day(stays, rooms, options.date, options.until).orderBy("run_date")
     else:
@@ -100,10 +100,15 @@ def _kpis(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the stored tables and the KPI functions."""
-    publish.publish_to_sql(Warehouse(spark, options.warehouse).snapshot(options.version), options.header_names)
+    sql_access.publish_to_session(_existing(spark, options).snapshot(options.version), options.header_names)
     _deliver(spark.sql(options.statement), options)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Show the stored tables and the KPI functions to all SQL users of the session's catalog."""
+    sql_access.publish_to_catalog(_existing(spark, options).snapshot(), options.database, options.header_names)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet exports."""
     _deliver(catalogue()[options.name](spark, options.exports), options)
@@ -121,6 +126,14 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     _follow(job, Warehouse(spark, options.warehouse), options)
 
 
+def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+    """The warehouse to read. A mistyped folder must not pass for a hotel without stays."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.latest_version():
+        raise SystemExit(f"nothing has been loaded into {warehouse.root}")
+    return warehouse
+
+
 def _follow(job: StreamJob, warehouse: Warehouse, options: Namespace) -> None:
     job.start(warehouse, options.every).awaitTermination()
 
@@ -144,10 +157,11 @@ def _parser() -> ArgumentParser:
             added.add_argument(folder, help=f"the {folder} folder")
         return added
 
-    timed, dated, followed, delivered = (ArgumentParser(add_help=False) for _ in range(4))
+    timed, dated, followed, spelt, delivered = (ArgumentParser(add_help=False) for _ in range(5))
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="local; default: now")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
     followed.add_argument("--every", help="keep running and look for files this often, as in '1 minute'")
+    spelt.add_argument("--header-names", action="store_true", help="spell columns as CSV headers do, like TotalAmount")
     delivered.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
     delivered.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     delivered.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -173,10 +187,10 @@ def _parser() -> ArgumentParser:
     kind.add_argument("--until", type=date.fromisoformat, help="one record per day up to this date")
     kind.add_argument("--arrivals", action="store_true", help="the revenue of arrivals, not of stays in house")
 
-    sql = add("sql", _sql, ["warehouse"], delivered)
+    sql = add("sql", _sql, ["warehouse"], spelt, delivered)
     sql.add_argument("statement")
     sql.add_argument("--version", type=int, help="read the tables as of this earlier commit")
-    sql.add_argument("--header-names", action="store_true", help="spell columns as CSV headers do, like TotalAmount")
+    add("publish", _publish, ["warehouse"], spelt).add_argument("database")
 
     query = add("query", _query, ["exports"], delivered)
     query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of %(choices)s")

@@ -93,7 +93,7 @@ def _anchors() -> Column:
 def _first_of_several(rows: DataFrame, *keys: str) -> DataFrame:
     """The values of ``keys`` that two or more guests have, with the lowest of them as ``matched_guest_id``."""
     holders = rows.groupBy(*keys).agg(F.min("guest_id").alias("matched_guest_id"), F.max("guest_id").alias("last"))
-    return holders.where(F.col("last") > F.col("matched_guest_id")).drop("last")
+    return materialize(holders.where(F.col("last") > F.col("matched_guest_id")).drop("last"))
 
 
 def _spellings(name: Column) -> Column:

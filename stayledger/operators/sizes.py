@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``rows.explain("cost")`` shows. Filters do not lower it, so it errs on the high side."""
+    """The size that ``rows.explain("cost")`` shows. Filters do not lower it, and generators do not raise it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -1,4 +1,4 @@
-"""Handing results to their readers: report folders, and views and functions for SQL users."""
+"""Writing the reports of a date to folders."""
 
 from __future__ import annotations
 
@@ -94,25 +94,6 @@ def export_report_pack(warehouse: Warehouse, run_date: date, folder: str) -> Dat
     return reduce(DataFrame.unionByName, controls)
 
 
-def publish_to_sql(snapshot: Snapshot, header_names: bool = False) -> None:
-    """Make every table a view of the session, and the two KPI records table functions over the final table.
-
-    With ``header_names`` the views spell their columns in the style of the CSV headers, such as ``TotalAmount``.
-    """
-    for name in snapshot.tables:
-        rows = snapshot.read(name)
-        (rows.toDF(*map(_header_style, rows.columns)) if header_names else rows).createOrReplaceTempView(name)
-    for kpis in (daily.IN_HOUSE_KPIS, daily.ARRIVAL_KPIS):
-        kpis.register(*report_inputs(snapshot))
-
-
 def report_inputs(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     """The final table and the staged room master."""
     return snapshot.read(GUEST_STAY), snapshot.read(STAGING[ROOM])
-
-
-def _header_style(column: str) -> str:
-    """``stay_id`` as ``StayID``. The load stamps, which no file has, keep their underscores."""
-    if column.endswith("load_timestamp"):
-        return column.upper()
-    return "".join("ID" if word == "id" else word.capitalize() for word in column.split("_"))

@@ -18,7 +18,7 @@ from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty
 from stayledger.schemas import Entity
 from stayledger.sources import csv_lines
 from stayledger.sources.exports import CSV_LINE_NAMES, Exports
-from stayledger.sources.parquet import write_new
+from stayledger.sources.parquet import write_counted
 from stayledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def csv_file_report(spark: SparkSession, data_dir: str, quarantine_folder: str |
     """Each archived CSV file's header state and line counts. Rejected lines go, unchanged, to a new folder."""
     bound = _bound_archives(Exports(spark, data_dir))
     folder = quarantine_folder or f"{scratch_folder(spark, 'quarantine')}/lines"
-    set_aside = write_new(_per_archive(bound, lambda lines, _: csv_lines.rejected_lines(lines)), folder)
+    set_aside = write_counted(_per_archive(bound, lambda lines, _: csv_lines.rejected_lines(lines)), folder)
     log.info("set %d rejected lines aside in %s", set_aside.row_count, folder)
     return _per_archive(bound, csv_lines.file_report)
 

@@ -19,6 +19,7 @@ from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty
 from stayledger.schemas import DATE, ROOM, STAY
 from stayledger.sources.exports import Exports
 from stayledger.sources.scratch import scratch_folder
+from stayledger.sources.warehouse import Warehouse
 
 _STORED_COLUMNS = (*STAY.columns, "room_type", "stay_duration_hours", "etl_load_timestamp")
 
@@ -75,7 +76,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the audit log after an incremental load was stopped, restarted and run once more.
 
     The stop comes after the final table is written and before the audit log is. The log must nevertheless equal
-    that of two undisturbed runs.
+    that of two undisturbed runs. Raises if the stopped or the repeated load leaves a trace in it.
     """
 
     def stop_after_upsert(step: str) -> None:
@@ -85,10 +86,17 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     nightly = export_feeds(exports, exports.updates)
     run_load(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
+    version = warehouse.latest_version()
     with suppress(InterruptedError):
         run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_date(warehouse.snapshot()), stop_after_upsert)
-    restarted = run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_date(warehouse.snapshot()))
-    run_load(warehouse, nightly, NEXT_RUN_TIME, restarted.last_run)
+    if warehouse.latest_version() != version:
+        raise RuntimeError("the stopped load changed what readers see")
+
+    reopened = Warehouse(spark, warehouse.root)
+    restarted = run_load(reopened, nightly, NEXT_RUN_TIME, last_run_date(reopened.snapshot()))
+    repeated = run_load(reopened, nightly, NEXT_RUN_TIME, restarted.last_run)
+    if repeated.audit_inserts or repeated.audit_updates:
+        raise RuntimeError("the repeated load wrote audit entries")
     return warehouse.read(AUDIT_LOG)
 
 

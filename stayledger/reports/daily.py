@@ -56,11 +56,14 @@ class DailyKpis:
 
     def register(self, stays: DataFrame, rooms: DataFrame) -> None:
         """Make it a table function of the session, as in ``SELECT * FROM daily_kpis(DATE '2026-05-28')``."""
-        stays.createOrReplaceTempView(f"{self.name}_stays")
-        rooms.createOrReplaceTempView(f"{self.name}_rooms")
-        body = self._statement(f"{self.name}_stays", f"{self.name}_rooms", "run_date")
-        header = f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}(run_date DATE) RETURNS TABLE"
-        stays.sparkSession.sql(f"{header} RETURN {body}")
+        stay_view, room_view = f"{self.name}_stays", f"{self.name}_rooms"
+        stays.createOrReplaceTempView(stay_view)
+        rooms.createOrReplaceTempView(room_view)
+        stays.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.definition(stay_view, room_view)}")
+
+    def definition(self, stays: str, rooms: str) -> str:
+        """What follows ``CREATE FUNCTION``, given the SQL relations to read."""
+        return f"{self.name}(run_date DATE) RETURNS TABLE RETURN {self._statement(stays, rooms, 'run_date')}"
 
     def _statement(self, stays: str, rooms: str, run_date: str) -> str:
         day_start = f"CAST({run_date} AS TIMESTAMP_NTZ)"

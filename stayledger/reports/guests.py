@@ -14,6 +14,7 @@ from stayledger.functions.text import or_unknown
 from stayledger.operators.enrich import guest_details, with_guest
 from stayledger.operators.identity import linked_guests
 from stayledger.operators.ordered import with_rank
+from stayledger.operators.sizes import fits_broadcast
 from stayledger.schemas import INT
 from stayledger.sources.scratch import materialize
 
@@ -35,7 +36,8 @@ def top_guests(stays: DataFrame, guests: DataFrame | None = None, count: int = 1
     best = by_guest.agg(*(figure.alias(name) for name, figure in figures.items())).orderBy(ranking).limit(count)
     if guests is None:
         return best
-    return with_guest(materialize(best), guests).select(*labels, *figures).orderBy(ranking).limit(count)
+    named = with_guest(best if fits_broadcast(guests) else materialize(best), guests)
+    return named.select(*labels, *figures).orderBy(ranking).limit(count)
 
 
 def top_guests_brief(stays: DataFrame, guests: DataFrame | None = None, count: int = 10) -> DataFrame:

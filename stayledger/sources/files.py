@@ -18,6 +18,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme, valid from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def depth(self) -> int:
         """The number of names in the absolute path."""

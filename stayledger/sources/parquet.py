@@ -33,14 +33,19 @@ class Written(NamedTuple):
     figures: dict[str, Any]
 
 
-def write_new(rows: DataFrame, folder: str, **figures: Column) -> Written:
-    """Write ``rows`` to a Parquet folder that does not exist yet, computing the aggregates ``figures`` on the way.
+def write_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a Parquet folder that does not exist yet, and return them as read from there."""
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_counted(rows: DataFrame, folder: str, **figures: Column) -> Written:
+    """:func:`write_folder`, counting the rows and computing the aggregates ``figures`` on the way.
 
     The figures are taken in the writing stage, whose tasks Spark counts once however often they are retried.
     """
     observation = Observation()
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates)
-    observed.write.options(**WRITE_OPTIONS).parquet(folder)
+    stored = write_folder(rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates), folder)
     seen = observation.get
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.pop("row_count"), seen)
+    return Written(stored, seen.pop("row_count"), seen)

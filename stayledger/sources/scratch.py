@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayledger.operators.sizes import fits_broadcast
 from stayledger.sources.files import TemporaryFolder
-from stayledger.sources.parquet import Written, write_new
+from stayledger.sources.parquet import Written, write_counted, write_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,13 +38,13 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_scratch(rows: DataFrame, **figures: Column) -> Written:
-    """:func:`~stayledger.sources.parquet.write_new` into a scratch folder."""
-    return write_new(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **figures)
+    """:func:`~stayledger.sources.parquet.write_counted` into a scratch folder."""
+    return write_counted(rows, _step_folder(rows.sparkSession), **figures)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The result has no lineage, and the optimizer knows its true size."""
-    return write_scratch(rows).rows
+    return write_folder(rows, _step_folder(rows.sparkSession))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -56,6 +56,10 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
+def _step_folder(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'step')}/rows"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     if shared := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from stayledger.operators.dedup import latest
 from stayledger.operators.joins import narrowed
 from stayledger.sources.files import Location
-from stayledger.sources.parquet import Written, write_new
+from stayledger.sources.parquet import Written, write_counted
 
 # A table with more folders than this has its small ones folded together.
 MAX_FOLDERS = 16
@@ -201,5 +201,5 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[Folder, Written]:
         path = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         conformed = rows.select(*table.schema.names).to(table.schema)
-        written = write_new(conformed, f"{self.warehouse.root}/{path}", **figures)
+        written = write_counted(conformed, f"{self.warehouse.root}/{path}", **figures)
         return Folder(path=path, rows=written.row_count), written

@@ -39,7 +39,7 @@ ODD_CELLS = {
 _NAMES = ["Ada", " Ada\t", "ada", "Zoë", "Zoe\u0308", "", " ", "李", "O'Hara", "😀" * 101, "Bo "]
 _AMOUNTS = ["0.00", "0.01", "-0.01", "-33.35", "100.00", "100.01", "75.50", "1200.00", "99999999.99", "-99999999.99"]
 _STATUSES = ["CheckedIn", "CheckedOut"] * 4 + ["Reserved", "Cancelled", "NoShow", "checkedin", " CheckedOut", ""]
-_SOURCES = ["Online", "OTA", " ota ", "MOBILE APP", "Walk-in", "Wal\N{KELVIN SIGN}-in", "ONLİNE", "\tOTA", "", " ", "Unknown"]
+_SOURCES = ["Online", "OTA", " ota ", "MOBILE APP", "Walk-in", "Wal\u212a-in", "ONLİNE", "\tOTA", "", " ", "Unknown"]
 _LENGTHS = [0, 0.2, 18, 431, 432, 10_800, 86_400, 86_700, 87_000, 172_400, 604_800, 605_300, 4e6, -14_400, -2e5, 2e9]
 _ARRIVALS = [datetime(2026, 5, day, 14) for day in range(20, 31)] + [
     datetime(1969, 12, 31, 23, 59, 59, 900_000),

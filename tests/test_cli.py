@@ -30,7 +30,7 @@ def exports(tmp_path) -> str:
     return awkward.write_exports(tmp_path / "exports", numbered)
 
 
-def test_two_loads_and_what_can_be_asked_afterwards(run, warehouse, tmp_path):
+def test_two_loads_and_what_can_be_asked_afterwards(spark, run, warehouse, tmp_path):
     for rows, time, extracted in ((hotel.STAYS, hotel.RUN_TIME, 11), (hotel.NEXT_STAYS, hotel.NEXT_RUN_TIME, 3)):
         deliveries = hotel.write_csv_input(tmp_path / str(time.date()), rows)
         summary = json.loads(run("load", deliveries, warehouse.root, "--incremental", "--run-time", time))
@@ -44,6 +44,9 @@ def test_two_loads_and_what_can_be_asked_afterwards(run, warehouse, tmp_path):
     assert "1221.00" in run("reports", warehouse.root, "--date", "2026-05-28")
     revenue = "SELECT sum(TotalAmount) FROM GUEST_STAY"
     assert "1121.00" in run("sql", warehouse.root, revenue, "--header-names", "--version", 1)
+    for _ in range(2):
+        run("publish", warehouse.root, "desk", "--header-names")
+    assert spark.sql("SELECT sum(TotalAmount) FROM desk.guest_stay").first()[0] == 1_221
 
 
 def test_chosen_stages_of_a_reload_and_a_reconciliation(run, warehouse, tmp_path):
@@ -61,6 +64,11 @@ def test_catching_up_starts_with_the_full_export(run, warehouse, exports):
     assert run("catch-up", exports, warehouse.root) == ""
 
 
+def test_a_folder_that_is_no_warehouse_is_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        run("kpis", tmp_path)
+
+
 def test_a_query_is_shown_or_written(run, exports, tmp_path):
     assert "Walk-in" in run("query", exports, "booking_source_distribution")
     run("query", exports, "payment_mode_analysis", "--output", tmp_path / "modes", "--format", "csv")

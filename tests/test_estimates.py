@@ -197,7 +197,8 @@ def test_planted_billing_errors_rank_first_with_their_reason(spark):
 def test_review_list_is_short_and_holds_the_hundredfold_totals(spark, sample_exports):
     inflated = truth(
         sample_exports,
-        """SELECT stay_id FROM stays WHERE status = 'CheckedOut' AND checkout_date > checkin_date AND discount_amount >= 0
+        """SELECT stay_id FROM stays WHERE status = 'CheckedOut' AND checkout_date > checkin_date
+           AND discount_amount >= 0
            AND total_amount > 20 * (room_rate * (checkout_date - checkin_date) + extra_charges)""",
     )
     scored = estimates.billing_anomaly_scores(spark, sample_exports).toPandas().set_index("stay_id")

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from stayledger.plans import catch_up, csv_jobs, load, publish, reload
+from stayledger.plans import catch_up, csv_jobs, load, publish, reload, sql_access
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS, REJECTED_LINES, STAGING
 from stayledger.schemas import GUEST, STAY
 from stayledger.sources.exports import STAY_UPDATE
@@ -91,17 +91,29 @@ def test_main_job_writes_its_reports(spark, loaded, name, rows):
 
 
 def test_sql_users_see_the_tables_and_can_call_the_kpis(spark, loaded):
-    publish.publish_to_sql(loaded[0].snapshot())
+    sql_access.publish_to_session(loaded[0].snapshot())
     assert values(spark.sql("SELECT * FROM daily_kpis('2026-05-28')")) == [(4, 3, 75, 851, 3, 2, 283.67)]
     assert values(spark.sql("SELECT * FROM daily_kpis(DATE '2026-05-27')")) == [(4, 2, 50, 651, 2, 0, 325.5)]
     assert values(spark.sql("SELECT * FROM daily_kpis_arrivals(DATE '2020-01-01')")) == [(4, 0, 0, 0, 0, 0)]
     assert values(spark.sql("SELECT sum(total_amount) FROM guest_stay")) == [(1_121,)]
 
-    publish.publish_to_sql(loaded[0].snapshot(), header_names=True)
+    sql_access.publish_to_session(loaded[0].snapshot(), header_names=True)
     statement = "SELECT GuestFullName, ETL_LOAD_TIMESTAMP FROM GUEST_STAY JOIN GUEST_STAY_AUDIT USING (StayID)"
     assert values(spark.sql(f"{statement} WHERE NewTotalAmount = 70")) == [("Ben Cole", RUN_TIME)]
 
 
+def test_other_sessions_see_what_is_published_to_the_catalog(spark, warehouse):
+    for rows in (hotel.STAYS, hotel.NEXT_STAYS, [stay(2, total=1), stay(4, total=2)]):
+        load.run_load(warehouse, hotel.feeds(spark, rows), RUN_TIME)
+    sql_access.publish_to_catalog(warehouse.snapshot(), "hotel")
+    other = spark.newSession()
+    for name in warehouse.snapshot().tables:
+        published, expected = other.table(f"hotel.{name}").collect(), warehouse.read(name).collect()
+        assert sorted(published, key=str) == sorted(expected, key=str)
+    other.sql("USE hotel")
+    assert values(other.sql("SELECT * FROM daily_kpis(DATE '2026-05-28')")) == [(4, 2, 50, 654, 4, 2, 327)]
+
+
 def test_a_rerun_replaces_the_reports_of_its_date_only(spark, loaded, warehouse, tmp_path):
     folder, other_day = str(tmp_path / "reports"), date(2026, 5, 27)
     for day in (RUN_DATE, other_day):
