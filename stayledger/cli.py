@@ -81,6 +81,12 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
             transaction.compact(table)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that only old versions and failed runs have use for. Removes nothing."""
+    for folder in _existing(spark, options).unused_folders(max(options.keep, 1)):
+        print(folder)
+
+
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Write the six business reports of a date and show their control totals."""
     folder = options.output or csv_jobs.reports_folder(options.warehouse)
@@ -181,6 +187,7 @@ def _parser() -> ArgumentParser:
 
     add("reconcile", _reconcile, ["warehouse"], timed)
     add("compact", _compact, ["warehouse"])
+    add("unused", _unused, ["warehouse"]).add_argument("--keep", type=int, default=1, help="versions still needed")
     add("reports", _reports, ["warehouse"], dated).add_argument("--output", help="default: the warehouse's reports")
 
     kind = add("kpis", _kpis, ["warehouse"], dated).add_mutually_exclusive_group()

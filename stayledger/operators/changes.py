@@ -12,7 +12,7 @@ from stayledger.functions.clock import day_literal
 from stayledger.functions.money import total_or_zero
 from stayledger.operators.dedup import current_stays, daily_states, latest
 from stayledger.operators.ordered import with_earlier_max
-from stayledger.schemas import TEXT, Entity
+from stayledger.schemas import AMOUNT, TEXT, Entity, struct
 
 # The operation types of the audit log.
 INSERT = "INSERT"
@@ -45,7 +45,8 @@ def batch_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def unaudited(stays: DataFrame, audit_log: DataFrame) -> DataFrame:
     """An INSERT entry for each stay that ``audit_log`` does not mention."""
     lacking = stays.join(audit_log.select("stay_id").distinct(), "stay_id", "left_anti")
-    return batch_changes(stays.where(F.lit(False)), lacking)
+    nothing = F.lit(None).cast(struct(status=TEXT, total_amount=AMOUNT))
+    return audit_entries(lacking.withColumn("before", nothing), "stay_id")
 
 
 def unreconciled(stays: DataFrame, audit_log: DataFrame) -> DataFrame:

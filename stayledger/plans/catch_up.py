@@ -24,6 +24,8 @@ def catch_up(warehouse: Warehouse, updates: DataFrame) -> list[LoadSummary]:
     Each run commits its tables together with the dates that the next one starts from. After a failure, starting
     again therefore resumes with the export that failed.
     """
+    if last_run_date(warehouse.snapshot()) is None:
+        raise ValueError(f"{warehouse.root} needs a full load before it can catch up")
     summaries = []
     for export_date in _pending_exports(warehouse, updates):
         feed = Feed.from_records(STAY, updates.where(F.col("export_date") == day_literal(export_date)))

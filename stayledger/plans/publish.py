@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import total_or_zero
+from stayledger.operators.stacking import stacked
 from stayledger.plans.tables import GUEST_STAY, STAGING
 from stayledger.reports import channels, daily, durations, guests, rooms
 from stayledger.schemas import ROOM, TOTAL
@@ -83,15 +84,14 @@ def read_report(spark: SparkSession, folder: str, run_date: date, name: str) ->
 def export_report_pack(warehouse: Warehouse, run_date: date, folder: str) -> DataFrame:
     """Write the six business reports, and return each one's row count and control total as read back."""
     written = write_reports(warehouse.spark, business_reports(warehouse.snapshot(), run_date), run_date, folder)
-    controls = (
-        written[name].select(
-            F.lit(label).alias("report"),
+    controls = {
+        label: written[name].agg(
             F.count("*").alias("row_count"),
             (total_or_zero(amount) if amount else F.lit(None).cast(TOTAL)).alias("control_total"),
         )
         for name, (label, amount) in _CONTROLS.items()
-    )
-    return reduce(DataFrame.unionByName, controls)
+    }
+    return stacked("report", controls)
 
 
 def report_inputs(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:

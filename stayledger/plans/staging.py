@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.clock import time_literal
 from stayledger.functions.money import total_or_zero
 from stayledger.operators.changes import changed_since
+from stayledger.operators.stacking import stacked
 from stayledger.plans.tables import REJECTED_LINES, STAGING
 from stayledger.schemas import ENTITIES, GUEST, LONG, ROOM, STAY, Entity
 from stayledger.session import run_together
@@ -108,15 +109,9 @@ def stage_all(
 
 def staging_counts(snapshot: Snapshot, run_time: datetime) -> DataFrame:
     """Per staging table, its stored rows and those of them that the run at ``run_time`` brought."""
-    counts = (
-        snapshot.read(table).select(
-            F.lit(table.name.upper()).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("load_timestamp") == time_literal(run_time)).alias("latest_run_rows"),
-        )
-        for table in STAGING.values()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    of_run = F.col("load_timestamp") == time_literal(run_time)
+    counts = F.count("*").alias("row_count"), F.count_if(of_run).alias("latest_run_rows")
+    return stacked("table_name", {table.name.upper(): snapshot.read(table).agg(*counts) for table in STAGING.values()})
 
 
 def staged_files(snapshot: Snapshot) -> DataFrame:

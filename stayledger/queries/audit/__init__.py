@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayledger.operators import changes
 from stayledger.operators.cleaning import clean
 from stayledger.operators.dedup import current_stays
+from stayledger.operators.stacking import stacked
 from stayledger.plans import reload
 from stayledger.plans.audit_log import append_entries, backfill
 from stayledger.plans.staging import Feed, export_feeds
@@ -74,9 +74,5 @@ def stay_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guest and room details that later master records replace, which a load takes over without a trace."""
     exports = Exports(spark, data_dir)
-    guests, rooms = (
-        changes.master_changes(exports.records(entity), entity).select(F.lit(name).alias("table_name"), "*")
-        for entity, name in EXPORT_NAMES.items()
-        if entity in (GUEST, ROOM)
-    )
-    return guests.unionByName(rooms)
+    found = {EXPORT_NAMES[entity]: changes.master_changes(exports.records(entity), entity) for entity in (GUEST, ROOM)}
+    return stacked("table_name", found)

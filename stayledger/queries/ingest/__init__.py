@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,11 @@ from pyspark.sql import functions as F
 from stayledger.operators import profiling
 from stayledger.operators.changes import changed_since, missed_changes
 from stayledger.operators.dedup import current_stays
+from stayledger.operators.stacking import stacked
 from stayledger.plans.staging import export_feeds, stage_all, staging_counts
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
 from stayledger.schemas import Entity
+from stayledger.session import run_together
 from stayledger.sources import csv_lines
 from stayledger.sources.exports import CSV_LINE_NAMES, Exports
 from stayledger.sources.parquet import write_counted
@@ -26,16 +27,22 @@ log = logging.getLogger(__name__)
 
 def csv_file_report(spark: SparkSession, data_dir: str, quarantine_folder: str | None = None) -> DataFrame:
     """Each archived CSV file's header state and line counts. Rejected lines go, unchanged, to a new folder."""
-    bound = _bound_archives(Exports(spark, data_dir))
+    archives = _bound_archives(Exports(spark, data_dir))
     folder = quarantine_folder or f"{scratch_folder(spark, 'quarantine')}/lines"
-    set_aside = write_counted(_per_archive(bound, lambda lines, _: csv_lines.rejected_lines(lines)), folder)
+    rejected = {name: csv_lines.rejected_lines(lines) for name, _, lines in archives}
+    set_aside = write_counted(stacked("table_name", rejected), folder)
     log.info("set %d rejected lines aside in %s", set_aside.row_count, folder)
-    return _per_archive(bound, csv_lines.file_report)
+    reports = {
+        name: csv_lines.file_report(lines, set_aside.rows.where(F.col("table_name") == name), entity)
+        for name, entity, lines in archives
+    }
+    return stacked("table_name", reports)
 
 
 def csv_bad_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV column, the null markers and the unreadable cells that staging turns into nulls."""
-    return _per_archive(_bound_archives(Exports(spark, data_dir)), csv_lines.cell_report)
+    archives = _bound_archives(Exports(spark, data_dir))
+    return stacked("table_name", {name: csv_lines.cell_report(lines, entity) for name, entity, lines in archives})
 
 
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +73,10 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.delivery_lateness(Exports(spark, data_dir).updates)
 
 
-def _bound_archives(exports: Exports) -> dict[Entity, DataFrame]:
-    return {entity: csv_lines.bind(exports.csv_lines(entity), entity) for entity in CSV_LINE_NAMES}
+def _bound_archives(exports: Exports) -> list[tuple[str, Entity, DataFrame]]:
+    """Each CSV archive's table name, its entity and its lines, bound by header name."""
 
+    def bind(entity: Entity) -> tuple[str, Entity, DataFrame]:
+        return CSV_LINE_NAMES[entity], entity, csv_lines.bind(exports.csv_lines(entity), entity)
 
-def _per_archive(bound: dict[Entity, DataFrame], report: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:
-    labelled = (
-        report(lines, entity).select(F.lit(CSV_LINE_NAMES[entity]).alias("table_name"), "*")
-        for entity, lines in bound.items()
-    )
-    return reduce(DataFrame.unionByName, labelled)
+    return run_together(exports.spark, *(partial(bind, entity) for entity in CSV_LINE_NAMES))

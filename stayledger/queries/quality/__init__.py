@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from stayledger.operators import profiling, quality, room_use
 from stayledger.operators.cleaning import clean, faultless, is_faulty, quarantine, with_missing_flags
 from stayledger.operators.dedup import current_stays
 from stayledger.operators.enrich import with_duration
+from stayledger.operators.stacking import stacked
 from stayledger.queries.defaults import RUN_TIME, empty_warehouse
 from stayledger.schemas import Entity
 from stayledger.sources.exports import EXPORT_NAMES, Exports
@@ -108,8 +108,5 @@ def dq_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_export(exports: Exports, check: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:
-    labelled = (
-        check(exports.records(entity), entity).select(F.lit(name).alias("table_name"), "*")
-        for entity, name in EXPORT_NAMES.items()
-    )
-    return reduce(DataFrame.unionByName, labelled)
+    results = {name: check(exports.records(entity), entity) for entity, name in EXPORT_NAMES.items()}
+    return stacked("table_name", results)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.text import digits
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
-from stayledger.sources.files import Location
+from stayledger.sources.files import WATCH_OPTIONS, Location
 from stayledger.sources.scratch import write_scratch
 
 # An index row takes about 300 bytes and stands for up to 128 MB of text. A larger index is joined by a shuffle.
@@ -45,7 +45,7 @@ def read_csv_folder(
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that land in ``folder``. Pass each increment to :func:`number_lines`."""
-    return _with_block(spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(folder))
+    return _with_block(spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(folder))
 
 
 def number_lines(text: DataFrame, folder: str, entity: Entity, binding: Binding) -> DataFrame:

@@ -1,6 +1,6 @@
 """Numbered CSV lines into typed rows, rejected lines and reports about both.
 
-Every function but :func:`bind` takes *bound* lines: ``file_id``, ``line_no``, ``line_text`` and the ``layout`` of
+Most functions here take *bound* lines: ``file_id``, ``line_no``, ``line_text`` and the ``layout`` of
 their file, which says how many fields a line must have and where each standard column is among them.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.csv_cells import is_null_marker, split_fields, typed, unquoted
+from stayledger.functions.money import or_zero
 from stayledger.operators.joins import lookup
 from stayledger.schemas import Entity
 from stayledger.sources.scratch import measured
@@ -35,12 +36,10 @@ def with_layout(files: DataFrame, entity: Entity, binding: Binding) -> DataFrame
     return described.drop("header", "names", "places")
 
 
-def bind(lines: DataFrame, entity: Entity, binding: Binding = Binding.BY_NAME) -> DataFrame:
-    """Give numbered lines the layout of their file."""
-    if binding is Binding.BY_POSITION:
-        return with_layout(lines, entity, binding)
+def bind(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Give the lines of a CSV archive, which are numbered already, the layout that their file's header names."""
     headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
-    return lookup(lines, measured(with_layout(headers, entity, binding)), ["file_id"])
+    return lookup(lines, measured(with_layout(headers, entity, Binding.BY_NAME)), ["file_id"])
 
 
 def typed_rows(bound: DataFrame, entity: Entity) -> DataFrame:
@@ -54,18 +53,19 @@ def rejected_lines(bound: DataFrame) -> DataFrame:
     return _judged(bound).where(F.col("reason").isNotNull()).select("file_id", "line_no", "line_text", "reason")
 
 
-def file_report(bound: DataFrame, entity: Entity) -> DataFrame:
-    """Per file, whether its header is ``standard``, a usable ``variant`` or ``rejected``, and its line counts."""
-    layout, is_data = F.col("layout"), F.col("line_no") != 1
+def file_report(bound: DataFrame, rejected: DataFrame, entity: Entity) -> DataFrame:
+    """Per file, whether its header is ``standard``, a usable ``variant`` or ``rejected``, and its line counts.
+
+    ``rejected`` are the stored :func:`rejected_lines`, so that no line is split a second time.
+    """
+    layout, set_aside = F.col("layout"), or_zero("count")
     state = F.when(layout.isNull(), "rejected").when(layout == _standard_layout(entity), "standard")
     return (
-        _split(bound)
-        .groupBy("file_id", state.otherwise("variant").alias("header_state"))
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & _rejection().isNull()).alias("accepted_lines"),
-        )
-        .withColumn("rejected_lines", F.col("data_lines") - F.col("accepted_lines"))
+        bound.groupBy("file_id", state.otherwise("variant").alias("header_state"))
+        .agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
+        .join(rejected.groupBy("file_id").count(), "file_id", "left")
+        .withColumns({"accepted_lines": F.col("data_lines") - set_aside, "rejected_lines": set_aside})
+        .drop("count")
     )
 
 
@@ -91,21 +91,16 @@ def _standard_layout(entity: Entity) -> Column:
     return F.struct(F.lit(width).alias("width"), F.sequence(F.lit(0), F.lit(width - 1)).alias("places"))
 
 
-def _split(bound: DataFrame) -> DataFrame:
-    """Add ``fields``. Through a generator, lest the optimizer copy the split into every filter on it."""
-    return bound.withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
-
-
-def _rejection() -> Column:
-    return (
+def _judged(bound: DataFrame) -> DataFrame:
+    """The lines after the header with their ``fields``, and with a ``reason`` if they must be rejected."""
+    # Through a generator, or the optimizer would copy the split into every filter on it.
+    fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
+    reason = (
         F.when(F.col("layout").isNull(), "rejected_file")
         .when(F.col("fields").isNull(), "malformed")
         .when(F.array_size("fields") != F.col("layout.width"), "field_count")
     )
-
-
-def _judged(bound: DataFrame) -> DataFrame:
-    return _split(bound.where(F.col("line_no") != 1)).withColumn("reason", _rejection())
+    return bound.where(F.col("line_no") != 1).withColumn("fields", fields).withColumn("reason", reason)
 
 
 def _cells(bound: DataFrame, entity: Entity) -> DataFrame:

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for a stream of landing files. By default Spark ignores a file that is a week older than the newest.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Location:
     """A path on a local disk, HDFS or an object store, handled through Spark's Hadoop client."""

@@ -82,9 +82,21 @@ class Warehouse:
         candidates = range(1, beyond)
         return bisect_left(candidates, True, lo=beyond // 2, key=lambda v: not self.version_file(v).exists())
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older versions and failed runs have use for. Ask while no run is writing."""
+        newest = self.latest_version()
+        kept = [self.snapshot(version) for version in range(newest, max(newest - keep_versions, 0), -1)]
+        used = {folder["path"] for state in kept for folders in state.folders.values() for folder in folders}
+        tables = set(self.snapshot().tables).intersection(self._location("").names())
+        stored = (f"{table}/{name}" for table in tables for name in self._location(table).names())
+        return sorted(f"{self.root}/{path}" for path in stored if path not in used)
+
     def version_file(self, version: int) -> Location:
         """The file that lists the tables' folders after commit number ``version``."""
-        return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
+        return self._location(f"_versions/{version:010d}.json")
+
+    def _location(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
 
 
 class Snapshot:

@@ -16,8 +16,8 @@ from stayledger.operators.enrich import with_duration, with_guest, with_room
 from stayledger.operators.quality import assess
 from stayledger.plans.audit_log import append_entries
 from stayledger.plans.staging import Feed, stage
-from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
-from stayledger.schemas import AMOUNT, DATE, LONG, RECORD_POSITION, STAY, TEXT, struct
+from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, STAGING
+from stayledger.schemas import AMOUNT, DATE, LONG, RECORD_POSITION, ROOM, STAY, TEXT, struct
 from stayledger.session import run_together
 from stayledger.sources.csv_files import number_lines, watch_csv_folder
 from stayledger.sources.csv_lines import Binding
@@ -27,10 +27,11 @@ from stayledger.streaming.runner import StreamJob
 
 Clock = Callable[[], datetime]
 
-# The final table, with the record number that decides between states of one day.
-LIVE_STAYS = Table("guest_stay_live", struct(GUEST_STAY.schema, RECORD_POSITION), key=("stay_id",))
+# The final table and the audit log as streams keep them. Each has one more column than in a batch warehouse: the
+# record number that decides between states of one day, and the night of delivery. Reports read either kind.
+LIVE_STAYS = Table(GUEST_STAY.name, struct(GUEST_STAY.schema, RECORD_POSITION), GUEST_STAY.key)
+LIVE_AUDIT_LOG = Table(AUDIT_LOG.name, struct(AUDIT_LOG.schema, export_date=DATE))
 
-LIVE_AUDIT_LOG = Table("guest_stay_audit_live", struct(AUDIT_LOG.schema, export_date=DATE))
 AUDITED_STATES = Table(
     "audited_states", struct(stay_id=LONG, last_updated=DATE, status=TEXT, total_amount=AMOUNT), key=("stay_id",)
 )
@@ -50,11 +51,14 @@ def stage_csv_files(spark: SparkSession, folder: str, clock: Clock = datetime.no
 def upsert_stays(records: DataFrame, guests: DataFrame, rooms: DataFrame, clock: Clock = datetime.now) -> StreamJob:
     """Keep :data:`LIVE_STAYS` current from a stream of stay records in any order.
 
-    Only clean states that are newer than the stored ones are enriched and written.
+    Only clean states that are newer than the stored ones are enriched and written. The first increment also stages
+    ``rooms``, from which the daily KPIs take the number of available rooms.
     """
 
     def apply(transaction: Transaction, increment: DataFrame) -> None:
         now = clock()
+        if STAGING[ROOM].name not in transaction.tables:
+            stage(transaction, Feed.from_records(ROOM, rooms), now)
         stored = transaction.read_for(LIVE_STAYS, increment).select("stay_id", "last_updated", "record_no")
         newer = newer_states(stored, clean(increment, guests, rooms)).drop("replaced")
         enriched = with_duration(with_room(with_guest(newer, guests, increment), rooms, increment), now)

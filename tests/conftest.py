@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ from tests import awkward
 
 pytest.register_assert_rewrite("tests.duck")
 
+DATA_SETS = ("sample", "awkward", "empty")
+
+# Small tables take the paths of huge ones: nothing fits a broadcast, and 20 rows can make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -54,9 +60,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the paths of huge ones: nothing fits a broadcast, and 20 rows make a key hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(HOT_KEY_ROWS_SETTING, 20)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture
@@ -85,9 +90,28 @@ def empty_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_exports(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def any_exports(request: pytest.FixtureRequest) -> str:
     """Each data set in turn; the awkward one is treated as if it were large."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_exports")
+
+
+@pytest.fixture(scope="module", params=DATA_SETS)
+def query_runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[tuple[str, dict[str, Future]]]:
+    """Each data set in turn, with the coming results of the test module's ``QUERIES`` on it as Arrow tables.
+
+    The queries run side by side, because one small query leaves most cores idle.
+    """
+    folder, session = request.getfixturevalue(f"{request.param}_exports"), spark.newSession()
+    if request.param == "awkward":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
+
+    def run(name: str):
+        return request.module.QUERIES[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(run, name) for name in request.module.QUERIES}
+    pool.shutdown(cancel_futures=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 TABLES = ("guest_master", "room_master", "stay_records", "stay_updates", "guest_csv", "room_csv", "stay_csv")
 
@@ -19,11 +19,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """``actual`` has the columns, the types and, repeats included, the rows that ``statement`` returns."""
     with connect(data_dir) as connection:
         connection.sql(statement).create("expected")
-        expected, got = connection.table("expected"), connection.from_arrow(actual.toArrow())
+        expected, got = connection.table("expected"), connection.from_arrow(actual)
         assert list(zip(got.columns, got.types)) == list(zip(expected.columns, expected.types))
         surplus, lacking = got.except_(expected).limit(3).fetchall(), expected.except_(got).limit(3).fetchall()
         assert not surplus and not lacking, f"surplus rows: {surplus}\nlacking rows: {lacking}"

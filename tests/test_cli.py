@@ -38,6 +38,7 @@ def test_two_loads_and_what_can_be_asked_afterwards(spark, run, warehouse, tmp_p
 
     run("compact", warehouse.root)
     assert len(warehouse.snapshot().folders[GUEST_STAY.name]) == 1
+    assert run("unused", warehouse.root).count("/guest_stay/") == 2
     days = run("kpis", warehouse.root, "--date", "2026-05-27", "--until", "2026-05-29").splitlines()
     assert [json.loads(day)["rooms_occupied"] for day in days] == [2, 3, 2]
     assert json.loads(run("kpis", warehouse.root, "--date", "2026-05-28", "--arrivals"))["total_revenue"] == 400

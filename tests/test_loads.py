@@ -169,6 +169,8 @@ def test_catching_up_resumes_with_the_export_that_failed_and_skips_those_loaded(
     nights = [date(2026, 5, 29), date(2026, 5, 31)]
     rows = [{**stay(11, total=night.day, updated=f"05-{night.day}"), "export_date": night} for night in nights]
     updates = hotel.frame(spark, STAY_UPDATE, hotel.numbered(rows))
+    with pytest.raises(ValueError, match="full load"):
+        catch_up.catch_up(warehouse, updates)
     load.run_load(warehouse, hotel.feeds(spark, hotel.STAYS), RUN_TIME)
 
     def fail_on_the_second_night(*arguments):

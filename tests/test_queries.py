@@ -11,7 +11,9 @@ from stayledger.queries import audit, catalogue, ingest, loads, plain_sql, repor
 from stayledger.sources.exports import Exports
 from tests.duck import assert_matches_sql
 
-QUERIES = catalogue()
+# Stored audit entries have a generated id and user, which SQL cannot state.
+AUDIT_ENTRIES = {"audit_backfill": audit.BACKFILLED_ENTRIES_SQL, "load_restart_after_stop": loads.UNDISTURBED_AUDIT_SQL}
+QUERIES = {name: query for name, query in catalogue().items() if plain_sql(query) or name in AUDIT_ENTRIES}
 
 RANKED_BY = {
     "room_type_performance": "total_revenue",
@@ -25,8 +27,20 @@ RANKED_BY = {
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
-def test_query_equals_its_sql(spark, any_exports, name):
-    assert_matches_sql(QUERIES[name](spark, any_exports), plain_sql(QUERIES[name]), any_exports)
+def test_query_equals_its_sql(query_runs, name):
+    folder, results = query_runs
+    assert_matches_sql(results[name].result(), plain_sql(QUERIES[name]), folder)
+
+
+@pytest.mark.parametrize("name", AUDIT_ENTRIES)
+def test_stored_audit_entries_equal_their_sql_but_for_id_and_user(query_runs, name):
+    folder, results = query_runs
+    stored = results[name].result()
+    assert_matches_sql(stored.drop_columns(["audit_id", "changed_by"]), with_shared_views(AUDIT_ENTRIES[name]), folder)
+    by_id = stored.sort_by("audit_id").to_pydict()
+    assert len(set(by_id["audit_id"])) == stored.num_rows
+    assert by_id["changed_at"] == sorted(by_id["changed_at"])
+    assert all(by_id["changed_by"])
 
 
 @pytest.mark.parametrize(("name", "column"), RANKED_BY.items())
@@ -36,22 +50,6 @@ def test_rankings_come_in_order(spark, awkward_exports, name, column):
     assert amounts == sorted(amounts, key=lambda amount: (amount is None, -(amount or 0)))
 
 
-@pytest.mark.parametrize(
-    ("query", "entries"),
-    [
-        pytest.param(audit.audit_backfill, audit.BACKFILLED_ENTRIES_SQL, id="backfill"),
-        pytest.param(loads.load_restart_after_stop, loads.UNDISTURBED_AUDIT_SQL, id="restart"),
-    ],
-)
-def test_stored_audit_entries_equal_their_sql_but_for_id_and_user(spark, any_exports, query, entries):
-    stored = query(spark, any_exports)
-    assert_matches_sql(stored.drop("audit_id", "changed_by"), with_shared_views(entries), any_exports)
-    by_id = stored.orderBy("audit_id").collect()
-    assert len({entry.audit_id for entry in by_id}) == len(by_id)
-    assert [entry.changed_at for entry in by_id] == sorted(entry.changed_at for entry in by_id)
-    assert all(entry.changed_by for entry in by_id)
-
-
 def test_one_day_of_a_range_equals_the_daily_record_from_python_and_from_sql(spark, awkward_exports):
     day = date(2026, 1, 31)
     record = reports.daily_kpis(spark, awkward_exports, day).first()

@@ -50,6 +50,8 @@ def test_a_failed_transaction_changes_nothing_and_old_versions_stay_readable(war
         raise InterruptedError
     assert [values(warehouse.snapshot(version).read(LOG)) for version in (0, 1, None)] == [[], [(1, "a")], [(1, "b")]]
     assert warehouse.snapshot().bookmarks == {}
+    unused = [warehouse.spark.read.parquet(*warehouse.unused_folders(keep)).orderBy("note") for keep in (1, 5)]
+    assert [values(rows, "note") for rows in unused] == [[("a",), ("c",)], [("c",)]]
 
 
 def test_the_second_of_two_concurrent_runs_is_refused(warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from datetime import date
 from itertools import count
@@ -9,13 +10,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayledger.plans.publish import report_inputs
 from stayledger.plans.staging import staged_files
 from stayledger.queries import with_shared_views
+from stayledger.reports.daily import IN_HOUSE_KPIS
 from stayledger.schemas import GUEST, ROOM, STAY
 from stayledger.sources.exports import STAY_RECORD, STAY_UPDATE, Exports
 from stayledger.sources.warehouse import Transaction
 from stayledger.streaming import boards, loads
-from stayledger.streaming.runner import watch_parquet
+from stayledger.streaming.runner import StreamJob, watch_parquet
 from tests import hotel
 from tests.duck import assert_matches_sql
 from tests.hotel import stay, values
@@ -65,6 +68,26 @@ def test_a_file_is_staged_once_although_the_job_stops(spark, warehouse, tmp_path
     assert sorted(values(staged_files(warehouse.snapshot()), "file_id", "staged_rows")) == [(1, 11), (2, 4)]
 
 
+def test_a_file_written_long_before_it_lands_is_still_staged(spark, warehouse, tmp_path):
+    hotel.write_csv(tmp_path / "inbox" / "2.csv", STAY, hotel.NEXT_STAYS)
+    job = loads.stage_csv_files(spark, str(tmp_path / "inbox"))
+    job.drain(warehouse)
+    hotel.write_csv(tmp_path / "inbox" / "1.csv", STAY, hotel.STAYS)
+    os.utime(tmp_path / "inbox" / "1.csv", (1e9, 1e9))
+    job.drain(warehouse)
+    assert staged_files(warehouse.snapshot()).count() == 2
+
+
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark, warehouse):
+    applied = []
+    job = StreamJob("counting", spark.range(0), lambda _, increment: applied.append(increment))
+    for number in (0, 1, 1):
+        job.commit_once(warehouse, spark.range(0), number)
+    with pytest.raises(RuntimeError, match="progress"):
+        job.commit_once(warehouse, spark.range(0), 0)
+    assert len(applied) == 2
+
+
 def test_neither_a_late_nor_a_faulty_state_overwrites_the_stored_one(warehouse, inbox, masters):
     job = loads.upsert_stays(inbox.stream, *masters)
     inbox.land([stay(1, total=10), stay(2, total=20), stay(3, total=30), stay(4, total=40, updated=None)])
@@ -77,6 +100,8 @@ def test_neither_a_late_nor_a_faulty_state_overwrites_the_stored_one(warehouse,
         (31, "Ben Cole"),
         (41, "Asha Rao"),
     ]
+    kpis = IN_HOUSE_KPIS.on(*report_inputs(warehouse.snapshot()), hotel.RUN_DATE)
+    assert values(kpis) == [(4, 1, 25, 102, 4, 4, 102)]
 
 
 @pytest.mark.parametrize("one_by_one", [True, False])
@@ -127,4 +152,4 @@ def test_the_board_of_a_stream_read_file_by_file_equals_that_of_all_rows(spark,
     """
     board = warehouse.read(boards.IN_HOUSE.table).drop("persons", "open_amount")
     assert warehouse.latest_version() == 3 and not board.isEmpty()
-    assert_matches_sql(board, with_shared_views(statement), awkward_exports)
+    assert_matches_sql(board.toArrow(), with_shared_views(statement), awkward_exports)
