@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.plans import csv_jobs, publish, reload, sql_access
 from stayledger.plans.catch_up import catch_up
 from stayledger.plans.load import last_run_date, run_load
-from stayledger.plans.staging import export_feeds
+from stayledger.plans.staging import delivered_lines, export_feeds
 from stayledger.queries import catalogue
 from stayledger.reports import daily
-from stayledger.session import build_session
+from stayledger.runtime.session import build_session
+from stayledger.schemas import ENTITIES
+from stayledger.sources import csv_lines
 from stayledger.sources.exports import STAY_RECORD, STAY_UPDATE, Exports
 from stayledger.sources.warehouse import Warehouse
 from stayledger.streaming import boards, loads
@@ -46,6 +48,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.info("done in %.1f s", time.monotonic() - started)
 
 
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    """Show the header drift, rejected lines and unreadable cells of CSV files, worst files first. Loads nothing."""
+    for entity in ENTITIES:
+        lines = delivered_lines(spark, options.input, entity, csv_lines.Binding.BY_NAME)
+        files = csv_lines.file_report(lines, csv_lines.rejected_lines(lines), entity)
+        print(f"{entity.name} files")
+        files.orderBy("rejected_lines", ascending=False).show()
+        csv_lines.cell_report(lines, entity).show()
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files by header name, drop bad stays, upsert, audit and write the short reports."""
     last_run = last_run_date(Warehouse(spark, options.warehouse).snapshot()) if options.incremental else options.since
@@ -172,6 +184,8 @@ def _parser() -> ArgumentParser:
     delivered.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     delivered.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    add("inspect", _inspect, ["input"])
+
     load = add("load", _load, ["input", "warehouse"], timed)
     load.add_argument("--max-dropped", type=float, default=1.0, help="fail if more than this share of rows is faulty")
     since = load.add_mutually_exclusive_group()

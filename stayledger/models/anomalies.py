@@ -10,8 +10,8 @@ from stayledger.functions.stay import CHECKED_OUT, checkin_date, checkout_date
 from stayledger.functions.text import code, or_unknown
 from stayledger.models.peers import PeerGroups
 from stayledger.operators.ordered import with_rank
+from stayledger.runtime.scratch import materialize
 from stayledger.schemas import AMOUNT, INT
-from stayledger.sources.scratch import materialize
 
 # A score from which a bill is worth a look.
 REVIEW_SCORE = 6

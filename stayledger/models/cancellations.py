@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stayledger.functions.money import or_zero
 from stayledger.functions.stay import checkin_date, is_lost, took_place
 from stayledger.functions.text import code
+from stayledger.runtime.scratch import write_scratch
 from stayledger.schemas import TEXT
-from stayledger.sources.scratch import write_scratch
 
 # The model's size: the commonest trait values get a weight, and rarer ones are treated like unseen ones.
 MAX_WEIGHTS = 256

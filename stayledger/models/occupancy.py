@@ -12,7 +12,7 @@ from stayledger.functions.clock import day_literal
 from stayledger.functions.money import or_zero
 from stayledger.operators.calendar import by_day, each_day, room_months
 from stayledger.operators.enrich import room_details
-from stayledger.sources.scratch import materialize
+from stayledger.runtime.scratch import materialize
 
 # History lacks the stays that began before it, so its first days look too empty to learn from.
 WARM_UP_DAYS = 14

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup
-from stayledger.sources.scratch import materialize
+from stayledger.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

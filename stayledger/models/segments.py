@@ -14,8 +14,8 @@ from stayledger.functions.clock import day_literal
 from stayledger.functions.money import total
 from stayledger.functions.stay import arrives_before, checkin_date
 from stayledger.reports.guests import visits
-from stayledger.session import run_together
-from stayledger.sources.scratch import materialize, write_scratch
+from stayledger.runtime.scratch import materialize, write_scratch
+from stayledger.runtime.session import run_together
 
 _MEASURES = ("visits", "revenue", "recency_days")
 _CELLS_PER_DEVIATION = 16

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup, narrowed
-from stayledger.operators.sizes import fits_broadcast
-from stayledger.sources.scratch import materialize
+from stayledger.runtime.scratch import materialize
+from stayledger.runtime.sizes import fits_broadcast
 
 _FLAGS = ("missing_guest", "missing_room")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup
-from stayledger.sources.scratch import materialize, write_scratch
+from stayledger.runtime.scratch import materialize, write_scratch
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

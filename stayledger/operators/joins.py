@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.sizes import estimated_bytes, fits_broadcast, fits_hash_join
-from stayledger.operators.skew import find_hot_keys
+from stayledger.runtime.sizes import estimated_bytes, fits_broadcast, fits_hash_join
+from stayledger.runtime.skew import find_hot_keys
 
 
 def lookup(

@@ -19,7 +19,7 @@ from stayledger.functions.text import folded, full_name, non_empty, squeezed
 from stayledger.operators.dedup import current_guests
 from stayledger.operators.identity import contact_links
 from stayledger.operators.joins import lookup
-from stayledger.sources.scratch import materialize
+from stayledger.runtime.scratch import materialize
 
 # What the desk enters when a guest gives no date of birth.
 FILLER_BIRTH_DATE = date(1901, 1, 1)

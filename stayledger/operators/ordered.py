@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup
-from stayledger.operators.skew import find_hot_keys
-from stayledger.sources.scratch import materialize, measured
+from stayledger.runtime.scratch import materialize, measured
+from stayledger.runtime.skew import find_hot_keys
 
 
 def with_earlier_max(

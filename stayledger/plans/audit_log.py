@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.clock import time_literal
 from stayledger.operators.changes import INSERT, unaudited
 from stayledger.plans.tables import AUDIT_LOG
-from stayledger.sources.parquet import Written
+from stayledger.runtime.parquet import Written
 from stayledger.sources.warehouse import Table, Transaction
 
 log = logging.getLogger(__name__)

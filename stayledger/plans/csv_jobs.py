@@ -1,7 +1,7 @@
 """The two end-to-end jobs from a folder of CSV files to stored tables and reports.
 
-The input folder is laid out as :func:`~stayledger.plans.staging.csv_feeds` describes. The output folder is a
-warehouse, with the reports in its subfolder ``reports``.
+The input folder is laid out as :func:`~stayledger.plans.staging.delivered_lines` describes. The output folder is
+a warehouse, with the reports in its subfolder ``reports``.
 """
 
 from __future__ import annotations

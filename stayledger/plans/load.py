@@ -19,9 +19,9 @@ from stayledger.operators.quality import assess, is_misbilled
 from stayledger.plans.audit_log import append_entries
 from stayledger.plans.staging import Feed, stage_all
 from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, LAST_RUN, LOAD_RUNS, STAGING, STORED_STAYS
+from stayledger.runtime.scratch import scratch_scope
+from stayledger.runtime.session import run_together
 from stayledger.schemas import GUEST, ROOM, STAY
-from stayledger.session import run_together
-from stayledger.sources.scratch import scratch_scope
 from stayledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)

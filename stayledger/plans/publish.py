@@ -14,8 +14,8 @@ from stayledger.functions.money import total_or_zero
 from stayledger.operators.stacking import stacked
 from stayledger.plans.tables import GUEST_STAY, STAGING
 from stayledger.reports import channels, daily, durations, guests, rooms
+from stayledger.runtime.session import run_together
 from stayledger.schemas import ROOM, TOTAL
-from stayledger.session import run_together
 from stayledger.sources.warehouse import Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)

@@ -19,8 +19,8 @@ from stayledger.plans.audit_log import append_entries, backfill
 from stayledger.plans.load import report_quality
 from stayledger.plans.staging import Feed, stage_all
 from stayledger.plans.tables import ALL_TABLES, AUDIT_LOG, GUEST_STAY, STAGING, STORED_STAYS
+from stayledger.runtime.parquet import Written
 from stayledger.schemas import GUEST, ROOM, STAY
-from stayledger.sources.parquet import Written
 from stayledger.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)

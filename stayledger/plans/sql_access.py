@@ -8,8 +8,8 @@ from __future__ import annotations
 from stayledger.plans.publish import report_inputs
 from stayledger.plans.tables import GUEST_STAY, STAGING
 from stayledger.reports.daily import ARRIVAL_KPIS, IN_HOUSE_KPIS
+from stayledger.runtime.files import Location
 from stayledger.schemas import ROOM
-from stayledger.sources.files import Location
 from stayledger.sources.warehouse import Snapshot, Table
 
 

@@ -16,13 +16,13 @@ from stayledger.functions.money import total_or_zero
 from stayledger.operators.changes import changed_since
 from stayledger.operators.stacking import stacked
 from stayledger.plans.tables import REJECTED_LINES, STAGING
+from stayledger.runtime.files import Location
+from stayledger.runtime.parquet import Written
+from stayledger.runtime.session import run_together
 from stayledger.schemas import ENTITIES, GUEST, LONG, ROOM, STAY, Entity
-from stayledger.session import run_together
 from stayledger.sources.csv_files import read_csv_folder
 from stayledger.sources.csv_lines import Binding, rejected_lines, typed_rows
 from stayledger.sources.exports import Exports
-from stayledger.sources.files import Location
-from stayledger.sources.parquet import Written
 from stayledger.sources.warehouse import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
@@ -52,20 +52,25 @@ class Feed:
 def csv_feeds(
     spark: SparkSession, input_folder: str, binding: Binding, entities: Collection[Entity] = ENTITIES
 ) -> list[Feed]:
-    """The CSV files in the subfolders ``guests``, ``rooms`` and ``stays`` of ``input_folder``.
-
-    Where such a subfolder is absent, the files in ``input_folder`` itself are told apart by how their names begin.
-    """
+    """The CSV files of ``entities`` in ``input_folder``, found as :func:`delivered_lines` describes."""
 
     def read(entity: Entity) -> Feed:
-        own_folder = csv_folder(input_folder, entity)
-        if Location(spark, own_folder).exists():
-            return Feed.from_lines(entity, read_csv_folder(spark, own_folder, entity, binding))
-        return Feed.from_lines(entity, read_csv_folder(spark, input_folder, entity, binding, _FILE_NAMES[entity]))
+        return Feed.from_lines(entity, delivered_lines(spark, input_folder, entity, binding))
 
     return run_together(spark, *(partial(read, entity) for entity in entities))
 
 
+def delivered_lines(spark: SparkSession, input_folder: str, entity: Entity, binding: Binding) -> DataFrame:
+    """The bound lines of the files in the subfolder ``guests``, ``rooms`` or ``stays`` of ``input_folder``.
+
+    Where that subfolder is absent, the files in ``input_folder`` itself are told apart by how their names begin.
+    """
+    own_folder = csv_folder(input_folder, entity)
+    if Location(spark, own_folder).exists():
+        return read_csv_folder(spark, own_folder, entity, binding)
+    return read_csv_folder(spark, input_folder, entity, binding, _FILE_NAMES[entity])
+
+
 def csv_folder(input_folder: str, entity: Entity) -> str:
     """Where in an input folder the CSV files of ``entity`` are expected."""
     return f"{input_folder}/{entity.name}s"

@@ -1,4 +1,7 @@
-"""Audit trails and the history of stays."""
+"""Audit trails and the history of stays.
+
+The final table holds only the newest state of a stay. These queries tell how it came to be.
+"""
 
 from __future__ import annotations
 

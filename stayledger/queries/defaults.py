@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from stayledger.sources.scratch import scratch_folder
+from stayledger.runtime.scratch import scratch_folder
 from stayledger.sources.warehouse import Warehouse
 
 # When the full export was taken, and when the nightly exports that followed it are loaded.

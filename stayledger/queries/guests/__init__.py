@@ -1,4 +1,8 @@
-"""Guest value, loyalty and identity."""
+"""Guest value, loyalty and identity.
+
+A person who registered more than once has several guest ids, and rankings by id understate what they spend. The
+last three queries find such persons.
+"""
 
 from __future__ import annotations
 

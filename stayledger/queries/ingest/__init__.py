@@ -1,4 +1,8 @@
-"""What was delivered, and what of it a load picks up."""
+"""What was delivered, and what of it a load picks up.
+
+Loading is lenient and incremental, so it can lose lines, cells and late rows without failing. These queries show
+what is lost.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +19,12 @@ from stayledger.operators.dedup import current_stays
 from stayledger.operators.stacking import stacked
 from stayledger.plans.staging import export_feeds, stage_all, staging_counts
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
+from stayledger.runtime.parquet import write_counted
+from stayledger.runtime.scratch import scratch_folder
+from stayledger.runtime.session import run_together
 from stayledger.schemas import Entity
-from stayledger.session import run_together
 from stayledger.sources import csv_lines
 from stayledger.sources.exports import CSV_LINE_NAMES, Exports
-from stayledger.sources.parquet import write_counted
-from stayledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,8 @@
-"""The load jobs, run on the full export and then on the nightly ones, starting from an empty warehouse."""
+"""The load jobs, run on the full export and then on the nightly ones, starting from an empty warehouse.
+
+Each runs the production jobs against a scratch warehouse and returns what they stored, which shows what a load
+would do before it is run on real tables.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,9 @@ from stayledger.plans.publish import export_report_pack
 from stayledger.plans.staging import Feed, export_feeds, stage
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
+from stayledger.runtime.scratch import scratch_folder
 from stayledger.schemas import DATE, ROOM, STAY
 from stayledger.sources.exports import Exports
-from stayledger.sources.scratch import scratch_folder
 from stayledger.sources.warehouse import Warehouse
 
 _STORED_COLUMNS = (*STAY.columns, "room_type", "stay_duration_hours", "etl_load_timestamp")

@@ -1,4 +1,7 @@
-"""Quality checks and cleaning of the full export."""
+"""Quality checks and cleaning of the full export.
+
+They find what would distort the reports or break a load, so that it can be repaired in the booking system.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +18,9 @@ from stayledger.operators.dedup import current_stays
 from stayledger.operators.enrich import with_duration
 from stayledger.operators.stacking import stacked
 from stayledger.queries.defaults import RUN_TIME, empty_warehouse
+from stayledger.runtime.scratch import write_scratch
 from stayledger.schemas import Entity
 from stayledger.sources.exports import EXPORT_NAMES, Exports
-from stayledger.sources.scratch import write_scratch
 from stayledger.sources.warehouse import Table
 
 log = logging.getLogger(__name__)

@@ -1,4 +1,8 @@
-"""Current and enriched records."""
+"""Current and enriched records.
+
+Exports hold several rows per id. Reducing them to one comes before every join and report, or stays and their
+revenue would count more than once.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Occupancy, room, channel and revenue reports straight from the full export."""
+"""Occupancy, room, channel and revenue reports straight from the full export.
+
+They count every stay, as after a bulk reload. Those that say "clean" first drop the faulty rows, as the main
+load does.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +19,8 @@ from stayledger.operators.enrich import enrich, with_duration
 from stayledger.plans.tables import GUEST_STAY
 from stayledger.queries.defaults import RUN_DATE, RUN_TIME, YEAR_END, YEAR_START
 from stayledger.reports import channels, daily, durations, revenue, rooms
+from stayledger.runtime.scratch import scratch_folder
 from stayledger.sources.exports import Exports
-from stayledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

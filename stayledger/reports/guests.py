@@ -14,9 +14,9 @@ from stayledger.functions.text import or_unknown
 from stayledger.operators.enrich import guest_details, with_guest
 from stayledger.operators.identity import linked_guests
 from stayledger.operators.ordered import with_rank
-from stayledger.operators.sizes import fits_broadcast
+from stayledger.runtime.scratch import materialize
+from stayledger.runtime.sizes import fits_broadcast
 from stayledger.schemas import INT
-from stayledger.sources.scratch import materialize
 
 
 def top_guests(stays: DataFrame, guests: DataFrame | None = None, count: int = 10) -> DataFrame:

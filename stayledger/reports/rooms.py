@@ -13,8 +13,8 @@ from stayledger.functions.stay import calendar_nights, checkin_date, took_place
 from stayledger.operators.calendar import by_month, room_months
 from stayledger.operators.enrich import per_room, room_details
 from stayledger.operators.ordered import with_rank
+from stayledger.runtime.scratch import materialize
 from stayledger.schemas import AMOUNT, TOTAL
-from stayledger.sources.scratch import materialize
 
 
 def room_type_performance(stays: DataFrame, rooms: DataFrame | None = None) -> DataFrame:

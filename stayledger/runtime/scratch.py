@@ -9,9 +9,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stayledger.operators.sizes import fits_broadcast
-from stayledger.sources.files import TemporaryFolder
-from stayledger.sources.parquet import Written, write_counted, write_folder
+from stayledger.runtime.files import TemporaryFolder
+from stayledger.runtime.parquet import Written, write_counted, write_folder
+from stayledger.runtime.sizes import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +38,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_scratch(rows: DataFrame, **figures: Column) -> Written:
-    """:func:`~stayledger.sources.parquet.write_counted` into a scratch folder."""
+    """:func:`~stayledger.runtime.parquet.write_counted` into a scratch folder."""
     return write_counted(rows, _step_folder(rows.sparkSession), **figures)
 
 

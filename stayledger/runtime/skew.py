@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.sizes import fits_broadcast, shuffle_partitions
+from stayledger.runtime.sizes import fits_broadcast, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.stayledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000

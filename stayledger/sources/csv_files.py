@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import digits
+from stayledger.runtime.files import WATCH_OPTIONS, Location
+from stayledger.runtime.scratch import write_scratch
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
-from stayledger.sources.files import WATCH_OPTIONS, Location
-from stayledger.sources.scratch import write_scratch
 
 # An index row takes about 300 bytes and stands for up to 128 MB of text. A larger index is joined by a shuffle.
 MAX_BROADCAST_BLOCKS = 1_000_000

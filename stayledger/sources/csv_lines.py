@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stayledger.functions.csv_cells import is_null_marker, split_fields, typed, unquoted
 from stayledger.functions.money import or_zero
 from stayledger.operators.joins import lookup
+from stayledger.runtime.scratch import measured
 from stayledger.schemas import Entity
-from stayledger.sources.scratch import measured
 
 
 class Binding(Enum):
@@ -56,7 +56,7 @@ def rejected_lines(bound: DataFrame) -> DataFrame:
 def file_report(bound: DataFrame, rejected: DataFrame, entity: Entity) -> DataFrame:
     """Per file, whether its header is ``standard``, a usable ``variant`` or ``rejected``, and its line counts.
 
-    ``rejected`` are the stored :func:`rejected_lines`, so that no line is split a second time.
+    ``rejected`` are the :func:`rejected_lines`. Pass them as stored, and no line is split a second time.
     """
     layout, set_aside = F.col("layout"), or_zero("count")
     state = F.when(layout.isNull(), "rejected").when(layout == _standard_layout(entity), "standard")

@@ -25,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from stayledger.operators.dedup import latest
 from stayledger.operators.joins import narrowed
-from stayledger.sources.files import Location
-from stayledger.sources.parquet import Written, write_counted
+from stayledger.runtime.files import Location
+from stayledger.runtime.parquet import Written, write_counted
 
-# A table with more folders than this has its small ones folded together.
+# Folders are rewritten as one when more than this many have piled up. Without a key, only small ones count.
 MAX_FOLDERS = 16
+SMALL_FOLDER_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -204,11 +205,15 @@ class Transaction(Snapshot):
         return written
 
     def _compact_if_due(self, table: Table) -> None:
-        """Fold folders together, sparing the leading ones that are larger than all those after them."""
         sizes = [folder["rows"] for folder in self.folders[table.name]]
-        if len(sizes) > MAX_FOLDERS:
+        if not table.key:
+            first_small = max((n + 1 for n, size in enumerate(sizes) if size > SMALL_FOLDER_ROWS), default=0)
+            if len(sizes) - first_small > MAX_FOLDERS:
+                self.compact(table, first_small)
+        elif len(sizes) > MAX_FOLDERS:
+            # Leading folders that are larger than all later ones together are spared.
             outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-            self.compact(table, start=next(outgrown, len(sizes) - 2))
+            self.compact(table, next(outgrown, len(sizes) - 2))
 
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[Folder, Written]:
         path = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -17,11 +17,11 @@ from stayledger.operators.quality import assess
 from stayledger.plans.audit_log import append_entries
 from stayledger.plans.staging import Feed, stage
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, STAGING
+from stayledger.runtime.scratch import materialize
+from stayledger.runtime.session import run_together
 from stayledger.schemas import AMOUNT, DATE, LONG, RECORD_POSITION, ROOM, STAY, TEXT, struct
-from stayledger.session import run_together
 from stayledger.sources.csv_files import number_lines, watch_csv_folder
 from stayledger.sources.csv_lines import Binding
-from stayledger.sources.scratch import materialize
 from stayledger.sources.warehouse import Table, Transaction
 from stayledger.streaming.runner import StreamJob
 

@@ -9,8 +9,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from stayledger.operators.skew import HOT_KEY_ROWS_SETTING
-from stayledger.session import build_session
+from stayledger.runtime.session import build_session
+from stayledger.runtime.skew import HOT_KEY_ROWS_SETTING
 from stayledger.sources.warehouse import Warehouse
 from tests import awkward
 

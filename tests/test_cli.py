@@ -65,6 +65,12 @@ def test_catching_up_starts_with_the_full_export(run, warehouse, exports):
     assert run("catch-up", exports, warehouse.root) == ""
 
 
+def test_inspecting_shows_files_and_unreadable_cells(run, tmp_path):
+    deliveries = hotel.write_csv_input(tmp_path, [hotel.stay(1), {**hotel.stay(2), "total_amount": "1,000"}])
+    shown = run("inspect", deliveries).replace(" ", "")
+    assert "|1|standard|2|2|0|" in shown and "|TotalAmount|2|0|1|" in shown
+
+
 def test_a_folder_that_is_no_warehouse_is_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="nothing has been loaded"):
         run("kpis", tmp_path)

@@ -16,7 +16,7 @@ from stayledger.operators.components import connected_components
 from stayledger.operators.dedup import current_stays
 from stayledger.operators.joins import lookup, narrowed
 from stayledger.operators.ordered import with_earlier_max, with_rank
-from stayledger.operators.skew import find_hot_keys
+from stayledger.runtime.skew import find_hot_keys
 from stayledger.sources.exports import Exports
 from tests.hotel import frame, values
 

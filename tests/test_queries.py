@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def test_rankings_come_in_order(spark, awkward_exports, name, column):
     assert amounts == sorted(amounts, key=lambda amount: (amount is None, -(amount or 0)))
 
 
+def test_every_query_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in catalogue() if f"| `{name}` |" not in manual] == []
+
+
 def test_one_day_of_a_range_equals_the_daily_record_from_python_and_from_sql(spark, awkward_exports):
     day = date(2026, 1, 31)
     record = reports.daily_kpis(spark, awkward_exports, day).first()

@@ -15,8 +15,8 @@ from stayledger.plans.tables import GUEST_STAY
 from stayledger.queries import guests, ingest, records, reports
 from stayledger.queries.defaults import RUN_TIME
 from stayledger.reports import daily
+from stayledger.runtime.scratch import materialize
 from stayledger.sources.exports import Exports
-from stayledger.sources.scratch import materialize
 
 
 @pytest.fixture

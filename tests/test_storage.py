@@ -10,10 +10,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from stayledger.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, write_scratch
+from stayledger.runtime.session import run_together
 from stayledger.schemas import LONG, TEXT, struct
-from stayledger.session import run_together
 from stayledger.sources import warehouse as storage
-from stayledger.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, write_scratch
 from stayledger.sources.warehouse import Table
 from tests.hotel import frame, values
 
@@ -80,6 +80,16 @@ def test_upserts_behave_like_a_dict_through_compactions(warehouse, notes, monkey
         assert len(transaction.folders[KEYED.name]) <= 3
 
 
+def test_small_appends_are_folded_together_and_large_ones_left_alone(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(storage, "SMALL_FOLDER_ROWS", 5)
+    for size in (6, 7, 1, 1, 2, 1):
+        with warehouse.transaction() as transaction:
+            transaction.append(LOG, notes(*[(1, "copy")] * size))
+    assert [folder["rows"] for folder in transaction.folders[LOG.name]] == [6, 7, 4, 1]
+    assert warehouse.read(LOG).count() == 18
+
+
 def test_an_upsert_writes_only_its_own_rows(warehouse, notes):
     for batch in (notes(*((key, "old") for key in range(50))), notes((1, "new"))):
         with warehouse.transaction() as transaction:
