@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayledger.schemas import AMOUNT, DATE, LOCAL_TIME, LONG
+from stayledger.schemas import AMOUNT, DATE, LOCAL_TIME
 
 HOUR = 3_600
 DAY = 86_400
@@ -31,8 +31,7 @@ def quotient(dividend: Column, divisor: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, after cutting both to whole seconds."""
-    origin = time_literal(date.min)
-    return (end - origin).cast(LONG) - (start - origin).cast(LONG)
+    return _whole_seconds(end) - _whole_seconds(start)
 
 
 def in_units(seconds: Column, unit: int) -> Column:
@@ -40,3 +39,9 @@ def in_units(seconds: Column, unit: int) -> Column:
     half = F.when(seconds < 0, -unit // 2).otherwise(unit // 2)
     hundredths = quotient(seconds * 100 + half, F.lit(unit))
     return (hundredths.cast("decimal(14,0)") * F.lit(Decimal("0.01"))).try_cast(AMOUNT)
+
+
+def _whole_seconds(moment: Column) -> Column:
+    """Seconds since 1970, rounded down. ``unix_timestamp`` alone would round earlier times up."""
+    before_1970 = moment < time_literal(date(1970, 1, 1))
+    return F.unix_timestamp(F.when(before_1970, moment - F.expr("INTERVAL 0.999999 SECONDS")).otherwise(moment))

@@ -53,7 +53,7 @@ def checkin_month() -> Column:
 
 
 def arrives_before(day: date) -> Column:
-    """Check-in is before ``day``. The timestamp is compared as stored, so the filter reaches the scan."""
+    """Check-in is before ``day``."""
     return F.col("checkin_datetime") < time_literal(day)
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import DAY, HOUR, in_units, time_literal
-from stayledger.functions.stay import billed_nights, expected_total, stay_seconds
+from stayledger.functions.clock import DAY, HOUR, day_literal, in_units, time_literal
+from stayledger.functions.stay import billed_nights, checkin_date, checkout_date, expected_total, stay_seconds
 from stayledger.functions.text import UNKNOWN, full_name, or_unknown
 from stayledger.operators.dedup import current_guests, current_rooms, current_stays
 from stayledger.operators.joins import lookup, narrowed
@@ -56,6 +56,18 @@ def with_duration(stays: DataFrame, as_of: datetime) -> DataFrame:
     return stays.withColumn("_seconds", stay_seconds(as_of)).withColumns(durations).drop("_seconds")
 
 
+def with_last_day(stays: DataFrame) -> DataFrame:
+    """Add, unless it is stored already, ``last_day``: the date after which a stay neither arrives nor is in house.
+
+    The final table is sorted by it. Parquet skips pages by dates but not by zone-free times, so this is the filter
+    that lets a report on a recent day pass over the hotel's history.
+    """
+    if "last_day" in stays.columns:
+        return stays
+    open_ended = F.when(checkout_date().isNull(), day_literal(date.max))
+    return stays.withColumn("last_day", open_ended.otherwise(F.greatest(checkin_date(), checkout_date())))
+
+
 def with_charges(stays: DataFrame) -> DataFrame:
     """Add ``billed_nights`` and ``calc_total_amount``, the total that rate, extras and discount imply."""
     billed = stays.withColumn("billed_nights", billed_nights(F.col("stay_duration_days")))
@@ -74,8 +86,13 @@ def enrich(
 def final_rows(
     rows: DataFrame, guests: DataFrame, rooms: DataFrame, run_time: datetime, origin: DataFrame | None = None
 ) -> DataFrame:
-    """What a run at ``run_time`` writes to the final table: :func:`enrich`, with the run's stamp."""
-    return enrich(rows, guests, rooms, run_time, origin).withColumn("etl_load_timestamp", time_literal(run_time))
+    """What a run at ``run_time`` writes to the final table for raw stay ``rows``."""
+    return ready_to_store(enrich(rows, guests, rooms, run_time, origin), run_time)
+
+
+def ready_to_store(enriched: DataFrame, run_time: datetime) -> DataFrame:
+    """Add what the final table holds beyond the enriched columns: the run's stamp and ``last_day``."""
+    return with_last_day(enriched.withColumn("etl_load_timestamp", time_literal(run_time)))
 
 
 def per_room(stays: DataFrame, rooms: DataFrame | None, *figures: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -38,7 +38,12 @@ REJECTED_LINES = {
 }
 
 # The final table: one enriched row per stay.
-GUEST_STAY = Table("guest_stay", struct(ENRICHED_STAY, etl_load_timestamp=LOCAL_TIME), key=("stay_id",))
+GUEST_STAY = Table(
+    "guest_stay",
+    struct(ENRICHED_STAY, etl_load_timestamp=LOCAL_TIME, last_day=DATE),
+    key=("stay_id",),
+    sorted_by=("last_day",),
+)
 
 # One entry per new stay and per change of status or total.
 AUDIT_LOG = Table(

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.clock import day_literal
 from stayledger.functions.money import or_zero, percent, ratio, total_or_zero
 from stayledger.functions.stay import (
     OCCUPYING_STATUSES,
@@ -21,6 +22,7 @@ from stayledger.functions.stay import (
     took_place,
 )
 from stayledger.operators.calendar import by_day, by_month, days
+from stayledger.operators.enrich import with_last_day
 from stayledger.schemas import TOTAL
 
 
@@ -52,17 +54,17 @@ class DailyKpis:
     def on(self, stays: DataFrame, rooms: DataFrame, run_date: date) -> DataFrame:
         """The record of ``run_date``."""
         statement = self._statement("{stays}", "{rooms}", ":run_date")
-        return stays.sparkSession.sql(statement, args={"run_date": run_date}, stays=stays, rooms=rooms)
+        return stays.sparkSession.sql(statement, args={"run_date": run_date}, stays=with_last_day(stays), rooms=rooms)
 
     def register(self, stays: DataFrame, rooms: DataFrame) -> None:
         """Make it a table function of the session, as in ``SELECT * FROM daily_kpis(DATE '2026-05-28')``."""
         stay_view, room_view = f"{self.name}_stays", f"{self.name}_rooms"
-        stays.createOrReplaceTempView(stay_view)
+        with_last_day(stays).createOrReplaceTempView(stay_view)
         rooms.createOrReplaceTempView(room_view)
         stays.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.definition(stay_view, room_view)}")
 
     def definition(self, stays: str, rooms: str) -> str:
-        """What follows ``CREATE FUNCTION``, given the SQL relations to read."""
+        """What follows ``CREATE FUNCTION``, given the SQL relations of the final table and the room master."""
         return f"{self.name}(run_date DATE) RETURNS TABLE RETURN {self._statement(stays, rooms, 'run_date')}"
 
     def _statement(self, stays: str, rooms: str, run_date: str) -> str:
@@ -82,7 +84,7 @@ class DailyKpis:
                            status IN {OCCUPYING_STATUSES}
                                AND (checkout_datetime IS NULL OR checkout_datetime >= {day_start}) AS in_house
                     FROM {stays}
-                    WHERE checkin_datetime < {day_start} + INTERVAL 1 DAY
+                    WHERE last_day >= {run_date} AND checkin_datetime < {day_start} + INTERVAL 1 DAY
                 )
                 WHERE arriving OR in_house
             )
@@ -102,10 +104,10 @@ def kpis_by_day(stays: DataFrame, rooms: DataFrame, first: date, last: date) ->
     """:data:`IN_HOUSE_KPIS` for every date from ``first`` to ``last``, from a single pass over the stays."""
     occupies = F.col("occupies")
     in_sequence = checkout_date().isNull() | (checkout_date() >= checkin_date())
-    marked = stays.withColumn("occupies", took_place() & in_sequence)
+    marked = _not_over_before(stays, first).withColumn("occupies", took_place() & in_sequence)
     # A stay that occupies no room still counts as an arrival, so it is given its check-in day alone.
-    last_day = F.when(occupies, checkout_date()).otherwise(checkin_date())
-    months = by_month(marked, checkin_date(), last_day, first, last).withColumns(
+    counted_until = F.when(occupies, checkout_date()).otherwise(checkin_date())
+    months = by_month(marked, checkin_date(), counted_until, first, last).withColumns(
         {
             "room_id": F.when(occupies, F.col("room_id")),
             "span": F.col("day_mask"),
@@ -134,12 +136,16 @@ def kpis_by_day(stays: DataFrame, rooms: DataFrame, first: date, last: date) ->
 
 def in_house_summary(stays: DataFrame, rooms: DataFrame, run_date: date) -> DataFrame:
     """Rooms and revenue of the stays that are in house on ``run_date``."""
-    return _summary(stays.where(in_house_on(run_date)), rooms)
+    return _summary(_not_over_before(stays, run_date).where(in_house_on(run_date)), rooms)
 
 
 def arrivals_summary(stays: DataFrame, rooms: DataFrame, run_date: date) -> DataFrame:
     """Rooms and revenue of the stays, of any status, whose check-in is on ``run_date``."""
-    return _summary(stays.where(arrives_on(run_date)), rooms)
+    return _summary(_not_over_before(stays, run_date).where(arrives_on(run_date)), rooms)
+
+
+def _not_over_before(stays: DataFrame, day: date) -> DataFrame:
+    return with_last_day(stays).where(F.col("last_day") >= day_literal(day))
 
 
 def _summary(stays: DataFrame, rooms: DataFrame) -> DataFrame:

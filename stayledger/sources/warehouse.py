@@ -35,11 +35,24 @@ SMALL_FOLDER_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a ``key`` has one row per key, never null, and takes upserts."""
+    """A stored table. One with a ``key`` has one row per key, never null, and takes upserts.
+
+    Each of its files is ordered by ``sorted_by``, so that filters on those columns skip most of it.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+
+    def describe(self) -> dict[str, Any]:
+        """The definition as a version file holds it."""
+        return {"schema": self.schema.jsonValue(), "key": self.key, "sorted_by": self.sorted_by}
+
+    @classmethod
+    def described(cls, name: str, stored: dict[str, Any]) -> Table:
+        """The table that :meth:`describe` gave ``stored`` for."""
+        return cls(name, StructType.fromJson(stored["schema"]), tuple(stored["key"]), tuple(stored["sorted_by"]))
 
 
 class Folder(TypedDict):
@@ -110,10 +123,7 @@ class Snapshot:
         state = json.loads(warehouse.version_file(version).read_text()) if version else {}
         self.bookmarks: dict[str, Any] = state.get("bookmarks", {})
         self.folders: dict[str, list[Folder]] = state.get("folders", {})
-        self.tables = {
-            name: Table(name, StructType.fromJson(table["schema"]), tuple(table["key"]))
-            for name, table in state.get("tables", {}).items()
-        }
+        self.tables = {name: Table.described(name, stored) for name, stored in state.get("tables", {}).items()}
 
     def read(self, table: Table | str) -> DataFrame:
         """The table's rows. A table given by its definition is empty if it was never written."""
@@ -192,7 +202,7 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Publish the next version. Raises ``FileExistsError`` if another run has done so meanwhile."""
-        tables = {name: {"schema": table.schema.jsonValue(), "key": table.key} for name, table in self.tables.items()}
+        tables = {name: table.describe() for name, table in self.tables.items()}
         state = {"bookmarks": self.bookmarks, "folders": self.folders, "tables": tables}
         self.warehouse.version_file(self.version + 1).publish_text(json.dumps(state))
 
@@ -218,5 +228,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[Folder, Written]:
         path = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         conformed = rows.select(*table.schema.names).to(table.schema)
+        if table.sorted_by:
+            conformed = conformed.sortWithinPartitions(*table.sorted_by)
         written = write_counted(conformed, f"{self.warehouse.root}/{path}", **figures)
         return Folder(path=path, rows=written.row_count), written

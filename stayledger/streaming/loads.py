@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import time_literal
 from stayledger.operators.changes import accepted_states, audit_entries, newer_states
 from stayledger.operators.cleaning import clean, with_missing_flags
 from stayledger.operators.dedup import current_stays, latest
-from stayledger.operators.enrich import with_duration, with_guest, with_room
+from stayledger.operators.enrich import ready_to_store, with_duration, with_guest, with_room
 from stayledger.operators.quality import assess
 from stayledger.plans.audit_log import append_entries
 from stayledger.plans.staging import Feed, stage
@@ -29,8 +29,8 @@ Clock = Callable[[], datetime]
 
 # The final table and the audit log as streams keep them. Each has one more column than in a batch warehouse: the
 # record number that decides between states of one day, and the night of delivery. Reports read either kind.
-LIVE_STAYS = Table(GUEST_STAY.name, struct(GUEST_STAY.schema, RECORD_POSITION), GUEST_STAY.key)
-LIVE_AUDIT_LOG = Table(AUDIT_LOG.name, struct(AUDIT_LOG.schema, export_date=DATE))
+LIVE_STAYS = replace(GUEST_STAY, schema=struct(GUEST_STAY.schema, RECORD_POSITION))
+LIVE_AUDIT_LOG = replace(AUDIT_LOG, schema=struct(AUDIT_LOG.schema, export_date=DATE))
 
 AUDITED_STATES = Table(
     "audited_states", struct(stay_id=LONG, last_updated=DATE, status=TEXT, total_amount=AMOUNT), key=("stay_id",)
@@ -62,7 +62,7 @@ def upsert_stays(records: DataFrame, guests: DataFrame, rooms: DataFrame, clock:
         stored = transaction.read_for(LIVE_STAYS, increment).select("stay_id", "last_updated", "record_no")
         newer = newer_states(stored, clean(increment, guests, rooms)).drop("replaced")
         enriched = with_duration(with_room(with_guest(newer, guests, increment), rooms, increment), now)
-        transaction.upsert(LIVE_STAYS, enriched.withColumn("etl_load_timestamp", time_literal(now)))
+        transaction.upsert(LIVE_STAYS, ready_to_store(enriched, now))
 
     return StreamJob("upsert_stays", records, apply)
 

@@ -34,6 +34,7 @@ def test_seconds_are_counted_between_whole_seconds_in_no_time_zone(spark):
     spans = {
         (datetime(2026, 1, 1, 0, 0, 0, 900_000), datetime(2026, 1, 1, 0, 0, 1, 100_000)): 1,
         (datetime(1969, 12, 31, 23, 59, 59, 900_000), datetime(1970, 1, 1)): 1,
+        (datetime(1969, 12, 31, 23, 59, 58), datetime(1970, 1, 1, 0, 0, 0, 500_000)): 2,
         (datetime(2026, 3, 8, 1), datetime(2026, 3, 8, 4)): 3 * HOUR,
         (datetime(2026, 1, 2), datetime(2026, 1, 1)): -DAY,
         (None, datetime(2026, 1, 1)): None,

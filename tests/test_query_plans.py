@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -56,9 +57,17 @@ def test_the_incremental_filter_reaches_the_scan(spark, sample_exports, plan_of)
     assert "GreaterThan(last_updated,2026-05-28)" in plan_of(ingest.incremental_extract(spark, sample_exports))
 
 
-def test_the_date_of_the_kpis_reaches_the_scan(exports, plan_of):
-    plan = plan_of(daily.IN_HOUSE_KPIS.on(exports.stays, exports.rooms, date(2026, 1, 1)))
-    assert "LessThan(checkin_datetime,2026-01-02T00:00)" in plan
+def test_daily_reports_can_skip_the_history_in_the_final_table(exports, warehouse, plan_of):
+    for rows in (exports.stays, exports.updates):
+        with warehouse.transaction() as transaction:
+            transaction.upsert(GUEST_STAY, final_rows(rows, exports.guests, exports.rooms, RUN_TIME))
+    stays = warehouse.read(GUEST_STAY)
+    for file in stays.inputFiles():
+        days = pq.read_table(file, columns=["last_day"])["last_day"].to_pylist()
+        assert days == sorted(days)
+    for report in (daily.IN_HOUSE_KPIS.on, daily.in_house_summary, daily.arrivals_summary):
+        plan = plan_of(report(stays, exports.rooms, date(2026, 5, 28)))
+        assert plan.count("GreaterThanOrEqual(last_day,2026-05-28)") == 2
 
 
 def test_large_masters_are_not_broadcast_and_their_joins_are_salted(exports, as_if_large, plan_of):
