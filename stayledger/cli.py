@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from argparse import ArgumentParser, Namespace
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.plans import csv_jobs, publish, reload, sql_access
 from stayledger.plans.catch_up import catch_up
-from stayledger.plans.load import last_run_date, run_load
+from stayledger.plans.load import LoadOptions, last_run_date, run_load
 from stayledger.plans.staging import delivered_lines, export_feeds
 from stayledger.queries import catalogue
 from stayledger.reports import daily
@@ -40,127 +41,133 @@ _RECORD_STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Results go to standard output and progress to the log; a failure raises."""
-    options = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayledger").setLevel(logging.INFO)
     started = time.monotonic()
-    options.command(SparkSession.getActiveSession() or build_session(options.master), options)
+    args.command(SparkSession.getActiveSession() or build_session(args.master), args)
     log.info("done in %.1f s", time.monotonic() - started)
 
 
-def _inspect(spark: SparkSession, options: Namespace) -> None:
+def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the header drift, rejected lines and unreadable cells of CSV files, worst files first. Loads nothing."""
     for entity in ENTITIES:
-        lines = delivered_lines(spark, options.input, entity, csv_lines.Binding.BY_NAME)
+        lines = delivered_lines(spark, args.input, entity, csv_lines.Binding.BY_NAME)
         files = csv_lines.file_report(lines, csv_lines.rejected_lines(lines), entity)
         print(f"{entity.name} files")
         files.orderBy("rejected_lines", ascending=False).show()
         csv_lines.cell_report(lines, entity).show()
 
 
-def _load(spark: SparkSession, options: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files by header name, drop bad stays, upsert, audit and write the short reports."""
-    last_run = last_run_date(Warehouse(spark, options.warehouse).snapshot()) if options.incremental else options.since
-    folders = options.input, options.warehouse
-    print(csv_jobs.load_from_csv(spark, *folders, options.run_time, last_run, options.max_dropped).to_json())
+    last_run = last_run_date(Warehouse(spark, args.warehouse).snapshot()) if args.incremental else args.since
+    folders = args.input, args.warehouse
+    print(csv_jobs.load_from_csv(spark, *folders, args.run_time, last_run, _load_options(args)).to_json())
 
 
-def _reload(spark: SparkSession, options: Namespace) -> None:
+def _reload(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files by position, keep every stay, merge, backfill the audit log and write all reports."""
-    csv_jobs.reload_from_csv(spark, options.input, options.warehouse, options.run_time, options.stages)
+    found = csv_jobs.reload_from_csv(spark, args.input, args.warehouse, args.run_time, args.stages)
+    print(json.dumps(found))
 
 
-def _catch_up(spark: SparkSession, options: Namespace) -> None:
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the nightly Parquet exports that are still due; into a new warehouse, the full export first."""
-    exports, warehouse = Exports(spark, options.exports), Warehouse(spark, options.warehouse)
+    exports, warehouse = Exports(spark, args.exports), Warehouse(spark, args.warehouse)
     if last_run_date(warehouse.snapshot()) is None:
-        if options.taken_at is None:
+        if args.taken_at is None:
             raise SystemExit("the warehouse has had no load yet: say with --taken-at when the full export was taken")
-        print(run_load(warehouse, export_feeds(exports, exports.stays), options.taken_at).to_json())
-    for summary in catch_up(warehouse, exports.updates):
+        full_export = export_feeds(exports, exports.stays)
+        print(run_load(warehouse, full_export, args.taken_at, options=_load_options(args)).to_json())
+    for summary in catch_up(warehouse, exports.updates, _load_options(args)):
         print(summary.to_json())
 
 
-def _reconcile(spark: SparkSession, options: Namespace) -> None:
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Append the audit entries that bring the log in line with the final table."""
-    reload.reconcile_audit(_existing(spark, options), options.run_time)
+    reload.reconcile_audit(_existing(spark, args), args.run_time)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one folder, which makes reading it cheaper."""
-    with _existing(spark, options).transaction() as transaction:
+    with _existing(spark, args).transaction() as transaction:
         for table in transaction.tables.values():
             transaction.compact(table)
 
 
-def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that only old versions and failed runs have use for. Removes nothing."""
-    for folder in _existing(spark, options).unused_folders(max(options.keep, 1)):
-        print(folder)
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the files and folders that only old versions and failed runs have use for. Removes nothing."""
+    for path in _existing(spark, args).unused_paths(max(args.keep, 1)):
+        print(path)
 
 
-def _reports(spark: SparkSession, options: Namespace) -> None:
+def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the six business reports of a date and show their control totals."""
-    folder = options.output or csv_jobs.reports_folder(options.warehouse)
-    publish.export_report_pack(_existing(spark, options), options.date, folder).show(truncate=False)
+    folder = args.output or csv_jobs.reports_folder(args.warehouse)
+    publish.export_report_pack(_existing(spark, args), args.date, folder).show(truncate=False)
 
 
-def _kpis(spark: SparkSession, options: Namespace) -> None:
+def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Print the occupancy and revenue record of a date, or of each day of a period, as JSON."""
-    stays, rooms = publish.report_inputs(_existing(spark, options).snapshot())
-    if options.until:
-        records = daily.kpis_by_day(stays, rooms, options.date, options.until).orderBy("run_date")
+    stays, rooms = publish.report_inputs(_existing(spark, args).snapshot())
+    if args.until:
+        records = daily.kpis_by_day(stays, rooms, args.date, args.until).orderBy("run_date")
     else:
-        records = (daily.ARRIVAL_KPIS if options.arrivals else daily.IN_HOUSE_KPIS).on(stays, rooms, options.date)
+        records = (daily.ARRIVAL_KPIS if args.arrivals else daily.IN_HOUSE_KPIS).on(stays, rooms, args.date)
     for day in daily.with_json_record(records).collect():
         print(day.record)
 
 
-def _sql(spark: SparkSession, options: Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the stored tables and the KPI functions."""
-    sql_access.publish_to_session(_existing(spark, options).snapshot(options.version), options.header_names)
-    _deliver(spark.sql(options.statement), options)
+    sql_access.publish_to_session(_existing(spark, args).snapshot(args.version), args.header_names)
+    _deliver(spark.sql(args.statement), args)
 
 
-def _publish(spark: SparkSession, options: Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Show the stored tables and the KPI functions to all SQL users of the session's catalog."""
-    sql_access.publish_to_catalog(_existing(spark, options).snapshot(), options.database, options.header_names)
+    sql_access.publish_to_catalog(_existing(spark, args).snapshot(), args.database, args.header_names)
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet exports."""
-    _deliver(catalogue()[options.name](spark, options.exports), options)
+    _deliver(catalogue()[args.name](spark, args.exports), args)
 
 
-def _watch_csv(spark: SparkSession, options: Namespace) -> None:
+def _watch_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage each stay CSV file once as it lands."""
-    _follow(loads.stage_csv_files(spark, options.inbox), Warehouse(spark, options.warehouse), options)
+    _follow(loads.stage_csv_files(spark, args.inbox), Warehouse(spark, args.warehouse), args)
 
 
-def _watch(spark: SparkSession, options: Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a table or a live board current as Parquet files of stay records land."""
-    schema, job_on = _RECORD_STREAMS[options.job]
-    job = job_on(watch_parquet(spark, options.inbox, schema), Exports(spark, options.exports))
-    _follow(job, Warehouse(spark, options.warehouse), options)
+    schema, job_on = _RECORD_STREAMS[args.job]
+    job = job_on(watch_parquet(spark, args.inbox, schema), Exports(spark, args.exports))
+    _follow(job, Warehouse(spark, args.warehouse), args)
 
 
-def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+def _load_options(args: Namespace) -> LoadOptions:
+    return LoadOptions(take_late_rows=args.take_late_rows, max_dropped=args.max_dropped)
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
     """The warehouse to read. A mistyped folder must not pass for a hotel without stays."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.latest_version():
         raise SystemExit(f"nothing has been loaded into {warehouse.root}")
     return warehouse
 
 
-def _follow(job: StreamJob, warehouse: Warehouse, options: Namespace) -> None:
-    job.start(warehouse, options.every).awaitTermination()
+def _follow(job: StreamJob, warehouse: Warehouse, args: Namespace) -> None:
+    job.start(warehouse, args.every).awaitTermination()
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.format(args.format).option("header", True).save(args.output)
     else:
-        result.show(options.rows, truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 def _parser() -> ArgumentParser:
@@ -175,7 +182,10 @@ def _parser() -> ArgumentParser:
             added.add_argument(folder, help=f"the {folder} folder")
         return added
 
-    timed, dated, followed, spelt, delivered = (ArgumentParser(add_help=False) for _ in range(5))
+    # Options that several commands share.
+    loading, timed, dated, followed, spelt, delivered = (ArgumentParser(add_help=False) for _ in range(6))
+    loading.add_argument("--take-late-rows", action="store_true", help="also late rows, unless the stay is newer")
+    loading.add_argument("--max-dropped", type=float, default=1.0, help="fail if a larger share of rows is faulty")
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="local; default: now")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
     followed.add_argument("--every", help="keep running and look for files this often, as in '1 minute'")
@@ -186,9 +196,7 @@ def _parser() -> ArgumentParser:
 
     add("inspect", _inspect, ["input"])
 
-    load = add("load", _load, ["input", "warehouse"], timed)
-    load.add_argument("--max-dropped", type=float, default=1.0, help="fail if more than this share of rows is faulty")
-    since = load.add_mutually_exclusive_group()
+    since = add("load", _load, ["input", "warehouse"], timed, loading).add_mutually_exclusive_group()
     since.add_argument("--since", type=date.fromisoformat, help="load only stays changed after this date")
     since.add_argument("--incremental", action="store_true", help="load only stays changed after the last run")
 
@@ -196,7 +204,7 @@ def _parser() -> ArgumentParser:
     bulk = add("reload", _reload, ["input", "warehouse"], timed)
     bulk.add_argument("--stages", nargs="+", choices=stages, default=stages, help="default: all")
 
-    backlog = add("catch-up", _catch_up, ["exports", "warehouse"])
+    backlog = add("catch-up", _catch_up, ["exports", "warehouse"], loading)
     backlog.add_argument("--taken-at", type=datetime.fromisoformat, help="when the full export was taken")
 
     add("reconcile", _reconcile, ["warehouse"], timed)

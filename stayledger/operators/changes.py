@@ -77,6 +77,13 @@ def newer_states(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return current_stays(rows).join(replaced, "stay_id", "left").where(F.col("replaced").isNull() | is_newer)
 
 
+def not_outdated(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each stay's newest raw row, unless the stored stay has a later date."""
+    ages = stored.select("stay_id", _age().alias("stored_age"))
+    in_time = F.col("stored_age").isNull() | (_age() >= F.col("stored_age"))
+    return current_stays(rows).join(ages, "stay_id", "left").where(in_time).drop("stored_age")
+
+
 def accepted_states(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Of raw rows from any number of nightly exports, the states that take effect when applied in date order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.clock import day_literal
-from stayledger.plans.load import LoadSummary, apply_load, last_run_date
+from stayledger.plans.load import PLAIN_LOAD, LoadOptions, LoadSummary, apply_load, last_run_date
 from stayledger.plans.staging import Feed
 from stayledger.plans.tables import LAST_EXPORT
 from stayledger.schemas import STAY
@@ -18,7 +18,7 @@ from stayledger.sources.warehouse import Warehouse
 EXPORT_TIME = time(23, 59, 59)
 
 
-def catch_up(warehouse: Warehouse, updates: DataFrame) -> list[LoadSummary]:
+def catch_up(warehouse: Warehouse, updates: DataFrame, options: LoadOptions = PLAIN_LOAD) -> list[LoadSummary]:
     """Run one incremental load, against the staged masters, per ``export_date`` that is not loaded yet.
 
     Each run commits its tables together with the dates that the next one starts from. After a failure, starting
@@ -31,7 +31,7 @@ def catch_up(warehouse: Warehouse, updates: DataFrame) -> list[LoadSummary]:
         feed = Feed.from_records(STAY, updates.where(F.col("export_date") == day_literal(export_date)))
         with warehouse.transaction() as transaction:
             run_time = datetime.combine(export_date, EXPORT_TIME)
-            summaries.append(apply_load(transaction, [feed], run_time, last_run_date(transaction)))
+            summaries.append(apply_load(transaction, [feed], run_time, last_run_date(transaction), options))
             transaction.bookmarks[LAST_EXPORT] = export_date.isoformat()
     return summaries
 

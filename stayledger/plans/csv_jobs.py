@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from stayledger.plans import reload
-from stayledger.plans.load import LoadSummary, run_load
+from stayledger.plans.load import PLAIN_LOAD, LoadOptions, LoadSummary, run_load
 from stayledger.plans.publish import load_reports, reload_reports, write_reports
 from stayledger.plans.staging import csv_feeds
+from stayledger.plans.tables import AUDIT_LOG
 from stayledger.sources.csv_lines import Binding
 from stayledger.sources.warehouse import Warehouse
 
@@ -32,12 +34,12 @@ def load_from_csv(
     output_folder: str,
     run_time: datetime,
     last_run: date | None = None,
-    max_dropped: float = 1.0,
+    options: LoadOptions = PLAIN_LOAD,
 ) -> LoadSummary:
     """The main job: read by header name, drop bad stays, upsert, audit every change and write the short reports."""
     warehouse = Warehouse(spark, output_folder)
     feeds = csv_feeds(spark, input_folder, Binding.BY_NAME)
-    summary = run_load(warehouse, feeds, run_time, last_run, max_dropped=max_dropped)
+    summary = run_load(warehouse, feeds, run_time, last_run, options)
     run_date = run_time.date()
     write_reports(spark, load_reports(warehouse.snapshot(), run_date), run_date, reports_folder(output_folder))
     return summary
@@ -49,21 +51,26 @@ def reload_from_csv(
     output_folder: str,
     run_time: datetime,
     stages: Sequence[str] = RELOAD_STAGES,
-) -> None:
+) -> dict[str, Any]:
     """The bulk job: read by position, keep every stay, merge, backfill the audit log and write all reports.
 
-    ``stages`` picks which of :data:`RELOAD_STAGES` to run; they always run in that order.
+    ``stages`` picks which of :data:`RELOAD_STAGES` to run; they always run in that order. Returns what they found.
     """
     if unknown := set(stages) - set(RELOAD_STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {RELOAD_STAGES}")
     warehouse, run_date = Warehouse(spark, output_folder), run_time.date()
+    found: dict[str, Any] = {}
     if "stage" in stages:
-        reload.replace_staging(warehouse, csv_feeds(spark, input_folder, Binding.BY_POSITION), run_time)
+        feeds = csv_feeds(spark, input_folder, Binding.BY_POSITION)
+        found["staged_rows"] = reload.replace_staging(warehouse, feeds, run_time)
     if "check" in stages:
-        reload.check_staging(warehouse)
+        found["checks"] = [check.asDict() for check in reload.check_staging(warehouse)]
     if "merge" in stages:
-        reload.merge_staging(warehouse, run_time)
+        found["stored_stays"] = reload.merge_staging(warehouse, run_time)
     if "audit" in stages:
-        reload.backfill_audit(warehouse, run_time)
+        found["audit_inserts"] = reload.backfill_audit(warehouse, run_time).row_count
+        found["audit_entries"] = warehouse.snapshot().rows_written(AUDIT_LOG)
     if "report" in stages:
-        write_reports(spark, reload_reports(warehouse.snapshot(), run_date), run_date, reports_folder(output_folder))
+        reports = reload_reports(warehouse.snapshot(), run_date)
+        found["reports"] = list(write_reports(spark, reports, run_date, reports_folder(output_folder)))
+    return found

@@ -12,12 +12,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayledger.operators.changes import batch_changes
+from stayledger.operators.changes import batch_changes, not_outdated
 from stayledger.operators.cleaning import faultless, with_missing_flags
 from stayledger.operators.enrich import final_rows
 from stayledger.operators.quality import assess, is_misbilled
 from stayledger.plans.audit_log import append_entries
-from stayledger.plans.staging import Feed, stage_all
+from stayledger.plans.staging import Feed, extract, stage_all
 from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, LAST_RUN, LOAD_RUNS, STAGING, STORED_STAYS
 from stayledger.runtime.scratch import scratch_scope
 from stayledger.runtime.session import run_together
@@ -32,6 +32,23 @@ UPSERTED = "upserted"
 AUDITED = "audited"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load departs from the plain one.
+
+    With ``take_late_rows``, an incremental load also takes the rows that are undated or not dated after the last
+    run, unless the stored stay is newer. The run fails if more than the share ``max_dropped`` of its stay rows is
+    faulty, as when a master's files were rejected. ``on_step`` hears of each finished step and may raise to stop it.
+    """
+
+    take_late_rows: bool = False
+    max_dropped: float = 1.0
+    on_step: Callable[[str], None] = log.debug
+
+
+PLAIN_LOAD = LoadOptions()
+
+
 @dataclass(frozen=True)
 class LoadSummary:
     """What one run did; also stored as a row of ``load_runs``."""
@@ -58,18 +75,16 @@ def run_load(
     feeds: Sequence[Feed],
     run_time: datetime,
     last_run: date | None = None,
-    on_step: Callable[[str], None] = log.debug,
-    max_dropped: float = 1.0,
+    options: LoadOptions = PLAIN_LOAD,
 ) -> LoadSummary:
     """Load ``feeds``: fully, or given ``last_run`` only the stays changed after that date.
 
-    ``feeds`` must hold stays; a master that it lacks stays as staged. ``on_step`` hears of each finished step and
-    may raise to stop the run. The run also fails if more than the share ``max_dropped`` of its stay rows is faulty,
-    as when a master's files were rejected. A failed run changes nothing that readers see, and can be started again.
+    ``feeds`` must hold stays; a master that it lacks stays as staged. A run that fails changes nothing that readers
+    see, and can simply be started again.
     """
     try:
         with warehouse.transaction() as transaction:
-            return apply_load(transaction, feeds, run_time, last_run, on_step, max_dropped)
+            return apply_load(transaction, feeds, run_time, last_run, options)
     except Exception as error:
         log.error("the load of %s failed and published nothing: %s", run_time, error)
         raise
@@ -77,36 +92,32 @@ def run_load(
 
 @scratch_scope()
 def apply_load(
-    transaction: Transaction,
-    feeds: Sequence[Feed],
-    run_time: datetime,
-    last_run: date | None = None,
-    on_step: Callable[[str], None] = log.debug,
-    max_dropped: float = 1.0,
+    transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, last_run: date | None, options: LoadOptions
 ) -> LoadSummary:
     """The work of :func:`run_load`, inside a transaction of the caller's."""
-    spark = transaction.spark
     delivered = {feed.entity: feed.rows for feed in feeds}[STAY]
+    cutoff = None if options.take_late_rows else last_run
     transaction.create(*ALL_TABLES)
-    extracted = stage_all(transaction, feeds, run_time, last_run)[STAY]
-    on_step(STAGED)
+    extracted = stage_all(transaction, extract(feeds, cutoff), run_time, append_stays=last_run is not None)[STAY]
+    options.on_step(STAGED)
 
     guests, rooms = transaction.read(STAGING[GUEST]), transaction.read(STAGING[ROOM])
     stored_before = transaction.read_for(GUEST_STAY, extracted.rows)
     flagged = with_missing_flags(extracted.rows, guests, rooms)
-    batch = final_rows(faultless(flagged), guests, rooms, run_time, origin=extracted.rows)
+    accepted = not_outdated(faultless(flagged), stored_before) if options.take_late_rows else faultless(flagged)
+    batch = final_rows(accepted, guests, rooms, run_time, origin=extracted.rows)
     upserted, quality, rows_read = run_together(
-        spark,
+        transaction.spark,
         lambda: transaction.upsert(GUEST_STAY, batch, misbilled=F.count_if(is_misbilled())),
         lambda: report_quality(flagged),
-        lambda: extracted.row_count if last_run is None else delivered.count(),
+        lambda: extracted.row_count if cutoff is None else delivered.count(),
     )
-    if quality.faulty_rows > max_dropped * extracted.row_count:
+    if quality.faulty_rows > options.max_dropped * extracted.row_count:
         raise ValueError(f"{quality.faulty_rows} of {extracted.row_count} stay rows are faulty")
-    on_step(UPSERTED)
+    options.on_step(UPSERTED)
 
     audited = append_entries(transaction, batch_changes(stored_before, upserted.rows), run_time)
-    on_step(AUDITED)
+    options.on_step(AUDITED)
 
     inserts = audited.figures["inserts"]
     summary = LoadSummary(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -81,6 +81,11 @@ def export_feeds(exports: Exports, stays: DataFrame) -> list[Feed]:
     return [Feed.from_records(entity, stays if entity is STAY else exports.records(entity)) for entity in ENTITIES]
 
 
+def extract(feeds: Sequence[Feed], last_run: date | None) -> list[Feed]:
+    """``feeds`` with only the stays changed after ``last_run``, if it is given. Masters are always taken whole."""
+    return [replace(feed, rows=changed_since(feed.rows, last_run)) if feed.entity is STAY else feed for feed in feeds]
+
+
 def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool = False) -> Written:
     """Write a feed to its staging table with a load stamp. Rejected lines are kept aside and fail nothing."""
     write = transaction.append if append else transaction.replace
@@ -98,18 +103,11 @@ def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool
 
 
 def stage_all(
-    transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, last_run: date | None = None
+    transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, append_stays: bool = False
 ) -> dict[Entity, Written]:
-    """Replace the staging tables of ``feeds``. Given ``last_run``, the stays changed since are appended instead."""
-
-    def stage_one(feed: Feed) -> Written:
-        if feed.entity is STAY and last_run is not None:
-            changed = Feed(STAY, changed_since(feed.rows, last_run), feed.rejected)
-            return stage(transaction, changed, run_time, append=True)
-        return stage(transaction, feed, run_time)
-
-    written = run_together(transaction.spark, *(partial(stage_one, feed) for feed in feeds))
-    return {feed.entity: rows for feed, rows in zip(feeds, written)}
+    """Replace the staging tables of ``feeds``, side by side. An incremental run appends its stays instead."""
+    writes = (partial(stage, transaction, feed, run_time, append_stays and feed.entity is STAY) for feed in feeds)
+    return {feed.entity: written for feed, written in zip(feeds, run_together(transaction.spark, *writes))}
 
 
 def staging_counts(snapshot: Snapshot, run_time: datetime) -> DataFrame:

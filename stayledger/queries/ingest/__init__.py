@@ -17,7 +17,7 @@ from stayledger.operators import profiling
 from stayledger.operators.changes import changed_since, missed_changes
 from stayledger.operators.dedup import current_stays
 from stayledger.operators.stacking import stacked
-from stayledger.plans.staging import export_feeds, stage_all, staging_counts
+from stayledger.plans.staging import export_feeds, extract, stage_all, staging_counts
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
 from stayledger.runtime.parquet import write_counted
 from stayledger.runtime.scratch import scratch_folder
@@ -54,8 +54,9 @@ def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     with warehouse.transaction() as transaction:
         stage_all(transaction, export_feeds(exports, exports.stays), RUN_TIME)
+    changed = extract(export_feeds(exports, exports.updates), RUN_DATE)
     with warehouse.transaction() as transaction:
-        stage_all(transaction, export_feeds(exports, exports.updates), NEXT_RUN_TIME, last_run=RUN_DATE)
+        stage_all(transaction, changed, NEXT_RUN_TIME, append_stays=True)
     return staging_counts(warehouse.snapshot(), NEXT_RUN_TIME)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayledger.operators.enrich import final_rows
 from stayledger.plans import reload
 from stayledger.plans.catch_up import catch_up
-from stayledger.plans.load import UPSERTED, last_run_date, run_load
+from stayledger.plans.load import PLAIN_LOAD, UPSERTED, LoadOptions, last_run_date, run_load
 from stayledger.plans.publish import export_report_pack
 from stayledger.plans.staging import Feed, export_feeds, stage
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS
@@ -41,10 +41,12 @@ UNDISTURBED_AUDIT_SQL = """
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after a full load and an incremental one that upserts only the stays changed since."""
-    exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
-    for stays, run_time in ((exports.stays, RUN_TIME), (exports.updates, NEXT_RUN_TIME)):
-        run_load(warehouse, export_feeds(exports, stays), run_time, last_run_date(warehouse.snapshot()))
-    return warehouse.read(GUEST_STAY).select(*_STORED_COLUMNS)
+    return _loaded_twice(spark, data_dir, PLAIN_LOAD)
+
+
+def late_changes_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table when the incremental load also takes late and undated rows, and the newer state wins."""
+    return _loaded_twice(spark, data_dir, LoadOptions(take_late_rows=True))
 
 
 def staged_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,9 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     nightly = export_feeds(exports, exports.updates)
     run_load(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
-    version = warehouse.latest_version()
+    version, stopping = warehouse.latest_version(), LoadOptions(on_step=stop_after_upsert)
     with suppress(InterruptedError):
-        run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_date(warehouse.snapshot()), stop_after_upsert)
+        run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_date(warehouse.snapshot()), stopping)
     if warehouse.latest_version() != version:
         raise RuntimeError("the stopped load changed what readers see")
 
@@ -113,3 +115,11 @@ def report_pack_export(
         stage(transaction, Feed.from_records(ROOM, exports.rooms), RUN_TIME)
         transaction.upsert(GUEST_STAY, final_rows(exports.stays, exports.guests, exports.rooms, RUN_TIME))
     return export_report_pack(warehouse, run_date, output_folder or scratch_folder(spark, "reports"))
+
+
+def _loaded_twice(spark: SparkSession, data_dir: str, options: LoadOptions) -> DataFrame:
+    """The first run finds no last-run date and is therefore a full load; the second is incremental."""
+    exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
+    for stays, run_time in ((exports.stays, RUN_TIME), (exports.updates, NEXT_RUN_TIME)):
+        run_load(warehouse, export_feeds(exports, stays), run_time, last_run_date(warehouse.snapshot()), options)
+    return warehouse.read(GUEST_STAY).select(*_STORED_COLUMNS)

@@ -12,6 +12,7 @@ from stayledger.functions.stay import checkin_month, has_checkin
 from stayledger.functions.text import UNKNOWN, code, non_empty
 from stayledger.schemas import TOTAL
 
+# The booking sources that count as online unless the caller names others.
 ONLINE_SOURCES = ("Online", "OTA", "Mobile App")
 
 

@@ -26,11 +26,6 @@ class Location:
         """The path with its scheme, valid from any working directory."""
         return self._fs.makeQualified(self._path).toString()
 
-    @property
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._fs.makeQualified(self._path).depth()
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
@@ -40,6 +35,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self) -> str | None:
+        """The last name, in name order, that this path matches as a glob pattern; None if it matches nothing."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The content of this file, which must be small."""
         stream = self._fs.open(self._path)

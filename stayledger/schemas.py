@@ -57,6 +57,7 @@ class Entity:
         return struct(**{field.name: field.kind for field in self.fields})
 
 
+# The columns of each export in their standard order, with their CSV headers and declared text lengths.
 GUEST = Entity(
     name="guest",
     key="guest_id",
@@ -125,6 +126,7 @@ ENTITIES = (GUEST, ROOM, STAY)
 RECORD_POSITION = struct(record_no=LONG)
 FILE_POSITION = struct(file_id=LONG, line_no=LONG)
 
+# A stay with its guest, its room and its length.
 ENRICHED_STAY = struct(
     stay_id=LONG,
     guest_id=LONG,
@@ -153,6 +155,7 @@ ENRICHED_STAY = struct(
     last_updated=DATE,
 )
 
+# What an audit entry says about its stay.
 STAY_CHANGE = struct(
     operation_type=TEXT,
     old_status=TEXT,

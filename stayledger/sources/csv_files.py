@@ -1,7 +1,7 @@
 """A folder of CSV files as numbered lines, each with the layout of its own file.
 
 The digits in a file's name are its ``file_id``, and higher means later: ``stays_2026-05-28.csv`` is 20260528, a
-name without digits is 0. A very large file may come as a subfolder, such as ``file_id=7``, that holds its
+name without digits is 0. A very large file may come as a subfolder named like ``file_id=7`` that holds its
 consecutive parts in name order; only the first part has a header.
 
 Files are split across tasks like any text input. A first scan counts the lines of each block and picks up the
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import digits
-from stayledger.runtime.files import WATCH_OPTIONS, Location
+from stayledger.runtime.files import WATCH_OPTIONS
 from stayledger.runtime.scratch import write_scratch
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
@@ -32,7 +32,7 @@ _BLOCK = ["path", "block_start"]
 def read_csv_folder(
     spark: SparkSession, folder: str, entity: Entity, binding: Binding = Binding.BY_NAME, names: str | None = None
 ) -> DataFrame:
-    """The bound lines (see :mod:`~stayledger.sources.csv_lines`) of the files in ``folder``.
+    """The bound lines (see :mod:`~stayledger.sources.csv_lines`) of the files in and below ``folder``.
 
     Given the glob pattern ``names``, only the files and subfolders that match it are read.
     """
@@ -40,7 +40,7 @@ def read_csv_folder(
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
         spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(f"{folder}/{names}" if names else folder)
-    return number_lines(_with_block(text), folder, entity, binding)
+    return number_lines(_with_block(text), entity, binding)
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +48,10 @@ def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _with_block(spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(folder))
 
 
-def number_lines(text: DataFrame, folder: str, entity: Entity, binding: Binding) -> DataFrame:
-    """Turn the scanned text of whole files of ``folder`` into bound lines."""
+def number_lines(text: DataFrame, entity: Entity, binding: Binding) -> DataFrame:
+    """Turn the scanned text of whole files into bound lines."""
     scanned = text.withColumn("serial", F.monotonically_increasing_id())
-    blocks = write_scratch(with_layout(_block_index(scanned, folder, entity), entity, binding))
+    blocks = write_scratch(with_layout(_block_index(scanned, entity), entity, binding))
     index = F.broadcast(blocks.rows) if blocks.row_count <= MAX_BROADCAST_BLOCKS else blocks.rows
     in_block = F.col("serial") - F.col("first_serial")
     line_no = F.when(in_block.between(0, F.col("lines") - 1), F.col("lines_before") + in_block + 1).otherwise(
@@ -67,7 +67,7 @@ def _with_block(text: DataFrame) -> DataFrame:
     return text.select(line_text, "_metadata.file_path", "_metadata.file_block_start").toDF("line_text", *_BLOCK)
 
 
-def _block_index(scanned: DataFrame, folder: str, entity: Entity) -> DataFrame:
+def _block_index(scanned: DataFrame, entity: Entity) -> DataFrame:
     """Per block: its file's id and header, its first serial number, its lines and the file's lines before it."""
     # A usable header names the id column. Carrying only such lines keeps this a light hash aggregation.
     could_be_header = (F.col("block_start") == 0) & F.col("line_text").contains(entity.headers[0])
@@ -80,26 +80,21 @@ def _block_index(scanned: DataFrame, folder: str, entity: Entity) -> DataFrame:
             F.min("serial").alias("first_serial"),
             F.min_by("opening", "serial").alias("opening"),
         )
-        .withColumn("name", _entry_name(Location(scanned.sparkSession, folder).depth))
+        .withColumn("file", F.regexp_replace("path", r"(/file_id=-?\d+)/.*", "$1"))
     )
-    in_file = Window.partitionBy("name").orderBy(F.length("path"), *_BLOCK)
+    in_file = Window.partitionBy("file").orderBy(F.length("path"), *_BLOCK)
     return blocks.select(
         *_BLOCK,
         "first_serial",
         "lines",
-        _file_id(F.col("name")).alias("file_id"),
+        _file_id(F.col("file")).alias("file_id"),
         (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
         F.first("opening").over(in_file).alias("header"),
     )
 
 
-def _file_id(name: Column) -> Column:
+def _file_id(file: Column) -> Column:
+    name = F.url_decode(F.substring_index(file, "/", -1))
     stated = F.regexp_extract(name, "^file_id=(.*)", 1).try_cast(LONG)
     last_digits = F.right(digits(F.substring_index(name, ".csv", 1)), F.lit(_MAX_ID_DIGITS))
     return F.coalesce(stated, F.concat(F.lit("0"), last_digits).cast(LONG))
-
-
-def _entry_name(folder_depth: int) -> Column:
-    """The name of the file or subfolder, directly inside the folder being read, that ``path`` belongs to."""
-    escaped = F.regexp_extract("path", rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder_depth}}}/([^/]+)", 1)
-    return F.url_decode(escaped)

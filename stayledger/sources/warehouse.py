@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -89,21 +88,23 @@ class Warehouse:
         return Transaction(self, self.latest_version())
 
     def latest_version(self) -> int:
-        """The number of commits so far, found by bisection instead of listing them all."""
-        beyond = 1
-        while self.version_file(beyond).exists():
-            beyond *= 2
-        candidates = range(1, beyond)
-        return bisect_left(candidates, True, lo=beyond // 2, key=lambda v: not self.version_file(v).exists())
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only older versions and failed runs have use for. Ask while no run is writing."""
-        newest = self.latest_version()
-        kept = [self.snapshot(version) for version in range(newest, max(newest - keep_versions, 0), -1)]
+        """The number of commits so far."""
+        newest = self._location("_versions/*.json").last_match()
+        return int(newest.removesuffix(".json")) if newest else 0
+
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """The version files before the newest ``keep_versions``, and the folders that none of those newest lists.
+
+        Ask while no run is writing, or its folders are among them.
+        """
+        files = (name for name in self._location("_versions").names() if name.endswith(".json"))
+        versions = [int(name.removesuffix(".json")) for name in files]
+        old, kept = versions[:-keep_versions], map(self.snapshot, versions[-keep_versions:])
         used = {folder["path"] for state in kept for folders in state.folders.values() for folder in folders}
-        tables = set(self.snapshot().tables).intersection(self._location("").names())
+        tables = sorted(self.snapshot().tables.keys() & self._location("").names())
         stored = (f"{table}/{name}" for table in tables for name in self._location(table).names())
-        return sorted(f"{self.root}/{path}" for path in stored if path not in used)
+        unused = (self._location(path) for path in stored if path not in used)
+        return [str(location) for location in (*map(self.version_file, old), *unused)]
 
     def version_file(self, version: int) -> Location:
         """The file that lists the tables' folders after commit number ``version``."""

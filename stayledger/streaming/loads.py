@@ -42,7 +42,7 @@ def stage_csv_files(spark: SparkSession, folder: str, clock: Clock = datetime.no
     """Append each stay CSV file that lands whole in ``folder`` to stay staging, read by header name."""
 
     def apply(transaction: Transaction, text: DataFrame) -> None:
-        bound = number_lines(text, folder, STAY, Binding.BY_NAME)
+        bound = number_lines(text, STAY, Binding.BY_NAME)
         stage(transaction, Feed.from_lines(STAY, bound), clock(), append=True)
 
     return StreamJob("stage_csv_files", watch_csv_folder(spark, folder), apply)

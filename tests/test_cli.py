@@ -51,7 +51,9 @@ def test_two_loads_and_what_can_be_asked_afterwards(spark, run, warehouse, tmp_p
 
 
 def test_chosen_stages_of_a_reload_and_a_reconciliation(run, warehouse, tmp_path):
-    run("reload", hotel.write_csv_input(tmp_path / "input", hotel.STAYS), warehouse.root, "--stages", "stage", "merge")
+    deliveries = hotel.write_csv_input(tmp_path / "input", hotel.STAYS)
+    found = json.loads(run("reload", deliveries, warehouse.root, "--stages", "stage", "merge"))
+    assert (list(found["staged_rows"].values()), found["stored_stays"]) == ([5, 4, 11], 10)
     assert warehouse.read(AUDIT_LOG).count() == 0
     run("reconcile", warehouse.root)
     assert warehouse.read(AUDIT_LOG).count() == 10
@@ -60,8 +62,8 @@ def test_chosen_stages_of_a_reload_and_a_reconciliation(run, warehouse, tmp_path
 def test_catching_up_starts_with_the_full_export(run, warehouse, exports):
     with pytest.raises(SystemExit, match="--taken-at"):
         run("catch-up", exports, warehouse.root)
-    runs = run("catch-up", exports, warehouse.root, "--taken-at", hotel.RUN_TIME).splitlines()
-    assert [json.loads(summary)["stored_stays"] for summary in runs] == [5, 6]
+    runs = run("catch-up", exports, warehouse.root, "--taken-at", hotel.RUN_TIME, "--take-late-rows").splitlines()
+    assert [(done["stored_stays"], done["audit_updates"]) for done in map(json.loads, runs)] == [(5, 0), (6, 2)]
     assert run("catch-up", exports, warehouse.root) == ""
 
 

@@ -43,13 +43,14 @@ def test_windows_line_ends_byte_order_marks_compression_and_empty_files(spark, t
     assert numbered_rooms(spark, tmp_path) == [(0, 2, 10), (1, 2, 11), (2, 2, 12)]
 
 
-def test_files_whose_names_share_their_digits_keep_their_own_headers(spark, tmp_path):
-    (tmp_path / "north_7.csv").write_text(f"{HEADER}\n{room(1)}")
-    (tmp_path / "south_7.csv").write_text(f"Remarks,{HEADER}\nquiet,{room(2)}")
+def test_files_that_share_a_subfolder_and_their_digits_keep_their_own_headers(spark, tmp_path):
+    (tmp_path / "May 28").mkdir()
+    (tmp_path / "May 28" / "north_7.csv").write_text(f"{HEADER}\n{room(1)}")
+    (tmp_path / "May 28" / "south+%_7.csv").write_text(f"Remarks,{HEADER}\nquiet,{room(2)}")
     assert numbered_rooms(spark, tmp_path) == [(7, 2, 1), (7, 2, 2)]
 
 
-def test_a_subfolder_is_one_file_in_parts(spark, tmp_path):
+def test_a_subfolder_named_for_a_file_id_is_one_file_in_parts(spark, tmp_path):
     (tmp_path / "file_id=7").mkdir()
     for part, text in {1: f"{HEADER}\n{room(1)}\n", 2: room(2), 10: room(3)}.items():
         (tmp_path / "file_id=7" / f"part{part}").write_text(text)

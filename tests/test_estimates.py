@@ -177,6 +177,21 @@ def test_every_stay_gets_a_score_and_the_rank_that_it_implies(spark, any_exports
     assert (scored["anomaly_rank"] == scored["anomaly_score"].astype(float).rank(method="min", ascending=False)).all()
 
 
+def test_rate_scores_equal_robust_distances_from_the_narrowest_large_peer_group(spark):
+    random = np.random.default_rng(4)
+    sizes = {"OTA": 60, " ota": 5, "Agent": 30, "Fax": 3, None: 2}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rates = [int(random.lognormal(6 if source == "Agent" else 4, 0.5)) for source in sources]
+    rows = [stay(number, source=source, rate=rate) for number, (source, rate) in enumerate(zip(sources, rates))]
+    scored = score_bills(records(spark, STAY, rows).withColumn("room_type", F.lit("Suite")), min_peers=20)
+
+    levels = np.rint(100 * np.log1p(rates))
+    peers = [levels[:65]] * 65 + [levels[65:95]] * 30 + [levels] * 5
+    low, median, high = np.transpose([np.percentile(group, [5, 50, 95]) for group in peers])
+    expected = np.abs(levels - median) / ((high - low) / 3.29)
+    assert np.ravel(values(scored.orderBy("stay_id"), "anomaly_score")) == pytest.approx(expected, abs=0.0051)
+
+
 def test_planted_billing_errors_rank_first_with_their_reason(spark):
     def bill(stay_id: int, rate: int, extras: int = 0, discount: int = 0, factor: int = 1) -> dict:
         total = (2 * rate + extras - discount) * factor

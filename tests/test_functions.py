@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values and against plain Python."""
+"""Column expressions against hand-worked values and against plain Python. All text is made up for the tests."""
 
 from __future__ import annotations
 

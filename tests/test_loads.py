@@ -141,7 +141,7 @@ def test_an_incremental_load_survives_stops_and_repetition(spark, warehouse):
                 raise InterruptedError
 
         with pytest.raises(InterruptedError):
-            load.run_load(warehouse, nightly, NEXT_RUN_TIME, RUN_DATE, stop)
+            load.run_load(warehouse, nightly, NEXT_RUN_TIME, RUN_DATE, load.LoadOptions(on_step=stop))
         assert (stored(warehouse), audit_entries(warehouse)) == (before, FIRST_ENTRIES)
 
     restarted = Warehouse(spark, warehouse.root)
@@ -161,7 +161,7 @@ def test_an_incremental_load_survives_stops_and_repetition(spark, warehouse):
 
 def test_a_load_that_would_drop_too_much_publishes_nothing(spark, warehouse):
     with pytest.raises(ValueError, match="5 of 11"):
-        load.run_load(warehouse, hotel.feeds(spark, hotel.STAYS), RUN_TIME, max_dropped=0.4)
+        load.run_load(warehouse, hotel.feeds(spark, hotel.STAYS), RUN_TIME, options=load.LoadOptions(max_dropped=0.4))
     assert warehouse.latest_version() == 0
 
 

@@ -50,8 +50,10 @@ def test_a_failed_transaction_changes_nothing_and_old_versions_stay_readable(war
         raise InterruptedError
     assert [values(warehouse.snapshot(version).read(LOG)) for version in (0, 1, None)] == [[], [(1, "a")], [(1, "b")]]
     assert warehouse.snapshot().bookmarks == {}
-    unused = [warehouse.spark.read.parquet(*warehouse.unused_folders(keep)).orderBy("note") for keep in (1, 5)]
-    assert [values(rows, "note") for rows in unused] == [[("a",), ("c",)], [("c",)]]
+    old_version, *folders = warehouse.unused_paths()
+    assert old_version == str(warehouse.version_file(1))
+    assert sorted(values(warehouse.spark.read.parquet(*folders))) == [(1, "a"), (1, "c")]
+    assert warehouse.unused_paths(keep_versions=5) == folders[1:]
 
 
 def test_the_second_of_two_concurrent_runs_is_refused(warehouse):
@@ -61,10 +63,13 @@ def test_the_second_of_two_concurrent_runs_is_refused(warehouse):
         second.commit()
 
 
-def test_the_latest_version_is_found_after_every_commit(warehouse):
+def test_the_latest_version_is_found_after_every_commit_and_without_its_predecessors(warehouse):
     for commits in range(20):
         assert warehouse.latest_version() == commits
         warehouse.begin().commit()
+    for path in warehouse.unused_paths():
+        Path(path).unlink()
+    assert (warehouse.latest_version(), warehouse.unused_paths(keep_versions=3)) == (20, [])
 
 
 def test_upserts_behave_like_a_dict_through_compactions(warehouse, notes, monkeypatch):
