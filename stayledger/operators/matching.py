@@ -3,8 +3,8 @@
 A typing slip leaves one of a guest's two names intact. That name, together with the birth date or the address,
 is an *anchor*, and only guests who share an anchor are looked at further. Their other names become equal when at
 most one letter is left out of each, so every such spelling is a signature and guests are matched on equal ones.
-Each is tied to the lowest id with that signature: even a crowd of namesakes yields one row per guest, never all
-pairs.
+All holders of a signature are tied to one *hub* that matches each of them. That connects the same guests as all
+pairs would, and even a crowd of namesakes yields one row per guest.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def fuzzy_matches(guests: DataFrame) -> DataFrame:
     """Proposals for review: ``guest_id``, the lower ``matched_guest_id``, both names, what agrees and a score.
 
     Names match across case, accents, punctuation, doubled letters, swapped first and last name, and one letter
-    added, lost, replaced or transposed. Pairs that share an identifying contact detail are left out, because
-    :mod:`stayledger.operators.identity` already links them, and so are pairs with different birth dates.
+    added, lost, replaced or transposed. The guests must have the same birth date or, if one has none, the same
+    address. Pairs that share an identifying contact detail are left out: identity resolution already links them.
     """
     registered = current_guests(guests)
     profiles = materialize(_profiles(registered))
@@ -44,7 +44,7 @@ def fuzzy_matches(guests: DataFrame) -> DataFrame:
     # A guest has three contact details at most.
     contacts = contact_links(registered).groupBy("guest_id").agg(F.collect_list("contact").alias("contacts"))
     described = profiles.join(contacts, "guest_id", "left").select("guest_id", F.struct("*"))
-    with_own = pairs.join(described.toDF("guest_id", "own"), "guest_id")
+    with_own = lookup(pairs, described.toDF("guest_id", "own"), ["guest_id"])
     return _scored(lookup(with_own, described.toDF("matched_guest_id", "other"), ["matched_guest_id"], origin=pairs))
 
 
@@ -62,38 +62,45 @@ def _profiles(guests: DataFrame) -> DataFrame:
 
 
 def _similar_names(profiles: DataFrame) -> DataFrame:
-    """``guest_id`` and ``matched_guest_id``, the lowest id with which it shares an anchor and a spelling."""
+    """The pairs of a guest and the hub of one of its signatures, the lower id as ``matched_guest_id``."""
     anchored = profiles.dropna(subset=["first", "last"]).select("guest_id", F.inline(_anchors())).dropna()
-    candidates = materialize(lookup(anchored, _first_of_several(anchored, "anchor"), ["anchor"], "left_semi"))
-    spelt = candidates.select("guest_id", "anchor", F.explode(_spellings(F.col("loose"))).alias("spelling"))
+    candidates = materialize(lookup(anchored, _hubs(anchored, "anchor"), ["anchor"], "left_semi"))
+    spelt = candidates.withColumn("spelling", F.explode(_spellings(F.col("loose"))))
     return (
-        lookup(spelt, _first_of_several(spelt, "anchor", "spelling"), ["anchor", "spelling"], "inner")
-        .where(F.col("guest_id") > F.col("matched_guest_id"))
-        .select("guest_id", "matched_guest_id")
+        lookup(spelt, _hubs(spelt, "anchor", "spelling"), ["anchor", "spelling"], "inner")
+        .where(F.col("guest_id") != F.col("hub"))
+        .select(F.greatest("guest_id", "hub").alias("guest_id"), F.least("guest_id", "hub").alias("matched_guest_id"))
         .distinct()
     )
 
 
 def _anchors() -> Column:
-    """Each name hashed with the birth date and with the address, if known, next to the other, ``loose`` name."""
+    """Each name hashed with the birth date and with the address, if known, next to the other, ``loose`` name.
+
+    At one address, only a guest without a birth date matches everyone else and can be the hub.
+    """
 
     def anchor(name: str, facts: tuple[str, ...]) -> Column:
         known = F.concat(*(F.col(fact).cast("string") for fact in facts)).isNotNull()
         return F.when(known, F.xxhash64(name, *facts)).alias("anchor")
 
+    kinds = {("birth_date",): F.lit(True), ("address", "city"): F.col("birth_date").isNull()}
     return F.array(
         *(
-            F.struct(anchor(intact, facts), F.col(loose).alias("loose"))
+            F.struct(anchor(intact, facts), F.col(loose).alias("loose"), can_be_hub.alias("can_be_hub"))
             for intact, loose in (("first", "last"), ("last", "first"))
-            for facts in (("birth_date",), ("address", "city"))
+            for facts, can_be_hub in kinds.items()
         )
     )
 
 
-def _first_of_several(rows: DataFrame, *keys: str) -> DataFrame:
-    """The values of ``keys`` that two or more guests have, with the lowest of them as ``matched_guest_id``."""
-    holders = rows.groupBy(*keys).agg(F.min("guest_id").alias("matched_guest_id"), F.max("guest_id").alias("last"))
-    return materialize(holders.where(F.col("last") > F.col("matched_guest_id")).drop("last"))
+def _hubs(rows: DataFrame, *keys: str) -> DataFrame:
+    """The values of ``keys`` that two or more guests have, with the lowest of them that can be their ``hub``."""
+    holders = rows.groupBy(*keys).agg(
+        F.min(F.when(F.col("can_be_hub"), F.col("guest_id"))).alias("hub"),
+        (F.min("guest_id") < F.max("guest_id")).alias("shared"),
+    )
+    return materialize(holders.where(F.col("shared") & F.col("hub").isNotNull()).drop("shared"))
 
 
 def _spellings(name: Column) -> Column:
@@ -116,7 +123,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
     evidence = sum(F.when(agrees[fact], weight).otherwise(0) for fact, weight in _FACT_WEIGHTS.items())
     linked = F.coalesce(F.arrays_overlap("own.contacts", "other.contacts"), F.lit(False))
     return (
-        pairs.where(~linked & F.coalesce(agrees["birth_date"], agrees["address"]))
+        pairs.where(~linked)
         .withColumn("name_distance", distance)
         .select(
             "guest_id",

@@ -103,24 +103,8 @@ def with_json_record(kpis: DataFrame) -> DataFrame:
 def kpis_by_day(stays: DataFrame, rooms: DataFrame, first: date, last: date) -> DataFrame:
     """:data:`IN_HOUSE_KPIS` for every date from ``first`` to ``last``, from a single pass over the stays."""
     occupies = F.col("occupies")
-    in_sequence = checkout_date().isNull() | (checkout_date() >= checkin_date())
-    marked = _not_over_before(stays, first).withColumn("occupies", took_place() & in_sequence)
-    # A stay that occupies no room still counts as an arrival, so it is given its check-in day alone.
-    counted_until = F.when(occupies, checkout_date()).otherwise(checkin_date())
-    months = by_month(marked, checkin_date(), counted_until, first, last).withColumns(
-        {
-            "room_id": F.when(occupies, F.col("room_id")),
-            "span": F.col("day_mask"),
-            "arrival": F.when(checkin_date() >= F.col("month_start"), checkin_date()),
-        }
-    )
-    # Totals per room give the distinct rooms of a day; totals per run of days give everything that adds up.
-    per_room, per_span = ["month_start", "room_id"], ["month_start", "span", "occupies", "arrival"]
-    totals = months.groupingSets([per_room, per_span], "room_id", *per_span).agg(
-        F.bit_or("day_mask").alias("day_mask"), F.count("*").alias("stays"), F.sum("total_amount").alias("revenue")
-    )
     return (
-        by_day(totals)
+        by_day(_monthly_totals(_not_over_before(stays, first), first, last))
         .unionByName(days(stays.sparkSession, first, last), allowMissingColumns=True)
         .groupBy("day")
         .agg(
@@ -144,6 +128,29 @@ def arrivals_summary(stays: DataFrame, rooms: DataFrame, run_date: date) -> Data
     return _summary(_not_over_before(stays, run_date).where(arrives_on(run_date)), rooms)
 
 
+def _monthly_totals(stays: DataFrame, first: date, last: date) -> DataFrame:
+    """Two kinds of row per month, each with a ``day_mask``.
+
+    A row with a ``room_id`` holds the days on which that room is occupied, for counting distinct rooms. A row with
+    a ``span`` sums the ``stays`` and ``revenue`` of all stays that cover the same days, for the figures that add up.
+    """
+    in_sequence = checkout_date().isNull() | (checkout_date() >= checkin_date())
+    marked, occupies = stays.withColumn("occupies", took_place() & in_sequence), F.col("occupies")
+    # A stay that occupies no room still counts as an arrival, so it is given its check-in day alone.
+    counted_until = F.when(occupies, checkout_date()).otherwise(checkin_date())
+    months = by_month(marked, checkin_date(), counted_until, first, last).withColumns(
+        {
+            "room_id": F.when(occupies, F.col("room_id")),
+            "span": F.col("day_mask"),
+            "arrival": F.when(checkin_date() >= F.col("month_start"), checkin_date()),
+        }
+    )
+    per_room, per_span = ["month_start", "room_id"], ["month_start", "span", "occupies", "arrival"]
+    return months.groupingSets([per_room, per_span], "room_id", *per_span).agg(
+        F.bit_or("day_mask").alias("day_mask"), F.count("*").alias("stays"), F.sum("total_amount").alias("revenue")
+    )
+
+
 def _not_over_before(stays: DataFrame, day: date) -> DataFrame:
     return with_last_day(stays).where(F.col("last_day") >= day_literal(day))
 

@@ -1,4 +1,7 @@
-"""The steps of a load as continuous jobs: staging, checking, upserting and auditing."""
+"""The steps of a load as continuous jobs: staging, checking, upserting and auditing.
+
+Streamed records and the static ``guests`` and ``rooms`` are raw rows of the typed exports, with their ``record_no``.
+"""
 
 from __future__ import annotations
 

@@ -56,6 +56,12 @@ def test_a_crowd_of_namesakes_gives_one_row_each_and_not_all_pairs(spark, as_if_
     assert sorted(values(proposed, "guest_id", "matched_guest_id")) == [(number, 0) for number in range(1, 300)]
 
 
+def test_a_relative_with_a_lower_id_hides_no_match(spark):
+    rows = [guest(1, 1950, **HOME), guest(2, 1980, **HOME), guest(3, 1980, **HOME, date_of_birth=None)]
+    proposed = fuzzy_matches(records(spark, GUEST, rows))
+    assert sorted(values(proposed, "guest_id", "matched_guest_id")) == [(3, 1), (3, 2)]
+
+
 def test_more_agreement_scores_higher(spark):
     differences = [HOME, HOME, {"city": "Aton"}, {"first_name": "Mara"}]
     rows = [guest(number, 1980, **changes) for number, changes in enumerate(differences)]
