@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.runtime.sizes import fits_broadcast, shuffle_partitions
+from stayledger.runtime.sizes import estimated_bytes, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.stayledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -17,6 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_024
 MAX_PIECES = 32_768
 
+_BYTES_PER_ROW = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 4
 
@@ -38,11 +39,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys, null included, that would unbalance a shuffle; None if there are none.
 
     Such a key has more rows than ``spark.stayledger.hotKeyRows`` and than a quarter of an average partition. Only
-    the key columns are read, and only a sample of them is shuffled. Input small enough to broadcast is not read.
+    the key columns are read, and only a sample of them is shuffled. Input too small for a hot key is not read.
     """
-    if fits_broadcast(rows):
-        return None
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))

@@ -47,6 +47,11 @@ def test_hot_keys_are_found_null_included(skewed):
     assert find_hot_keys(skewed, ["id"]) is None
 
 
+def test_hot_keys_are_looked_for_even_in_a_table_that_could_be_broadcast(spark):
+    assert find_hot_keys(spark.range(90_000).withColumn("key", F.col("id") % 2), ["key"])
+    assert find_hot_keys(spark.range(900).withColumn("key", F.col("id") % 2), ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     master = spark.range(0, 400, 2).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("label"))
