@@ -89,3 +89,17 @@ def test_watching_processes_what_has_landed(run, warehouse, exports, tmp_path):
     run("watch-csv", tmp_path / "inbox", warehouse.root)
     run("watch", f"{exports}/stay_records.parquet", exports, warehouse.root, "arrivals")
     assert [warehouse.read(table).count() for table in (STAGING[STAY], DAILY_ARRIVALS.table)] == [11, 8]
+
+
+@pytest.mark.parametrize(
+    ("job", "inbox", "table", "rows"),
+    [
+        ("upsert", "stay_records", "guest_stay", 5),
+        ("audit", "stay_updates", "guest_stay_audit", 3),
+        ("quality", "stay_updates", "quality_counts", 6),
+        ("in-house", "stay_records", "in_house_board", 1),
+    ],
+)
+def test_each_watching_job_keeps_its_table(run, warehouse, exports, job, inbox, table, rows):
+    run("watch", f"{exports}/{inbox}.parquet", exports, warehouse.root, job)
+    assert warehouse.read(table).count() == rows

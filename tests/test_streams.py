@@ -121,6 +121,17 @@ def test_exports_are_audited_alike_one_by_one_and_as_a_backlog(spark, warehouse,
     assert entries.select("audit_id").distinct().count() == 3
 
 
+def test_a_job_with_an_interval_keeps_running(warehouse, inbox):
+    query = boards.track_arrivals(inbox.stream).start(warehouse, "1 second")
+    try:
+        for stay_id in (1, 2):
+            inbox.land([stay(stay_id)])
+            query.processAllAvailable()
+            assert values(warehouse.read(boards.DAILY_ARRIVALS.table), "check_ins") == [(stay_id,)]
+    finally:
+        query.stop()
+
+
 def test_quality_counts_add_up_over_increments(warehouse, inbox, masters):
     job = loads.count_quality_issues(inbox.stream, *masters)
     for rows in (hotel.STAYS, [stay(None, None)]):
