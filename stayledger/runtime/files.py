@@ -48,14 +48,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:

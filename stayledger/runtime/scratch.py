@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stayledger.runtime.files import TemporaryFolder
+from stayledger.runtime.files import Location, TemporaryFolder
 from stayledger.runtime.parquet import Written, write_counted, write_folder
 from stayledger.runtime.sizes import fits_broadcast
 
@@ -29,6 +29,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+def application_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """A new file in shared scratch space that lasts as long as the application, for executors that join late."""
+    file = Location(spark, f"{TemporaryFolder(spark, _scratch_root(spark), 'file')}/{name}")
+    file.write_bytes(content)
+    return file.absolute
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a ``with`` block makes when it ends, so that long runs do not pile them up."""
