@@ -1,0 +1,23 @@
+"""Array expressions that Spark SQL lacks, built from its own functions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often and in whatever loop ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of non-negative ``values``, by doubling steps in ``O(n log n)``."""
+
+    def double(partial: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - reach), F.lit(0))))
+
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, double))
