@@ -1,12 +1,15 @@
-"""Bills that are unusual for their room type, season and booking source."""
+"""Bills that are unusual for their status, room type, season and booking source."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.clock import day_literal
 from stayledger.functions.money import or_zero
-from stayledger.functions.stay import CHECKED_OUT, checkin_date, checkout_date
+from stayledger.functions.stay import checkin_date, checkout_date
 from stayledger.functions.text import code, or_unknown
 from stayledger.models.peers import PeerGroups
 from stayledger.operators.ordered import with_rank
@@ -16,9 +19,15 @@ from stayledger.schemas import AMOUNT, INT
 # A score from which a bill is worth a look.
 REVIEW_SCORE = 6
 
-_TRAITS = ("peer_type", "peer_season", "peer_source")
+_TRAITS = ("peer_status", "peer_type", "peer_season", "peer_source")
 _AMOUNTS = ("room_rate", "extra_charges", "discount_amount", "total_amount")
-_LEVELS = tuple(f"{amount}_level" for amount in _AMOUNTS)
+
+# The amount that each measure judges. The last one stands in where a stay has no rate to explain its total.
+_JUDGED = (*_AMOUNTS, "total_amount")
+_LEVELS = tuple(f"level_{index}" for index in range(len(_JUDGED)))
+
+# A stay whose dates give no length is granted the number of nights, up to this, that best explains its total.
+_MOST_ASSUMED_NIGHTS = 14
 
 # The 5th to 95th percentile of a normal distribution spans this many standard deviations.
 _CENTRAL_SPAN = 3.29
@@ -26,19 +35,22 @@ _CENTRAL_SPAN = 3.29
 _MIN_SPREAD = 5
 
 
-def score_bills(stays: DataFrame, min_peers: int = 50) -> DataFrame:
+def score_bills(stays: DataFrame, as_of: date, min_peers: int = 50) -> DataFrame:
     """Score and rank every one of ``stays``, which carry ``room_type``, for review; rank 1 is the most unusual.
 
     Each of the four amounts is put on a scale that does not depend on the length of the stay, and compared with
     the median of its peers in robust standard deviations. ``anomaly_score`` is the largest of the four distances
-    and ``reason`` names that amount. A stay with nothing to compare scores 0.
+    and ``reason`` names that amount. Peers have the same status, since a lost booking owes only a fee. Open stays
+    are measured up to ``as_of``. A stay with nothing to compare scores 0.
     """
-    traits = [code(or_unknown("room_type")), or_zero(F.quarter(checkin_date())), code(or_unknown("booking_source"))]
+    status, room_type, source = (code(or_unknown(name)) for name in ("status", "room_type", "booking_source"))
+    traits = [status, room_type, or_zero(F.quarter(checkin_date())), source]
     shown = ["stay_id", "room_type", "booking_source", "checkin_datetime", "status", *_AMOUNTS]
-    described = stays.select(*shown, *traits, *_levels()).toDF(*shown, *_TRAITS, *_LEVELS)
+    described = stays.select(*shown, *traits, *_levels(as_of)).toDF(*shown, *_TRAITS, *_LEVELS)
     bills = materialize(described)
 
     distances = [_distance(index, level) for index, level in enumerate(_LEVELS)]
+    distances[-1] = F.when(F.col("room_rate").isNull(), distances[-1]).otherwise(0)
     scored = (
         _peer_ranges(bills, min_peers)
         .attach(bills, "ranges")
@@ -48,7 +60,7 @@ def score_bills(stays: DataFrame, min_peers: int = 50) -> DataFrame:
             *shown,
             F.when(
                 F.col("greatest") > 0,
-                F.element_at(F.lit(list(_AMOUNTS)), F.array_position("distances", F.col("greatest")).cast(INT)),
+                F.element_at(F.lit(list(_JUDGED)), F.array_position("distances", F.col("greatest")).cast(INT)),
             ).alias("reason"),
             (F.col("greatest") >= REVIEW_SCORE).alias("needs_review"),
             F.col("greatest").cast(AMOUNT).alias("anomaly_score"),
@@ -57,20 +69,19 @@ def score_bills(stays: DataFrame, min_peers: int = 50) -> DataFrame:
     return with_rank(scored, "anomaly_rank", "anomaly_score")
 
 
-def _levels() -> list[Column]:
-    """The rate; and extras, discount and the unexplained part of the total as shares of the room charge.
+def _levels(as_of: date) -> list[Column]:
+    """The rate; extras, discount and the unexplained part of the total as shares of the room charge; the paid rate.
 
     Each is a whole number of hundredths on a scale that acts like a logarithm on large values but also takes zero
-    and negative ones. Open stays have no room charge yet and lost bookings owe only a fee, so their totals stand
-    out only if negative.
+    and negative ones. In explaining a total, missing extras and discount count as none.
     """
     rate, extras, discount, billed = (F.col(amount).cast("double") for amount in _AMOUNTS)
-    nights = F.datediff(checkout_date(), checkin_date())
-    room_charge = F.when(nights >= 0, rate * F.greatest(nights, F.lit(1)))
-    scale = F.when(room_charge.isNotNull(), F.greatest(F.abs(room_charge), F.lit(1.0)))
-    unexplained = F.when(F.col("status") == CHECKED_OUT, (billed - (room_charge + extras - discount)) / scale)
-    total = F.coalesce(unexplained, F.when(billed < 0, billed / F.greatest(F.abs(rate), F.lit(1.0))))
-    measures = (rate, extras / scale, discount / scale, total)
+    for_room = billed - or_zero(extras) + or_zero(discount)
+    days = F.datediff(F.coalesce(checkout_date(), day_literal(as_of)), checkin_date())
+    assumed = F.least(F.coalesce(F.rint(F.try_divide(for_room, rate)), F.lit(1)), F.lit(_MOST_ASSUMED_NIGHTS))
+    nights = F.greatest(F.when(days >= 0, days).otherwise(assumed), F.lit(1))
+    scale = F.greatest(F.abs(F.coalesce(rate * nights, for_room, extras, discount)), F.lit(1.0))
+    measures = (rate, extras / scale, discount / scale, (for_room - rate * nights) / scale, for_room / nights)
     return [F.rint(100 * F.signum(measure) * F.log1p(F.abs(measure))).cast(INT) for measure in measures]
 
 

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from stayledger.functions.money import or_zero
 from stayledger.functions.stay import checkin_date, is_lost, took_place
 from stayledger.functions.text import code
-from stayledger.runtime.scratch import write_scratch
+from stayledger.operators.joins import lookup
+from stayledger.runtime.scratch import materialize, write_scratch
 from stayledger.schemas import TEXT
 
-# The model's size: the commonest trait values get a weight, and rarer ones are treated like unseen ones.
-MAX_WEIGHTS = 256
-
-# A normal prior on each weight. It keeps rare values from fitting noise, and fades as stays accumulate.
+# A normal prior on each value's log-odds. It keeps rare values from fitting noise, and fades as stays accumulate.
 _PRIOR_VARIANCE = 0.5
 
 
@@ -28,45 +26,42 @@ _PRIOR_VARIANCE = 0.5
 class CancellationModel:
     """A logistic regression on what is known at booking time: source, weekday, discount, rate and party size.
 
-    ``weights`` holds what each trait value, such as ``source=ota``, adds to the log-odds of losing a booking.
+    ``evidence`` is a table of every ``value`` of every ``trait``, however many, with the ``log_odds`` by which its
+    stays differ from all. ``weights`` says how much the evidence of each trait counts next to that of the others.
     """
 
     intercept: float
     weights: Mapping[str, float]
+    evidence: DataFrame
 
     @classmethod
     def fit(cls, stays: DataFrame) -> CancellationModel:
         """Learn from the stays that were lost or took place. With only one outcome, all risks are alike."""
-        labelled = stays.where(is_lost() | took_place())
-        counted = labelled.groupBy(*_traits()).agg(F.count("*").alias("stays"), F.count_if(is_lost()).alias("lost"))
-        cells = write_scratch(
-            counted.select(F.array(*counted.columns[:-2]).alias("traits"), "stays", "lost"),
-            known=or_zero(F.sum("stays")),
-            losses=or_zero(F.sum("lost")),
-        )
-        known, losses = cells.figures["known"], cells.figures["losses"]
+        traits = _traits()
+        labelled = stays.where(is_lost() | took_place()).withColumns(traits)
+        counted = labelled.groupBy(*traits).agg(F.count("*").alias("stays"), F.count_if(is_lost()).alias("lost"))
+        cells, _, totals = write_scratch(counted, known=or_zero(F.sum("stays")), losses=or_zero(F.sum("lost")))
+        known, losses = totals["known"], totals["losses"]
+        usual = (losses + 1) / (known + 2)
+        evidence = materialize(_evidence(cells, usual))
         if losses in (0, known):
-            return cls(math.log((losses + 1) / (known - losses + 1)), {})
+            return cls(math.log(usual / (1 - usual)), dict.fromkeys(traits, 0.0), evidence)
 
-        values = _commonest_values(cells.rows)
-        present = F.transform(F.lit(values), lambda value: F.array_contains("traits", value).cast("double"))
-        penalty = known / (_PRIOR_VARIANCE * losses * (known - losses))
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="stays", regParam=penalty, tol=1e-3)
         # The label is a cell's share of losses. Heavily weighted labels of 0 and 1 would make the solver diverge.
-        training = {"features": array_to_vector(present), "label": F.col("lost") / F.col("stays")}
-        fitted = learner.fit(cells.rows.withColumns(training))
-        return cls(fitted.intercept, dict(zip(values, fitted.coefficients.tolist())))
+        training = {"features": array_to_vector(F.array(*traits)), "label": F.col("lost") / F.col("stays")}
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="stays", regParam=1 / known, tol=1e-3)
+        fitted = learner.fit(materialize(_as_evidence(cells, evidence)).withColumns(training))
+        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.tolist())), evidence)
 
     def score(self, stays: DataFrame) -> DataFrame:
-        """``stay_id`` and ``risk``, from 0 to 1."""
-        names = F.lit(list(self.weights)).cast("array<string>")
-        weights = F.map_from_arrays(names, F.lit(list(self.weights.values())).cast("array<double>"))
-        log_odds = self.intercept + sum(or_zero(F.try_element_at(weights, trait)) for trait in _traits())
-        return stays.select("stay_id", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+        """``stay_id`` and ``risk``, from 0 to 1. A value that training never saw is no evidence either way."""
+        weighed = _as_evidence(stays.withColumns(_traits()).select("stay_id", *self.weights), self.evidence)
+        log_odds = self.intercept + sum(weight * F.col(trait) for trait, weight in self.weights.items())
+        return weighed.select("stay_id", (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
-def _traits() -> list[Column]:
-    """Each trait as ``name=value``; the name alone where the value is null."""
+def _traits() -> dict[str, Column]:
+    """Each trait as the text ``=value``; empty where the value is null."""
     traits = {
         "source": code("booking_source"),
         "weekday": F.dayofweek(checkin_date()),
@@ -74,10 +69,22 @@ def _traits() -> list[Column]:
         "rate_band": F.floor(F.log2("room_rate")),
         "party": F.floor(F.log2("number_of_guests")),
     }
-    return [F.concat_ws("=", F.lit(name), trait.cast(TEXT)).alias(name) for name, trait in traits.items()]
+    return {name: F.concat_ws("=", F.lit(""), trait.cast(TEXT)) for name, trait in traits.items()}
+
+
+def _evidence(cells: DataFrame, usual: float) -> DataFrame:
+    """Each value's share of losses, drawn toward the ``usual`` one, as the difference of their log-odds."""
+    prior_stays = 1 / (_PRIOR_VARIANCE * usual * (1 - usual))
+    share = (F.sum("lost") + prior_stays * usual) / (F.sum("stays") + prior_stays)
+    log_odds = F.log(share / (1 - share)) - math.log(usual / (1 - usual))
+    values = cells.unpivot(["stays", "lost"], list(_traits()), "trait", "value")
+    return values.groupBy("trait", "value").agg(log_odds.alias("log_odds"))
 
 
-def _commonest_values(cells: DataFrame) -> list[str]:
-    values = cells.select(F.explode("traits").alias("value"), "stays")
-    usage = values.groupBy("value").agg(F.sum("stays").alias("stays"))
-    return [row.value for row in usage.orderBy(F.desc("stays"), "value").take(MAX_WEIGHTS)]
+def _as_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``rows`` with the value of each trait replaced by its log-odds."""
+    weighed = rows
+    for trait in _traits():
+        own = evidence.where(F.col("trait") == trait).select(F.col("value").alias(trait), "log_odds")
+        weighed = lookup(weighed, own, [trait], origin=rows).withColumn(trait, or_zero("log_odds")).drop("log_odds")
+    return weighed

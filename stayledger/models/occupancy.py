@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,65 +16,92 @@ from stayledger.operators.calendar import by_day, each_day, room_months
 from stayledger.operators.enrich import room_details
 from stayledger.runtime.scratch import materialize
 
-# History lacks the stays that began before it, so its first days look too empty to learn from.
-WARM_UP_DAYS = 14
-# In a room type's level, a day counts half as much as one this much later.
-HALF_LIFE_DAYS = 28
-
 _YEAR_DAYS = 365.25
-# Ridge penalties. One year of history hardly tells a trend from a yearly wave, so both are held back until more
-# days outweigh that. Half-yearly waves and weekdays repeat within a year and are left all but free.
-_TREND_PENALTY = 1.3
-_YEARLY_PENALTY = 50.0
-_SLIGHT_PENALTY = 1e-3
+
+# What validation chooses from: ridge penalties that leave a term free or switch it off, and half-lives in days.
+_PENALTIES = (0.01, 1.0, 100.0, 10_000.0)
+_HALF_LIVES = (7, 14, 28, 56, 112)
+_ORIGIN_STEP_DAYS = 7
+
+# History lacks the stays that began before it. Terms that fade over so many days take up that empty start.
+_START_FADES = (2.0, 7.0)
+
+# Validation sees room types pooled by hash, so that it holds a bounded number of series.
+_POOLS = 61
+
+
+class _Settings(NamedTuple):
+    """How much trend, yearly and half-yearly wave are held back, and how soon a day counts half in a type's level."""
+
+    penalties: tuple[float, float, float]
+    half_life: int
 
 
 def forecast_occupancy(stays: DataFrame, rooms: DataFrame, first: date, last: date, days_ahead: int = 28) -> DataFrame:
-    """Forecast the ``days_ahead`` days after ``last`` from the daily occupied rooms between ``first`` and ``last``.
+    """Forecast the ``days_ahead`` days after ``last`` from the occupied rooms of every day from ``first`` to ``last``.
 
     The chain's share of vacant rooms is modelled as trend times season times weekday. Each room type follows that
-    curve at its own recent level, which keeps types with few rooms from fitting noise.
+    curve at its own recent level, which keeps types with few rooms from fitting noise. The model's settings are those
+    that would have forecast best, week after week, within the second half of the same days.
     """
-    start = min(first + timedelta(days=WARM_UP_DAYS), last)
     types = room_details(rooms).select("room_id", "room_type")
-    occupied = by_day(room_months(stays, start, last).join(types, "room_id")).groupBy("room_type", "day").count()
+    occupied = by_day(room_months(stays, first, last).join(types, "room_id")).groupBy("room_type", "day").count()
     series = materialize(
         types.groupBy("room_type")
         .agg(F.count("*").alias("rooms"))
-        .withColumn("day", each_day(start, last + timedelta(days=days_ahead)))
+        .withColumn("day", each_day(first, last + timedelta(days=days_ahead)))
         .join(occupied, ["room_type", "day"], "left")
         .select("room_type", "day", "rooms", (F.col("rooms") - or_zero("count")).alias("vacant"))
     )
-    age = F.datediff(day_literal(last), "day")
-    chain = series.where(age >= 0).groupBy("day").agg((F.sum("vacant") + 1) / (F.sum("rooms") + 1))
-    curve = _vacancy_curve([share for _, share in sorted(chain.collect())], days_ahead)
+    number, age = F.datediff("day", day_literal(first)), F.datediff(day_literal(last), "day")
+    pooled = np.zeros(((last - first).days + 1, _POOLS))
+    pools = series.where(age >= 0).groupBy(number, F.pmod(F.hash("room_type"), F.lit(_POOLS))).sum("vacant")
+    for day, pool, vacant_rooms in pools.collect():
+        pooled[day, pool] = vacant_rooms
+    settings = _validated_settings(pooled, days_ahead)
+    curve = _vacancy_curve(pooled.sum(axis=1), days_ahead, settings.penalties)
 
     def recent(value: str) -> Column:
-        weight = F.when(age >= 0, F.pow(0.5, age / HALF_LIFE_DAYS))
+        weight = F.when(age >= 0, F.pow(0.5, age / settings.half_life))
         return F.sum(weight * F.col(value)).over(Window.partitionBy("room_type"))
 
     vacant = F.col("vacancy") * recent("vacant") / recent("vacancy")
     return (
-        series.withColumn("vacancy", F.lit(curve)[F.datediff("day", day_literal(start))])
+        series.withColumn("vacancy", F.lit(curve)[number])
         .withColumn("forecast_rooms", F.greatest(F.col("rooms") - vacant, F.lit(0.0)))
         .where(age < 0)
         .select("room_type", F.col("day").alias("forecast_date"), "rooms", "forecast_rooms")
     )
 
 
-def _vacancy_curve(shares: list[float], days_ahead: int) -> np.ndarray:
-    """The chain's daily ``shares`` of vacant rooms, smoothed and continued by a regression on their logarithm."""
-    known = len(shares)
-    day = np.arange(known + days_ahead)
+def _validated_settings(vacant: np.ndarray, days_ahead: int) -> _Settings:
+    """The settings with the least absolute error over rolling origins; the most cautious ones if history is short."""
+    candidates = list(product(reversed(_PENALTIES), repeat=3))
+    errors = np.zeros((len(candidates), len(_HALF_LIVES)))
+    for origin in range(len(vacant) - days_ahead, len(vacant) // 2, -_ORIGIN_STEP_DAYS):
+        past, actual = vacant[:origin], vacant[origin : origin + days_ahead]
+        weights = 0.5 ** (np.arange(origin)[::-1] / np.array(_HALF_LIVES)[:, None])
+        for error, penalties in zip(errors, candidates):
+            curve = _vacancy_curve(past.sum(axis=1), days_ahead, penalties)
+            levels = (weights @ past) / (weights @ curve[:origin, None])
+            error += np.abs(levels[:, None, :] * curve[origin:, None] - actual).sum(axis=(1, 2))
+    best, half_life = np.unravel_index(errors.argmin(), errors.shape)
+    return _Settings(candidates[best], _HALF_LIVES[half_life])
+
+
+def _vacancy_curve(vacant: np.ndarray, days_ahead: int, penalties: tuple[float, float, float]) -> np.ndarray:
+    """The chain's daily ``vacant`` rooms, smoothed and continued by a ridge regression on their logarithm."""
+    day, (trend, yearly, half_yearly), free = np.arange(len(vacant) + days_ahead), penalties, min(_PENALTIES)
     years = day / _YEAR_DAYS
     terms = [
-        (np.ones(len(day)), _SLIGHT_PENALTY**2),
-        (years, _TREND_PENALTY),
-        *((wave(2 * np.pi * years), _YEARLY_PENALTY) for wave in (np.sin, np.cos)),
-        *((wave(4 * np.pi * years), _SLIGHT_PENALTY) for wave in (np.sin, np.cos) if known > _YEAR_DAYS / 2),
-        *((day % 7 == weekday, _SLIGHT_PENALTY) for weekday in range(7)),
+        (np.ones(len(day)), 0.0),
+        (years, trend),
+        *((wave(2 * np.pi * years), yearly) for wave in (np.sin, np.cos)),
+        *((wave(4 * np.pi * years), half_yearly) for wave in (np.sin, np.cos)),
+        *((day % 7 == weekday, free) for weekday in range(7)),
+        *((np.exp(-day / days), free) for days in _START_FADES),
     ]
-    columns, penalties = zip(*terms)
+    columns, ridge = zip(*terms)
     design = np.column_stack(columns)
-    past = design[:known]
-    return np.exp(design @ np.linalg.solve(past.T @ past + np.diag(penalties), past.T @ np.log(shares)))
+    past = design[: len(vacant)]
+    return np.exp(design @ np.linalg.solve(past.T @ past + np.diag(ridge), past.T @ np.log1p(vacant)))

@@ -1,8 +1,8 @@
 """Guests who are probably one person although no contact detail links them.
 
-A typing slip leaves one of a guest's two names intact. That name, together with the birth date or the address,
-is an *anchor*, and only guests who share an anchor are looked at further. Their other names become equal when at
-most one letter is left out of each, so every such spelling is a signature and guests are matched on equal ones.
+A name together with the birth date or the address is an *anchor*, and so are birth date and address together. Only
+guests who share an anchor are looked at further. After a typing slip, their other names become equal when at most
+one letter is left out of each, so every such spelling is a signature and guests are matched on equal ones.
 All holders of a signature are tied to one *hub* that matches each of them. That connects the same guests as all
 pairs would, and even a crowd of namesakes yields one row per guest.
 """
@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import day_literal, quotient
+from stayledger.functions.clock import day_literal
 from stayledger.functions.text import folded, full_name, non_empty, squeezed
 from stayledger.operators.dedup import current_guests
 from stayledger.operators.identity import contact_links
@@ -24,19 +24,21 @@ from stayledger.runtime.scratch import materialize
 # What the desk enters when a guest gives no date of birth.
 FILLER_BIRTH_DATE = date(1901, 1, 1)
 
-# What each agreement adds to a match's score; equal names add the rest, up to 1.
+# What each agreement adds to a match's score; equal names add the rest, up to 1. A conflict takes half as much off.
 _FACT_WEIGHTS = {"birth_date": 0.3, "address": 0.15, "city": 0.1, "state": 0.05, "gender": 0.05}
 _NAME_WEIGHT = 0.35
 
-_MAX_SPELLINGS = 1_024
+# In a shorter name, another letter makes another name.
+_MIN_LETTERS_FOR_A_SLIP = 3
 
 
 def fuzzy_matches(guests: DataFrame) -> DataFrame:
     """Proposals for review: ``guest_id``, the lower ``matched_guest_id``, both names, what agrees and a score.
 
-    Names match across case, accents, punctuation, doubled letters, swapped first and last name, and one letter
-    added, lost, replaced or transposed. The guests must have the same birth date or, if one has none, the same
-    address. Pairs that share an identifying contact detail are left out: identity resolution already links them.
+    Names match across case, accents, punctuation, doubled letters and swapped first and last name. One name of three
+    letters or more may also have a letter added, lost, replaced or transposed. The guests must have the same birth
+    date or, if one has none, the same address; with both in common, both names may have such a slip. Pairs that share
+    an identifying contact detail are left out: identity resolution already links them.
     """
     registered = current_guests(guests)
     profiles = materialize(_profiles(registered))
@@ -75,21 +77,24 @@ def _similar_names(profiles: DataFrame) -> DataFrame:
 
 
 def _anchors() -> Column:
-    """Each name hashed with the birth date and with the address, if known, next to the other, ``loose`` name.
+    """A hash of each set of known details that may anchor a match, next to the ``loose`` name that may differ.
 
     At one address, only a guest without a birth date matches everyone else and can be the hub.
     """
 
-    def anchor(name: str, facts: tuple[str, ...]) -> Column:
-        known = F.concat(*(F.col(fact).cast("string") for fact in facts)).isNotNull()
-        return F.when(known, F.xxhash64(name, *facts)).alias("anchor")
+    def anchor(*details: str) -> Column:
+        known = F.concat(*(F.col(detail).cast("string") for detail in details)).isNotNull()
+        return F.when(known, F.xxhash64(*details)).alias("anchor")
 
-    kinds = {("birth_date",): F.lit(True), ("address", "city"): F.col("birth_date").isNull()}
     return F.array(
         *(
-            F.struct(anchor(intact, facts), F.col(loose).alias("loose"), can_be_hub.alias("can_be_hub"))
+            F.struct(anchor(*details), F.col(loose).alias("loose"), can_be_hub.alias("can_be_hub"))
             for intact, loose in (("first", "last"), ("last", "first"))
-            for facts, can_be_hub in kinds.items()
+            for details, can_be_hub in (
+                ((intact, "birth_date"), F.lit(True)),
+                ((intact, "address", "city"), F.col("birth_date").isNull()),
+                (("birth_date", "address", "city"), F.lit(True)),
+            )
         )
     )
 
@@ -104,13 +109,14 @@ def _hubs(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _spellings(name: Column) -> Column:
-    """Hashes of the name, and of the name without each of its letters in turn.
+    """Hashes of the name and, if it is long enough for a slip, of the name without each of its letters in turn."""
+    whole = F.length(name) + 1
+    places = F.sequence(F.when(F.length(name) >= _MIN_LETTERS_FOR_A_SLIP, 1).otherwise(whole), whole)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
 
-    A name of more than :data:`_MAX_SPELLINGS` letters loses runs of letters instead, to keep the work linear.
-    """
-    run = (quotient(F.length(name), F.lit(_MAX_SPELLINGS)) + 1).cast("int")
-    places = F.sequence(F.lit(1), F.length(name) + run, run)
-    return F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, run)))
+
+def _alike(own: str, other: str) -> Column:
+    return F.arrays_overlap(_spellings(F.col(f"own.{own}")), _spellings(F.col(f"other.{other}")))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
@@ -120,10 +126,14 @@ def _scored(pairs: DataFrame) -> DataFrame:
         F.levenshtein(name, F.concat_ws(" ", "other.last", "other.first")),
     )
     agrees = {fact: F.col(f"own.{fact}") == F.col(f"other.{fact}") for fact in _FACT_WEIGHTS}
-    evidence = sum(F.when(agrees[fact], weight).otherwise(0) for fact, weight in _FACT_WEIGHTS.items())
+    evidence = sum(
+        F.when(agrees[fact], weight).when(~agrees[fact], -weight / 2).otherwise(0)
+        for fact, weight in _FACT_WEIGHTS.items()
+    )
+    alike = (_alike("first", "first") & _alike("last", "last")) | (_alike("first", "last") & _alike("last", "first"))
     linked = F.coalesce(F.arrays_overlap("own.contacts", "other.contacts"), F.lit(False))
     return (
-        pairs.where(~linked)
+        pairs.where(~linked & alike)
         .withColumn("name_distance", distance)
         .select(
             "guest_id",

@@ -68,9 +68,9 @@ def guest_value_segments(spark: SparkSession, data_dir: str, as_of: date = RUN_D
     return segment_guests(guest_values(current_stays(Exports(spark, data_dir).stays), as_of))
 
 
-def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stays ranked by how unusual their bill is for their room type, season and booking source."""
-    return score_bills(_stays_with_room(Exports(spark, data_dir)))
+def billing_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """All stays ranked by how unusual their bill is for their status, room type, season and booking source."""
+    return score_bills(_stays_with_room(Exports(spark, data_dir)), as_of)
 
 
 def _stays_with_room(exports: Exports) -> DataFrame:

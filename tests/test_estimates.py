@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from stayledger.models.anomalies import score_bills
 from stayledger.models.cancellations import CancellationModel
+from stayledger.models.occupancy import forecast_occupancy
 from stayledger.models.segments import segment_guests
 from stayledger.models.stay_length import StayLengthModel
+from stayledger.operators.dedup import current_stays
+from stayledger.operators.enrich import with_room
 from stayledger.queries import estimates, with_shared_views
-from stayledger.schemas import STAY
+from stayledger.schemas import ROOM, STAY
+from stayledger.sources.exports import Exports
 from tests.duck import connect
-from tests.hotel import frame, records, stay, values
+from tests.hotel import ROOMS, RUN_DATE, frame, records, stay, values
 
 
 def truth(data_dir: str, statement: str) -> pd.DataFrame:
@@ -98,6 +102,38 @@ def test_risk_without_any_loss_to_learn_from_is_low_and_even(spark):
     assert values(CancellationModel.fit(stays).score(stays), "risk") == [(pytest.approx(0.1),)] * 8
 
 
+def test_every_one_of_hundreds_of_sources_counts(spark):
+    random, size = np.random.default_rng(1), 80_000
+    stays = pd.DataFrame({"stay_id": range(size), "source": random.integers(400, size=size)})
+    stays["discount"] = random.integers(2, size=size)
+    log_odds = random.normal(-1.5, 1, 400)[stays["source"]] + stays["discount"]
+    stays["lost"] = random.random(size) < 1 / (1 + np.exp(-log_odds))
+    made_up = spark.createDataFrame(stays).selectExpr(
+        "stay_id",
+        "string(source) AS booking_source",
+        "discount AS discount_amount",
+        "if(lost, 'Cancelled', 'CheckedOut') AS status",
+        "100 AS room_rate",
+        "2 AS number_of_guests",
+        "TIMESTAMP_NTZ '2026-01-01 14:00:00' AS checkin_datetime",
+    )
+    model = CancellationModel.fit(made_up.where("stay_id % 2 = 0"))
+    held_out = stays[1::2].merge(model.score(made_up).toPandas())
+    baseline = held_out["source"].map(stays[::2].groupby("source")["lost"].mean())
+    assert model.evidence.where("trait = 'source'").count() == 400
+    assert area_under_roc(held_out["risk"], held_out["lost"]) > area_under_roc(baseline, held_out["lost"])
+
+
+def test_what_is_known_only_afterwards_changes_no_prediction(spark, sample_exports):
+    exports = Exports(spark, sample_exports)
+    stays = with_room(current_stays(exports.stays), exports.rooms)
+    later = ("checkout_datetime", "extra_charges", "total_amount", "payment_mode", "status", "last_updated")
+    blanked = stays.withColumns({name: F.lit(None).cast(stays.schema[name].dataType) for name in later})
+    blanked = blanked.withColumn("checkin_datetime", F.col("checkin_datetime").cast("date").cast("timestamp_ntz"))
+    for predict in (CancellationModel.fit(stays).score, StayLengthModel.fit(stays).predict):
+        assert sorted(predict(blanked).collect()) == sorted(predict(stays).collect())
+
+
 def test_predicted_nights_beat_the_overall_median(spark, training_exports):
     finished = truth(
         training_exports,
@@ -141,6 +177,17 @@ def test_forecast_beats_the_recent_mean(spark, training_exports):
     assert np.abs(predicted.to_numpy() - actual.to_numpy()).sum() < (actual - recent_mean).abs().sum().sum()
 
 
+def test_the_first_day_of_history_affects_the_forecast_and_later_days_do_not(spark):
+    def forecast(*more: dict) -> list[tuple]:
+        stays = records(spark, STAY, [stay(1, checkin="03-10 14:00", checkout="04-20 09:00"), *more])
+        rooms = records(spark, ROOM, ROOMS)
+        return sorted(values(forecast_occupancy(stays, rooms, date(2026, 3, 1), date(2026, 4, 30), days_ahead=3)))
+
+    plain = forecast()
+    assert forecast(stay(2, room_id=102, checkin="03-01 08:00", checkout="03-01 20:00")) != plain
+    assert forecast(stay(2, room_id=102, checkin="05-01 08:00")) == plain
+
+
 def test_segments_describe_every_visitor_and_rise_with_revenue(spark, any_exports):
     expected = truth(
         any_exports,
@@ -182,8 +229,8 @@ def test_rate_scores_equal_robust_distances_from_the_narrowest_large_peer_group(
     sizes = {"OTA": 60, " ota": 5, "Agent": 30, "Fax": 3, None: 2}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rates = [int(random.lognormal(6 if source == "Agent" else 4, 0.5)) for source in sources]
-    rows = [stay(number, source=source, rate=rate) for number, (source, rate) in enumerate(zip(sources, rates))]
-    scored = score_bills(records(spark, STAY, rows).withColumn("room_type", F.lit("Suite")), min_peers=20)
+    rows = [stay(n, source=source, rate=rate, total=rate) for n, (source, rate) in enumerate(zip(sources, rates))]
+    scored = score_bills(records(spark, STAY, rows).withColumn("room_type", F.lit("Suite")), RUN_DATE, min_peers=20)
 
     levels = np.rint(100 * np.log1p(rates))
     peers = [levels[:65]] * 65 + [levels[65:95]] * 30 + [levels] * 5
@@ -200,7 +247,7 @@ def test_planted_billing_errors_rank_first_with_their_reason(spark):
 
     ordinary = [bill(number, 90 + number % 20, extras=number % 15) for number in range(10, 210)]
     planted = [bill(1, 9_000), bill(2, 100, extras=900), bill(3, 100, discount=190), bill(4, 100, factor=100)]
-    scored = score_bills(records(spark, STAY, ordinary + planted).withColumn("room_type", F.lit("Suite")))
+    scored = score_bills(records(spark, STAY, ordinary + planted).withColumn("room_type", F.lit("Suite")), RUN_DATE)
     assert sorted(values(scored.where("needs_review"), "stay_id", "reason")) == [
         (1, "room_rate"),
         (2, "extra_charges"),
@@ -209,13 +256,12 @@ def test_planted_billing_errors_rank_first_with_their_reason(spark):
     ]
 
 
-def test_review_list_is_short_and_holds_the_hundredfold_totals(spark, sample_exports):
+def test_review_list_is_short_and_holds_the_hundredfold_totals(spark, training_exports):
     inflated = truth(
-        sample_exports,
-        """SELECT stay_id FROM stays WHERE status = 'CheckedOut' AND checkout_date > checkin_date
-           AND discount_amount >= 0
-           AND total_amount > 20 * (room_rate * (checkout_date - checkin_date) + extra_charges)""",
+        training_exports,
+        """SELECT stay_id, coalesce(checkout_date, DATE '2026-05-28') - checkin_date AS nights FROM stays
+           WHERE nights >= 0 AND total_amount > 20 * (room_rate * greatest(nights, 1) + coalesce(extra_charges, 0))""",
     )
-    scored = estimates.billing_anomaly_scores(spark, sample_exports).toPandas().set_index("stay_id")
-    assert len(inflated) and scored["needs_review"][inflated["stay_id"]].all()
+    scored = estimates.billing_anomaly_scores(spark, training_exports).select("stay_id", "needs_review").toPandas()
+    assert len(inflated) and scored.set_index("stay_id")["needs_review"][inflated["stay_id"]].all()
     assert scored["needs_review"].mean() < 0.06

@@ -23,10 +23,14 @@ CASES = {
     "case, accent and padding": ({}, {"first_name": " MÄRTA\t", "last_name": "lind-qvistt"}, True),
     "names swapped": ({}, {"first_name": "Lindqvist", "last_name": "Marte"}, True),
     "slip at the end of a long name": ({"last_name": LONG_NAME}, {"last_name": LONG_NAME[:-1] + "x"}, True),
+    "letter lost among 1,050": ({"last_name": "abc" * 350}, {"last_name": "abc" * 50 + "ac" + "abc" * 299}, True),
+    "both names misspelt at one address": (HOME, {**HOME, "first_name": "Marla", "last_name": "Lindvist"}, True),
     "address instead of birth date": (HOME, {**HOME, "address_line1": "1, MILL LANE", "date_of_birth": None}, True),
     "only a filler email in common": ({"email": "none@example.test"}, {"email": "none@example.test"}, True),
     "other last name": ({}, {"last_name": "Lindberg"}, False),
     "other ending of a long name": ({"last_name": LONG_NAME + "son"}, {"last_name": LONG_NAME + "dottir"}, False),
+    "both names misspelt": ({}, {"first_name": "Marla", "last_name": "Lindvist"}, False),
+    "other one-letter name": ({"first_name": "伟", "last_name": "王"}, {"first_name": "芳", "last_name": "王"}, False),
     "twins": (HOME, {**HOME, "first_name": "Sigrid"}, False),
     "parent and child": (HOME, {**HOME, "date_of_birth": date(2010, 1, 1)}, False),
     "filler birth date": ({"date_of_birth": FILLER_BIRTH_DATE}, {"date_of_birth": FILLER_BIRTH_DATE}, False),
@@ -73,6 +77,11 @@ def test_more_agreement_scores_higher(spark):
     ]
 
 
+def test_a_conflicting_fact_scores_lower_than_an_unknown_one(spark):
+    rows = [guest(number, 1980, gender=gender) for number, gender in enumerate(["Female", "Female", None, "Male"])]
+    assert values(fuzzy_matches(records(spark, GUEST, rows)).orderBy("match_score"), "guest_id") == [(3,), (2,), (1,)]
+
+
 def test_proposals_are_distinct_pairs_with_a_score_up_to_one(spark, any_exports):
     proposed = guests.guest_fuzzy_matches(spark, any_exports).collect()
     assert len({(row.guest_id, row.matched_guest_id) for row in proposed}) == len(proposed)
