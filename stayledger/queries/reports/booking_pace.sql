@@ -1,10 +1,15 @@
--- Every stay's state is looked up anew at the end of each month in which any record is dated.
-WITH month_ends AS (SELECT DISTINCT last_day(last_updated) AS as_of FROM stay_records WHERE last_updated IS NOT NULL),
+-- Every stay's state is looked up anew at the end of each month from the first dated record to the last.
+WITH month_ends AS (
+    SELECT last_day(unnest(generate_series(
+        date_trunc('month', min(last_updated)), max(last_updated), INTERVAL 1 MONTH
+    ))) AS as_of
+    FROM stay_records
+),
 known AS (
     SELECT as_of, month_start AS arrival_month, status, total_amount
-    FROM full_rows JOIN month_ends ON last_updated <= as_of
+    FROM full_rows JOIN month_ends ON coalesce(last_updated <= as_of, true)
     WHERE stay_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY as_of, stay_id ORDER BY last_updated DESC, record_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY as_of, stay_id ORDER BY last_updated DESC NULLS LAST, record_no DESC) = 1
 ),
 on_hand AS (
     SELECT arrival_month, as_of, count(*) AS bookings, sum(total_amount) AS revenue
@@ -20,4 +25,3 @@ SELECT arrival_month, as_of,
 FROM (SELECT DISTINCT arrival_month, unnest((SELECT list(as_of) FROM month_ends)) AS as_of FROM on_hand)
 LEFT JOIN on_hand USING (arrival_month, as_of)
 WINDOW by_date AS (PARTITION BY arrival_month ORDER BY as_of)
-QUALIFY bookings_picked_up <> 0 OR revenue_picked_up <> 0

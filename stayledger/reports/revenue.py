@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import quotient
+from stayledger.functions.clock import day_literal, quotient
 from stayledger.functions.money import or_zero, total_or_zero
 from stayledger.functions.stay import calendar_nights, checkin_date, checkin_month, has_checkin, is_lost, took_place
 from stayledger.operators.calendar import by_day, by_month, days
-from stayledger.operators.dedup import daily_states
+from stayledger.operators.dedup import latest
 from stayledger.operators.enrich import per_room
-from stayledger.schemas import INT, LONG, TOTAL
+from stayledger.runtime.scratch import materialize
+from stayledger.schemas import DATE, INT, LONG, TOTAL
 
 
 def earned_per_night(stays: DataFrame, first: date, last: date, open_until: date) -> DataFrame:
@@ -114,33 +115,32 @@ def restatement(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def booking_pace(rows: DataFrame) -> DataFrame:
-    """Per arrival month, the bookings and revenue on hand at the end of each month in which they changed.
+    """Per arrival month, the bookings and revenue on hand at every month end from the first dated record to the last.
 
-    ``rows`` are raw, with all exported states. A booking is on hand unless it is lost. Each state adds to its
-    arrival month and its successor takes that back, so no snapshot of all stays is built for any date.
+    ``rows`` are raw, with all exported states; an undated one is the oldest. A booking is on hand unless it is lost.
+    Each state adds to its arrival month and its successor takes that back, so no snapshot of all stays is built.
     """
-    replaced_on = F.lead("last_updated").over(Window.partitionBy("stay_id").orderBy("last_updated"))
-    bookings, revenue = F.col("bookings_picked_up"), F.col("revenue_picked_up")
-    so_far = Window.partitionBy("arrival_month").orderBy("as_of")
+    dated = rows.agg(F.min("last_updated"), F.max("last_updated")).first()
+    first, last = (F.trunc(day_literal(day), "month") if day else F.lit(None).cast(DATE) for day in dated)
+    states = rows.dropna(subset="stay_id").withColumn("since", F.last_day(F.coalesce("last_updated", first)))
     sign = 1 - 2 * F.col("withdraws")
-    return (
-        daily_states(rows)
-        .withColumn("replaced_on", replaced_on)
+    moves = materialize(
+        latest(states, ["stay_id", "since"], ["last_updated", "record_no"])
+        .withColumn("until", F.lead("since").over(Window.partitionBy("stay_id").orderBy("since")))
         .where(has_checkin() & ~is_lost().eqNullSafe(True))
-        .select("*", F.posexplode(F.array("last_updated", "replaced_on")).alias("withdraws", "day"))
-        .where(F.col("day").isNotNull())
-        .groupBy(checkin_month().alias("arrival_month"), F.last_day("day").alias("as_of"))
-        .agg(
-            F.sum(sign).alias("bookings_picked_up"),
-            total_or_zero(sign * F.col("total_amount")).alias("revenue_picked_up"),
-        )
-        .where((bookings != 0) | (revenue != 0))
-        .select(
-            "arrival_month",
-            "as_of",
-            F.sum(bookings).over(so_far).alias("bookings_on_hand"),
-            F.sum(revenue).over(so_far).cast(TOTAL).alias("revenue_on_hand"),
-            bookings,
-            revenue,
-        )
+        .select("*", F.posexplode(F.array("since", "until")).alias("withdraws", "as_of"))
+        .groupBy(checkin_month().alias("arrival_month"), "as_of")
+        .agg(F.sum(sign).alias("bookings"), F.sum(sign * F.col("total_amount")).alias("revenue"))
+    )
+    month_ends = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), lambda month: F.last_day(month))
+    calendar = moves.select("arrival_month").distinct().withColumn("as_of", F.explode(month_ends))
+    bookings, revenue = or_zero("bookings"), or_zero("revenue").cast(TOTAL)
+    so_far = Window.partitionBy("arrival_month").orderBy("as_of")
+    return calendar.join(moves, ["arrival_month", "as_of"], "left").select(
+        "arrival_month",
+        "as_of",
+        F.sum(bookings).over(so_far).alias("bookings_on_hand"),
+        F.sum(revenue).over(so_far).cast(TOTAL).alias("revenue_on_hand"),
+        bookings.alias("bookings_picked_up"),
+        revenue.alias("revenue_picked_up"),
     )
