@@ -11,9 +11,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.plans import csv_jobs, publish, reload, sql_access
+from stayledger.operators.stacking import stacked
+from stayledger.plans import csv_jobs, publish, reload, replay, sql_access
 from stayledger.plans.catch_up import catch_up
-from stayledger.plans.load import LoadOptions, last_run_date, run_load
+from stayledger.plans.load import LoadOptions, last_run_time, run_load
+from stayledger.plans.masters import refresh_stays
+from stayledger.plans.outcomes import compare_final_tables
 from stayledger.plans.staging import delivered_lines, export_feeds
 from stayledger.queries import catalogue
 from stayledger.reports import daily
@@ -51,19 +54,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the header drift, rejected lines and unreadable cells of CSV files, worst files first. Loads nothing."""
+    files, cells = {}, {}
     for entity in ENTITIES:
         lines = delivered_lines(spark, args.input, entity, csv_lines.Binding.BY_NAME)
-        files = csv_lines.file_report(lines, csv_lines.rejected_lines(lines), entity)
-        print(f"{entity.name} files")
-        files.orderBy("rejected_lines", ascending=False).show()
-        csv_lines.cell_report(lines, entity).show()
+        files[entity.name] = csv_lines.file_report(lines, csv_lines.rejected_lines(lines), entity)
+        cells[entity.name] = csv_lines.cell_report(lines, entity)
+    _deliver(stacked("kind", files).orderBy("rejected_lines", ascending=False), args, "/files")
+    _deliver(stacked("kind", cells).orderBy("bad_cells", ascending=False), args, "/cells")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV files by header name, drop bad stays, upsert, audit and write the short reports."""
-    last_run = last_run_date(Warehouse(spark, args.warehouse).snapshot()) if args.incremental else args.since
-    folders = args.input, args.warehouse
-    print(csv_jobs.load_from_csv(spark, *folders, args.run_time, last_run, _load_options(args)).to_json())
+    """Load CSV files by header name, quarantine bad stays, upsert, audit and write the short reports."""
+    last_run = last_run_time(Warehouse(spark, args.warehouse).snapshot()) if args.incremental else args.since
+    summary = csv_jobs.load_from_csv(
+        spark,
+        args.input,
+        args.warehouse,
+        args.run_time,
+        last_run,
+        _load_options(args),
+        dialect=csv_lines.Dialect(tuple(args.date_format), args.multiline),
+        list_lines=args.list_lines,
+    )
+    print(summary.to_json())
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +88,7 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the nightly Parquet exports that are still due; into a new warehouse, the full export first."""
     exports, warehouse = Exports(spark, args.exports), Warehouse(spark, args.warehouse)
-    if last_run_date(warehouse.snapshot()) is None:
+    if last_run_time(warehouse.snapshot()) is None:
         if args.taken_at is None:
             raise SystemExit("the warehouse has had no load yet: say with --taken-at when the full export was taken")
         full_export = export_feeds(exports, exports.stays)
@@ -84,13 +97,37 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
         print(summary.to_json())
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined stays whose guest and room are known by now, unless the stored stay is newer."""
+    warehouse = _existing(spark, args)
+    if args.exports:
+        summaries = replay.replay_exports(warehouse, Exports(spark, args.exports).master_updates)
+    else:
+        with warehouse.transaction() as transaction:
+            summaries = [replay.replay_quarantine(transaction, args.run_time)]
+    for summary in summaries:
+        print(json.dumps(summary._asdict(), default=datetime.isoformat))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply the nightly master exports to the staged masters and to the guest and room details of stored stays."""
+    refreshed = refresh_stays(_existing(spark, args), Exports(spark, args.exports).master_updates, args.run_time)
+    print(json.dumps({"stays_refreshed": refreshed}))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """List the stays on which the final table of a warehouse and that of a bulk-loaded one disagree."""
+    snapshots = (_existing(spark, args, folder).snapshot() for folder in ("warehouse", "bulk"))
+    _deliver(compare_final_tables(*snapshots), args)
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Append the audit entries that bring the log in line with the final table."""
     reload.reconcile_audit(_existing(spark, args), args.run_time)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table as one folder, which makes reading it cheaper."""
+    """Rewrite each table as one folder, with one bucket per shuffle partition. That makes reading it cheaper."""
     with _existing(spark, args).transaction() as transaction:
         for table in transaction.tables.values():
             transaction.compact(table)
@@ -148,12 +185,16 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_options(args: Namespace) -> LoadOptions:
-    return LoadOptions(take_late_rows=args.take_late_rows, max_dropped=args.max_dropped)
+    return LoadOptions(args.take_late_rows, args.max_dropped, require_readable=not args.allow_unreadable)
+
+
+def _day_or_time(text: str) -> datetime | date:
+    return datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)
 
 
-def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+def _existing(spark: SparkSession, args: Namespace, folder: str = "warehouse") -> Warehouse:
     """The warehouse to read. A mistyped folder must not pass for a hotel without stays."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, getattr(args, folder))
     if not warehouse.latest_version():
         raise SystemExit(f"nothing has been loaded into {warehouse.root}")
     return warehouse
@@ -163,9 +204,9 @@ def _follow(job: StreamJob, warehouse: Warehouse, args: Namespace) -> None:
     job.start(warehouse, args.every).awaitTermination()
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _deliver(result: DataFrame, args: Namespace, subfolder: str = "") -> None:
     if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
+        result.write.format(args.format).option("header", True).save(args.output + subfolder)
     else:
         result.show(args.rows, truncate=False)
 
@@ -186,6 +227,7 @@ def _parser() -> ArgumentParser:
     loading, timed, dated, followed, spelt, delivered = (ArgumentParser(add_help=False) for _ in range(6))
     loading.add_argument("--take-late-rows", action="store_true", help="also late rows, unless the stay is newer")
     loading.add_argument("--max-dropped", type=float, default=1.0, help="fail if a larger share of rows is faulty")
+    loading.add_argument("--allow-unreadable", action="store_true", help="go on if all files of a kind give no row")
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="local; default: now")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
     followed.add_argument("--every", help="keep running and look for files this often, as in '1 minute'")
@@ -194,10 +236,14 @@ def _parser() -> ArgumentParser:
     delivered.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     delivered.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    add("inspect", _inspect, ["input"])
+    add("inspect", _inspect, ["input"], delivered)
 
-    since = add("load", _load, ["input", "warehouse"], timed, loading).add_mutually_exclusive_group()
-    since.add_argument("--since", type=date.fromisoformat, help="load only stays changed after this date")
+    load = add("load", _load, ["input", "warehouse"], timed, loading)
+    load.add_argument("--date-format", action="append", default=[], help="a further spelling, like 'dd.MM.yyyy HH:mm'")
+    load.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    load.add_argument("--list-lines", action="store_true", help="also report what became of every stay line")
+    since = load.add_mutually_exclusive_group()
+    since.add_argument("--since", type=_day_or_time, help="load only stays changed after this day or time")
     since.add_argument("--incremental", action="store_true", help="load only stays changed after the last run")
 
     stages = csv_jobs.RELOAD_STAGES
@@ -207,6 +253,9 @@ def _parser() -> ArgumentParser:
     backlog = add("catch-up", _catch_up, ["exports", "warehouse"], loading)
     backlog.add_argument("--taken-at", type=datetime.fromisoformat, help="when the full export was taken")
 
+    add("replay", _replay, ["warehouse"], timed).add_argument("--exports", help="apply these master exports in turn")
+    add("refresh", _refresh, ["exports", "warehouse"], timed)
+    add("compare", _compare, ["warehouse", "bulk"], delivered)
     add("reconcile", _reconcile, ["warehouse"], timed)
     add("compact", _compact, ["warehouse"])
     add("unused", _unused, ["warehouse"]).add_argument("--keep", type=int, default=1, help="versions still needed")

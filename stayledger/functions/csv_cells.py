@@ -6,6 +6,8 @@ need the opposite: a broken line must be set aside, and a doubtful value must be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +34,18 @@ _SPELLINGS = {
 
 def split_fields(line: Column) -> Column:
     """The fields of ``line``, quotes still on; null if its quoting is malformed."""
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD})*+\z"), F.regexp_extract_all(closed, F.lit(_FIELD), 1)
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed(line), fields)
+
+
+def is_well_formed(line: Column) -> Column:
+    """Every field of ``line`` that starts with a quote ends with one, and has its inner quotes doubled."""
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:{_FIELD})*+\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """``line`` is well-formed but for the closing quote of its last field."""
+    return line.rlike(rf'\A(?:{_FIELD})*+"(?:[^"]++|"")*+\z')
 
 
 def unquoted(field: Column) -> Column:
@@ -49,8 +59,21 @@ def is_null_marker(cell: Column) -> Column:
     return cell.isin(*NULL_MARKERS)
 
 
-def typed(cell: Column, field: Field) -> Column:
-    """An unquoted cell as a value of ``field``; null for a null marker and for text that is no such value."""
+def spelt_time(cell: Column, date_formats: Sequence[str]) -> Column:
+    """The local time that an unquoted cell states in the first of Spark's ``date_formats`` that fits; else null."""
+    text, patterns = F.trim(cell), map(F.lit, date_formats)
+    # The lenient parser only tells whether a pattern fits, because its result depends on the session's time zone.
+    times = (F.when(F.try_to_timestamp(text, own).isNotNull(), F.to_timestamp_ntz(text, own)) for own in patterns)
+    return F.coalesce(*times, F.lit(None).cast(LOCAL_TIME))
+
+
+def typed(cell: Column, field: Field, date_formats: Sequence[str] = ()) -> Column:
+    """An unquoted cell as a value of ``field``; null for a null marker and for text that is no such value.
+
+    ``date_formats`` are tried on dates and times that have none of the standard spellings.
+    """
+    if date_formats and field.kind in (DATE, LOCAL_TIME):
+        return F.coalesce(typed(cell, field), spelt_time(cell, date_formats).cast(field.kind))
     if field.kind == TEXT:
         return F.when(~is_null_marker(cell), strip(cell) if field.trimmed else cell)
     text = cell

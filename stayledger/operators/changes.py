@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.clock import day_literal
+from stayledger.functions.clock import day_literal, time_literal
 from stayledger.functions.money import total_or_zero
 from stayledger.operators.dedup import current_stays, daily_states, latest
 from stayledger.operators.ordered import with_earlier_max
@@ -20,8 +20,18 @@ UPDATE = "UPDATE"
 
 
 def changed_since(rows: DataFrame, last_run: date | None) -> DataFrame:
-    """The rows dated strictly after ``last_run``; without a last run, all rows, the undated ones too."""
-    return rows if last_run is None else rows.where(F.col("last_updated") > day_literal(last_run))
+    """The rows for which :func:`changed_after` holds."""
+    return rows.where(changed_after(last_run))
+
+
+def changed_after(last_run: datetime | date | None) -> Column:
+    """The row is dated after the day of ``last_run`` or, if that is a time, has a later ``change_time``.
+
+    Without a last run this holds for all rows, the undated ones too.
+    """
+    if isinstance(last_run, datetime):
+        return changed_after(last_run.date()) | (F.col("change_time") > time_literal(last_run))
+    return F.lit(True) if last_run is None else F.col("last_updated") > day_literal(last_run)
 
 
 def audit_entries(paired: DataFrame, *labels: str) -> DataFrame:
@@ -42,9 +52,11 @@ def batch_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return audit_entries(batch.join(before, "stay_id", "left"), "stay_id")
 
 
-def unaudited(stays: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """An INSERT entry for each stay that ``audit_log`` does not mention."""
-    lacking = stays.join(audit_log.select("stay_id").distinct(), "stay_id", "left_anti")
+def unaudited(stays: DataFrame, *audit_log: DataFrame) -> DataFrame:
+    """An INSERT entry for each stay that no part of ``audit_log`` mentions."""
+    lacking = stays
+    for part in audit_log:
+        lacking = lacking.join(part.select("stay_id").distinct(), "stay_id", "left_anti")
     nothing = F.lit(None).cast(struct(status=TEXT, total_amount=AMOUNT))
     return audit_entries(lacking.withColumn("before", nothing), "stay_id")
 
@@ -78,9 +90,10 @@ def newer_states(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def not_outdated(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each stay's newest raw row, unless the stored stay has a later date."""
-    ages = stored.select("stay_id", _age().alias("stored_age"))
-    in_time = F.col("stored_age").isNull() | (_age() >= F.col("stored_age"))
+    """Each stay's newest staged row, unless the stored stay was changed later."""
+    age = F.struct("last_updated", "change_time")
+    ages = stored.select("stay_id", age.alias("stored_age"))
+    in_time = F.col("stored_age").isNull() | (age >= F.col("stored_age"))
     return current_stays(rows).join(ages, "stay_id", "left").where(in_time).drop("stored_age")
 
 

@@ -60,7 +60,12 @@ def clean(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
     return faultless(with_missing_flags(rows, guests, rooms))
 
 
-def quarantine(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The rows that :func:`clean` drops, each with all its faults in a comma-separated ``reasons``."""
+def with_reasons(flagged: DataFrame) -> DataFrame:
+    """The flagged rows that have a fault, each with all its faults in a comma-separated ``reasons``."""
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults().items()))
-    return with_missing_flags(rows, guests, rooms).where(is_faulty()).select(*rows.columns, reasons.alias("reasons"))
+    return flagged.where(is_faulty()).withColumn("reasons", reasons).drop(*_FLAGS)
+
+
+def quarantine(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The rows that :func:`clean` drops, with their ``reasons``."""
+    return with_reasons(with_missing_flags(rows, guests, rooms))

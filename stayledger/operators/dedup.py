@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.schemas import FILE_POSITION, GUEST, RECORD_POSITION, ROOM, STAY, Entity
+from stayledger.schemas import FILE_POSITION, GUEST, RECORD_POSITION, ROOM, STAY, STAY_VERSION, Entity
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,9 +21,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def current(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Per non-null id, the row with the latest date and, among those, the one written last."""
-    position = RECORD_POSITION if "record_no" in rows.columns else FILE_POSITION
-    return latest(rows.where(F.col(entity.key).isNotNull()), [entity.key], [entity.recency, *position.names])
+    """Per non-null id, the row with the latest date and time of change and, among those, the one written last."""
+    version = RECORD_POSITION if "record_no" in rows.columns else STAY_VERSION if entity is STAY else FILE_POSITION
+    return latest(rows.where(F.col(entity.key).isNotNull()), [entity.key], [entity.recency, *version.names])
 
 
 def current_guests(rows: DataFrame) -> DataFrame:

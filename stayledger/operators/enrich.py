@@ -13,7 +13,7 @@ from stayledger.functions.stay import billed_nights, checkin_date, checkout_date
 from stayledger.functions.text import UNKNOWN, full_name, or_unknown
 from stayledger.operators.dedup import current_guests, current_rooms, current_stays
 from stayledger.operators.joins import lookup, narrowed
-from stayledger.schemas import ENRICHED_STAY
+from stayledger.schemas import ENRICHED_STAY, LOCAL_TIME, LONG
 
 # What stands in for a value that the master lacks.
 _GUEST_DEFAULTS = {"guest_full_name": UNKNOWN}
@@ -78,20 +78,24 @@ def enrich(
     rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of: datetime, origin: DataFrame | None = None
 ) -> DataFrame:
     """Raw stay ``rows`` reduced to one per stay, and only then given their guest, their room and their length."""
-    origin = rows if origin is None else origin
-    joined = with_room(with_guest(current_stays(rows), guests, origin), rooms, origin)
-    return with_duration(joined, as_of).select(*ENRICHED_STAY.names)
+    return _described(rows, guests, rooms, as_of, origin).select(*ENRICHED_STAY.names)
 
 
 def final_rows(
     rows: DataFrame, guests: DataFrame, rooms: DataFrame, run_time: datetime, origin: DataFrame | None = None
 ) -> DataFrame:
     """What a run at ``run_time`` writes to the final table for raw stay ``rows``."""
-    return ready_to_store(enrich(rows, guests, rooms, run_time, origin), run_time)
+    return ready_to_store(_described(rows, guests, rooms, run_time, origin), run_time)
 
 
 def ready_to_store(enriched: DataFrame, run_time: datetime) -> DataFrame:
-    """Add what the final table holds beyond the enriched columns: the run's stamp and ``last_day``."""
+    """Add what the final table holds beyond the enriched columns: the run's stamp, ``last_day`` and the version.
+
+    A record that was never staged has no file, and its ``record_no`` as the line number.
+    """
+    if "file_id" not in enriched.columns:
+        unknown = {"change_time": F.lit(None).cast(LOCAL_TIME), "file_id": F.lit(None).cast(LONG)}
+        enriched = enriched.withColumns({**unknown, "line_no": F.col("record_no")})
     return with_last_day(enriched.withColumn("etl_load_timestamp", time_literal(run_time)))
 
 
@@ -106,3 +110,10 @@ def per_room(stays: DataFrame, rooms: DataFrame | None, *figures: Column, by: Se
     types = room_details(rooms).select("room_id", "room_type")
     totals = stays.groupBy("room_id", *by).agg(*figures)
     return totals.join(types, "room_id", "left").withColumn("room_type", or_unknown("room_type"))
+
+
+def _described(
+    rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of: datetime, origin: DataFrame | None
+) -> DataFrame:
+    origin = rows if origin is None else origin
+    return with_duration(with_room(with_guest(current_stays(rows), guests, origin), rooms, origin), as_of)

@@ -85,6 +85,16 @@ def check_report(rows: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFr
 def missing_keys(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Every value of ``key``, null included, that stay rows carry and ``master`` lacks."""
     orphans = lookup(rows.select(key, "stay_id"), master.select(key).distinct(), [key], "left_anti", origin=rows)
+    return _count_orphans(orphans, key)
+
+
+def unknown_ids(quarantined: DataFrame) -> DataFrame:
+    """:func:`missing_keys` of guests and of rooms, from rows that carry the ``reasons`` why they were dropped."""
+    guests = _count_orphans(quarantined.where(F.col("reasons").contains("missing_guest")), "guest_id")
+    return guests.unionByName(_count_orphans(quarantined.where(F.col("reasons").contains("missing_room")), "room_id"))
+
+
+def _count_orphans(orphans: DataFrame, key: str) -> DataFrame:
     counted = orphans.groupBy(key).agg(F.count("*").alias("stay_rows"), F.count_distinct("stay_id").alias("stays"))
     return counted.select(F.lit(key).alias("key_name"), F.col(key).alias("missing_id"), "stay_rows", "stays")
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.clock import time_literal
-from stayledger.operators.changes import INSERT, unaudited
-from stayledger.plans.tables import AUDIT_LOG
+from stayledger.operators.changes import INSERT, batch_changes, unaudited
+from stayledger.plans.tables import AUDIT_LOG, STORED_STAYS
 from stayledger.runtime.parquet import Written
+from stayledger.schemas import DATE
 from stayledger.sources.warehouse import Table, Transaction
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ def append_entries(
         "audit_id": F.monotonically_increasing_id() + (last_id + 1),
         "changed_at": time_literal(run_time),
         "changed_by": F.current_user(),
+        "export_date": F.col("export_date") if "export_date" in entries.columns else F.lit(None).cast(DATE),
     }
     written = transaction.append(
         table,
@@ -43,6 +45,13 @@ def append_entries(
     return written
 
 
+def audit_upsert(transaction: Transaction, stored_before: DataFrame, batch: DataFrame, run_time: datetime) -> Written:
+    """Append the entries for upserting ``batch`` into the final table, and keep count of that table's stays."""
+    written = append_entries(transaction, batch_changes(stored_before, batch), run_time)
+    transaction.bookmarks[STORED_STAYS] = transaction.bookmarks.get(STORED_STAYS, 0) + written.figures["inserts"]
+    return written
+
+
 def backfill(transaction: Transaction, stays: DataFrame, run_time: datetime) -> Written:
     """Append an INSERT entry for each of ``stays`` that the log does not mention. A second call appends nothing."""
-    return append_entries(transaction, unaudited(stays, transaction.read(AUDIT_LOG)), run_time)
+    return append_entries(transaction, unaudited(stays, *transaction.parts(AUDIT_LOG)), run_time)

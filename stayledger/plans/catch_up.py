@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.clock import day_literal
-from stayledger.plans.load import PLAIN_LOAD, LoadOptions, LoadSummary, apply_load, last_run_date
+from stayledger.plans.load import PLAIN_LOAD, LoadOptions, LoadSummary, apply_load, last_run_time
 from stayledger.plans.staging import Feed
 from stayledger.plans.tables import LAST_EXPORT
 from stayledger.schemas import STAY
 from stayledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A nightly export describes the hotel at the end of its day.
 EXPORT_TIME = time(23, 59, 59)
 
 
-def catch_up(warehouse: Warehouse, updates: DataFrame, options: LoadOptions = PLAIN_LOAD) -> list[LoadSummary]:
+def catch_up(
+    warehouse: Warehouse, updates: DataFrame, options: LoadOptions = PLAIN_LOAD, skip_covered: bool = True
+) -> list[LoadSummary]:
     """Run one incremental load, against the staged masters, per ``export_date`` that is not loaded yet.
 
-    Each run commits its tables together with the dates that the next one starts from. After a failure, starting
-    again therefore resumes with the export that failed.
+    Exports taken before the last run are covered by it and would put old states over new ones; they are left out
+    unless ``skip_covered`` is false. Each run commits its tables together with the times that the next one starts
+    from. After a failure, starting again therefore resumes with the export that failed.
     """
-    if last_run_date(warehouse.snapshot()) is None:
+    snapshot, summaries = warehouse.snapshot(), []
+    if (covered := last_run_time(snapshot)) is None:
         raise ValueError(f"{warehouse.root} needs a full load before it can catch up")
-    summaries = []
-    for export_date in _pending_exports(warehouse, updates):
+    for export_date in export_dates(updates, after=snapshot.bookmarks.get(LAST_EXPORT)):
+        run_time = datetime.combine(export_date, EXPORT_TIME)
+        if skip_covered and run_time <= covered:
+            log.info("skipped the export of %s, which the load of %s covers", export_date, covered)
+            continue
         feed = Feed.from_records(STAY, updates.where(F.col("export_date") == day_literal(export_date)))
         with warehouse.transaction() as transaction:
-            run_time = datetime.combine(export_date, EXPORT_TIME)
-            summaries.append(apply_load(transaction, [feed], run_time, last_run_date(transaction), options))
+            summaries.append(apply_load(transaction, [feed], run_time, last_run_time(transaction), options))
             transaction.bookmarks[LAST_EXPORT] = export_date.isoformat()
     return summaries
 
 
-def _pending_exports(warehouse: Warehouse, updates: DataFrame) -> list[date]:
+def export_dates(updates: DataFrame, after: str | None) -> list[date]:
+    """The distinct values of ``export_date`` in order; given the ISO date ``after``, only the later ones."""
     nights = updates.select("export_date")
-    if loaded := warehouse.snapshot().bookmarks.get(LAST_EXPORT):
-        nights = nights.where(F.col("export_date") > day_literal(date.fromisoformat(loaded)))
+    if after:
+        nights = nights.where(F.col("export_date") > day_literal(date.fromisoformat(after)))
     return sorted(night.export_date for night in nights.distinct().collect())

@@ -6,7 +6,10 @@ a warehouse, with the reports in its subfolder ``reports``.
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from typing import Any
 
@@ -14,15 +17,28 @@ from pyspark.sql import SparkSession
 
 from stayledger.plans import reload
 from stayledger.plans.load import PLAIN_LOAD, LoadOptions, LoadSummary, run_load
+from stayledger.plans.outcomes import line_outcomes
 from stayledger.plans.publish import load_reports, reload_reports, write_reports
-from stayledger.plans.staging import csv_feeds
+from stayledger.plans.staging import Feed, csv_feeds
 from stayledger.plans.tables import AUDIT_LOG
-from stayledger.sources.csv_lines import Binding
+from stayledger.reports.daily import ARRIVAL_KPIS
+from stayledger.schemas import ENTITIES
+from stayledger.sources.csv_lines import STANDARD_DIALECT, Binding, Dialect
 from stayledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RELOAD_STAGES = ("stage", "check", "merge", "audit", "report")
 
 
+@dataclass(frozen=True)
+class CsvLoadSummary(LoadSummary):
+    """What a load did, the KPI record of its date, and the folder that holds that date's reports."""
+
+    kpis: dict[str, Any]
+    reports: str
+
+
 def reports_folder(output_folder: str) -> str:
     """Where the jobs that write to ``output_folder`` put their reports."""
     return f"{output_folder}/reports"
@@ -33,16 +49,28 @@ def load_from_csv(
     input_folder: str,
     output_folder: str,
     run_time: datetime,
-    last_run: date | None = None,
+    last_run: datetime | date | None = None,
     options: LoadOptions = PLAIN_LOAD,
-) -> LoadSummary:
-    """The main job: read by header name, drop bad stays, upsert, audit every change and write the short reports."""
-    warehouse = Warehouse(spark, output_folder)
-    feeds = csv_feeds(spark, input_folder, Binding.BY_NAME)
-    summary = run_load(warehouse, feeds, run_time, last_run, options)
-    run_date = run_time.date()
-    write_reports(spark, load_reports(warehouse.snapshot(), run_date), run_date, reports_folder(output_folder))
-    return summary
+    *,
+    dialect: Dialect = STANDARD_DIALECT,
+    masters: Sequence[Feed] = (),
+    list_lines: bool = False,
+) -> CsvLoadSummary:
+    """The main job: read by header name, quarantine bad stays, upsert, audit every change and write the short reports.
+
+    ``masters`` that come from elsewhere take the place of their files. ``list_lines`` adds the report
+    ``line_outcomes``, which accounts for every stay line.
+    """
+    warehouse, run_date = Warehouse(spark, output_folder), run_time.date()
+    in_files = [entity for entity in ENTITIES if all(feed.entity is not entity for feed in masters)]
+    feeds = csv_feeds(warehouse.snapshot(), input_folder, Binding.BY_NAME, in_files, dialect)
+    summary = run_load(warehouse, [*masters, *feeds], run_time, last_run, options)
+
+    loaded, folder = warehouse.snapshot(), reports_folder(output_folder)
+    reports = load_reports(loaded, run_date) | ({"line_outcomes": line_outcomes(loaded)} if list_lines else {})
+    record = write_reports(spark, reports, run_date, folder)[ARRIVAL_KPIS.name].first().record
+    log.info("the KPIs of %s are %s", run_date, record)
+    return CsvLoadSummary(**asdict(summary), kpis=json.loads(record), reports=f"{folder}/{run_date}")
 
 
 def reload_from_csv(
@@ -61,7 +89,7 @@ def reload_from_csv(
     warehouse, run_date = Warehouse(spark, output_folder), run_time.date()
     found: dict[str, Any] = {}
     if "stage" in stages:
-        feeds = csv_feeds(spark, input_folder, Binding.BY_POSITION)
+        feeds = csv_feeds(warehouse.snapshot(), input_folder, Binding.BY_POSITION)
         found["staged_rows"] = reload.replace_staging(warehouse, feeds, run_time)
     if "check" in stages:
         found["checks"] = [check.asDict() for check in reload.check_staging(warehouse)]

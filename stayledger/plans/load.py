@@ -1,27 +1,27 @@
-"""The main load: stage, check, drop bad stays, enrich, upsert and audit, all in one transaction."""
+"""The main load: stage, check, quarantine bad stays, enrich, upsert and audit, all in one transaction."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayledger.operators.changes import batch_changes, not_outdated
-from stayledger.operators.cleaning import faultless, with_missing_flags
+from stayledger.operators.changes import not_outdated
+from stayledger.operators.cleaning import faultless, with_missing_flags, with_reasons
 from stayledger.operators.enrich import final_rows
 from stayledger.operators.quality import assess, is_misbilled
-from stayledger.plans.audit_log import append_entries
-from stayledger.plans.staging import Feed, extract, stage_all
-from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, LAST_RUN, LOAD_RUNS, STAGING, STORED_STAYS
+from stayledger.plans.audit_log import audit_upsert
+from stayledger.plans.staging import Feed, Staged, extract, stage_all
+from stayledger.plans.tables import ALL_TABLES, GUEST_STAY, LAST_RUN, LOAD_RUNS, QUARANTINE, STAGING, STORED_STAYS
 from stayledger.runtime.scratch import scratch_scope
 from stayledger.runtime.session import run_together
-from stayledger.schemas import GUEST, ROOM, STAY
+from stayledger.schemas import GUEST, ROOM, STAY, Entity
 from stayledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,13 @@ class LoadOptions:
 
     With ``take_late_rows``, an incremental load also takes the rows that are undated or not dated after the last
     run, unless the stored stay is newer. The run fails if more than the share ``max_dropped`` of its stay rows is
-    faulty, as when a master's files were rejected. ``on_step`` hears of each finished step and may raise to stop it.
+    faulty and, with ``require_readable``, if a master has no rows or every stay line is rejected. ``on_step`` hears
+    of each finished step and may raise to stop it.
     """
 
     take_late_rows: bool = False
     max_dropped: float = 1.0
+    require_readable: bool = False
     on_step: Callable[[str], None] = log.debug
 
 
@@ -51,13 +53,16 @@ PLAIN_LOAD = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What one run did; also stored as a row of ``load_runs``."""
+    """What one run did with the stay lines and rows that it was given; also stored as a row of ``load_runs``."""
 
     run_time: datetime
-    last_run: date | None
+    last_run: datetime | None
+    lines_in_rejected_files: int
+    lines_rejected: int
     rows_read: int
     rows_extracted: int
     rows_dropped: int
+    rows_superseded: int
     stays_upserted: int
     audit_inserts: int
     audit_updates: int
@@ -74,14 +79,16 @@ def run_load(
     warehouse: Warehouse,
     feeds: Sequence[Feed],
     run_time: datetime,
-    last_run: date | None = None,
+    last_run: datetime | date | None = None,
     options: LoadOptions = PLAIN_LOAD,
 ) -> LoadSummary:
-    """Load ``feeds``: fully, or given ``last_run`` only the stays changed after that date.
+    """Load ``feeds``: fully, or given ``last_run`` only the stays changed after that time or day.
 
     ``feeds`` must hold stays; a master that it lacks stays as staged. A run that fails changes nothing that readers
     see, and can simply be started again.
     """
+    if last_run and not isinstance(last_run, datetime):
+        last_run = datetime.combine(last_run, time.max)
     try:
         with warehouse.transaction() as transaction:
             return apply_load(transaction, feeds, run_time, last_run, options)
@@ -92,13 +99,15 @@ def run_load(
 
 @scratch_scope()
 def apply_load(
-    transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, last_run: date | None, options: LoadOptions
+    transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, last_run: datetime | None, options: LoadOptions
 ) -> LoadSummary:
     """The work of :func:`run_load`, inside a transaction of the caller's."""
-    delivered = {feed.entity: feed.rows for feed in feeds}[STAY]
     cutoff = None if options.take_late_rows else last_run
     transaction.create(*ALL_TABLES)
-    extracted = stage_all(transaction, extract(feeds, cutoff), run_time, append_stays=last_run is not None)[STAY]
+    staged = stage_all(transaction, extract(feeds, cutoff), run_time, append_stays=last_run is not None)
+    if options.require_readable:
+        _require_readable(staged)
+    extracted, quarantine = staged[STAY], transaction.append if last_run else transaction.replace
     options.on_step(STAGED)
 
     guests, rooms = transaction.read(STAGING[GUEST]), transaction.read(STAGING[ROOM])
@@ -106,30 +115,33 @@ def apply_load(
     flagged = with_missing_flags(extracted.rows, guests, rooms)
     accepted = not_outdated(faultless(flagged), stored_before) if options.take_late_rows else faultless(flagged)
     batch = final_rows(accepted, guests, rooms, run_time, origin=extracted.rows)
-    upserted, quality, rows_read = run_together(
+    upserted, quality, _ = run_together(
         transaction.spark,
         lambda: transaction.upsert(GUEST_STAY, batch, misbilled=F.count_if(is_misbilled())),
         lambda: report_quality(flagged),
-        lambda: extracted.row_count if cutoff is None else delivered.count(),
+        lambda: quarantine(QUARANTINE, with_reasons(flagged)),
     )
     if quality.faulty_rows > options.max_dropped * extracted.row_count:
         raise ValueError(f"{quality.faulty_rows} of {extracted.row_count} stay rows are faulty")
     options.on_step(UPSERTED)
 
-    audited = append_entries(transaction, batch_changes(stored_before, upserted.rows), run_time)
+    audited = audit_upsert(transaction, stored_before, upserted.rows, run_time)
     options.on_step(AUDITED)
 
     inserts = audited.figures["inserts"]
     summary = LoadSummary(
         run_time=run_time,
         last_run=last_run,
-        rows_read=rows_read,
+        lines_in_rejected_files=extracted.lines_in_rejected_files,
+        lines_rejected=extracted.lines_rejected,
+        rows_read=extracted.rows_read,
         rows_extracted=extracted.row_count,
         rows_dropped=quality.faulty_rows,
+        rows_superseded=extracted.row_count - quality.faulty_rows - upserted.row_count,
         stays_upserted=upserted.row_count,
         audit_inserts=inserts,
         audit_updates=audited.row_count - inserts,
-        stored_stays=transaction.bookmarks.get(STORED_STAYS, 0) + inserts,
+        stored_stays=transaction.bookmarks[STORED_STAYS],
         total_discrepancies=upserted.figures["misbilled"],
         checks=[check.asDict() for check in quality.checks],
     )
@@ -137,10 +149,10 @@ def apply_load(
     return summary
 
 
-def last_run_date(snapshot: Snapshot) -> date | None:
-    """The date of the last load that succeeded; None before the first."""
+def last_run_time(snapshot: Snapshot) -> datetime | None:
+    """The time of the last load that succeeded; None before the first."""
     stored = snapshot.bookmarks.get(LAST_RUN)
-    return date.fromisoformat(stored) if stored else None
+    return datetime.fromisoformat(stored) if stored else None
 
 
 def report_quality(flagged: DataFrame) -> Row:
@@ -151,14 +163,22 @@ def report_quality(flagged: DataFrame) -> Row:
     return quality
 
 
+def _require_readable(staged: Mapping[Entity, Staged]) -> None:
+    """Going on would drop every stay of the delivery and still move the last-run time past them."""
+    for entity, feed in staged.items():
+        rejected = feed.lines_in_rejected_files + feed.lines_rejected
+        if not feed.rows_read and (rejected or entity is not STAY):
+            raise ValueError(f"no {entity.name} row could be read; {rejected} lines were rejected")
+
+
 def _record(transaction: Transaction, summary: LoadSummary) -> None:
     run = F.from_json(F.lit(summary.to_json()), LOAD_RUNS.schema).alias("run")
     transaction.append(LOAD_RUNS, transaction.spark.range(1, numPartitions=1).select(run).select("run.*"))
-    transaction.bookmarks[LAST_RUN] = summary.run_time.date().isoformat()
-    transaction.bookmarks[STORED_STAYS] = summary.stored_stays
+    transaction.bookmarks[LAST_RUN] = summary.run_time.isoformat()
     log.info(
-        "read %(rows_read)d stay rows, extracted %(rows_extracted)d, dropped %(rows_dropped)d, "
-        "upserted %(stays_upserted)d stays; %(stored_stays)d are stored",
+        "rejected %(lines_rejected)d stay lines and %(lines_in_rejected_files)d more with their files; "
+        "read %(rows_read)d rows, extracted %(rows_extracted)d, dropped %(rows_dropped)d, "
+        "superseded %(rows_superseded)d, upserted %(stays_upserted)d stays; %(stored_stays)d are stored",
         asdict(summary),
     )
     if summary.total_discrepancies:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import total_or_zero
+from stayledger.operators.quality import unknown_ids
 from stayledger.operators.stacking import stacked
-from stayledger.plans.tables import GUEST_STAY, STAGING
+from stayledger.plans.tables import GUEST_STAY, QUARANTINE, STAGING
 from stayledger.reports import channels, daily, durations, guests, rooms
+from stayledger.runtime.files import Location
 from stayledger.runtime.session import run_together
 from stayledger.schemas import ROOM, TOTAL
-from stayledger.sources.warehouse import Snapshot, Table, Warehouse
+from stayledger.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +54,7 @@ def reload_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
 
 
 def load_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
-    """What follows a main load: the arrivals KPI record and four short reports."""
+    """What follows a main load: the arrivals KPI record, four short reports and the ids that masters lack."""
     stays, room_master = report_inputs(snapshot)
     return {
         daily.ARRIVAL_KPIS.name: daily.with_json_record(daily.ARRIVAL_KPIS.on(stays, room_master, run_date)),
@@ -59,26 +62,28 @@ def load_reports(snapshot: Snapshot, run_date: date) -> dict[str, DataFrame]:
         "room_type_performance_clean": rooms.room_type_brief(stays),
         "stay_duration_summary_clean": durations.duration_brief(stays),
         "high_value_guests_clean": guests.top_guests_brief(stays),
+        "unknown_ids": unknown_ids(snapshot.read(QUARANTINE)),
     }
 
 
 def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], run_date: date, folder: str
 ) -> dict[str, DataFrame]:
-    """Write each report below ``<folder>/<run_date>/<name>`` and return them as written.
+    """Write each report as the plain Parquet folder ``<folder>/<run_date>/<name>``, and return them as written.
 
-    They replace that date's reports of the same names all at once; other dates are untouched.
+    Only when all are written do they take the place of that date's reports of the same names. Those are kept under
+    names that start with ``_replaced``, which readers pass over. Other dates are untouched.
     """
-    with Warehouse(spark, f"{folder}/{run_date}").transaction() as transaction:
-        tables = {name: Table(name, report.schema) for name, report in reports.items()}
-        run_together(spark, *(partial(transaction.replace, tables[name], reports[name]) for name in reports))
-    log.info("wrote %s for %s to %s", ", ".join(reports), run_date, folder)
-    return {name: transaction.read(table) for name, table in tables.items()}
-
-
-def read_report(spark: SparkSession, folder: str, run_date: date, name: str) -> DataFrame:
-    """The current version of a report that :func:`write_reports` wrote."""
-    return Warehouse(spark, f"{folder}/{run_date}").read(name)
+    dated, run = f"{folder}/{run_date}", uuid.uuid4().hex[:12]
+    drafts = {name: f"{dated}/_draft-{run}-{name}" for name in reports}
+    run_together(spark, *(partial(reports[name].write.parquet, draft) for name, draft in drafts.items()))
+    for name, draft in drafts.items():
+        place = Location(spark, f"{dated}/{name}")
+        if place.exists():
+            place.move_to(Location(spark, f"{dated}/_replaced-{run}-{name}"))
+        Location(spark, draft).move_to(place)
+    log.info("wrote %s to %s", ", ".join(reports), dated)
+    return {name: spark.read.schema(report.schema).parquet(f"{dated}/{name}") for name, report in reports.items()}
 
 
 def export_report_pack(warehouse: Warehouse, run_date: date, folder: str) -> DataFrame:

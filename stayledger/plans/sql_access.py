@@ -5,6 +5,8 @@ With ``header_names`` the views spell their columns in the style of the CSV head
 
 from __future__ import annotations
 
+import re
+
 from stayledger.plans.publish import report_inputs
 from stayledger.plans.tables import GUEST_STAY, STAGING
 from stayledger.reports.daily import ARRIVAL_KPIS, IN_HOUSE_KPIS
@@ -29,30 +31,31 @@ def publish_to_catalog(snapshot: Snapshot, database: str, header_names: bool = F
     Spark finds a table function only in the current database, so callers must ``USE`` it first.
     """
     spark = snapshot.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in (database, f"{database}_folders"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
     for name, table in snapshot.tables.items():
         columns = ", ".join(_spelling(column, header_names) for column in table.schema.names)
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} ({columns}) AS {_select(snapshot, table)}")
-    stays, rooms = (f"({_select(snapshot, table)})" for table in (GUEST_STAY, STAGING[ROOM]))
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} ({columns}) AS {_select(snapshot, table, database)}")
+    stays, rooms = (f"({_select(snapshot, table, database)})" for table in (GUEST_STAY, STAGING[ROOM]))
     for kpis in (IN_HOUSE_KPIS, ARRIVAL_KPIS):
         spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{kpis.definition(stays, rooms)}")
 
 
-def _select(snapshot: Snapshot, table: Table) -> str:
-    """A statement that reads ``table`` from its folders. In a keyed table, later folders hide earlier rows."""
-    root = Location(snapshot.spark, snapshot.warehouse.root).absolute
-    scans = [f"parquet.`{root}/{folder['path']}`" for folder in snapshot.folders.get(table.name, [])]
+def _select(snapshot: Snapshot, table: Table, database: str) -> str:
+    """A statement that reads ``table``. A keyed table's folders are declared as tables of ``<database>_folders``."""
+    scans = []
+    for folder in snapshot.folders.get(table.name, []):
+        if table.key:
+            scans.append(f"{database}_folders.{re.sub('[/-]', '_', folder['path'])}")
+            table.buckets(folder["buckets"]).declare(snapshot.spark, scans[-1], snapshot.path_of(folder), table.schema)
+        else:
+            scans.append(f"parquet.`{Location(snapshot.spark, snapshot.path_of(folder)).absolute}`")
     if not scans:
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
-
-    columns, key = ", ".join(table.schema.names), ", ".join(table.key)
-    parts = []
-    for position, scan in enumerate(scans, start=1):
-        later_keys = " UNION ALL ".join(f"SELECT {key} FROM {later}" for later in scans[position:])
-        hidden = f" ANTI JOIN ({later_keys}) USING ({key})" if table.key and later_keys else ""
-        parts.append(f"SELECT {columns} FROM {scan}{hidden}")
-    return " UNION ALL ".join(parts)
+    if table.key and len(scans) > 1:
+        scans[0] += f" ANTI JOIN {scans[1]} USING ({', '.join(table.key)})"
+    return " UNION ALL ".join(f"SELECT {', '.join(table.schema.names)} FROM {scan}" for scan in scans)
 
 
 def _spelling(column: str, header_names: bool) -> str:

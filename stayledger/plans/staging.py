@@ -7,21 +7,22 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.clock import time_literal
 from stayledger.functions.money import total_or_zero
-from stayledger.operators.changes import changed_since
+from stayledger.operators.changes import changed_after
 from stayledger.operators.stacking import stacked
-from stayledger.plans.tables import REJECTED_LINES, STAGING
+from stayledger.plans.tables import LAST_FILE, REJECTED_LINES, STAGING
 from stayledger.runtime.files import Location
-from stayledger.runtime.parquet import Written
 from stayledger.runtime.session import run_together
-from stayledger.schemas import ENTITIES, GUEST, LONG, ROOM, STAY, Entity
+from stayledger.schemas import ENTITIES, GUEST, LOCAL_TIME, LONG, ROOM, STAY, Entity
 from stayledger.sources.csv_files import read_csv_folder
-from stayledger.sources.csv_lines import Binding, rejected_lines, typed_rows
+from stayledger.sources.csv_lines import REJECTED_FILE, STANDARD_DIALECT, Binding, Dialect, parsed_lines
+from stayledger.sources.csv_records import join_spanning_lines
 from stayledger.sources.exports import Exports
 from stayledger.sources.warehouse import Snapshot, Transaction
 
@@ -32,43 +33,60 @@ _FILE_NAMES = {GUEST: "[Gg]uest*.csv*", ROOM: "[Rr]oom*.csv*", STAY: "{[Ss]tay,[
 
 @dataclass(frozen=True)
 class Feed:
-    """The typed rows delivered for one entity, with their ``file_id`` and ``line_no``, and any rejected lines."""
+    """What was delivered for one entity. Given ``last_run``, only the rows changed after it are to be staged."""
 
     entity: Entity
     rows: DataFrame
-    rejected: DataFrame | None = None
+    is_text: bool
+    last_run: datetime | date | None = None
 
     @classmethod
-    def from_lines(cls, entity: Entity, bound: DataFrame) -> Feed:
-        """From bound CSV lines."""
-        return cls(entity, typed_rows(bound, entity), rejected_lines(bound))
+    def from_lines(cls, entity: Entity, bound: DataFrame, date_formats: Sequence[str] = ()) -> Feed:
+        """From bound CSV lines, those to be rejected included."""
+        return cls(entity, parsed_lines(bound, entity, date_formats), is_text=True)
 
     @classmethod
     def from_records(cls, entity: Entity, records: DataFrame) -> Feed:
-        """From a typed export, which counts as one file with ``record_no`` as the line number."""
-        return cls(entity, records.withColumns({"file_id": F.lit(0).cast(LONG), "line_no": F.col("record_no")}))
+        """From a typed export."""
+        return cls(entity, records, is_text=False)
+
+
+class Staged(NamedTuple):
+    """The rows that a feed added to staging, their number, and how much of the feed was readable."""
+
+    rows: DataFrame
+    row_count: int
+    rows_read: int
+    lines_in_rejected_files: int = 0
+    lines_rejected: int = 0
 
 
 def csv_feeds(
-    spark: SparkSession, input_folder: str, binding: Binding, entities: Collection[Entity] = ENTITIES
+    snapshot: Snapshot,
+    input_folder: str,
+    binding: Binding,
+    entities: Collection[Entity] = ENTITIES,
+    dialect: Dialect = STANDARD_DIALECT,
 ) -> list[Feed]:
-    """The CSV files of ``entities`` in ``input_folder``, found as :func:`delivered_lines` describes."""
+    """The :func:`delivered_lines` of ``entities``, as files that come after all those which ``snapshot`` has staged."""
 
     def read(entity: Entity) -> Feed:
-        return Feed.from_lines(entity, delivered_lines(spark, input_folder, entity, binding))
+        bound = delivered_lines(snapshot.spark, input_folder, entity, binding, last_file_id(snapshot, entity))
+        return Feed.from_lines(entity, join_spanning_lines(bound) if dialect.multiline else bound, dialect.date_formats)
 
-    return run_together(spark, *(partial(read, entity) for entity in entities))
+    return run_together(snapshot.spark, *(partial(read, entity) for entity in entities))
 
 
-def delivered_lines(spark: SparkSession, input_folder: str, entity: Entity, binding: Binding) -> DataFrame:
+def delivered_lines(
+    spark: SparkSession, input_folder: str, entity: Entity, binding: Binding, last_id: int = 0
+) -> DataFrame:
     """The bound lines of the files in the subfolder ``guests``, ``rooms`` or ``stays`` of ``input_folder``.
 
     Where that subfolder is absent, the files in ``input_folder`` itself are told apart by how their names begin.
     """
     own_folder = csv_folder(input_folder, entity)
-    if Location(spark, own_folder).exists():
-        return read_csv_folder(spark, own_folder, entity, binding)
-    return read_csv_folder(spark, input_folder, entity, binding, _FILE_NAMES[entity])
+    files = own_folder if Location(spark, own_folder).exists() else f"{input_folder}/{_FILE_NAMES[entity]}"
+    return read_csv_folder(spark, files, entity, binding, last_id)
 
 
 def csv_folder(input_folder: str, entity: Entity) -> str:
@@ -81,30 +99,43 @@ def export_feeds(exports: Exports, stays: DataFrame) -> list[Feed]:
     return [Feed.from_records(entity, stays if entity is STAY else exports.records(entity)) for entity in ENTITIES]
 
 
-def extract(feeds: Sequence[Feed], last_run: date | None) -> list[Feed]:
+def extract(feeds: Sequence[Feed], last_run: datetime | date | None) -> list[Feed]:
     """``feeds`` with only the stays changed after ``last_run``, if it is given. Masters are always taken whole."""
-    return [replace(feed, rows=changed_since(feed.rows, last_run)) if feed.entity is STAY else feed for feed in feeds]
+    return [replace(feed, last_run=last_run) if feed.entity is STAY else feed for feed in feeds]
+
+
+def last_file_id(snapshot: Snapshot, entity: Entity) -> int:
+    """The highest id that a staged file of ``entity`` has had."""
+    return snapshot.bookmarks.get(LAST_FILE[entity], 0)
 
 
-def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool = False) -> Written:
+def as_next_file(transaction: Transaction, entity: Entity, records: DataFrame) -> DataFrame:
+    """A typed export as one more delivered file, with ``record_no`` as the line number and no times of change."""
+    file_id = transaction.bookmarks[LAST_FILE[entity]] = last_file_id(transaction, entity) + 1
+    position = {"file_id": F.lit(file_id).cast(LONG), "line_no": F.col("record_no")}
+    return records.withColumns({**position, "change_time": F.lit(None).cast(LOCAL_TIME)})
+
+
+def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool = False) -> Staged:
     """Write a feed to its staging table with a load stamp. Rejected lines are kept aside and fail nothing."""
-    write = transaction.append if append else transaction.replace
-    targets = ((STAGING[feed.entity], feed.rows), (REJECTED_LINES[feed.entity], feed.rejected))
-    writes = [
-        partial(write, table, rows.withColumn("load_timestamp", time_literal(run_time)))
-        for table, rows in targets
-        if rows is not None
-    ]
-    staged, *rejected = run_together(transaction.spark, *writes)
-    log.info("staged %d rows in %s", staged.row_count, STAGING[feed.entity].name)
-    if rejected and rejected[0].row_count:
-        log.warning("set %d lines aside in %s", rejected[0].row_count, REJECTED_LINES[feed.entity].name)
+    table, set_aside = STAGING[feed.entity], REJECTED_LINES[feed.entity]
+    if not append:
+        transaction.clear(table, set_aside)
+    rows, wanted = feed.rows.withColumn("load_timestamp", time_literal(run_time)), changed_after(feed.last_run)
+    if feed.is_text:
+        staged = _stage_lines(transaction, feed.entity, rows, wanted)
+    else:
+        written = transaction.append(table, as_next_file(transaction, feed.entity, rows).where(wanted))
+        staged = Staged(written.rows, written.row_count, rows.count() if feed.last_run else written.row_count)
+    log.info("staged %d rows in %s", staged.row_count, table.name)
+    if rejected := staged.lines_in_rejected_files + staged.lines_rejected:
+        log.warning("set %d lines aside in %s", rejected, set_aside.name)
     return staged
 
 
 def stage_all(
     transaction: Transaction, feeds: Sequence[Feed], run_time: datetime, append_stays: bool = False
-) -> dict[Entity, Written]:
+) -> dict[Entity, Staged]:
     """Replace the staging tables of ``feeds``, side by side. An incremental run appends its stays instead."""
     writes = (partial(stage, transaction, feed, run_time, append_stays and feed.entity is STAY) for feed in feeds)
     return {feed.entity: written for feed, written in zip(feeds, run_together(transaction.spark, *writes))}
@@ -129,3 +160,18 @@ def staged_files(snapshot: Snapshot) -> DataFrame:
             F.max("last_updated").alias("latest_update"),
         )
     )
+
+
+def _stage_lines(transaction: Transaction, entity: Entity, lines: DataFrame, wanted: Column) -> Staged:
+    """One job parses the lines, stores the wanted and the rejected ones, and counts them all."""
+    tables, reason = (STAGING[entity], REJECTED_LINES[entity]), F.col("reason")
+    rows, row_count, figures = transaction.distribute(
+        tables,
+        lines.withColumn("destination", F.when(reason.isNotNull(), tables[1].name).when(wanted, tables[0].name)),
+        rows_read=F.count_if(reason.isNull()),
+        lines_in_rejected_files=F.count_if(reason == REJECTED_FILE),
+        lines_rejected=F.count_if(reason != REJECTED_FILE),
+        last_id=F.greatest(F.max("file_id"), F.lit(last_file_id(transaction, entity))),
+    )
+    transaction.bookmarks[LAST_FILE[entity]] = figures.pop("last_id")
+    return Staged(rows, row_count, **figures)

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from stayledger.operators.quality import CHECK_RESULT
 from stayledger.schemas import (
+    CHANGE_TIME,
     DATE,
     ENRICHED_STAY,
     ENTITIES,
@@ -16,17 +17,17 @@ from stayledger.schemas import (
     ROOM,
     STAY,
     STAY_CHANGE,
+    STAY_VERSION,
     TEXT,
     struct,
 )
 from stayledger.sources.warehouse import Table
 
-_STAGING_NAMES = {GUEST: "stg_guest_master", ROOM: "stg_room_master", STAY: "stg_checkin_checkout"}
-
 # Rows as delivered, typed but not cleaned.
 STAGING = {
-    entity: Table(name, struct(FILE_POSITION, entity.schema, load_timestamp=LOCAL_TIME))
-    for entity, name in _STAGING_NAMES.items()
+    GUEST: Table("stg_guest_master", struct(FILE_POSITION, GUEST.schema, load_timestamp=LOCAL_TIME)),
+    ROOM: Table("stg_room_master", struct(FILE_POSITION, ROOM.schema, load_timestamp=LOCAL_TIME)),
+    STAY: Table("stg_checkin_checkout", struct(FILE_POSITION, STAY.schema, CHANGE_TIME, load_timestamp=LOCAL_TIME)),
 }
 
 # CSV lines that gave no staged row.
@@ -37,28 +38,34 @@ REJECTED_LINES = {
     for entity in ENTITIES
 }
 
-# The final table: one enriched row per stay.
+# Staged stay rows that a load dropped, until a replay releases them, and what became of the released ones.
+QUARANTINE = Table("quarantined_stays", struct(STAGING[STAY].schema, reasons=TEXT))
+RELEASES = Table("released_stays", struct(FILE_POSITION, stay_id=LONG, released_on=DATE, outcome=TEXT))
+
+# The final table: one enriched row per stay, and the line that it came from.
 GUEST_STAY = Table(
     "guest_stay",
-    struct(ENRICHED_STAY, etl_load_timestamp=LOCAL_TIME, last_day=DATE),
+    struct(ENRICHED_STAY, struct(etl_load_timestamp=LOCAL_TIME, last_day=DATE), STAY_VERSION),
     key=("stay_id",),
     sorted_by=("last_day",),
 )
 
-# One entry per new stay and per change of status or total.
-AUDIT_LOG = Table(
-    "guest_stay_audit", struct(struct(audit_id=LONG, stay_id=LONG, changed_at=LOCAL_TIME, changed_by=TEXT), STAY_CHANGE)
-)
+# One entry per new stay and per change of status or total. Entries for streamed exports name their night.
+AUDIT_ENTRY = struct(struct(audit_id=LONG, stay_id=LONG, changed_at=LOCAL_TIME, changed_by=TEXT), STAY_CHANGE)
+AUDIT_LOG = Table("guest_stay_audit", struct(AUDIT_ENTRY, export_date=DATE), bucketed_by=("stay_id",))
 
 # One row per successful run of the main load.
 LOAD_RUNS = Table(
     "load_runs",
     struct(
         run_time=LOCAL_TIME,
-        last_run=DATE,
+        last_run=LOCAL_TIME,
+        lines_in_rejected_files=LONG,
+        lines_rejected=LONG,
         rows_read=LONG,
         rows_extracted=LONG,
         rows_dropped=LONG,
+        rows_superseded=LONG,
         stays_upserted=LONG,
         audit_inserts=LONG,
         audit_updates=LONG,
@@ -68,9 +75,11 @@ LOAD_RUNS = Table(
     ),
 )
 
-ALL_TABLES = (*STAGING.values(), *REJECTED_LINES.values(), GUEST_STAY, AUDIT_LOG, LOAD_RUNS)
+ALL_TABLES = (*STAGING.values(), *REJECTED_LINES.values(), QUARANTINE, GUEST_STAY, AUDIT_LOG, LOAD_RUNS)
 
 # Bookmarks, committed together with the tables.
 LAST_RUN = "last_run"
 LAST_EXPORT = "last_export"
+LAST_MASTER_EXPORT = "last_master_export"
+LAST_FILE = {entity: f"last_file_id:{entity.name}" for entity in ENTITIES}
 STORED_STAYS = "stored_stays"

@@ -14,13 +14,13 @@ from stayledger.operators.stacking import stacked
 from stayledger.plans import reload
 from stayledger.plans.audit_log import append_entries, backfill
 from stayledger.plans.staging import Feed, export_feeds
-from stayledger.plans.tables import AUDIT_LOG
+from stayledger.plans.tables import AUDIT_ENTRY
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_TIME, empty_warehouse
 from stayledger.schemas import GUEST, RECORD_POSITION, ROOM, STAY, STAY_CHANGE, struct
 from stayledger.sources.exports import EXPORT_NAMES, Exports
 from stayledger.sources.warehouse import Table
 
-RECORD_AUDIT_LOG = Table("stay_record_audit", struct(AUDIT_LOG.schema, RECORD_POSITION))
+RECORD_AUDIT_LOG = Table("stay_record_audit", struct(AUDIT_ENTRY, RECORD_POSITION))
 
 # What audit_backfill returns, less the generated id and user.
 BACKFILLED_ENTRIES_SQL = """
@@ -45,7 +45,7 @@ def audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction() as transaction:
         backfill(transaction, current_stays(clean(exports.stays, exports.guests, exports.rooms)), RUN_TIME)
     with warehouse.transaction() as transaction:
-        return backfill(transaction, current_stays(exports.stays), RUN_TIME).rows
+        return backfill(transaction, current_stays(exports.stays), RUN_TIME).rows.select(*AUDIT_ENTRY.names)
 
 
 def audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

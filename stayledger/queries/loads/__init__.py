@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.enrich import final_rows
-from stayledger.plans import reload
+from stayledger.plans import reload, replay
 from stayledger.plans.catch_up import catch_up
-from stayledger.plans.load import PLAIN_LOAD, UPSERTED, LoadOptions, last_run_date, run_load
+from stayledger.plans.load import PLAIN_LOAD, UPSERTED, LoadOptions, last_run_time, run_load
+from stayledger.plans.masters import refresh_stays
 from stayledger.plans.publish import export_report_pack
 from stayledger.plans.staging import Feed, export_feeds, stage
-from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS
+from stayledger.plans.tables import AUDIT_ENTRY, AUDIT_LOG, GUEST_STAY, LOAD_RUNS
 from stayledger.queries.defaults import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, empty_warehouse
 from stayledger.runtime.scratch import scratch_folder
 from stayledger.schemas import DATE, ROOM, STAY
@@ -61,7 +62,7 @@ def nightly_loads_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of loading each nightly export in turn, after a full load."""
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     run_load(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
-    catch_up(warehouse, exports.updates)
+    catch_up(warehouse, exports.updates, skip_covered=False)
     return (
         warehouse.read(LOAD_RUNS)
         .where(F.col("last_run").isNotNull())
@@ -94,16 +95,37 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_load(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
     version, stopping = warehouse.latest_version(), LoadOptions(on_step=stop_after_upsert)
     with suppress(InterruptedError):
-        run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_date(warehouse.snapshot()), stopping)
+        run_load(warehouse, nightly, NEXT_RUN_TIME, last_run_time(warehouse.snapshot()), stopping)
     if warehouse.latest_version() != version:
         raise RuntimeError("the stopped load changed what readers see")
 
     reopened = Warehouse(spark, warehouse.root)
-    restarted = run_load(reopened, nightly, NEXT_RUN_TIME, last_run_date(reopened.snapshot()))
+    restarted = run_load(reopened, nightly, NEXT_RUN_TIME, last_run_time(reopened.snapshot()))
     repeated = run_load(reopened, nightly, NEXT_RUN_TIME, restarted.last_run)
     if repeated.audit_inserts or repeated.audit_updates:
         raise RuntimeError("the repeated load wrote audit entries")
-    return warehouse.read(AUDIT_LOG)
+    return warehouse.read(AUDIT_LOG).select(*AUDIT_ENTRY.names)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row that a full load quarantines, as the nightly master exports bring missing ids."""
+    exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
+    run_load(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
+    replay.replay_exports(warehouse, exports.master_updates)
+    return replay.quarantine_outcomes(warehouse.snapshot()).select(
+        F.col("line_no").alias("record_no"), "stay_id", "released_on", "outcome", "stored_status", "stored_total_amount"
+    )
+
+
+def master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table of a bulk reload after the nightly master exports have changed its guest and room details."""
+    exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
+    reload.merge_feeds(warehouse, export_feeds(exports, exports.stays), RUN_TIME)
+    refresh_stays(warehouse, exports.master_updates, NEXT_RUN_TIME)
+    guest = ("guest_id", "guest_full_name", "gender", "email", "city", "country")
+    room = ("room_id", "room_type", "bed_type", "floor_number", "amenities")
+    own = ("total_amount", "status", "last_updated", "etl_load_timestamp")
+    return warehouse.read(GUEST_STAY).select("stay_id", *guest, *room, *own)
 
 
 def report_pack_export(
@@ -121,5 +143,5 @@ def _loaded_twice(spark: SparkSession, data_dir: str, options: LoadOptions) -> D
     """The first run finds no last-run date and is therefore a full load; the second is incremental."""
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     for stays, run_time in ((exports.stays, RUN_TIME), (exports.updates, NEXT_RUN_TIME)):
-        run_load(warehouse, export_feeds(exports, stays), run_time, last_run_date(warehouse.snapshot()), options)
+        run_load(warehouse, export_feeds(exports, stays), run_time, last_run_time(warehouse.snapshot()), options)
     return warehouse.read(GUEST_STAY).select(*_STORED_COLUMNS)

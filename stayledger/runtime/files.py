@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Options for a stream of landing files. By default Spark ignores a file that is a week older than the newest.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+MAX_FILE_AGE_SETTING = "spark.stayledger.maxFileAge"
+
+
+def watch_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of landing files.
+
+    Spark ignores a file that is much older than the newest, and keeps the names of all younger ones in memory. No
+    file is too old unless ``spark.stayledger.maxFileAge`` says so, as in ``30d``.
+    """
+    return {"recursiveFileLookup": "true", "maxFileAge": spark.conf.get(MAX_FILE_AGE_SETTING, "36500d")}
 
 
 class Location:
@@ -57,23 +66,31 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        """Create this file so that readers see all of it or nothing. Raises ``FileExistsError`` if it exists.
+
+        Of two simultaneous writers one fails: on a mounted disk the draft is linked, and HDFS refuses to rename onto
+        a file. An object store whose rename only copies gives no such guarantee.
+        """
         draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
         draft.write_bytes(text.encode())
-        draft.move_to(self)
+        if not self.absolute.startswith("file:"):
+            draft.move_to(self)
+            return
+        try:
+            os.link(draft.absolute.removeprefix("file:"), self.absolute.removeprefix("file:"))
+        finally:
+            self._fs.delete(draft._path, False)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Nothing is ever replaced."""
-        if target.exists():
-            raise FileExistsError(str(target))
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target)) if target.exists() else OSError(f"could not move {self} to {target}")
 
 
 class TemporaryFolder(Location):
     """A folder with a random name, made on construction and removed when the application ends at the latest.
 
-    These are the only paths that the library ever removes.
+    Apart from its own draft files, these are the only paths that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Nearly all values of these columns differ. Parquet would build a dictionary for each, only to throw it away.
 _MOSTLY_DISTINCT = (
@@ -40,12 +42,23 @@ def write_folder(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_counted(rows: DataFrame, folder: str, **figures: Column) -> Written:
-    """:func:`write_folder`, counting the rows and computing the aggregates ``figures`` on the way.
+    """:func:`write_folder`, counting the rows and computing the aggregates ``figures`` on the way."""
+    return counted(rows, lambda observed: write_folder(observed, folder), **figures)
+
+
+def counted(rows: DataFrame, write: Callable[[DataFrame], DataFrame], **figures: Column) -> Written:
+    """What ``write(rows)`` returns, with the number of ``rows`` and the aggregates ``figures`` over them.
 
     The figures are taken in the writing stage, whose tasks Spark counts once however often they are retried.
     """
     observation = Observation()
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    stored = write_folder(rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates), folder)
+    stored = write(rows.observe(observation, F.count(F.lit(1)).alias("row_count"), *aggregates))
     seen = observation.get
     return Written(stored, seen.pop("row_count"), seen)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -126,6 +126,10 @@ ENTITIES = (GUEST, ROOM, STAY)
 RECORD_POSITION = struct(record_no=LONG)
 FILE_POSITION = struct(file_id=LONG, line_no=LONG)
 
+# What ranks the states of a stay that share a date: the time of the change, if a file gave one, and the position.
+CHANGE_TIME = struct(change_time=LOCAL_TIME)
+STAY_VERSION = struct(CHANGE_TIME, FILE_POSITION)
+
 # A stay with its guest, its room and its length.
 ENRICHED_STAY = struct(
     stay_id=LONG,

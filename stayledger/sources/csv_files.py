@@ -1,8 +1,8 @@
 """A folder of CSV files as numbered lines, each with the layout of its own file.
 
-The digits in a file's name are its ``file_id``, and higher means later: ``stays_2026-05-28.csv`` is 20260528, a
-name without digits is 0. A very large file may come as a subfolder named like ``file_id=7`` that holds its
-consecutive parts in name order; only the first part has a header.
+Each file has a ``file_id`` of its own, and higher means later. Files are numbered in the order of their whole names,
+in which runs of digits compare as numbers; equal names are ordered by their folders. A very large file may come as a
+subfolder named like ``file_id=7``, which states its id and holds its consecutive parts; only the first has a header.
 
 Files are split across tasks like any text input. A first scan counts the lines of each block and picks up the
 headers; joining that small index back numbers the lines without sorting or shuffling them.
@@ -13,46 +13,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.text import digits
-from stayledger.runtime.files import WATCH_OPTIONS
-from stayledger.runtime.scratch import write_scratch
+from stayledger.runtime.files import watch_options
+from stayledger.runtime.parquet import no_rows
+from stayledger.runtime.scratch import materialize
 from stayledger.schemas import LONG, Entity
 from stayledger.sources.csv_lines import Binding, with_layout
 
-# An index row takes about 300 bytes and stands for up to 128 MB of text. A larger index is joined by a shuffle.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_SCHEMA = "value string"
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_MAX_ID_DIGITS = 18
 _BLOCK = ["path", "block_start"]
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, entity: Entity, binding: Binding = Binding.BY_NAME, names: str | None = None
+    spark: SparkSession, folder: str, entity: Entity, binding: Binding = Binding.BY_NAME, last_id: int = 0
 ) -> DataFrame:
     """The bound lines (see :mod:`~stayledger.sources.csv_lines`) of the files in and below ``folder``.
 
-    Given the glob pattern ``names``, only the files and subfolders that match it are read.
+    ``folder`` may be a glob pattern. Files that state no id get ids above ``last_id`` and above all stated ones.
     """
-    # Unless this is set, block sizes follow the number of live executors and could differ between the two scans.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(f"{folder}/{names}" if names else folder)
-    return number_lines(_with_block(text), entity, binding)
+    text = _with_block(_steady_reader(spark).read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(folder))
+    # The union hands the scan over to the caller's session.
+    return number_lines(no_rows(spark, text.schema).union(text), entity, binding, last_id)
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that land in ``folder``. Pass each increment to :func:`number_lines`."""
-    return _with_block(spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(folder))
+    options = _TEXT_OPTIONS | watch_options(spark)
+    return _with_block(spark.readStream.schema(_TEXT_SCHEMA).options(**options).text(folder))
 
 
-def number_lines(text: DataFrame, entity: Entity, binding: Binding) -> DataFrame:
-    """Turn the scanned text of whole files into bound lines."""
+def number_lines(text: DataFrame, entity: Entity, binding: Binding, last_id: int) -> DataFrame:
+    """Turn the scanned text of whole files into bound lines. Spark broadcasts the index if its size allows."""
     scanned = text.withColumn("serial", F.monotonically_increasing_id())
-    blocks = write_scratch(with_layout(_block_index(scanned, entity), entity, binding))
-    index = F.broadcast(blocks.rows) if blocks.row_count <= MAX_BROADCAST_BLOCKS else blocks.rows
+    index = materialize(with_layout(_block_index(scanned, entity, last_id), entity, binding))
     in_block = F.col("serial") - F.col("first_serial")
     line_no = F.when(in_block.between(0, F.col("lines") - 1), F.col("lines_before") + in_block + 1).otherwise(
         F.raise_error(F.concat(F.lit("file or split size changed while reading "), "path"))
@@ -60,6 +54,16 @@ def number_lines(text: DataFrame, entity: Entity, binding: Binding) -> DataFrame
     return scanned.join(index, _BLOCK, "left").select("file_id", line_no.alias("line_no"), "line_text", "layout")
 
 
+def _steady_reader(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose scans split files alike, however many executors are alive at the time."""
+    reader = spark.newSession()
+    inherited, wanted = reader.conf.getAll, {_MIN_SPLITS_SETTING: spark.sparkContext.defaultParallelism}
+    for name, value in (wanted | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            reader.conf.set(name, value)
+    return reader
+
+
 def _with_block(text: DataFrame) -> DataFrame:
     """Each line without its line end, LF or CR LF, and the block of the file that it was read from."""
     line = F.col("value")
@@ -67,7 +71,7 @@ def _with_block(text: DataFrame) -> DataFrame:
     return text.select(line_text, "_metadata.file_path", "_metadata.file_block_start").toDF("line_text", *_BLOCK)
 
 
-def _block_index(scanned: DataFrame, entity: Entity) -> DataFrame:
+def _block_index(scanned: DataFrame, entity: Entity, last_id: int) -> DataFrame:
     """Per block: its file's id and header, its first serial number, its lines and the file's lines before it."""
     # A usable header names the id column. Carrying only such lines keeps this a light hash aggregation.
     could_be_header = (F.col("block_start") == 0) & F.col("line_text").contains(entity.headers[0])
@@ -87,14 +91,24 @@ def _block_index(scanned: DataFrame, entity: Entity) -> DataFrame:
         *_BLOCK,
         "first_serial",
         "lines",
-        _file_id(F.col("file")).alias("file_id"),
+        _file_id(F.col("file"), last_id).alias("file_id"),
         (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
         F.first("opening").over(in_file).alias("header"),
     )
 
 
-def _file_id(file: Column) -> Column:
-    name = F.url_decode(F.substring_index(file, "/", -1))
+def _file_id(file: Column, last_id: int) -> Column:
+    """The stated id, or the next free one in name order. This window has one row per block of text."""
+    path = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
     stated = F.regexp_extract(name, "^file_id=(.*)", 1).try_cast(LONG)
-    last_digits = F.right(digits(F.substring_index(name, ".csv", 1)), F.lit(_MAX_ID_DIGITS))
-    return F.coalesce(stated, F.concat(F.lit("0"), last_digits).cast(LONG))
+    by_name = Window.orderBy(stated.isNotNull(), _natural(name), _natural(path), file)
+    all_files = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    taken = F.greatest(F.max(stated).over(all_files), F.lit(last_id))
+    return F.coalesce(stated, taken + F.dense_rank().over(by_name))
+
+
+def _natural(name: Column) -> Column:
+    """A sort key in which runs of digits, however long, compare as numbers."""
+    runs = F.regexp_extract_all(name, F.lit(r"(?:0(?=[0-9]))*+([0-9]+|[^0-9])"), 1)
+    return F.transform(runs, lambda run: F.struct(F.when(run.rlike("[0-9]"), F.length(run)), run))

@@ -6,16 +6,21 @@ their file, which says how many fields a line must have and where each standard
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.csv_cells import is_null_marker, split_fields, typed, unquoted
+from stayledger.functions.csv_cells import is_null_marker, spelt_time, split_fields, typed, unquoted
 from stayledger.functions.money import or_zero
 from stayledger.operators.joins import lookup
 from stayledger.runtime.scratch import measured
-from stayledger.schemas import Entity
+from stayledger.schemas import STAY, Entity
+
+# The reason given for the lines of a file without a usable header.
+REJECTED_FILE = "rejected_file"
 
 
 class Binding(Enum):
@@ -25,6 +30,22 @@ class Binding(Enum):
     BY_POSITION = "position"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender's files depart from the standard.
+
+    ``date_formats`` are further spellings of dates and times, as Spark patterns like ``dd-MMM-yyyy HH:mm``. If one of
+    them fits a stay's ``LastUpdated``, it also gives the time of the change. With ``multiline``, quoted fields may
+    span lines.
+    """
+
+    date_formats: tuple[str, ...] = ()
+    multiline: bool = False
+
+
+STANDARD_DIALECT = Dialect()
+
+
 def with_layout(files: DataFrame, entity: Entity, binding: Binding) -> DataFrame:
     """Replace ``header``, the text of a file's line 1, by ``layout``: null if the file must be rejected."""
     if binding is Binding.BY_POSITION:
@@ -42,10 +63,16 @@ def bind(lines: DataFrame, entity: Entity) -> DataFrame:
     return lookup(lines, measured(with_layout(headers, entity, Binding.BY_NAME)), ["file_id"])
 
 
-def typed_rows(bound: DataFrame, entity: Entity) -> DataFrame:
-    """One row per accepted line: its file, its number and its typed cells. Bad cells are null."""
-    values = (typed(F.col(field.name), field).alias(field.name) for field in entity.fields)
-    return _cells(bound, entity).select("file_id", "line_no", *values)
+def parsed_lines(bound: DataFrame, entity: Entity, date_formats: Sequence[str] = ()) -> DataFrame:
+    """One row per line after the header, each split once: its file, its number and its typed cells.
+
+    Bad cells are null. A rejected line has no cells, but its ``line_text`` and the ``reason``.
+    """
+    values = [typed(F.col(field.name), field, date_formats).alias(field.name) for field in entity.fields]
+    if entity is STAY:
+        values.append(spelt_time(F.col(entity.recency), date_formats).alias("change_time"))
+    set_aside = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return _cells(bound, entity).select("file_id", "line_no", *values, set_aside, "reason")
 
 
 def rejected_lines(bound: DataFrame) -> DataFrame:
@@ -83,7 +110,8 @@ def cell_report(bound: DataFrame, entity: Entity) -> DataFrame:
                 (cells - markers - F.count(typed(cell, field))).alias("bad_cells"),
             )
         )
-    return _cells(bound, entity).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    accepted = _cells(bound, entity).where(F.col("reason").isNull())
+    return accepted.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _standard_layout(entity: Entity) -> Column:
@@ -96,7 +124,7 @@ def _judged(bound: DataFrame) -> DataFrame:
     # Through a generator, or the optimizer would copy the split into every filter on it.
     fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
     reason = (
-        F.when(F.col("layout").isNull(), "rejected_file")
+        F.when(F.col("layout").isNull(), REJECTED_FILE)
         .when(F.col("fields").isNull(), "malformed")
         .when(F.array_size("fields") != F.col("layout.width"), "field_count")
     )
@@ -104,8 +132,7 @@ def _judged(bound: DataFrame) -> DataFrame:
 
 
 def _cells(bound: DataFrame, entity: Entity) -> DataFrame:
-    """The unquoted text of each standard column of the accepted lines."""
-    fields, places = F.col("fields"), F.col("layout.places")
-    picked = (fields[places[index]].alias(name) for index, name in enumerate(entity.columns))
-    accepted = _judged(bound).where(F.col("reason").isNull()).select("file_id", "line_no", *picked)
-    return accepted.withColumns({name: unquoted(F.col(name)) for name in entity.columns})
+    """The judged lines with the unquoted text of each standard column, null if they are rejected."""
+    fields, places = F.when(F.col("reason").isNull(), F.col("fields")), F.col("layout.places")
+    picked = _judged(bound).withColumns({name: fields[places[index]] for index, name in enumerate(entity.columns)})
+    return picked.withColumns({name: unquoted(F.col(name)) for name in entity.columns})

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from stayledger.schemas import DATE, FILE_POSITION, GUEST, RECORD_POSITION, ROOM, STAY, TEXT, Entity, struct
 
 EXPORT_NAMES = {GUEST: "guest_master", ROOM: "room_master", STAY: "stay_records"}
+MASTER_UPDATE_NAMES = {GUEST: "guest_updates", ROOM: "room_updates"}
 CSV_LINE_NAMES = {GUEST: "guest_csv", ROOM: "room_csv", STAY: "stay_csv"}
 
 STAY_RECORD = struct(STAY.schema, RECORD_POSITION)
@@ -17,6 +18,11 @@ STAY_UPDATE = struct(STAY_RECORD, export_date=DATE)
 CSV_LINE = struct(FILE_POSITION, line_text=TEXT)
 
 
+def update_schema(entity: Entity) -> StructType:
+    """The columns of a nightly export of ``entity``."""
+    return struct(entity.schema, RECORD_POSITION, export_date=DATE)
+
+
 @dataclass(frozen=True)
 class Exports:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``. Rows are raw."""
@@ -44,6 +50,11 @@ class Exports:
         """The nightly exports that followed the full one, told apart by ``export_date``."""
         return self._read("stay_updates", STAY_UPDATE)
 
+    @property
+    def master_updates(self) -> dict[Entity, DataFrame]:
+        """The nightly exports of the guest and room masters: new and changed records, with their ``export_date``."""
+        return {entity: self._read(name, update_schema(entity)) for entity, name in MASTER_UPDATE_NAMES.items()}
+
     def records(self, entity: Entity) -> DataFrame:
         """The typed table of ``entity``, with each row's ``record_no``."""
         return self._read(EXPORT_NAMES[entity], struct(entity.schema, RECORD_POSITION))

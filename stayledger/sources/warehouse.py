@@ -4,15 +4,15 @@ A run writes new folders and never touches old ones. It then publishes one small
 of every table. Readers follow the newest such file, so a run that stops halfway leaves no visible trace, and any
 earlier version can still be read. One run writes to a warehouse at a time.
 
-An upsert writes only its own rows. They hide the older rows of their keys when the table is read, until enough
-of them have piled up to be worth folding in.
+A table with a key is a *base* folder and at most one folder of *changes*, whose rows replace those of the base. Both
+are bucketed by the key, so neither reading the table nor looking up a batch in it shuffles the stored rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -22,36 +22,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.operators.dedup import latest
-from stayledger.operators.joins import narrowed
+from stayledger.runtime.buckets import Buckets
 from stayledger.runtime.files import Location
-from stayledger.runtime.parquet import Written, write_counted
+from stayledger.runtime.parquet import WRITE_OPTIONS, Written, counted, no_rows
+from stayledger.runtime.sizes import fits_broadcast, shuffle_partitions
 
-# Folders are rewritten as one when more than this many have piled up. Without a key, only small ones count.
+# Small appended folders are rewritten as one when more than this many have piled up.
 MAX_FOLDERS = 16
 SMALL_FOLDER_ROWS = 1_000_000
 
+_LAYOUT = ("key", "sorted_by", "bucketed_by")
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. One with a ``key`` has one row per key, never null, and takes upserts.
 
-    Each of its files is ordered by ``sorted_by``, so that filters on those columns skip most of it.
+    It is bucketed by its key, or else by ``bucketed_by`` if that is given. The files of a bucketed table are ordered
+    by ``sorted_by``, so that filters on those columns skip most of each.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
+
+    def buckets(self, number: int) -> Buckets | None:
+        """The layout of a folder of this table that has so many buckets; None if the table is not bucketed."""
+        return Buckets(number, columns) if (columns := self.key or self.bucketed_by) else None
 
     def describe(self) -> dict[str, Any]:
         """The definition as a version file holds it."""
-        return {"schema": self.schema.jsonValue(), "key": self.key, "sorted_by": self.sorted_by}
+        return {"schema": self.schema.jsonValue(), **{part: getattr(self, part) for part in _LAYOUT}}
 
     @classmethod
     def described(cls, name: str, stored: dict[str, Any]) -> Table:
         """The table that :meth:`describe` gave ``stored`` for."""
-        return cls(name, StructType.fromJson(stored["schema"]), tuple(stored["key"]), tuple(stored["sorted_by"]))
+        return cls(name, StructType.fromJson(stored["schema"]), *(tuple(stored[part]) for part in _LAYOUT))
 
 
 class Folder(TypedDict):
@@ -59,6 +67,7 @@ class Folder(TypedDict):
 
     path: str
     rows: int
+    buckets: int
 
 
 class Warehouse:
@@ -100,7 +109,8 @@ class Warehouse:
         files = (name for name in self._location("_versions").names() if name.endswith(".json"))
         versions = [int(name.removesuffix(".json")) for name in files]
         old, kept = versions[:-keep_versions], map(self.snapshot, versions[-keep_versions:])
-        used = {folder["path"] for state in kept for folders in state.folders.values() for folder in folders}
+        paths = (folder["path"] for state in kept for folders in state.folders.values() for folder in folders)
+        used = {path.partition("/destination=")[0] for path in paths}
         tables = sorted(self.snapshot().tables.keys() & self._location("").names())
         stored = (f"{table}/{name}" for table in tables for name in self._location(table).names())
         unused = (self._location(path) for path in stored if path not in used)
@@ -125,6 +135,7 @@ class Snapshot:
         self.bookmarks: dict[str, Any] = state.get("bookmarks", {})
         self.folders: dict[str, list[Folder]] = state.get("folders", {})
         self.tables = {name: Table.described(name, stored) for name, stored in state.get("tables", {}).items()}
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: Table | str) -> DataFrame:
         """The table's rows. A table given by its definition is empty if it was never written."""
@@ -133,34 +144,43 @@ class Snapshot:
         return self._combine(table, self.folders.get(table.name, []))
 
     def read_for(self, table: Table, batch: DataFrame) -> DataFrame:
-        """What ``batch`` must be joined with to find its stored rows. A small batch shuffles only those."""
-        return self._newest(table, self.folders.get(table.name, []), batch)
+        """What ``batch`` must be joined with to find its stored rows. Its keys go to the buckets, not the reverse."""
+        stored, keys = self.read(table), batch.select(*table.key)
+        if not self.folders.get(table.name) or fits_broadcast(stored):
+            return stored
+        send = F.broadcast if fits_broadcast(keys) else table.buckets(self._bucket_number(table)).deal
+        return stored.join(send(keys.distinct()), list(table.key), "left_semi").select(*stored.columns)
+
+    def parts(self, table: Table) -> list[DataFrame]:
+        """Each folder of a bucketed table by itself. Joined one by one, unlike their union, they keep their buckets."""
+        return [self._open(table, folder) for folder in self.folders.get(table.name, [])]
 
     def rows_written(self, table: Table) -> int:
         """The rows in the table's folders, known without reading them. In a keyed table, replaced rows count too."""
         return sum(folder["rows"] for folder in self.folders.get(table.name, []))
 
-    def _combine(self, table: Table, folders: list[Folder]) -> DataFrame:
-        """The rows of the first folder are only filtered, so a reader's own filters still reach its scan."""
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders)
-        replaced = self._scan(table, folders[1:]).select(*table.key)
-        untouched = self._scan(table, folders[:1]).join(replaced, list(table.key), "left_anti")
-        return self._newest(table, folders[1:]).unionByName(untouched)
-
-    def _newest(self, table: Table, folders: list[Folder], batch: DataFrame | None = None) -> DataFrame:
-        numbered = [self._scan(table, [folder]).withColumn("_write", F.lit(n)) for n, folder in enumerate(folders)]
-        rows = reduce(DataFrame.unionByName, numbered) if folders else self._scan(table, [])
-        if batch is not None:
-            rows = narrowed(rows, batch, table.key)
-        return (latest(rows, table.key, ["_write"]) if len(folders) > 1 else rows).drop("_write")
-
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+    def path_of(self, folder: Folder) -> str:
+        """Where one of the ``folders`` lies."""
+        return f"{self.warehouse.root}/{folder['path']}"
+
+    def _bucket_number(self, table: Table) -> int:
+        folders = self.folders.get(table.name)
+        return folders[0]["buckets"] if folders else shuffle_partitions(self.spark)
+
+    def _combine(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
+            return newer.unionByName(older.join(newer.select(*table.key), list(table.key), "left_anti"))
+
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        paths = (f"{self.warehouse.root}/{folder['path']}" for folder in folders)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+            return no_rows(self.spark, table.schema)
+        if table.key:
+            return reduce(overlay, (self._open(table, folder) for folder in folders))
+        return self.spark.read.schema(table.schema).parquet(*map(self.path_of, folders))
+
+    def _open(self, table: Table, folder: Folder) -> DataFrame:
+        if (path := self.path_of(folder)) not in self._opened:
+            self._opened[path] = table.buckets(folder["buckets"]).read(self.spark, path, table.schema)
+        return self._opened[path]
 
 
 class Transaction(Snapshot):
@@ -177,9 +197,14 @@ class Transaction(Snapshot):
                 raise ValueError(f"table {table.name} is stored with other columns or another key")
             self.folders.setdefault(table.name, [])
 
+    def clear(self, *tables: Table) -> None:
+        """Make ``tables`` exist without rows."""
+        for table in tables:
+            self.tables[table.name], self.folders[table.name] = table, []
+
     def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
         """Make ``rows`` the table's only content."""
-        self.tables[table.name], self.folders[table.name] = table, []
+        self.clear(table)
         return self._add(table, rows, figures)
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
@@ -194,12 +219,34 @@ class Transaction(Snapshot):
             raise ValueError(f"table {table.name} has no key; append to it")
         return self._add(table, rows, figures)
 
-    def compact(self, table: Table, start: int = 0) -> None:
-        """Rewrite the table's folders from number ``start`` on as one. Its content stays the same."""
-        folders = self.folders.get(table.name, [])
-        if len(folders) - start > 1:
-            folder, _ = self._write(table, self._combine(table, folders[start:]), {})
-            folders[start:] = [folder]
+    def distribute(self, tables: Sequence[Table], rows: DataFrame, **figures: Column) -> Written:
+        """In one job, append each row to that one of the unbucketed ``tables`` which its ``destination`` names.
+
+        Rows without a destination count only in ``figures``. Returns what the first table got.
+        """
+        path, destination = self._new_path(tables[0]), F.col("destination")
+
+        def write(observed: DataFrame) -> DataFrame:
+            writer = observed.where(destination.isNotNull()).write.options(**WRITE_OPTIONS)
+            writer.partitionBy("destination").parquet(f"{self.warehouse.root}/{path}")
+            return observed
+
+        self.create(*tables)
+        sizes = {table.name: F.count_if(destination == table.name) for table in tables}
+        seen = counted(rows, write, **sizes, **figures).figures
+        folders = [Folder(path=f"{path}/destination={name}", rows=seen.pop(name), buckets=0) for name in sizes]
+        for table, folder in zip(tables, folders):
+            self._attach(table, folder)
+        first = folders[0]
+        return Written(self._combine(tables[0], [first] if first["rows"] else []), first["rows"], seen)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder, with as many buckets as the session has shuffle partitions."""
+        resized = table.buckets(shuffle_partitions(self.spark)) != table.buckets(self._bucket_number(table))
+        if resized:
+            self.replace(table, self.read(table))
+        elif len(self.folders.get(table.name, [])) > 1:
+            self._rewrite(table, 0)
 
     def commit(self) -> None:
         """Publish the next version. Raises ``FileExistsError`` if another run has done so meanwhile."""
@@ -209,27 +256,44 @@ class Transaction(Snapshot):
 
     def _add(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> Written:
         self.create(table)
-        folder, written = self._write(table, rows, figures)
-        if written.row_count:
-            self.folders[table.name].append(folder)
-            self._compact_if_due(table)
+        conformed = rows.select(*table.schema.names).to(table.schema)
+        folder, written = self._write(table, conformed, figures, is_dealt=False)
+        self._attach(table, folder)
         return written
 
-    def _compact_if_due(self, table: Table) -> None:
+    def _attach(self, table: Table, folder: Folder) -> None:
+        if not folder["rows"]:
+            return
+        self.folders[table.name].append(folder)
         sizes = [folder["rows"] for folder in self.folders[table.name]]
-        if not table.key:
-            first_small = max((n + 1 for n, size in enumerate(sizes) if size > SMALL_FOLDER_ROWS), default=0)
-            if len(sizes) - first_small > MAX_FOLDERS:
-                self.compact(table, first_small)
-        elif len(sizes) > MAX_FOLDERS:
-            # Leading folders that are larger than all later ones together are spared.
-            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-            self.compact(table, next(outgrown, len(sizes) - 2))
-
-    def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[Folder, Written]:
-        path = f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        conformed = rows.select(*table.schema.names).to(table.schema)
-        if table.sorted_by:
-            conformed = conformed.sortWithinPartitions(*table.sorted_by)
-        written = write_counted(conformed, f"{self.warehouse.root}/{path}", **figures)
-        return Folder(path=path, rows=written.row_count), written
+        first_small = max((n + 1 for n, size in enumerate(sizes) if size > SMALL_FOLDER_ROWS), default=0)
+        if table.key and len(sizes) > 2:
+            # The base is rewritten once carrying the changes along, batch after batch, has cost as much.
+            base, changes, batch = sizes
+            self._rewrite(table, 0 if (changes + batch) ** 2 >= 2 * base * batch else 1)
+        elif len(sizes) - first_small > MAX_FOLDERS:
+            self._rewrite(table, first_small)
+
+    def _rewrite(self, table: Table, start: int) -> None:
+        """Write the table's folders from number ``start`` on as one. A keyed table's rows stay in their buckets."""
+        folders = self.folders[table.name]
+        folders[start:] = [self._write(table, self._combine(table, folders[start:]), {}, is_dealt=bool(table.key))[0]]
+
+    def _write(
+        self, table: Table, rows: DataFrame, figures: dict[str, Column], is_dealt: bool
+    ) -> tuple[Folder, Written]:
+        buckets = table.buckets(self._bucket_number(table))
+        folder = Folder(path=self._new_path(table), rows=0, buckets=buckets.number if buckets else 0)
+
+        def write(observed: DataFrame) -> DataFrame:
+            if buckets:
+                buckets.write(observed, self.path_of(folder), table.sorted_by or buckets.columns)
+            else:
+                observed.write.options(**WRITE_OPTIONS).parquet(self.path_of(folder))
+            return self._combine(table, [folder])
+
+        written = counted(buckets.deal(rows) if buckets and not is_dealt else rows, write, **figures)
+        return folder | {"rows": written.row_count}, written
+
+    def _new_path(self, table: Table) -> str:
+        return f"{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"

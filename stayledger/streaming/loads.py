@@ -6,7 +6,6 @@ Streamed records and the static ``guests`` and ``rooms`` are raw rows of the typ
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,12 @@ from stayledger.operators.cleaning import clean, with_missing_flags
 from stayledger.operators.dedup import current_stays, latest
 from stayledger.operators.enrich import ready_to_store, with_duration, with_guest, with_room
 from stayledger.operators.quality import assess
-from stayledger.plans.audit_log import append_entries
-from stayledger.plans.staging import Feed, stage
+from stayledger.plans.audit_log import append_entries, audit_upsert
+from stayledger.plans.staging import Feed, last_file_id, stage
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, STAGING
 from stayledger.runtime.scratch import materialize
 from stayledger.runtime.session import run_together
-from stayledger.schemas import AMOUNT, DATE, LONG, RECORD_POSITION, ROOM, STAY, TEXT, struct
+from stayledger.schemas import AMOUNT, DATE, LONG, ROOM, STAY, TEXT, struct
 from stayledger.sources.csv_files import number_lines, watch_csv_folder
 from stayledger.sources.csv_lines import Binding
 from stayledger.sources.warehouse import Table, Transaction
@@ -30,11 +29,6 @@ from stayledger.streaming.runner import StreamJob
 
 Clock = Callable[[], datetime]
 
-# The final table and the audit log as streams keep them. Each has one more column than in a batch warehouse: the
-# record number that decides between states of one day, and the night of delivery. Reports read either kind.
-LIVE_STAYS = replace(GUEST_STAY, schema=struct(GUEST_STAY.schema, RECORD_POSITION))
-LIVE_AUDIT_LOG = replace(AUDIT_LOG, schema=struct(AUDIT_LOG.schema, export_date=DATE))
-
 AUDITED_STATES = Table(
     "audited_states", struct(stay_id=LONG, last_updated=DATE, status=TEXT, total_amount=AMOUNT), key=("stay_id",)
 )
@@ -45,33 +39,35 @@ def stage_csv_files(spark: SparkSession, folder: str, clock: Clock = datetime.no
     """Append each stay CSV file that lands whole in ``folder`` to stay staging, read by header name."""
 
     def apply(transaction: Transaction, text: DataFrame) -> None:
-        bound = number_lines(text, STAY, Binding.BY_NAME)
+        bound = number_lines(text, STAY, Binding.BY_NAME, last_file_id(transaction, STAY))
         stage(transaction, Feed.from_lines(STAY, bound), clock(), append=True)
 
-    return StreamJob("stage_csv_files", watch_csv_folder(spark, folder), apply)
+    return StreamJob("stage_csv_files", watch_csv_folder(spark, folder), apply, stores_increments=False)
 
 
 def upsert_stays(records: DataFrame, guests: DataFrame, rooms: DataFrame, clock: Clock = datetime.now) -> StreamJob:
-    """Keep :data:`LIVE_STAYS` current from a stream of stay records in any order.
+    """Keep the final table and its audit log current from a stream of stay records in any order.
 
-    Only clean states that are newer than the stored ones are enriched and written. The first increment also stages
-    ``rooms``, from which the daily KPIs take the number of available rooms.
+    Only clean states that are newer than the stored ones are enriched and written. The stream may continue what batch
+    loads have stored, and then wins over their states of the same date. If no rooms are staged, the first increment
+    stages ``rooms``, from which the daily KPIs take the number of available rooms.
     """
 
     def apply(transaction: Transaction, increment: DataFrame) -> None:
         now = clock()
         if STAGING[ROOM].name not in transaction.tables:
             stage(transaction, Feed.from_records(ROOM, rooms), now)
-        stored = transaction.read_for(LIVE_STAYS, increment).select("stay_id", "last_updated", "record_no")
-        newer = newer_states(stored, clean(increment, guests, rooms)).drop("replaced")
+        stored = transaction.read_for(GUEST_STAY, increment)
+        streamed_as = F.when(F.col("file_id").isNull(), F.col("line_no")).alias("record_no")
+        newer = newer_states(stored.select("stay_id", "last_updated", streamed_as), clean(increment, guests, rooms))
         enriched = with_duration(with_room(with_guest(newer, guests, increment), rooms, increment), now)
-        transaction.upsert(LIVE_STAYS, ready_to_store(enriched, now))
+        audit_upsert(transaction, stored, transaction.upsert(GUEST_STAY, ready_to_store(enriched, now)).rows, now)
 
     return StreamJob("upsert_stays", records, apply)
 
 
 def audit_deliveries(updates: DataFrame, starting_records: DataFrame, clock: Clock = datetime.now) -> StreamJob:
-    """Append to :data:`LIVE_AUDIT_LOG` as nightly exports land, each whole and in date order.
+    """Append to the audit log as nightly exports land, each whole and in date order.
 
     The first increment starts from the stays in ``starting_records``. States older than the stored are ignored.
     """
@@ -84,7 +80,7 @@ def audit_deliveries(updates: DataFrame, starting_records: DataFrame, clock: Clo
         run_together(
             transaction.spark,
             lambda: transaction.upsert(AUDITED_STATES, latest(accepted, ["stay_id"], ["export_date"])),
-            lambda: append_entries(transaction, entries, clock(), LIVE_AUDIT_LOG),
+            lambda: append_entries(transaction, entries, clock()),
         )
 
     states = updates.select("export_date", "record_no", *AUDITED_STATES.schema.names)

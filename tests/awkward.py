@@ -15,10 +15,18 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stayledger.schemas import AMOUNT, DATE, INT, LOCAL_TIME, LONG, RECORD_POSITION, TEXT, Entity, struct
-from stayledger.sources.exports import CSV_LINE, CSV_LINE_NAMES, EXPORT_NAMES, STAY_UPDATE
+from stayledger.sources.exports import (
+    CSV_LINE,
+    CSV_LINE_NAMES,
+    EXPORT_NAMES,
+    MASTER_UPDATE_NAMES,
+    STAY_UPDATE,
+    update_schema,
+)
 
 SCHEMAS = {
     **{name: struct(entity.schema, RECORD_POSITION) for entity, name in EXPORT_NAMES.items()},
+    **{name: update_schema(entity) for entity, name in MASTER_UPDATE_NAMES.items()},
     **dict.fromkeys(CSV_LINE_NAMES.values(), CSV_LINE),
     "stay_updates": STAY_UPDATE,
 }
@@ -67,6 +75,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
         row["export_date"] = date(2026, 5, 29) + timedelta(days=(0, 1, 3)[row["record_no"] % 3])
     for entity, name in CSV_LINE_NAMES.items():
         rows[name] = _csv_lines(random, entity, rows[EXPORT_NAMES[entity]])
+    for name, make in {"guest_updates": _guest, "room_updates": _room}.items():
+        rows[name] = _delivered(random, [make(random) for _ in range(70)])
+        for row in rows[name]:
+            row["export_date"] = date(2026, 5, 29) + timedelta(days=row["record_no"] % 2)
     return rows
 
 

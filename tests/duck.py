@@ -7,13 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("guest_master", "room_master", "stay_records", "stay_updates", "guest_csv", "room_csv", "stay_csv")
+from tests.awkward import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each export table in ``data_dir``."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection

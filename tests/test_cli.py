@@ -26,6 +26,7 @@ def run(spark, capsys):
 def exports(tmp_path) -> str:
     nightly = [{**row, "export_date": hotel.NEXT_RUN_TIME.date()} for row in hotel.NEXT_STAYS]
     tables = {"guest_master": hotel.GUESTS, "room_master": hotel.ROOMS, "stay_records": hotel.STAYS}
+    tables["guest_updates"] = [{**row, "export_date": hotel.NEXT_RUN_TIME.date()} for row in hotel.GUESTS]
     numbered = {name: hotel.numbered(rows) for name, rows in {**tables, "stay_updates": nightly}.items()}
     return awkward.write_exports(tmp_path / "exports", numbered)
 
@@ -67,10 +68,37 @@ def test_catching_up_starts_with_the_full_export(run, warehouse, exports):
     assert run("catch-up", exports, warehouse.root) == ""
 
 
-def test_inspecting_shows_files_and_unreadable_cells(run, tmp_path):
+def test_inspecting_shows_files_and_unreadable_cells(spark, run, tmp_path):
     deliveries = hotel.write_csv_input(tmp_path, [hotel.stay(1), {**hotel.stay(2), "total_amount": "1,000"}])
     shown = run("inspect", deliveries).replace(" ", "")
     assert "|1|standard|2|2|0|" in shown and "|TotalAmount|2|0|1|" in shown
+    run("inspect", deliveries, "--output", tmp_path / "found")
+    assert [spark.read.parquet(f"{tmp_path}/found/{name}").count() for name in ("files", "cells")] == [3, 38]
+
+
+def test_a_wholly_rejected_master_publishes_nothing_unless_allowed(run, warehouse, exports, tmp_path):
+    deliveries = hotel.write_csv_input(tmp_path / "input", hotel.CLEAN_STAYS)
+    guests = tmp_path / "input" / "guests" / "1.csv"
+    guests.write_text(guests.read_text().replace("Email", "EMail"))
+    with pytest.raises(ValueError, match="no guest row could be read"):
+        run("load", deliveries, warehouse.root)
+    assert warehouse.latest_version() == 0
+    assert json.loads(run("load", deliveries, warehouse.root, "--allow-unreadable"))["rows_dropped"] == 6
+
+    assert json.loads(run("refresh", exports, warehouse.root)) == {"stays_refreshed": 0}
+    assert json.loads(run("replay", warehouse.root))["rows_released"] == 6
+    assert json.loads(run("replay", warehouse.root, "--exports", exports))["rows_released"] == 0
+    assert "_only" not in run("compare", warehouse.root, warehouse.root)
+
+
+def test_a_second_load_of_one_day_takes_the_changes_since_the_first(run, warehouse, tmp_path):
+    rows = [{**hotel.stay(hour, source="By\nphone"), "last_updated": f"28.05.2026 {hour}:00"} for hour in (10, 12, 14)]
+    options = ("--incremental", "--multiline", "--date-format", "dd.MM.yyyy HH:mm")
+    for hour, extracted in ((12, 2), (16, 1)):
+        deliveries = hotel.write_csv_input(tmp_path / str(hour), [row for row in rows if row["stay_id"] <= hour])
+        summary = run("load", deliveries, warehouse.root, *options, "--run-time", f"2026-05-28 {hour}:00")
+        assert json.loads(summary)["rows_extracted"] == extracted
+    assert hotel.values(warehouse.read(GUEST_STAY), "booking_source") == [("By\nphone",)] * 3
 
 
 def test_a_folder_that_is_no_warehouse_is_refused(run, tmp_path):

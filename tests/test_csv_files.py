@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from stayledger.plans.staging import csv_feeds
 from stayledger.schemas import GUEST, ROOM, STAY
+from stayledger.sources import csv_records
 from stayledger.sources.csv_files import read_csv_folder
-from stayledger.sources.csv_lines import Binding, rejected_lines, typed_rows
+from stayledger.sources.csv_lines import Binding, parsed_lines, rejected_lines
 from tests import hotel
 from tests.hotel import values
 
@@ -20,19 +25,41 @@ def room(room_id: int) -> str:
     return f"{room_id},Suite,1,King,99.5,Available,2,WiFi,2026-05-01"
 
 
-def numbered_rooms(spark, folder, binding: Binding = Binding.BY_NAME) -> list[tuple]:
-    rows = typed_rows(read_csv_folder(spark, str(folder), ROOM, binding), ROOM)
-    return sorted(values(rows, "file_id", "line_no", "room_id"))
+def numbered_rooms(spark, folder, binding: Binding = Binding.BY_NAME, last_id: int = 0) -> list[tuple]:
+    lines = parsed_lines(read_csv_folder(spark, str(folder), ROOM, binding, last_id), ROOM)
+    return sorted(values(lines.where("reason IS NULL"), "file_id", "line_no", "room_id"))
 
 
-@pytest.mark.parametrize("max_blocks", [1_000, 0], ids=["broadcast index", "shuffled index"])
-def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, configure, monkeypatch, max_blocks):
-    monkeypatch.setattr("stayledger.sources.csv_files.MAX_BROADCAST_BLOCKS", max_blocks)
+@pytest.mark.parametrize("threshold", ["10m", -1], ids=["broadcast index", "shuffled index"])
+def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, configure, threshold):
     configure("spark.sql.files.maxPartitionBytes", 2_000)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     lines = [HEADER, *("" if number % 9 == 0 else room(number) for number in range(2, 600))]
     (tmp_path / "rooms 2026-05-28.csv").write_text("\n".join(lines))
-    assert numbered_rooms(spark, tmp_path) == [(20260528, number, number) for number in range(2, 600) if number % 9]
+    settings = spark.conf.getAll
+    assert numbered_rooms(spark, tmp_path) == [(1, number, number) for number in range(2, 600) if number % 9]
+    assert spark.conf.getAll == settings
+    bound = read_csv_folder(spark, str(tmp_path), ROOM)
+    assert bound.sparkSession is spark and (threshold == -1 or bound.rdd.getNumPartitions() > 10)
+
+
+def test_files_are_numbered_by_their_whole_names_above_all_ids_in_use(spark, tmp_path):
+    names = [
+        "file_id=50/only part",
+        "north_2026-05-28.csv",
+        "part9.csv",
+        "part010.csv",
+        "May 9/rooms.csv",
+        "May 28/rooms.csv",
+        "rooms_2026-12-31_235959_00000001.csv",
+        "rooms_2027-01-01_000500_00000002.csv",
+        "south_2026-05-28.csv",
+    ]
+    for number, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{HEADER}\n{room(number)}")
+    assert numbered_rooms(spark, tmp_path) == [(50 + number, 2, number) for number in range(len(names))]
+    assert [row[0] for row in numbered_rooms(spark, tmp_path, last_id=70)] == [50, *range(71, 79)]
 
 
 def test_windows_line_ends_byte_order_marks_compression_and_empty_files(spark, tmp_path):
@@ -40,14 +67,14 @@ def test_windows_line_ends_byte_order_marks_compression_and_empty_files(spark, t
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{room(12)}\n".encode()))
     (tmp_path / "3.csv").touch()
     (tmp_path / "rooms.csv").write_text(f"{HEADER}\n{room(10)}")
-    assert numbered_rooms(spark, tmp_path) == [(0, 2, 10), (1, 2, 11), (2, 2, 12)]
+    assert numbered_rooms(spark, tmp_path) == [(1, 2, 11), (2, 2, 12), (3, 2, 10)]
 
 
-def test_files_that_share_a_subfolder_and_their_digits_keep_their_own_headers(spark, tmp_path):
+def test_files_that_share_a_subfolder_and_their_digits_keep_their_own_ids_and_headers(spark, tmp_path):
     (tmp_path / "May 28").mkdir()
     (tmp_path / "May 28" / "north_7.csv").write_text(f"{HEADER}\n{room(1)}")
     (tmp_path / "May 28" / "south+%_7.csv").write_text(f"Remarks,{HEADER}\nquiet,{room(2)}")
-    assert numbered_rooms(spark, tmp_path) == [(7, 2, 1), (7, 2, 2)]
+    assert numbered_rooms(spark, tmp_path) == [(1, 2, 1), (2, 2, 2)]
 
 
 def test_a_subfolder_named_for_a_file_id_is_one_file_in_parts(spark, tmp_path):
@@ -76,9 +103,48 @@ def test_rejected_lines_are_kept_unchanged_with_their_reason(spark, tmp_path):
     ]
 
 
-def test_three_files_in_one_folder_are_told_apart_by_name(spark, tmp_path):
+def test_three_files_in_one_folder_are_told_apart_by_name(warehouse, tmp_path):
     hotel.write_csv(tmp_path / "Guest_List.csv", GUEST, hotel.GUESTS)
     hotel.write_csv(tmp_path / "rooms.csv", ROOM, hotel.ROOMS)
     hotel.write_csv(tmp_path / "Checkins.csv", STAY, hotel.STAYS)
     (tmp_path / "notes.txt").write_text("not a delivery")
-    assert [feed.rows.count() for feed in csv_feeds(spark, str(tmp_path), Binding.BY_NAME)] == [5, 4, 11]
+    feeds = csv_feeds(warehouse.snapshot(), str(tmp_path), Binding.BY_NAME)
+    assert [feed.rows.count() for feed in feeds] == [5, 4, 11]
+
+
+def test_further_date_spellings_are_an_option_and_give_the_time_of_change(spark, tmp_path):
+    # The first time does not exist in the session's time zone.
+    spellings = ["2026-03-08 02:30:00", " 29-May-2026 08:15 ", "2026-05-30", "31-Feb-2026 08:15"]
+    hotel.write_csv(tmp_path / "1.csv", STAY, [{"last_updated": text, "checkin_datetime": text} for text in spellings])
+    bound = read_csv_folder(spark, str(tmp_path), STAY)
+
+    def read(*formats: str) -> list[tuple]:
+        lines = parsed_lines(bound, STAY, formats).orderBy("line_no")
+        return values(lines, "last_updated", "change_time", "checkin_datetime")
+
+    night, morning = datetime(2026, 3, 8, 2, 30), datetime(2026, 5, 29, 8, 15)
+    standard, unread = (date(2026, 5, 30), None, datetime(2026, 5, 30)), (None, None, None)
+    assert read() == [(None, None, night), unread, standard, unread]
+    timed = [(time.date(), time, time) for time in (night, morning)]
+    assert read("yyyy-MM-dd HH:mm:ss", "dd-MMM-yyyy HH:mm") == [*timed, standard, unread]
+
+
+@pytest.mark.parametrize("chunk_lines", [3, 100_000])
+def test_fields_that_span_lines_read_as_written(spark, tmp_path, monkeypatch, chunk_lines):
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", chunk_lines)
+    random, text = Random(2), io.StringIO()
+    notes = ["".join(random.choices('\n\n",a', k=random.randint(1, 12))) for _ in range(600)]
+    rows = [(n, notes[n], 1, "King", 1, "Free", 2, notes[-n], "") for n in range(300)]
+    csv.writer(text, lineterminator="\n").writerows([ROOM.headers, *rows])
+    (tmp_path / "1.csv").write_text(text.getvalue())
+    joined = csv_records.join_spanning_lines(read_csv_folder(spark, str(tmp_path), ROOM))
+    read = values(parsed_lines(joined, ROOM).orderBy("line_no"), "room_id", "room_type", "amenities")
+    assert read == [(row[0], row[1], row[7]) for row in rows]
+
+
+def test_stray_quotes_cost_no_other_line_when_fields_may_span_lines(spark, tmp_path):
+    spanning, inches = room(4).replace("WiFi", '"Wi\nFi"'), room(1).replace("WiFi", '40" TV')
+    (tmp_path / "1.csv").write_text("\n".join([HEADER, inches, '2,"cut', room(3), spanning, '5,"cut', room(6)]))
+    joined = csv_records.join_spanning_lines(read_csv_folder(spark, str(tmp_path), ROOM))
+    lines = values(parsed_lines(joined, ROOM).orderBy("line_no"), "line_no", "room_id", "line_text")
+    assert lines == [(2, 1, None), (3, None, '2,"cut'), (4, 3, None), (5, 4, None), (7, None, '5,"cut'), (8, 6, None)]

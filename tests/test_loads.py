@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+import logging
+from datetime import date, datetime
 
 import pytest
 
-from stayledger.plans import catch_up, csv_jobs, load, publish, reload, sql_access
-from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS, REJECTED_LINES, STAGING
-from stayledger.schemas import GUEST, STAY
-from stayledger.sources.exports import STAY_UPDATE
+from stayledger.plans import catch_up, csv_jobs, load, masters, outcomes, publish, reload, replay, sql_access
+from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY, LOAD_RUNS, QUARANTINE, REJECTED_LINES, STAGING
+from stayledger.schemas import GUEST, ROOM, STAY, STAY_CHANGE
+from stayledger.sources.exports import STAY_UPDATE, update_schema
 from stayledger.sources.warehouse import Warehouse
 from tests import hotel
 from tests.hotel import NEXT_RUN_TIME, RUN_DATE, RUN_TIME, stay, values
@@ -27,7 +28,7 @@ NEXT_ENTRIES = [(2, "UPDATE", "CheckedIn", "CheckedOut", 200, 200), (11, "INSERT
 
 def audit_entries(warehouse: Warehouse) -> list[tuple]:
     entries = warehouse.read(AUDIT_LOG).orderBy("changed_at", "stay_id")
-    return values(entries.drop("audit_id", "changed_at", "changed_by"))
+    return values(entries, "stay_id", *STAY_CHANGE.names)
 
 
 def stored(warehouse: Warehouse, *columns: str) -> list[tuple]:
@@ -35,13 +36,13 @@ def stored(warehouse: Warehouse, *columns: str) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory) -> tuple[Warehouse, load.LoadSummary]:
+def loaded(spark, tmp_path_factory) -> tuple[Warehouse, csv_jobs.CsvLoadSummary]:
     """A warehouse after the main job, for tests that only read it."""
     folder = tmp_path_factory.mktemp("loaded")
     deliveries = hotel.write_csv_input(folder / "input", hotel.STAYS)
     (folder / "input" / "stays" / "2.csv").write_text("not,a,header\n1,2,3\n")
     warehouse = Warehouse(spark, folder / "warehouse")
-    return warehouse, csv_jobs.load_from_csv(spark, deliveries, warehouse.root, RUN_TIME)
+    return warehouse, csv_jobs.load_from_csv(spark, deliveries, warehouse.root, RUN_TIME, list_lines=True)
 
 
 def test_main_job_counts_what_it_read_dropped_and_stored(loaded):
@@ -54,6 +55,21 @@ def test_main_job_counts_what_it_read_dropped_and_stored(loaded):
     assert [warehouse.read(table).count() for table in STAGING.values()] == [5, 4, 11]
 
 
+def test_main_job_accounts_for_every_line_and_names_the_unknown_ids(spark, loaded):
+    warehouse, summary = loaded
+    reasons = ["missing_guest", "missing_room", "null_checkin", "negative_total", "null_total"]
+    assert sorted(values(warehouse.read(QUARANTINE), "line_no", "reasons")) == list(enumerate(reasons, start=8))
+    unknown = spark.read.parquet(f"{summary.reports}/unknown_ids")
+    assert sorted(values(unknown)) == [("guest_id", 5, 1, 1), ("room_id", 199, 1, 1)]
+    assert dict(spark.read.parquet(f"{summary.reports}/line_outcomes").groupBy("outcome").count().collect()) == {
+        "rejected_file": summary.lines_in_rejected_files,
+        "dropped": summary.rows_dropped,
+        "superseded": summary.rows_superseded,
+        "loaded": summary.stays_upserted,
+    }
+    assert (summary.lines_rejected, summary.kpis["total_revenue"]) == (0, 400)
+
+
 def test_main_job_enriches_and_audits_the_clean_stays(loaded):
     warehouse, _ = loaded
     assert stored(warehouse, "stay_id", "guest_full_name", "room_type", "amenities", "stay_duration_days") == [
@@ -86,7 +102,7 @@ def test_main_job_enriches_and_audits_the_clean_stays(loaded):
     }.items(),
 )
 def test_main_job_writes_its_reports(spark, loaded, name, rows):
-    report = publish.read_report(spark, csv_jobs.reports_folder(loaded[0].root), RUN_DATE, name)
+    report = spark.read.parquet(f"{loaded[1].reports}/{name}")
     assert values(report.drop("record")) == rows
 
 
@@ -126,7 +142,7 @@ def test_a_rerun_replaces_the_reports_of_its_date_only(spark, loaded, warehouse,
         ("stay_duration", 1, None),
         ("top_guests", 4, 1_121),
     ]
-    summaries = [publish.read_report(spark, folder, day, "daily_summary_in_house") for day in (RUN_DATE, other_day)]
+    summaries = [spark.read.parquet(f"{folder}/{day}/daily_summary_in_house") for day in (RUN_DATE, other_day)]
     assert [values(summary) for summary in summaries] == [[(4, 3, 75, 851, 283.67)], [(0, 0, None, 0, None)]]
 
 
@@ -145,7 +161,7 @@ def test_an_incremental_load_survives_stops_and_repetition(spark, warehouse):
         assert (stored(warehouse), audit_entries(warehouse)) == (before, FIRST_ENTRIES)
 
     restarted = Warehouse(spark, warehouse.root)
-    summary = load.run_load(restarted, nightly, NEXT_RUN_TIME, load.last_run_date(restarted.snapshot()))
+    summary = load.run_load(restarted, nightly, NEXT_RUN_TIME, load.last_run_time(restarted.snapshot()))
     assert (summary.rows_read, summary.rows_extracted, summary.audit_updates, summary.stored_stays) == (4, 3, 1, 6)
     assert [warehouse.read(STAGING[entity]).count() for entity in (GUEST, STAY)] == [5, 14]
     assert stored(warehouse, "stay_id", "payment_mode", "total_amount", "etl_load_timestamp")[2:5] == [
@@ -182,12 +198,73 @@ def test_catching_up_resumes_with_the_export_that_failed_and_skips_those_loaded(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(catch_up, "apply_load", fail_on_the_second_night)
         catch_up.catch_up(warehouse, updates)
-    assert load.last_run_date(warehouse.snapshot()) == nights[0]
-    assert [summary.last_run for summary in catch_up.catch_up(warehouse, updates)] == nights[:1]
+    assert load.last_run_time(warehouse.snapshot()).date() == nights[0]
+    assert [summary.last_run.date() for summary in catch_up.catch_up(warehouse, updates)] == nights[:1]
     assert catch_up.catch_up(warehouse, updates) == []
     assert [entry[-2:] for entry in audit_entries(warehouse)[5:]] == [(None, 29), (29, 31)]
 
 
+def test_catching_up_after_a_later_full_load_changes_no_stay(spark, warehouse):
+    load.run_load(warehouse, hotel.feeds(spark, [stay(1, total=999, updated="06-02")]), datetime(2026, 6, 3))
+    rows = [{**stay(1, total=day, updated=f"05-{day}"), "export_date": date(2026, 5, day)} for day in (29, 30)]
+    assert catch_up.catch_up(warehouse, hotel.frame(spark, STAY_UPDATE, hotel.numbered(rows))) == []
+    assert (stored(warehouse, "total_amount"), load.last_run_time(warehouse.snapshot()).day) == ([(999,)], 3)
+
+
+def master_exports(spark, guests: dict[int, dict], rooms: dict[int, dict]) -> masters.MasterUpdates:
+    """One guest or room record per given day of May."""
+
+    def exported(entity, records: dict[int, dict]):
+        rows = [{**record, "export_date": date(2026, 5, day)} for day, record in records.items()]
+        return hotel.frame(spark, update_schema(entity), hotel.numbered(rows))
+
+    return {GUEST: exported(GUEST, guests), ROOM: exported(ROOM, rooms)}
+
+
+def test_replays_release_rows_as_their_ids_arrive_and_spare_newer_states(spark, warehouse):
+    rows = [stay(1), stay(1, 5, total=1, updated="05-27"), stay(2, updated="05-27"), stay(2, 5, total=2)]
+    load.run_load(warehouse, hotel.feeds(spark, [*rows, stay(3, 5, 199), stay(4, 5, total=-4)]), RUN_TIME)
+    updates = master_exports(spark, {29: {"guest_id": 5, "first_name": "Lee", "last_name": "Late"}}, {30: {"room_id": 199}})
+    assert [summary[1:] for summary in replay.replay_exports(warehouse, updates)] == [(2, 2), (1, 1)]
+    fates = values(replay.quarantine_outcomes(warehouse.snapshot()).orderBy("stay_id"), "outcome", "stored_total_amount")
+    assert fates == [("superseded", 100), ("replaced", 2), ("inserted", 100), ("held", None)]
+    assert values(warehouse.read(QUARANTINE), "reasons") == [("negative_total",)]
+    assert stored(warehouse, "guest_full_name") == [("Asha Rao",), ("Lee Late",), ("Lee Late",)]
+
+    before = stored(warehouse), audit_entries(warehouse)
+    assert [entry[:2] for entry in before[1][2:]] == [(2, "UPDATE"), (3, "INSERT")]
+    with warehouse.transaction() as transaction:
+        assert replay.replay_quarantine(transaction, datetime(2026, 6, 1))[1:] == (0, 1)
+    assert replay.replay_exports(warehouse, updates) == []
+    assert (stored(warehouse), audit_entries(warehouse)) == before
+
+
+def test_a_refresh_stamps_only_stays_whose_details_change_and_only_once(spark, warehouse):
+    load.run_load(warehouse, hotel.feeds(spark, hotel.STAYS), RUN_TIME)
+    lengths = stored(warehouse, "stay_duration_hours")
+    updates = master_exports(spark, {29: hotel.GUESTS[0], 30: {"guest_id": 2, "city": "Aton"}}, {29: hotel.ROOMS[2]})
+    assert masters.refresh_stays(warehouse, updates, NEXT_RUN_TIME) == 2
+    assert masters.refresh_stays(warehouse, updates, datetime(2026, 6, 1)) == 0
+    refreshed = warehouse.read(GUEST_STAY).where("etl_load_timestamp >= '2026-05-29'").orderBy("stay_id")
+    assert values(refreshed, "stay_id", "guest_full_name", "city", "country") == [
+        (stay_id, "Unknown", "Aton", None) for stay_id in (2, 8)
+    ]
+    assert (stored(warehouse, "stay_duration_hours"), audit_entries(warehouse)) == (lengths, FIRST_ENTRIES)
+    assert values(warehouse.read(STAGING[GUEST]).where("guest_id = 2"), "city") == [("Aton",)]
+
+
+def test_two_final_tables_are_compared_by_their_stays_own_columns(spark, loaded, warehouse, caplog):
+    caplog.set_level(logging.INFO, "stayledger")
+    changed = {**hotel.CLEAN_STAYS[2], "payment_mode": None, "room_id": 101}
+    reload.merge_feeds(warehouse, hotel.feeds(spark, [changed, *hotel.CLEAN_STAYS[3:], stay(20)]), NEXT_RUN_TIME)
+    assert sorted(values(outcomes.compare_final_tables(loaded[0].snapshot(), warehouse.snapshot()))) == [
+        (1, "main_only", None, 201, None),
+        (2, "differs", "room_id,payment_mode", 200, 200),
+        (20, "bulk_only", None, None, 100),
+    ]
+    assert "5 stays and a revenue of 1121.00" in caplog.text and "main_only 1, bulk_only 1, differs 1" in caplog.text
+
+
 def test_bulk_job_runs_stage_by_stage_and_keeps_faulty_stays(spark, warehouse, tmp_path):
     deliveries, sizes = hotel.write_csv_input(tmp_path / "input", hotel.STAYS), []
     for stage in csv_jobs.RELOAD_STAGES:
@@ -195,7 +272,7 @@ def test_bulk_job_runs_stage_by_stage_and_keeps_faulty_stays(spark, warehouse, t
         sizes.append([warehouse.read(table).count() for table in (STAGING[STAY], GUEST_STAY, AUDIT_LOG)])
     assert sizes == [[11, 0, 0], [11, 0, 0], [11, 10, 0], [11, 10, 10], [11, 10, 10]]
     assert reload.backfill_audit(warehouse, NEXT_RUN_TIME).row_count == 0
-    kpis = publish.read_report(spark, csv_jobs.reports_folder(warehouse.root), RUN_DATE, "daily_kpis").first()
+    kpis = spark.read.parquet(f"{csv_jobs.reports_folder(warehouse.root)}/{RUN_DATE}/daily_kpis").first()
     assert json.loads(kpis.record)["avg_revenue_per_room"] == 283.67
     with pytest.raises(ValueError, match="unknown stages"):
         csv_jobs.reload_from_csv(spark, deliveries, warehouse.root, RUN_TIME, ["vacuum"])

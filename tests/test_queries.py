@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.queries import audit, catalogue, ingest, loads, plain_sql, reports, with_shared_views
-from stayledger.sources.exports import Exports
+from stayledger.queries import audit, catalogue, ingest, loads, plain_sql, quality, reports, with_shared_views
+from stayledger.reports.revenue import booking_pace
+from stayledger.schemas import STAY
+from stayledger.sources.exports import CSV_LINE_NAMES, Exports
+from tests import hotel
 from tests.duck import assert_matches_sql
 
 # Stored audit entries have a generated id and user, which SQL cannot state.
@@ -78,3 +82,42 @@ def test_extract_without_a_last_run_passes_every_row(spark, awkward_exports):
 def test_online_sources_are_a_parameter(spark, awkward_exports, sources, finds_any):
     online = reports.online_offline_bookings(spark, awkward_exports, sources).where(F.col("channel") == "Online")
     assert online.isEmpty() != finds_any
+
+
+def test_booking_pace_has_every_month_end_and_takes_undated_states_as_the_oldest(spark):
+    def booking(stay_id: int, total: int, updated: str | None, status: str = "Reserved") -> dict:
+        return hotel.stay(stay_id, checkin="06-10 14:00", total=total, status=status, updated=updated)
+
+    rows = [booking(1, 100, "01-15"), booking(1, 100, "04-02", "Cancelled"), booking(2, 20, None)]
+    rows += [booking(3, 3, None), booking(3, 5, "03-31")]
+    pace = hotel.values(booking_pace(hotel.records(spark, STAY, rows)).orderBy("as_of").drop("arrival_month"))
+    assert pace == [
+        (date(2026, 1, 31), 3, 123, 3, 123),
+        (date(2026, 2, 28), 3, 123, 0, 0),
+        (date(2026, 3, 31), 3, 125, 0, 2),
+        (date(2026, 4, 30), 2, 25, -1, -100),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "message"),
+    [
+        (quality.clean_stays, "dropped {others} stay rows; {rows} remain"),
+        (ingest.incremental_extract, "extracted {rows} rows"),
+        (quality.dq_total_discrepancy, "{rows} totals differ"),
+        (audit.audit_backfill, "appended {rows} entries"),
+    ],
+)
+def test_logged_counts_are_those_of_the_result(spark, awkward_exports, caplog, query, message):
+    caplog.set_level(logging.INFO, "stayledger")
+    rows = query(spark, awkward_exports).count()
+    expected = message.format(rows=rows, others=Exports(spark, awkward_exports).stays.count() - rows)
+    assert rows and any(logged.startswith(expected) for logged in caplog.messages)
+
+
+def test_the_quarantine_folder_holds_the_rejected_lines_unchanged(spark, awkward_exports, tmp_path):
+    report = ingest.csv_file_report(spark, awkward_exports, str(tmp_path / "lines"))
+    set_aside = hotel.values(spark.read.parquet(str(tmp_path / "lines")), "table_name", "file_id", "line_no", "line_text")
+    archives = {name: Exports(spark, awkward_exports).csv_lines(entity) for entity, name in CSV_LINE_NAMES.items()}
+    assert set(set_aside) <= {(name, *line) for name, lines in archives.items() for line in lines.collect()}
+    assert 0 < len(set_aside) == len(set(set_aside)) == report.agg(F.sum("rejected_lines")).first()[0]

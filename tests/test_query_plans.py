@@ -8,16 +8,20 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayledger.operators.changes import batch_changes
+from stayledger.operators.changes import batch_changes, unaudited
 from stayledger.operators.cleaning import clean
 from stayledger.operators.enrich import enrich, final_rows
-from stayledger.plans.tables import GUEST_STAY
+from stayledger.plans.csv_jobs import load_from_csv
+from stayledger.plans.load import run_load
+from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
 from stayledger.queries import guests, ingest, records, reports
 from stayledger.queries.defaults import RUN_TIME
-from stayledger.reports import daily
+from stayledger.reports import daily, rooms
 from stayledger.runtime.scratch import materialize
 from stayledger.sources.exports import Exports
+from tests import hotel
 
 
 @pytest.fixture
@@ -90,3 +94,48 @@ def test_a_small_batch_filters_the_stored_table_before_any_shuffle(exports, ware
     batch = materialize(exports.updates.where("record_no < 20"))
     plan = plan_of(batch_changes(warehouse.snapshot().read_for(GUEST_STAY, batch), batch))
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Filter.*\n)?.*FileScan.*guest_stay", plan)
+
+
+def steps_above_scans(plan: str, folder: str) -> list[str]:
+    """For each scan of ``folder``, the operators that its rows pass up to and including their first join."""
+    steps = [(re.search("[A-Z]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
+    found = []
+    for position, (depth, line) in enumerate(steps):
+        if "FileScan" in line and folder in line:
+            passed = ""
+            for outer_depth, outer in reversed(steps[:position]):
+                if outer_depth < depth and "Join" not in passed:
+                    depth, passed = outer_depth, f"{passed} {outer[outer_depth:].split()[0]}"
+            found.append(passed)
+    return found
+
+
+def test_stored_history_is_never_shuffled_however_large_the_batches(spark, warehouse, as_if_large, plan_of):
+    batches = [[hotel.stay(number) for number in range(200)], hotel.NEXT_STAYS, [hotel.stay(7, total=7)]]
+    for rows in batches:
+        run_load(warehouse, hotel.feeds(spark, rows), RUN_TIME)
+    snapshot, batch = warehouse.snapshot(), materialize(hotel.feeds(spark, hotel.NEXT_STAYS)[-1].rows)
+    assert [folder["rows"] for folder in snapshot.folders[GUEST_STAY.name]] == [200, 5]
+    stays = snapshot.read(GUEST_STAY)
+    for reader in (
+        rooms.room_type_performance(stays),
+        batch_changes(snapshot.read_for(GUEST_STAY, batch), batch),
+        unaudited(stays, *snapshot.parts(AUDIT_LOG)),
+    ):
+        paths = steps_above_scans(plan_of(reader), f"{warehouse.root}/guest_stay")
+        assert any("Join" in path for path in paths)
+        assert not any("Exchange" in path and "Join" in path for path in paths)
+    assert "Exchange" not in plan_of(unaudited(stays, *snapshot.parts(AUDIT_LOG)))
+    assert "hashpartitioning" not in plan_of(stays.agg(F.count_distinct("stay_id")))
+
+
+@pytest.mark.parametrize("last_run", [None, date(2026, 5, 27)], ids=["full", "incremental"])
+def test_a_load_scans_its_text_twice_and_splits_each_line_once(spark, warehouse, tmp_path, configure, last_run):
+    configure("spark.sql.ui.explainMode", "simple")
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    load_from_csv(spark, hotel.write_csv_input(tmp_path / "input", hotel.STAYS), warehouse.root, RUN_TIME, last_run)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+    plans = (executions.apply(n).physicalPlanDescription().split("Initial Plan")[0] for n in range(executions.size()))
+    reading = "".join(plan for plan in plans if f"{tmp_path}/input/stays" in plan)
+    assert (reading.count("FileScan text"), reading.count("split(line_text")) == (2, 1)

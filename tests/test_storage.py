@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -63,6 +64,12 @@ def test_the_second_of_two_concurrent_runs_is_refused(warehouse):
         second.commit()
 
 
+def test_of_many_simultaneous_commits_exactly_one_succeeds(warehouse):
+    with ThreadPoolExecutor(8) as pool:
+        commits = [pool.submit(transaction.commit) for transaction in [warehouse.begin() for _ in range(8)]]
+    assert sorted(type(commit.exception()).__name__ for commit in commits) == ["FileExistsError"] * 7 + ["NoneType"]
+
+
 def test_the_latest_version_is_found_after_every_commit_and_without_its_predecessors(warehouse):
     for commits in range(20):
         assert warehouse.latest_version() == commits
@@ -72,8 +79,9 @@ def test_the_latest_version_is_found_after_every_commit_and_without_its_predeces
     assert (warehouse.latest_version(), warehouse.unused_paths(keep_versions=3)) == (20, [])
 
 
-def test_upserts_behave_like_a_dict_through_compactions(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_upserts_behave_like_a_dict_through_compactions(warehouse, notes, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     random, expected = Random(5), {}
     for step, size in enumerate([30, 4, 0, 3, 2, 9, 25, 1]):
         batch = {key: random.choice([None, str(step)]) for key in random.sample(range(40), size)}
@@ -82,7 +90,19 @@ def test_upserts_behave_like_a_dict_through_compactions(warehouse, notes, monkey
             transaction.upsert(KEYED, notes(*batch.items()))
         assert sorted(values(warehouse.read(KEYED))) == sorted(expected.items())
         assert set(values(transaction.read_for(KEYED, notes(*batch.items())))) >= batch.items()
-        assert len(transaction.folders[KEYED.name]) <= 3
+        assert len(transaction.folders[KEYED.name]) <= 2
+
+
+def test_a_table_keeps_its_buckets_until_it_is_compacted(spark, warehouse, notes, configure):
+    for partitions, keys in ((3, range(20)), (5, range(10, 30))):
+        configure("spark.sql.shuffle.partitions", partitions)
+        with warehouse.transaction() as transaction:
+            transaction.upsert(KEYED, notes(*((key, None) for key in keys)))
+    assert [folder["buckets"] for folder in transaction.folders[KEYED.name]] == [3, 3]
+    with warehouse.transaction() as transaction:
+        transaction.compact(KEYED)
+    assert [(folder["buckets"], folder["rows"]) for folder in transaction.folders[KEYED.name]] == [(5, 30)]
+    assert not [table for table in spark.catalog.listTables("default") if not table.isTemporary]
 
 
 def test_small_appends_are_folded_together_and_large_ones_left_alone(warehouse, notes, monkeypatch):

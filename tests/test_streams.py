@@ -10,8 +10,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayledger.plans.load import run_load
 from stayledger.plans.publish import report_inputs
 from stayledger.plans.staging import staged_files
+from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
 from stayledger.queries import with_shared_views
 from stayledger.reports.daily import IN_HOUSE_KPIS
 from stayledger.schemas import GUEST, ROOM, STAY
@@ -65,7 +67,7 @@ def test_a_file_is_staged_once_although_the_job_stops(spark, warehouse, tmp_path
     hotel.write_csv(tmp_path / "inbox" / "1.csv", STAY, hotel.STAYS)
     job.drain(warehouse)
     job.drain(warehouse)
-    assert sorted(values(staged_files(warehouse.snapshot()), "file_id", "staged_rows")) == [(1, 11), (2, 4)]
+    assert sorted(values(staged_files(warehouse.snapshot()), "file_id", "staged_rows")) == [(1, 4), (2, 11)]
 
 
 def test_a_file_written_long_before_it_lands_is_still_staged(spark, warehouse, tmp_path):
@@ -94,7 +96,7 @@ def test_neither_a_late_nor_a_faulty_state_overwrites_the_stored_one(warehouse,
     job.drain(warehouse)
     inbox.land([stay(1, total=11, updated="05-27"), stay(2, total=-21), stay(3, 2, total=31), stay(4, total=41)])
     job.drain(warehouse)
-    assert sorted(values(warehouse.read(loads.LIVE_STAYS), "total_amount", "guest_full_name")) == [
+    assert sorted(values(warehouse.read(GUEST_STAY), "total_amount", "guest_full_name")) == [
         (10, "Asha Rao"),
         (20, "Asha Rao"),
         (31, "Ben Cole"),
@@ -104,6 +106,18 @@ def test_neither_a_late_nor_a_faulty_state_overwrites_the_stored_one(warehouse,
     assert values(kpis) == [(4, 1, 25, 102, 4, 4, 102)]
 
 
+def test_a_stream_continues_a_batch_load_and_reads_each_increment_once(spark, warehouse, inbox, masters, as_if_large):
+    run_load(warehouse, hotel.feeds(spark, hotel.STAYS), hotel.RUN_TIME)
+    inbox.land([*hotel.NEXT_STAYS, stay(1, total=1, updated="05-27"), stay(4, total=4)])
+    query = loads.upsert_stays(inbox.stream, *masters).start(warehouse)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [6]
+    totals = dict(values(warehouse.read(GUEST_STAY), "stay_id", "total_amount"))
+    assert totals == {1: 201, 2: 200, 3: 450, 4: 4, 8: 75, 11: 100}
+    assert warehouse.read(AUDIT_LOG).count() == 5 + 4
+    assert run_load(warehouse, hotel.feeds(spark, [stay(12)]), hotel.NEXT_RUN_TIME).stored_stays == 7
+
+
 @pytest.mark.parametrize("one_by_one", [True, False])
 def test_exports_are_audited_alike_one_by_one_and_as_a_backlog(spark, warehouse, inbox, one_by_one):
     job = loads.audit_deliveries(inbox.stream, hotel.records(spark, STAY, [stay(1, total=10)]))
@@ -116,7 +130,7 @@ def test_exports_are_audited_alike_one_by_one_and_as_a_backlog(spark, warehouse,
         inbox.land(rows, day)
         if one_by_one or day == max(nights):
             job.drain(warehouse)
-    entries = warehouse.read(loads.LIVE_AUDIT_LOG).orderBy("export_date", "stay_id")
+    entries = warehouse.read(AUDIT_LOG).orderBy("export_date", "stay_id")
     assert values(entries, "old_total_amount", "new_total_amount") == [(10, 11), (None, 20), (11, 13)]
     assert entries.select("audit_id").distinct().count() == 3
 
@@ -158,9 +172,11 @@ def test_the_board_of_a_stream_read_file_by_file_equals_that_of_all_rows(spark,
     records = watch_parquet(spark, f"{awkward_exports}/stay_records.parquet", STAY_RECORD, max_files=1)
     boards.track_in_house(records, Exports(spark, awkward_exports).rooms).drain(warehouse)
     statement = """
-        SELECT room_type, count(*) AS active_stays, count(DISTINCT room_id) AS rooms_occupied
+        SELECT room_type, count(*) AS active_stays, count(DISTINCT room_id) AS rooms_occupied,
+               coalesce(sum(number_of_guests), 0)::BIGINT AS persons,
+               coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS open_amount
         FROM stays WHERE status = 'CheckedIn' AND checkout_datetime IS NULL GROUP BY room_type
     """
-    board = warehouse.read(boards.IN_HOUSE.table).drop("persons", "open_amount")
+    board = warehouse.read(boards.IN_HOUSE.table)
     assert warehouse.latest_version() == 3 and not board.isEmpty()
     assert_matches_sql(board.toArrow(), with_shared_views(statement), awkward_exports)
