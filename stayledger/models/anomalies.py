@@ -26,7 +26,8 @@ _AMOUNTS = ("room_rate", "extra_charges", "discount_amount", "total_amount")
 _JUDGED = (*_AMOUNTS, "total_amount")
 _LEVELS = tuple(f"level_{index}" for index in range(len(_JUDGED)))
 
-# A stay whose dates give no length is granted the number of nights, up to this, that best explains its total.
+# An open stay is billed for its planned length, which is not exported. It is granted the number of nights that best
+# explains its total, up to so many beyond those already spent. So is a stay whose dates give no length.
 _MOST_ASSUMED_NIGHTS = 14
 
 # The 5th to 95th percentile of a normal distribution spans this many standard deviations.
@@ -77,9 +78,10 @@ def _levels(as_of: date) -> list[Column]:
     """
     rate, extras, discount, billed = (F.col(amount).cast("double") for amount in _AMOUNTS)
     for_room = billed - or_zero(extras) + or_zero(discount)
-    days = F.datediff(F.coalesce(checkout_date(), day_literal(as_of)), checkin_date())
-    assumed = F.least(F.coalesce(F.rint(F.try_divide(for_room, rate)), F.lit(1)), F.lit(_MOST_ASSUMED_NIGHTS))
-    nights = F.greatest(F.when(days >= 0, days).otherwise(assumed), F.lit(1))
+    spent = F.datediff(F.coalesce(checkout_date(), day_literal(as_of)), checkin_date())
+    paid_for = F.coalesce(F.rint(F.try_divide(for_room, rate)), or_zero(spent))
+    assumed = F.least(paid_for, F.greatest(spent, F.lit(0)) + _MOST_ASSUMED_NIGHTS)
+    nights = F.greatest(F.when(checkout_date() >= checkin_date(), spent).otherwise(assumed), F.lit(1))
     scale = F.greatest(F.abs(F.coalesce(rate * nights, for_room, extras, discount)), F.lit(1.0))
     measures = (rate, extras / scale, discount / scale, (for_room - rate * nights) / scale, for_room / nights)
     return [F.rint(100 * F.signum(measure) * F.log1p(F.abs(measure))).cast(INT) for measure in measures]
