@@ -29,26 +29,29 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def text_of(column: str = "text") -> Column:
-    """``column`` with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def text_function(
-    spark: SparkSession, compute: Callable[[Model, pa.Array], pa.Array], model: Model, result: pa.DataType
+    spark: SparkSession,
+    compute: Callable[[Model, pa.Array], pa.Array],
+    model: Model,
+    result: pa.DataType,
+    by_length: bool = False,
 ) -> Callable[[Column], Column]:
     """A column function that gives ``compute(model, texts)``, one value of type ``result`` per non-null text.
 
     ``model`` is broadcast and must have a bounded size. It stays with a worker from task to task, so it may hold
-    caches. ``texts`` are about ``PORTION_BYTES`` of texts of similar length, or one longer text.
+    caches. ``texts`` are at most ``PORTION_BYTES`` or one longer text; with ``by_length``, all of similar length.
     """
     _supply_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        groups = list(portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES))
-        values = [compute(shared.value, texts.take(group).cast(pa.string())).cast(result) for group in groups]
-        return pa.concat_arrays(values).take(np.argsort(np.concatenate(groups))) if groups else pa.array([], result)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in filter(len, batches):
+            groups = list(portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES, by_length))
+            values = (compute(shared.value, texts.take(group).cast(pa.string())).cast(result) for group in groups)
+            if by_length:
+                yield pa.concat_arrays(values).take(np.argsort(np.concatenate(groups)))
+            else:
+                yield from values
 
     return F.arrow_udf(apply, from_arrow_type(result))
 
@@ -59,9 +62,9 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
     return rows.mapInArrow(transform, from_arrow_schema(schema))
 
 
-def portions(sizes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
-    """The positions of ``sizes`` in groups of similar size that add up to ``limit`` at most, or stand alone."""
-    order = np.argsort(sizes, kind="stable")
+def portions(sizes: np.ndarray, limit: int, by_size: bool = False) -> Iterator[np.ndarray]:
+    """The positions of ``sizes``, in order or by size, in groups that add up to ``limit`` at most or stand alone."""
+    order = np.argsort(sizes, kind="stable") if by_size else np.arange(len(sizes))
     before, first = offsets(sizes[order]), 0
     while first < len(order):
         stop = max(first + 1, int(np.searchsorted(before, before[first] + limit, side="right")) - 1)

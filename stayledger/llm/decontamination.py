@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stayledger.llm.batches import text_function, text_of
+from stayledger.llm.batches import text_function
+from stayledger.llm.expressions import text_of
 from stayledger.llm.window_index import Matching, WindowIndex
 from stayledger.runtime.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Array expressions that Spark SQL lacks, built from its own functions."""
+"""Column expressions that the operators share, built from Spark's own functions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_of(column: str = "text") -> Column:
+    """``column`` with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often and in whatever loop ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.batches import Batches, map_batches, text_function, text_of
+from stayledger.llm.batches import Batches, map_batches, text_function
+from stayledger.llm.expressions import text_of
 from stayledger.llm.html_tokens import BLOCK_TAGS, UNMARKED, Token, tokenize
 
 _COUNTS = pa.schema(

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.llm.batches import lists_of, run_totals, text_function, text_of
+from stayledger.llm.batches import lists_of, run_totals, text_function
 from stayledger.llm.chains import Chains
+from stayledger.llm.expressions import text_of
 from stayledger.llm.word_crf import LEXICON_GRADES, Lexicon, WordCrf, letters_of
 from stayledger.llm.words import Words, least_count_of_top, partial_word_counts
 from stayledger.runtime.scratch import materialize, scratch_scope
@@ -78,7 +79,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     ``lang_pred`` is the language with the largest expected share of the letters, the first in name order on a tie,
     and ``score`` is that share. A text that is null or has no letter is ``UNDETERMINED``, with score 0 and no spans.
     """
-    label = text_function(docs.sparkSession, _label, identifier, _LABELS)
+    label = text_function(docs.sparkSession, _label, identifier, _LABELS, by_length=True)
     return docs.select("doc_id", label(text_of()).alias("labels")).select("doc_id", "labels.*")
 
 

@@ -32,9 +32,9 @@ from stayledger.llm.batches import (
     raw_bytes,
     run_totals,
     text_function,
-    text_of,
 )
 from stayledger.llm.chains import Chains
+from stayledger.llm.expressions import text_of
 from stayledger.llm.words import Words, least_count_of_top, partial_word_counts
 from stayledger.operators.joins import lookup
 from stayledger.runtime.scratch import materialize, scratch_scope, write_scratch
@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     token counts, for comparison, and ``n_known`` counts the tokens seen in training. Only the uncommon words are
     shuffled, to fetch their counts.
     """
-    score = text_function(docs.sparkSession, _score, model.tables, _SCORED)
+    score = text_function(docs.sparkSession, _score, model.tables, _SCORED, by_length=True)
     numbered = docs.select("doc_id", score(text_of()).alias("scored")).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(numbered).select("row", "doc_id", "scored.*")
     found = lookup(scored.select("row", F.explode("unlisted").alias("word")), model.unlisted_counts, ["word"], "inner")
@@ -233,7 +233,7 @@ def _summed(
 def _sequences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The stored symbols and the bounds of their texts, in portions."""
     width = np.dtype(_SYMBOL).itemsize
-    for group in portions(pc.binary_length(batch["symbols"]).to_numpy(), _PORTION_SYMBOLS * width):
+    for group in portions(pc.binary_length(batch["symbols"]).to_numpy(), _PORTION_SYMBOLS * width, by_size=True):
         data, bounds = raw_bytes(batch["symbols"].take(group).cast(pa.binary()))
         yield data.view(_SYMBOL).astype(np.intp), bounds // width
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stayledger.llm.batches import offsets, ranges, raw_bytes, run_totals, text_function, text_of
+from stayledger.llm.batches import offsets, ranges, raw_bytes, run_totals, text_function
+from stayledger.llm.expressions import text_of
 from stayledger.llm.popcount_join import spanning_links
 from stayledger.llm.words import split_words
 from stayledger.operators.components import connected_components

@@ -20,18 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from stayledger.llm.batches import (
-    Batches,
-    from_raw,
-    lists_of,
-    map_batches,
-    offsets,
-    ranges,
-    raw_bytes,
-    text_function,
-    text_of,
-)
+from stayledger.llm.batches import Batches, from_raw, lists_of, map_batches, offsets, ranges, raw_bytes, text_function
 from stayledger.llm.byte_bpe import ByteBpe, Memo
+from stayledger.llm.expressions import text_of
 
 _PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())]))
 _PLACE = (pa.field("sequence_id", pa.int64()), pa.field("offset", pa.int64()))

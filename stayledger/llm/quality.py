@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm import quantiles
-from stayledger.llm.arrays import let
-from stayledger.llm.batches import text_of
+from stayledger.llm.expressions import let, text_of
 from stayledger.operators.joins import lookup
 from stayledger.runtime.scratch import materialize
 

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.arrays import let, running
-from stayledger.llm.batches import text_of
+from stayledger.llm.expressions import let, running, text_of
 from stayledger.llm.trigram_index import build_index, with_candidacy
 from stayledger.llm.trigram_queries import ANY_TEXT, required_trigrams, trigrams_of
 

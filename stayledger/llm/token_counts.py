@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stayledger.llm.batches import run_totals, text_function, text_of
+from stayledger.llm.batches import run_totals, text_function
 from stayledger.llm.byte_bpe import ByteBpe, Memo
+from stayledger.llm.expressions import text_of
 
 # A Latin word is never split further, and need only be spelt in the tokenizer's byte symbols.
 _PLAIN_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.batches import text_of
+from stayledger.llm.expressions import text_of
 from stayledger.llm.trigram_queries import AllOf, Query, trigrams_of
 from stayledger.runtime.scratch import materialize
 

@@ -17,7 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.llm.batches import PORTION_BYTES, Batches, map_batches, text_of
+from stayledger.llm.batches import PORTION_BYTES, Batches, map_batches
+from stayledger.llm.expressions import text_of
 from stayledger.llm.warc_records import GZIP_WINDOW, Gap, format_record, salvage, sha1_label
 from stayledger.operators.joins import lookup
 from stayledger.runtime.files import Location
