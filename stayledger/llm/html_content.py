@@ -7,7 +7,7 @@ of tags like it that lay outside the content. One linear scan then finds the run
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.batches import Batches, map_batches, text_function
 from stayledger.llm.expressions import text_of
-from stayledger.llm.html_tokens import BLOCK_TAGS, UNMARKED, Token, tokenize
+from stayledger.llm.html_tokens import BLOCK_TAGS, CONTAINER_TAGS, UNMARKED, Token, tokenize
 
 _COUNTS = pa.schema(
     [
@@ -27,18 +27,23 @@ _COUNTS = pa.schema(
         ("element", pa.string()),
         ("linked", pa.bool_()),
         ("furniture", pa.bool_()),
+        ("dense", pa.bool_()),
         ("content", pa.int64()),
         ("seen", pa.int64()),
     ]
 )
-_PRIOR_TOKENS = 5
+
+# Each page has so many votes on each kind of token that it holds, and what is expected of a kind counts as five pages.
+_VOTES = 1_000
+_PRIOR_VOTES = 5 * _VOTES
 
 
 class Kind(NamedTuple):
-    """Tokens that share a weight. All fields come from fixed lists, which allow under 2,000 kinds.
+    """Tokens that share a weight. All fields come from fixed lists, which allow under 4,000 kinds.
 
     ``zone`` is ``inside`` or ``outside`` the element that a page declares its content, or ``unmarked`` on a page
-    that declares none. ``element`` is a tag's name, or the block that a word stands in.
+    that declares none. ``element`` is a tag's name, or the block that a word stands in. ``dense`` tokens lie in the
+    container whose own paragraphs have the most words.
     """
 
     zone: str
@@ -46,6 +51,7 @@ class Kind(NamedTuple):
     element: str
     linked: bool
     furniture: bool
+    dense: bool
 
     def expected_share(self) -> float:
         """The share of such tokens taken to be content until labelled pages say otherwise."""
@@ -53,14 +59,14 @@ class Kind(NamedTuple):
             return 0.001
         if self.zone == "inside":
             return 0.999
-        if self.is_word:
-            return 0.2 if self.linked else 0.8
-        return 0.9 if self.element not in BLOCK_TAGS or self.element in ("p", "br", "h1", "h2", "h3") else 0.4
+        if not self.dense:
+            return 0.9 if self.element == "h1" else 0.15
+        return 0.4 if self.linked or (self.element in CONTAINER_TAGS and not self.is_word) else 0.95
 
 
 @dataclass(frozen=True)
 class ContentWeights:
-    """Per kind of token, how many were content in the labelled pages and how many were seen."""
+    """Per kind of token, the votes of the labelled pages for its being content, and all their votes."""
 
     counts: dict[Kind, tuple[int, int]]
     tag_cost: float
@@ -68,12 +74,12 @@ class ContentWeights:
     def score(self, kind: Kind) -> float:
         """Positive for a word, negative for a tag."""
         content, seen = self.counts.get(kind, (0, 0))
-        share = (content + _PRIOR_TOKENS * kind.expected_share()) / (seen + _PRIOR_TOKENS)
+        share = (content + _PRIOR_VOTES * kind.expected_share()) / (seen + _PRIOR_VOTES)
         return share if kind.is_word else self.tag_cost * (share - 1)
 
 
 def fit_weights(pages: DataFrame, label: str | None = None, tag_cost: float = 3.25) -> ContentWeights:
-    """Count, over all labelled ``pages``, how often each kind of token is content.
+    """Count, over all labelled ``pages``, how often each kind of token is content. No page outweighs another.
 
     ``label`` names a column with a page's main text, one block per line. Where there is none or it is null, a page
     that declares an ``article`` or ``main`` element is labelled by that, and other pages are not used. Each page is
@@ -82,11 +88,14 @@ def fit_weights(pages: DataFrame, label: str | None = None, tag_cost: float = 3.
 
     def count(batches: Batches) -> Batches:
         content, seen = Counter(), Counter()
-        for batch in batches:
-            for html, main_text in zip(*batch.columns):
-                for kind, size, is_content in _labelled(tokenize(html.as_py()), main_text.as_py()):
-                    seen[kind] += size
-                    content[kind] += size * is_content
+        for html, main_text in (page for batch in batches for page in zip(*batch.columns)):
+            tallies = defaultdict(lambda: [0, 0])
+            for kind, size, is_content in _labelled(tokenize(html.as_py()), main_text.as_py()):
+                if size:
+                    tallies[kind][is_content] += size
+            for kind, (outside, inside) in tallies.items():
+                seen[kind] += _VOTES
+                content[kind] += _VOTES * inside // (inside + outside)
         rows = [(zone, *kind[1:], content[kind], seen[kind]) for kind in seen for zone in {kind[0], "unmarked"}]
         yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row)) for row in rows], _COUNTS)
 
@@ -130,12 +139,35 @@ def _extract(weights: ContentWeights, pages: pa.Array) -> pa.Array:
 
 def _kinds(tokens: Sequence[Token]) -> list[tuple[tuple, int]]:
     """For each token the fields of its :class:`Kind`, and how many words or tags it stands for."""
-    declared = max((at.marking for _, text, at in tokens if text.strip() and not at.furniture), default=UNMARKED)
+    sizes = [1 if token.tag else _word_count(token.text) for token in tokens]
+    worded = (token.context for token, size in zip(tokens, sizes) if size and not token.tag)
+    declared, dense = max((at.marking for at in worded if not at.furniture), default=UNMARKED), _densest(tokens, sizes)
     kinds = []
-    for tag, text, (block, linked, furniture, marking) in tokens:
+    for position, (tag, _, (block, linked, furniture, marking), _) in enumerate(tokens):
         zone = "unmarked" if declared == UNMARKED else "inside" if marking >= declared else "outside"
-        kinds.append(((zone, not tag, tag or block, linked, furniture), 1 if tag else _word_count(text)))
-    return kinds
+        kinds.append((zone, not tag, tag or block, linked, furniture, position in dense))
+    return list(zip(kinds, sizes))
+
+
+def _densest(tokens: Sequence[Token], sizes: Sequence[int]) -> range:
+    """The positions of the container with the most unlinked words of its own.
+
+    Words that stand in a container without a paragraph also count half for the container around it.
+    """
+    starts, credits, most, densest = [0], [0.0], -1.0, range(0)
+    for position, (tag, _, context, depth) in enumerate([*tokens, ("end", "", None, -1)]):
+        while len(starts) > depth + 1:
+            start, credit = starts.pop(), credits.pop()
+            if credit > most:
+                most, densest = credit, range(start, position)
+        if depth == len(starts):
+            starts.append(position + 1)
+            credits.append(0.0)
+        elif not (tag or context.furniture or context.linked):
+            credits[-1] += sizes[position]
+            if depth and context.block in CONTAINER_TAGS:
+                credits[-2] += sizes[position] / 2
+    return densest
 
 
 def _word_count(text: str) -> int:
@@ -147,7 +179,7 @@ def _word_count(text: str) -> int:
 def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[int]]]:
     """The text of each non-empty block outside furniture, with the positions of its text tokens."""
     members: list[int] = []
-    for position, (tag, _, context) in enumerate([*tokens, ("p", "", None)]):
+    for position, (tag, _, context, _) in enumerate([*tokens, ("p", "", None, 0)]):
         if not tag and not context.furniture:
             members.append(position)
         elif members and tag in BLOCK_TAGS:
@@ -161,7 +193,7 @@ def _labelled(tokens: Sequence[Token], main_text: str | None) -> Iterator[tuple[
     kinds = _kinds(tokens)
     if main_text is None:
         for kind, size in kinds:
-            zone, is_word, _, _, furniture = kind
+            zone, is_word, _, _, furniture, _ = kind
             if zone != "unmarked":
                 yield kind, size, zone == "inside" and not (is_word and furniture)
         return

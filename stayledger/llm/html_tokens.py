@@ -20,6 +20,9 @@ BLOCK_TAGS = frozenset(
 _INLINE_TAGS = frozenset("a abbr b cite code em font i img mark q s small span strong sub sup time u".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Elements that group the paragraphs of an article.
+CONTAINER_TAGS = frozenset("article div main section td".split())
+
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav noscript select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -58,11 +61,15 @@ class Context(NamedTuple):
 
 
 class Token(NamedTuple):
-    """A start or end tag, with no text, or decoded text, with no tag. Uncommon tags are all named ``other``."""
+    """A start or end tag, with no text, or decoded text, with no tag. Uncommon tags are all named ``other``.
+
+    ``depth`` is the number of containers that are open after it.
+    """
 
     tag: str
     text: str
     context: Context
+    depth: int
 
 
 def tokenize(html: str) -> list[Token]:
@@ -70,15 +77,16 @@ def tokenize(html: str) -> list[Token]:
     tokens, elements, done = [], _OpenElements(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
-            tokens.append(Token("", _decode(html[done : markup.start()]), elements.context))
+            tokens.append(Token("", _decode(html[done : markup.start()]), elements.context, elements.depth))
         done = markup.end()
         _, closing, name, attributes = markup.groups()
         if name:
             name = name.lower()
             context = elements.close(name) if closing else elements.open(name, attributes)
-            tokens.append(Token(name if name in BLOCK_TAGS or name in _INLINE_TAGS else "other", "", context))
+            tag = name if name in BLOCK_TAGS or name in _INLINE_TAGS else "other"
+            tokens.append(Token(tag, "", context, elements.depth))
     if done < len(html):
-        tokens.append(Token("", _decode(html[done:]), elements.context))
+        tokens.append(Token("", _decode(html[done:]), elements.context, elements.depth))
     return tokens
 
 
@@ -86,9 +94,9 @@ class _OpenElements:
     """The stack of open elements. ``open`` and ``close`` return the context inside the element concerned."""
 
     def __init__(self):
-        self.context = Context()
+        self.context, self.depth = Context(), 0
         self._stack: list[tuple[str, Context]] = []
-        self._depth: Counter[str] = Counter()
+        self._open: Counter[str] = Counter()
 
     def open(self, name: str, attributes: str) -> Context:
         if self.context.block == "p" and name in BLOCK_TAGS and name != "br":
@@ -99,16 +107,18 @@ class _OpenElements:
         inner = enter(self.context, name, attributes)
         if name not in _VOID_TAGS and not (attributes.endswith("/") and name != "a"):
             self._stack.append((name, self.context))
-            self._depth[name] += 1
+            self._open[name] += 1
             self.context = inner
+            self.depth += name in CONTAINER_TAGS
         return inner
 
     def close(self, name: str) -> Context:
         inner, closed = self.context, None
-        while self._depth[name] and closed != name:
+        while self._open[name] and closed != name:
             inner = self.context
             closed, self.context = self._stack.pop()
-            self._depth[closed] -= 1
+            self._open[closed] -= 1
+            self.depth -= closed in CONTAINER_TAGS
         return inner
 
 

@@ -35,7 +35,11 @@ CASES = [
         f"</article><div><p>{CHATTER}</p></div></main>",
         f"Hi.\n{FIRST}\nEnd.",
     ),
-    (f"<div>{MENU}</div><div><p>{FIRST}</p><p>{SECOND}</p></div><div>{MENU}</div><div>Imprint</div>", f"{FIRST}\n{SECOND}"),
+    (
+        f"<div>{MENU}</div><div>{prose(4, 15)}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p></div>"
+        f"<div>{f'<div><b>Reader</b><p>{prose(5, 25)}</p></div>' * 4}</div><div>{MENU}</div>",
+        f"Title\n{FIRST}\n{SECOND}\nEnd.",
+    ),
     ("<article>" + "<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ("<article>" + f"<p>{FIRST}" * 3_000, "\n".join([FIRST] * 3_000)),
     ("<p>big &#" + "9" * 5_000 + ";" + "<a " * 30_000, "big \ufffd"),
@@ -83,7 +87,8 @@ def test_words_score_positive_and_tags_negative(sample_pages):
 
 def test_weights_from_text_labels_carry_over_to_held_out_pages_without_telling_markup(spark, sample_pages):
     def bare(page: str) -> str:
-        return re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page)
+        """All in one container, so that only what is learned about each kind of block can tell them apart."""
+        return re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1center>", page)
 
     rows = [(page.page_id, bare(page.html), article_text(page.html)) for page in sample_pages.collect()]
     pages = spark.createDataFrame(rows, "page_id long, html string, wanted string")
