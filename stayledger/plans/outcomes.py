@@ -29,8 +29,8 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
     dropped = snapshot.read(QUARANTINE).select(*place, "reasons").distinct()
     loaded = snapshot.read_for(GUEST_STAY, staged).select(*place, F.lit("loaded").alias("outcome"))
     outcome = F.coalesce(F.when(F.col("reasons").isNotNull(), "dropped"), "outcome", F.lit("superseded"))
-    accepted = staged.join(dropped, place, "left").join(loaded, place, "left")
-    shown = accepted.select(*place, outcome.alias("outcome"), "reasons", "stay_id", "guest_id", "room_id", "total_amount")
+    accepted = staged.join(dropped, place, "left").join(loaded, place, "left").withColumn("outcome", outcome)
+    shown = accepted.select(*place, "outcome", "reasons", "stay_id", "guest_id", "room_id", "total_amount")
     refusal = F.when(F.col("reason") == REJECTED_FILE, REJECTED_FILE).otherwise("rejected_line").alias("outcome")
     return shown.unionByName(snapshot.read(REJECTED_LINES[STAY]).select(*place, refusal), allowMissingColumns=True)
 

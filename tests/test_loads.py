@@ -224,9 +224,11 @@ def master_exports(spark, guests: dict[int, dict], rooms: dict[int, dict]) -> ma
 def test_replays_release_rows_as_their_ids_arrive_and_spare_newer_states(spark, warehouse):
     rows = [stay(1), stay(1, 5, total=1, updated="05-27"), stay(2, updated="05-27"), stay(2, 5, total=2)]
     load.run_load(warehouse, hotel.feeds(spark, [*rows, stay(3, 5, 199), stay(4, 5, total=-4)]), RUN_TIME)
-    updates = master_exports(spark, {29: {"guest_id": 5, "first_name": "Lee", "last_name": "Late"}}, {30: {"room_id": 199}})
+    latecomer = {"guest_id": 5, "first_name": "Lee", "last_name": "Late"}
+    updates = master_exports(spark, {29: latecomer}, {30: {"room_id": 199}})
     assert [summary[1:] for summary in replay.replay_exports(warehouse, updates)] == [(2, 2), (1, 1)]
-    fates = values(replay.quarantine_outcomes(warehouse.snapshot()).orderBy("stay_id"), "outcome", "stored_total_amount")
+    quarantined = replay.quarantine_outcomes(warehouse.snapshot()).orderBy("stay_id")
+    fates = values(quarantined, "outcome", "stored_total_amount")
     assert fates == [("superseded", 100), ("replaced", 2), ("inserted", 100), ("held", None)]
     assert values(warehouse.read(QUARANTINE), "reasons") == [("negative_total",)]
     assert stored(warehouse, "guest_full_name") == [("Asha Rao",), ("Lee Late",), ("Lee Late",)]

@@ -117,7 +117,7 @@ def test_logged_counts_are_those_of_the_result(spark, awkward_exports, caplog, q
 
 def test_the_quarantine_folder_holds_the_rejected_lines_unchanged(spark, awkward_exports, tmp_path):
     report = ingest.csv_file_report(spark, awkward_exports, str(tmp_path / "lines"))
-    set_aside = hotel.values(spark.read.parquet(str(tmp_path / "lines")), "table_name", "file_id", "line_no", "line_text")
+    set_aside = hotel.values(spark.read.parquet(str(tmp_path / "lines")).drop("reason"))
     archives = {name: Exports(spark, awkward_exports).csv_lines(entity) for entity, name in CSV_LINE_NAMES.items()}
     assert set(set_aside) <= {(name, *line) for name, lines in archives.items() for line in lines.collect()}
     assert 0 < len(set_aside) == len(set(set_aside)) == report.agg(F.sum("rejected_lines")).first()[0]
