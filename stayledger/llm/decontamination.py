@@ -28,7 +28,7 @@ BLOCK_BYTES = 16 << 20
 
 # What an item takes in a block besides its text, so that a block also has a bounded number of items.
 _ITEM_BYTES = 1_000
-_MEASURES = [("first_word", pa.int64()), ("n_words", pa.int64()), ("distance", pa.int32()), ("similarity", pa.float64())]
+_MEASURES = {"first_word": pa.int64(), "n_words": pa.int64(), "distance": pa.int32(), "similarity": pa.float64()}
 
 
 class _Block(NamedTuple):
@@ -68,7 +68,7 @@ def drop_contaminated(
 def _matchers(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iterator[Callable[[Column], Column]]:
     """Per block of items, a function from a text column to the list of its matches."""
     items = benchmark.select("item_id", text_of())
-    result = pa.list_(pa.struct([("item_id", to_arrow_type(items.schema[0].dataType)), *_MEASURES]))
+    result = pa.list_(pa.struct({"item_id": to_arrow_type(items.schema[0].dataType), **_MEASURES}))
     for rows in _blocks(items, block_bytes):
         index = WindowIndex(pa.array([text for _, text in rows], pa.string()), matching)
         block = _Block([item_id for item_id, _ in rows], index, result)

@@ -163,7 +163,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shuffled, to fetch their counts.
     """
     score = text_function(docs.sparkSession, _score, model.tables, _SCORED, by_length=True)
-    numbered = docs.select("doc_id", score(text_of()).alias("scored")).withColumn("row", F.monotonically_increasing_id())
+    numbered = docs.select("doc_id", score(text_of()).alias("scored"), F.monotonically_increasing_id().alias("row"))
     scored = materialize(numbered).select("row", "doc_id", "scored.*")
     found = lookup(scored.select("row", F.explode("unlisted").alias("word")), model.unlisted_counts, ["word"], "inner")
     rest = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))

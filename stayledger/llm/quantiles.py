@@ -36,7 +36,6 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
         F.sum("count").over(own.orderBy("bucket")).alias("up_to"),
         F.sum("count").over(own).alias("total"),
     )
-    reaching = {name: F.when(F.col("up_to") >= share * F.col("total"), F.col("value")) for name, share in shares.items()}
-    return covered.groupBy(*keys).agg(
-        F.max("total").alias("count"), *(F.min(values).alias(name) for name, values in reaching.items())
-    )
+    reaching = (F.when(F.col("up_to") >= share * F.col("total"), F.col("value")) for share in shares.values())
+    least = (F.min(values).alias(name) for name, values in zip(shares, reaching))
+    return covered.groupBy(*keys).agg(F.max("total").alias("count"), *least)

@@ -20,16 +20,23 @@ from stayledger.llm.language_model import fit_language_model, score_texts
 from stayledger.llm.near_duplicates import near_duplicate_groups
 from stayledger.llm.token_counts import count_tokens
 from stayledger.runtime.scratch import scratch_folder
+from stayledger.runtime.sizes import estimated_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 
+_SMALL_TABLE_MB = 32
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``data_dir``. A small one, which a single task may have to read, is dealt out by its id."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    megabytes = estimated_bytes(table) >> 20
+    if not 1 < megabytes <= _SMALL_TABLE_MB or len(table.inputFiles()) > 1:
+        return table
+    return table.repartition(min(megabytes, spark.sparkContext.defaultParallelism), table.columns[0])
 
 
 def default_tokenizer(spark: SparkSession) -> ByteBpe:

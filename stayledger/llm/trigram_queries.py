@@ -54,7 +54,7 @@ _EMPTY = _Facts(frozenset({""}))
 
 
 def required_trigrams(pattern: str) -> Query:
-    """The query that every text with a match of the Java regular expression satisfies; ``ANY_TEXT`` if none is known."""
+    """The query that every text with a match of the Java regular expression satisfies; at worst ``ANY_TEXT``."""
     try:
         with warnings.catch_warnings(action="error"):
             return _sequence(syntax.parse(pattern)).as_query()

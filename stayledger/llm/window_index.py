@@ -151,7 +151,8 @@ class WindowIndex:
         for first in range(0, len(hashes), _STRIDE):
             starts, items, distances = self._near_windows(hashes[first : first + _STRIDE + reach])
             texts = np.searchsorted(words.bounds, first + starts, side="right") - 1
-            sizes, lowest, highest = self._sizes[items], words.bounds[texts], words.bounds[texts + 1] - self._sizes[items]
+            sizes = self._sizes[items]
+            lowest, highest = words.bounds[texts], words.bounds[texts + 1] - sizes
             starts = np.clip(first + starts - self._margins[items], lowest, highest)
             # A window that shares no shingle with its item has similarity 0, and need not be spelt out.
             counts = np.maximum(sizes - shingle_words + 1, 0) * (lowest <= highest)

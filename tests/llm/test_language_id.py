@@ -10,7 +10,11 @@ from stayledger.llm import queries
 from stayledger.llm.language_id import Training, fit_identifier, identify_languages
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
-SYLLABLES = {"aa": ("ka", "lo", "mi", "ren", "tu", "sa"), "bb": ("sch", "ung", "ei", "ber", "tu"), "cc": ("жи", "во", "ка")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "ren", "tu", "sa"),
+    "bb": ("sch", "ung", "ei", "ber", "tu"),
+    "cc": ("жи", "во", "ка"),
+}
 
 
 def speak(lang: str, seed: int, words: int) -> str:

@@ -48,7 +48,8 @@ def test_recursions_equal_sums_over_all_paths():
     totals, states, pairs = [], [], np.zeros((3, 3))
     for sequence in filter(None, sequences):
         paths = np.array(list(product(range(3), repeat=len(sequence))))
-        weights = start[paths[:, 0]] * transitions[paths[:, :-1], paths[:, 1:]].prod(1) * potentials[sequence, paths].prod(1)
+        weights = start[paths[:, 0]] * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        weights *= potentials[sequence, paths].prod(1)
         totals.append(math.log(weights.sum()))
         states.append(np.einsum("p,ptk->tk", weights / weights.sum(), np.eye(3)[paths]))
         np.add.at(pairs, (paths[:, :-1], paths[:, 1:]), (weights / weights.sum())[:, None])
@@ -62,7 +63,7 @@ def test_recursions_equal_sums_over_all_paths():
 
 def test_odd_rows_score_exactly_when_most_counts_are_joined(spark, as_if_large):
     training = [*odd_rows(), *((n, prose(n, 60, ("ab", "cd", "ef", "G"))) for n in range(60))]
-    scored = [*training, (100, "unseen " * 500), (101, prose(101, 90))]
+    scored = [*(row[:2] for row in training), (100, "unseen " * 500), (101, prose(101, 90))]
     settings = Training(states=3, passes=4, own_symbols=20, listed_words=50)
     model = fit_language_model(with_clashing_columns(documents(spark, training)), settings)
     assert list(model.log_likelihoods) == sorted(model.log_likelihoods)
@@ -76,9 +77,8 @@ def test_odd_rows_score_exactly_when_most_counts_are_joined(spark, as_if_large):
         return [value or 0 for row in sorted(rows, key=lambda row: (round(row[3], 5), row[0] or 0)) for value in row]
 
     found = score_texts(with_clashing_columns(documents(spark, scored)), model).collect()
-    expected = [
-        (row[0], *plain_base(row[1], counts, counts.total()), plain_score(row[1], counts, model.tables)) for row in scored
-    ]
+    total = counts.total()
+    expected = [(n, *plain_base(text, counts, total), plain_score(text, counts, model.tables)) for n, text in scored]
     assert by_score(found) == pytest.approx(by_score(expected), rel=1e-9)
 
 

@@ -53,13 +53,14 @@ def test_thresholds_follow_the_group_and_small_groups_follow_their_language(spar
     rejected = quality.assess(docs).where("NOT kept").collect()
     assert sorted(verdict.doc_id for verdict in rejected) == [1_000, 1_001, 1_002]
     assert all("symbols" in verdict.failed_signals for verdict in rejected)
-    highs = dict(quality.thresholds(docs).where("lang = 'xx' AND signal = 'symbols'").select("source", "high").collect())
+    for_symbols = quality.thresholds(docs).where("lang = 'xx' AND signal = 'symbols'")
+    highs = dict(for_symbols.select("source", "high").collect())
     assert highs["stories"] == highs["tiny"] < highs["tables"]
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 2, 3_000), np.zeros(1_000))
-    rows = spark.createDataFrame([("all", n % 5, float(value)) for n, value in enumerate(values)], "a: string, b: int, v: double")
+    rows = spark.createDataFrame([("all", n % 5, float(value)) for n, value in enumerate(values)], ["a", "b", "v"])
     merged = quantiles.merge(quantiles.sketch(rows, ["a", "b"], "v"), ["a"])
     found = quantiles.quantiles(merged, ["a"], low=0.1, middle=0.5, top=1.0).first()
     exact = np.quantile(values, [0.1, 0.5, 1.0], method="inverted_cdf")

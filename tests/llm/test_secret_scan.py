@@ -60,7 +60,8 @@ def satisfies(text: str, query) -> bool:
 def rows() -> list[tuple]:
     chance = random.Random(3)
     texts = ["".join(chance.choices(FRAGMENTS, [1] * 14 + [4] * 3, k=30)) for _ in range(1_500)]
-    return [*odd_rows(), *enumerate([*texts, "token=token: abcdefg", "é token=madeup " * 5_000]), (None, "secret:madeup")]
+    texts += ["token=token: abcdefg", "é token=madeup " * 5_000]
+    return [*odd_rows(), *enumerate(texts), (None, "secret:madeup")]
 
 
 @pytest.mark.parametrize(
