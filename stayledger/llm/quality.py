@@ -10,6 +10,7 @@ Each row is judged by itself, and a value exactly on a threshold passes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -121,39 +122,50 @@ def _measure(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many of ``words`` lie in a window that occurs more than once. Only texts that have one pay for a sort."""
+    """How many of ``words`` lie in a window that occurs more than once.
 
-    def twinned(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (own["window"] == F.get(ordered, at - 1)["window"]) | (
-                own["window"] == F.get(ordered, at + 1)["window"]
-            )
+    Hashes rule out most texts and, in the others, most windows. The few that are left are compared word by word.
+    """
+
+    def suspects(hashes: Column) -> Column:
+        # Half a hash and a position make one number, which sorts far faster than a pair.
+        packed = F.transform(hashes, lambda own, at: F.shiftleft(F.shiftright(own, 32), 32).bitwiseOR(at))
+        twins = let(F.sort_array(packed), lambda ordered: _twins(ordered, lambda own: F.shiftright(own, 32)))
+        return F.transform(twins, lambda own: own.bitwiseAND(0x7FFF_FFFF).cast("int"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), F.get(starts, at + 1) - start))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(numbered), twinned), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        windows = F.sort_array(F.transform(suspects(hashes), spelt))
+        repeated = let(windows, lambda ordered: _twins(ordered, lambda own: own["window"]))
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+    return let(_window_hashes(words, REPEAT_WINDOW), count)
+
 
-    return let(_windows(words, REPEAT_WINDOW), count)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same ``key`` as a neighbour."""
+    return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """All runs of ``width`` words, a power of two, each made by joining two runs of half the width."""
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, a power of two, made from those of two runs of half the width."""
     if width == 1:
-        return words
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
 
     def pair_up(halves: Column) -> Column:
-        count = F.size(halves) - width // 2
-        fronts, backs = F.slice(halves, 1, count), F.slice(halves, 1 + width // 2, count)
-        return F.zip_with(fronts, backs, lambda front, back: F.concat(front, F.lit(" "), back))
+        backs = F.slice(halves, 1 + half, F.size(halves))
+        return F.transform(backs, lambda back, at: halves[at].bitwiseXOR(F.shiftleft(back, half)))
 
-    return let(_windows(words, width // 2), pair_up)
+    return let(_window_hashes(words, half), pair_up)
 
 
 def _thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -166,6 +178,7 @@ def _thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
     own = _fences(sketches, ["group", "language", "signal"], "own", rules.min_group_docs, rules)
     of_language = _fences(sketches, ["language", "signal"], "of_language", rules.min_group_docs, rules)
     of_corpus = _fences(sketches, ["signal"], "of_corpus", 0, rules)
+    # The corpus has one row per signal.
     candidates = lookup(own, of_language, ["language", "signal"]).join(F.broadcast(of_corpus), "signal")
     chosen = F.struct("signal", F.coalesce("own", "of_language", "of_corpus"))
     return materialize(candidates.groupBy("group").agg(F.map_from_entries(F.collect_list(chosen)).alias("thresholds")))
