@@ -11,6 +11,10 @@ import numpy as np
 
 from stayledger.llm.batches import offsets, ranges, run_totals
 
+# Cutting a sequence multiplies its arithmetic by the number of states, which pays only for a long one.
+LONG_STEPS = 8_192
+SEGMENT_STEPS = 512
+
 
 class Posterior(NamedTuple):
     """The probability of each state at each position, and expected counts of first states and of transitions."""
@@ -26,27 +30,41 @@ class Chains:
 
     A path of states weighs its first state's ``start``, times its ``transitions``, times ``potentials[symbol, state]``
     at every position. With probabilities that is a hidden Markov model, with exponentials a conditional random field.
+
+    A long sequence is cut into segments that advance side by side. Products of their matrices first tell each one
+    what the rest of its sequence implies, so the results are exactly those of the uncut sequence.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray):
-        lengths = np.diff(bounds)
-        rank = np.argsort(np.argsort(-lengths, kind="stable"))
+        sizes = np.diff(bounds)
+        pieces = np.where(sizes > LONG_STEPS, -(-sizes // SEGMENT_STEPS), np.minimum(sizes, 1))
+        number = ranges(np.zeros_like(pieces), pieces)
+        self._symbols, self._bounds, self._sequels = symbols, bounds, np.flatnonzero(number)
+        self._cuts = np.append(np.repeat(bounds[:-1], pieces) + SEGMENT_STEPS * number, len(symbols))
+
+        lengths = np.diff(self._cuts)
+        self._longest_first = np.argsort(-lengths, kind="stable")
         steps = offsets(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
-        self._bounds = bounds
         self._steps = list(zip(steps[:-1].tolist(), steps[1:].tolist()))
-        self._place = steps[ranges(np.zeros_like(lengths), lengths)] + np.repeat(rank, lengths)
-        self._symbols = np.empty(len(symbols), np.intp)
-        self._symbols[self._place] = symbols
+        self._place = steps[ranges(np.zeros_like(lengths), lengths)] + np.repeat(self._longest_first.argsort(), lengths)
+        self._by_step = np.empty(len(symbols), np.intp)
+        self._by_step[self._place] = symbols
 
     def log_totals(self, start: np.ndarray, transitions: np.ndarray, potentials: np.ndarray) -> np.ndarray:
         """Per sequence, the natural logarithm of the summed weight of all paths; 0 for an empty sequence."""
-        return self._summed_logs(self._forward(start, transitions, potentials)[1])
+        entering, _ = self._surroundings(start, transitions, potentials)
+        return self._summed_logs(self._forward(entering, transitions, potentials)[1])
 
     def posterior(self, start: np.ndarray, transitions: np.ndarray, potentials: np.ndarray) -> Posterior:
         """What each whole sequence says about its states. ``states`` has the order of the given symbols."""
-        forward, scales = self._forward(start, transitions, potentials)
-        backward = potentials.take(self._symbols, axis=0)
+        entering, leaving = self._surroundings(start, transitions, potentials)
+        forward, scales = self._forward(entering, transitions, potentials)
+        backward = potentials.take(self._by_step, axis=0)
         backward /= scales
+        firsts, lasts = self._place[self._cuts[:-1]], self._place[self._cuts[1:] - 1]
+        before_sequels = forward[lasts[self._sequels - 1]]
+        backward[lasts] *= leaving
+        forward[lasts] *= leaving
         pairs, reverse = np.zeros_like(transitions), transitions.T.copy()
         for (previous, _), (first, stop) in zip(self._steps[-2::-1], self._steps[:0:-1]):
             continued = slice(previous, previous + stop - first)
@@ -54,14 +72,16 @@ class Chains:
             future = backward[first:stop].dot(reverse)
             backward[continued] *= future
             forward[continued] *= future
-        starts = forward[: self._steps[0][1] if self._steps else 0].sum(axis=0)
-        return Posterior(forward.take(self._place, axis=0), starts, pairs * transitions, self._summed_logs(scales))
+        pairs += before_sequels.T.dot(backward[firsts[self._sequels]])
+        starts = forward[np.delete(firsts, self._sequels)].sum(axis=0)
+        states = forward.take(self._place, axis=0, out=backward, mode="clip")
+        return Posterior(states, starts, pairs * transitions, self._summed_logs(scales))
 
     def _forward(
-        self, start: np.ndarray, transitions: np.ndarray, potentials: np.ndarray
+        self, entering: np.ndarray, transitions: np.ndarray, potentials: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        forward, scales = potentials.take(self._symbols, axis=0), np.empty((len(self._symbols), 1))
-        predicted, ones = start[None, :], np.ones((len(start), 1))
+        forward, scales = potentials.take(self._by_step, axis=0), np.empty((len(self._by_step), 1))
+        predicted, ones = entering[self._longest_first], np.ones((len(transitions), 1))
         for first, stop in self._steps:
             step = forward[first:stop]
             step *= predicted[: stop - first]
@@ -69,5 +89,32 @@ class Chains:
             predicted = step.dot(transitions)
         return forward, scales
 
+    def _surroundings(
+        self, start: np.ndarray, transitions: np.ndarray, potentials: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per segment, the weights that all before it give its first state, and that all after it give its last."""
+        entering = np.tile(start, (len(self._cuts) - 1, 1))
+        leaving, ending = np.ones_like(entering), np.empty_like(entering)
+        transfers = self._transfers(np.union1d(self._sequels - 1, self._sequels), transitions, potentials)
+        for sequel in self._sequels:
+            reached = entering[sequel - 1] @ transfers[sequel - 1]
+            ending[sequel - 1] = reached / reached.sum()
+            entering[sequel] = ending[sequel - 1] @ transitions
+        for sequel in self._sequels[::-1]:
+            future = transitions @ transfers[sequel] @ leaving[sequel]
+            leaving[sequel - 1] = future / (ending[sequel - 1] @ future)
+        return entering, leaving
+
+    def _transfers(self, segments: np.ndarray, transitions: np.ndarray, potentials: np.ndarray) -> dict:
+        """For each of ``segments``, the summed weight of its paths by first and last state, up to a factor."""
+        segments, states = segments[np.argsort(-np.diff(self._cuts)[segments])], len(transitions)
+        firsts, lengths = self._cuts[segments], np.diff(self._cuts)[segments]
+        transfers = potentials[self._symbols[firsts], None, :] * np.eye(states)
+        for step, running in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[1:-1], start=1):
+            moved = transfers[:running].reshape(-1, states).dot(transitions).reshape(-1, states, states)
+            moved *= potentials[self._symbols[firsts[:running] + step], None, :]
+            np.divide(moved, moved.sum(axis=(1, 2), keepdims=True), out=transfers[:running])
+        return dict(zip(segments, transfers))
+
     def _summed_logs(self, scales: np.ndarray) -> np.ndarray:
         return run_totals(np.log(scales[self._place, 0]), self._bounds)

@@ -41,7 +41,10 @@ def plain_score(text: str | None, counts: Counter, tables) -> float:
     return np.logaddexp.reduce(start + emissions[0]) / math.log(10) + shares
 
 
-def test_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("segment_steps", [1, 2, 3, 100])
+def test_recursions_equal_sums_over_all_paths(monkeypatch, segment_steps):
+    for limit in ("LONG_STEPS", "SEGMENT_STEPS"):
+        monkeypatch.setattr(f"stayledger.llm.chains.{limit}", segment_steps)
     chance = np.random.default_rng(0)
     start, transitions, potentials = chance.random(3), chance.random((3, 3)), chance.random((4, 3))
     sequences = [[1, 2], [], [0, 3, 3, 1, 2], [2], [3, 0]]
