@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from stayledger.llm.batches import lists_of, run_totals, text_function
 from stayledger.llm.chains import Chains
 from stayledger.llm.expressions import text_of
-from stayledger.llm.word_crf import LEXICON_GRADES, Lexicon, WordCrf, letters_of
-from stayledger.llm.words import Words, least_count_of_top, partial_word_counts
-from stayledger.runtime.scratch import materialize, scratch_scope
+from stayledger.llm.word_crf import LEXICON_GRADES, LEXICON_SLOTS, WordCrf, letters_of
+from stayledger.llm.words import Words, partial_word_counts
 
 UNDETERMINED = "und"
 
 # A passage starts at a letter and has at most 280 characters.
 _PASSAGE = r"(?s)\p{L}.{0,239}\S{0,40}"
+_RATE_UNITS = 1_000_000
 _SPAN = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
 _LABELS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 
@@ -29,13 +29,12 @@ _LABELS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("span
 class Training:
     """The bounds of a model, which is broadcast, and of the sample that its weights are fitted on.
 
-    The lexicon is counted over all labelled texts and keeps at most ``lexicon_words``. The weights see at most
-    ``sample_passages`` passages, shared evenly by the languages and picked by hash from anywhere in the texts.
-    More than ``max_languages`` labels raise an error.
+    The lexicon is counted over all words of all labelled texts. The weights see at most ``sample_passages`` passages,
+    shared evenly by the languages and picked by hash from anywhere in the texts. More than ``max_languages`` labels
+    raise an error.
     """
 
     sample_passages: int = 4_000
-    lexicon_words: int = 50_000
     max_languages: int = 256
     steps: int = 150
     seed: int = 0
@@ -62,11 +61,11 @@ def fit_identifier(docs: DataFrame, training: Training = Training()) -> Language
     if sizes:
         label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
         texts = labelled.select(label.alias("label"), "text")
-        lexicon = _count_lexicon(texts, list(sizes.values()), training.lexicon_words)
+        lexicon = _count_lexicon(texts, list(sizes.values()))
         passages, labels = _sample(texts, list(sizes.values()), training.sample_passages)
     else:
         passages, labels = pa.array([], pa.string()), np.empty(0, np.int64)
-        lexicon = Lexicon(passages, labels)
+        lexicon = np.zeros(LEXICON_SLOTS, np.int32)
     languages = tuple(sizes) or (UNDETERMINED,)
     field = WordCrf.train(passages, labels, len(languages), lexicon, training.steps, training.seed)
     return LanguageIdentifier(languages, field)
@@ -83,17 +82,19 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return docs.select("doc_id", label(text_of()).alias("labels")).select("doc_id", "labels.*")
 
 
-@scratch_scope()
-def _count_lexicon(texts: DataFrame, sizes: list[int], limit: int) -> Lexicon:
-    """The commonest words, each graded by how much of its use per document falls to its main language."""
+def _count_lexicon(texts: DataFrame, sizes: list[int]) -> np.ndarray:
+    """Each slot graded by how much of its words' use per document falls to their main language."""
     counts = partial_word_counts(texts, letters_of).where(F.col("word") != "")
-    rate = F.sum("count") / F.lit(sizes)[F.col("label")]
-    rates = counts.groupBy("word", "label").agg(F.sum("count").alias("count"), rate.alias("rate"))
+    slot = F.pmod(F.xxhash64("word"), F.lit(LEXICON_SLOTS)).cast("int").alias("slot")
+    # In whole numbers, with the label in the lowest digit, one maximum picks a language whatever the order of rows.
+    rate = F.ceil(F.sum("count") / F.lit(sizes)[F.col("label")] * _RATE_UNITS)
+    rates = counts.groupBy(slot, "label").agg(rate.alias("rate"))
+    language = F.max(F.col("rate") * len(sizes) + F.col("label")) % len(sizes)
     grade = F.floor(F.round(F.pow(F.max("rate") / F.sum("rate"), 2), 1) * (LEXICON_GRADES - 1))
-    entry = F.max(F.struct("rate", "label"))["label"] * LEXICON_GRADES + grade
-    entries = materialize(rates.groupBy("word").agg(F.sum("count").alias("count"), entry.alias("entry")))
-    listed = entries.where(F.col("count") >= least_count_of_top(entries, limit)).toArrow()
-    return Lexicon(listed["word"].combine_chunks().cast(pa.string()), listed["entry"].to_numpy())
+    slots, entries = rates.groupBy("slot").agg((1 + language * LEXICON_GRADES + grade).cast("int")).toArrow().columns
+    lexicon = np.zeros(LEXICON_SLOTS, np.int32)
+    lexicon[slots.to_numpy()] = entries.to_numpy()
+    return lexicon
 
 
 def _sample(texts: DataFrame, sizes: list[int], limit: int) -> tuple[pa.Array, np.ndarray]:

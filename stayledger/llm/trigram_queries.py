@@ -15,7 +15,7 @@ from re import _parser as syntax
 from typing import NamedTuple
 
 # Beyond this many spellings, a part of a pattern is described by its trigrams only.
-_MAX_SPELLINGS = 32
+_FEW_SPELLINGS = 32
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def _sequence(nodes: Iterable[tuple]) -> _Facts:
         if facts.spellings is None:
             finished += [run.as_query(), facts.query]
             run = _EMPTY
-        elif len(run.spellings) * len(facts.spellings) > _MAX_SPELLINGS:
+        elif len(run.spellings) * len(facts.spellings) > _FEW_SPELLINGS:
             finished.append(run.as_query())
             run = facts
         else:

@@ -7,18 +7,23 @@ n-grams, its prefixes and suffixes, and what a lexicon says about it; they are h
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 from stayledger.llm.batches import offsets, ranges, raw_bytes
 from stayledger.llm.chains import Chains, Posterior
 from stayledger.llm.words import Words
 
-# A lexicon entry is ``language * LEXICON_GRADES + grade``; a higher grade means rarer in other languages.
+# A lexicon is an array with a word's entry at its hash, as Spark's ``xxhash64`` gives it. The entry of unseen words
+# is 0, and otherwise ``1 + language * LEXICON_GRADES + grade``; a higher grade means rarer in other languages.
+LEXICON_SLOTS = 1 << 20
 LEXICON_GRADES = 3
+_HASH_SEED = 42
 
 _SLOT_BITS = 17
 _GRAM_LENGTHS = (1, 2, 3)
@@ -31,13 +36,6 @@ _MAX_SPLICES = 3
 _LEARNING_RATE = 0.15
 
 
-class Lexicon(NamedTuple):
-    """Common ``words`` as :func:`letters_of` gives them, and the entry of each."""
-
-    words: pa.Array
-    entries: np.ndarray
-
-
 class _Features(NamedTuple):
     """Word number ``owners[i]`` has the feature whose weights are at ``slots[i]``."""
 
@@ -50,13 +48,13 @@ class _Features(NamedTuple):
 class WordCrf:
     """``weights[language, slot]`` of the features, and ``transitions[from, to]`` between neighbouring words."""
 
-    lexicon: Lexicon
+    lexicon: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
     def train(
-        cls, passages: pa.Array, labels: np.ndarray, languages: int, lexicon: Lexicon, steps: int, seed: int
+        cls, passages: pa.Array, labels: np.ndarray, languages: int, lexicon: np.ndarray, steps: int, seed: int
     ) -> WordCrf:
         """Maximise the conditional likelihood by AdaGrad, on sequences spliced from one-language ``passages``.
 
@@ -102,7 +100,7 @@ def letters_of(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"\PL+", "")
 
 
-def _features(spellings: pa.Array, lexicon: Lexicon | None) -> _Features:
+def _features(spellings: pa.Array, lexicon: np.ndarray | None) -> _Features:
     letters = np.frombuffer(raw_bytes(spellings)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
     lengths = pc.utf8_length(spellings).to_numpy()
     bounds, owner = offsets(lengths), np.repeat(np.arange(len(lengths)), lengths)
@@ -116,8 +114,9 @@ def _features(spellings: pa.Array, lexicon: Lexicon | None) -> _Features:
             within = owner[: len(grams)] == owner[length - 1 :]
             found.append((owner[: len(grams)][within], grams[within] ^ _GRAM))
     if lexicon is not None:
-        place = pc.index_in(spellings, lexicon.words).fill_null(-1).to_numpy()
-        found.append((np.flatnonzero(place >= 0), lexicon.entries[place[place >= 0]].astype(np.uint64) ^ _LEXICON))
+        spelt = spellings.cast(pa.binary()).to_numpy(False)
+        entries = lexicon[np.fromiter(map(xxh64_intdigest, spelt, repeat(_HASH_SEED)), np.uint64) % LEXICON_SLOTS]
+        found.append((np.flatnonzero(lengths), entries[lengths > 0].astype(np.uint64) ^ _LEXICON))
     owners, hashes = map(np.concatenate, zip(*found))
     return _Features(owners, ((hashes * _MIXER) >> np.uint64(64 - _SLOT_BITS)).view(np.int64), len(lengths))
 
