@@ -15,7 +15,7 @@ from stayledger.llm.decontamination import drop_contaminated
 from stayledger.llm.near_duplicates import drop_near_duplicates
 from stayledger.llm.quality import drop_rejected
 from stayledger.llm.queries import pack_documents, read_table
-from stayledger.llm.secret_scan import redact_secrets
+from stayledger.llm.secret_scan import MASK, redact_secrets
 from stayledger.runtime.scratch import materialize
 
 
@@ -35,8 +35,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text and bring ``n_chars`` up to date. All rows stay, null texts as they are."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask the secrets in every text and bring its ``n_chars`` up to date. Other rows, null texts too, stay as is."""
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
