@@ -16,9 +16,17 @@ from pyspark.sql.types import StructType
 
 from stayledger.runtime.files import Location
 from stayledger.runtime.parquet import WRITE_OPTIONS
+from stayledger.runtime.sizes import is_local, shuffle_partitions
 
 SCRATCH_DATABASE_SETTING = "spark.stayledger.scratchDatabase"
 
+_LOCAL_BUCKETS = 16
+
+
+def default_bucket_number(spark: SparkSession) -> int:
+    """One bucket per shuffle partition. On a single machine, more than a few would only make small files."""
+    return min(shuffle_partitions(spark), _LOCAL_BUCKETS) if is_local(spark) else shuffle_partitions(spark)
+
 
 class Buckets(NamedTuple):
     """Rows dealt into ``number`` buckets by the hash of ``columns``."""

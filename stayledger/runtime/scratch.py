@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayledger.runtime.files import Location, TemporaryFolder
 from stayledger.runtime.parquet import Written, write_counted, write_folder
-from stayledger.runtime.sizes import fits_broadcast
+from stayledger.runtime.sizes import fits_broadcast, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -70,6 +70,6 @@ def _step_folder(spark: SparkSession) -> str:
 def _scratch_root(spark: SparkSession) -> str:
     if shared := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.runtime.buckets import Buckets
+from stayledger.runtime.buckets import Buckets, default_bucket_number
 from stayledger.runtime.files import Location
 from stayledger.runtime.parquet import WRITE_OPTIONS, Written, counted, no_rows
-from stayledger.runtime.sizes import fits_broadcast, shuffle_partitions
+from stayledger.runtime.sizes import fits_broadcast
 
 # Small appended folders are rewritten as one when more than this many have piled up.
 MAX_FOLDERS = 16
@@ -165,7 +165,7 @@ class Snapshot:
 
     def _bucket_number(self, table: Table) -> int:
         folders = self.folders.get(table.name)
-        return folders[0]["buckets"] if folders else shuffle_partitions(self.spark)
+        return folders[0]["buckets"] if folders else default_bucket_number(self.spark)
 
     def _combine(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -241,8 +241,8 @@ class Transaction(Snapshot):
         return Written(self._combine(tables[0], [first] if first["rows"] else []), first["rows"], seen)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, with as many buckets as the session has shuffle partitions."""
-        resized = table.buckets(shuffle_partitions(self.spark)) != table.buckets(self._bucket_number(table))
+        """Rewrite the table as one folder, with as many buckets as a new table would get."""
+        resized = table.buckets(default_bucket_number(self.spark)) != table.buckets(self._bucket_number(table))
         if resized:
             self.replace(table, self.read(table))
         elif len(self.folders.get(table.name, [])) > 1:
