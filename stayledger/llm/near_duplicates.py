@@ -44,8 +44,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     null ``component_id``.
     """
     grouped = materialize(_grouped(docs, F.col("doc_id"), settings))
-    smallest = grouped.groupBy("group").agg(F.min("key").alias("component_id"))
-    return lookup(grouped, smallest, ["group"]).select(F.col("key").alias("doc_id"), "fingerprint", "component_id")
+    groups = grouped.groupBy("group").agg(F.min("key").alias("smallest"), F.count("*").alias("members"))
+    named = lookup(grouped, materialize(groups.where(F.col("members") > 1)), ["group"])
+    component_id = F.coalesce("smallest", "key").alias("component_id")
+    return named.select(F.col("key").alias("doc_id"), "fingerprint", component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

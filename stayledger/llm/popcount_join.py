@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.batches import Batches, map_batches
 from stayledger.operators.joins import lookup
 from stayledger.runtime.scratch import materialize
+from stayledger.runtime.sizes import shuffle_partitions
 
 _POINTS = pa.schema([("fingerprint", pa.int64()), ("point", pa.int64())])
 _LINKS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
@@ -52,7 +53,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, segment_bits: int = 2,
 
     points = materialize(map_batches(fingerprints.select("fingerprint").distinct(), with_points, _POINTS))
     masks = grid_masks(radius, segment_bits).view(np.int64).tolist()
-    projected = points.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("grid", "mask"))
+    # Few bytes make many cells, so the points are spread over more tasks than their size would get them.
+    spread = points.repartition(shuffle_partitions(points.sparkSession), "fingerprint")
+    projected = spread.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("grid", "mask"))
     cells = projected.select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fingerprint")
     return map_batches(_tiled(cells, tile_rows).repartition("tile").sortWithinPartitions("tile"), link, _LINKS)
 
