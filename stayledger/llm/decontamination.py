@@ -47,7 +47,8 @@ def find_contamination(
     """One row for each row of ``docs`` and row of ``benchmark`` (``item_id``, ``text``) that it quotes.
 
     Besides ``doc_id`` and ``item_id``, it has the ``first_word`` (from 0) and ``n_words`` of the most similar window,
-    the ``distance`` of the fingerprints and the ``similarity``. Clean documents have no row.
+    the ``distance`` of the fingerprints and the ``similarity``. Clean documents have no row, and an empty table on
+    either side gives none. Null and repeated ids are carried along, and other columns are ignored.
     """
     found = (
         docs.select("doc_id", F.inline(matches(text_of()))) for matches in _matchers(benchmark, matching, block_bytes)

@@ -77,6 +77,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     ``spans`` are the runs of words with one likeliest language: ``lang``, ``first_word`` (from 0) and ``n_words``.
     ``lang_pred`` is the language with the largest expected share of the letters, the first in name order on a tie,
     and ``score`` is that share. A text that is null or has no letter is ``UNDETERMINED``, with score 0 and no spans.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     label = text_function(docs.sparkSession, _label, identifier, _LABELS, by_length=True)
     return docs.select("doc_id", label(text_of()).alias("labels")).select("doc_id", "labels.*")

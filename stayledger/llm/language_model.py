@@ -159,8 +159,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs``, whatever its id: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's exact log10 probability of the whole text. ``base_score`` is that under add-one smoothed
-    token counts, for comparison, and ``n_known`` counts the tokens seen in training. Only the uncommon words are
-    shuffled, to fetch their counts.
+    token counts, for comparison, and ``n_known`` counts the tokens seen in training. A repeated row is scored each
+    time, other columns are ignored, and no rows give no rows. Only uncommon words are shuffled, to fetch their counts.
     """
     score = text_function(docs.sparkSession, _score, model.tables, _SCORED, by_length=True)
     numbered = docs.select("doc_id", score(text_of()).alias("scored"), F.monotonically_increasing_id().alias("row"))

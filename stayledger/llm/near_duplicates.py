@@ -41,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """Per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Links depend on texts alone, so rows with one id may be in different groups. A group with only null ids has a
-    null ``component_id``.
+    null ``component_id``. Repeated rows are each returned, other columns are ignored, and no rows give no rows.
     """
     grouped = materialize(_grouped(docs, F.col("doc_id"), settings))
     groups = grouped.groupBy("group").agg(F.min("key").alias("smallest"), F.count("*").alias("members"))

@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int, end_id: int)
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``.
     A null or empty text is one piece that holds ``end_id``. Each row gives its own pieces, even if its id is null
-    or repeated.
+    or repeated. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -5,7 +5,8 @@ lie in repeated windows. Every other signal is sketched over all documents of a
 fails if it lies far from that group's median. So a source of code may have symbols that would condemn prose.
 
 A null or blank text has no words and fails the base rules. A null language or source is a group like any other.
-Each row is judged by itself, and a value exactly on a threshold passes.
+Each row is judged by its own whole text, whatever its id and however often it is repeated, and a value exactly on a
+threshold passes. Other columns play no part, whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -63,6 +63,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     Positions are code points from 0, the end exclusive. Spans are ordered by start and then as the rules are, and
     may overlap across kinds. A null or empty text has none. Rows with null or repeated ids each get their own spans.
+    Texts are searched whole, other columns are ignored, and no rows give no rows.
 
     ``index`` is a stored :func:`~stayledger.llm.trigram_index.build_index` of all ``docs``. Without one, the postings
     of just the trigrams that the rules ask for are built.

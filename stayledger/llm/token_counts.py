@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``docs`` with ``n_bytes`` and ``n_tokens`` of each whole ``text``, replacing columns of those names.
 
     The count is the tokenizer's own, with no begin or end token; a special string inside a text is one token.
-    Null and empty texts count 0. Every row is counted by itself, repeated or not, and nothing is shuffled.
+    Null and empty texts count 0. Every row is counted by itself, whatever its other columns hold and however often it
+    is repeated; no rows give no rows. Nothing is shuffled.
     """
     count = text_function(docs.sparkSession, _Counter.count, _Counter(tokenizer), pa.int64())
     return docs.withColumns({"n_bytes": F.octet_length(text_of()).cast("long"), "n_tokens": count(text_of())})

@@ -60,8 +60,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
 
     The payload is ``html`` in UTF-8, empty if null. Among equal payloads of at least ``min_revisit_bytes``, the
     rows with the smallest ``page_id`` are responses and the others revisit them; a null id counts as the largest.
-    A null ``url`` is written as ``about:blank``, and white space in a URL is percent-encoded. Spark commits the
-    files, so a retried task leaves no record twice.
+    A null ``url`` is written as ``about:blank``, and white space in a URL is percent-encoded. A repeated row is
+    written each time, other columns are ignored, and no rows give an empty archive. Spark commits the files, so a
+    retried task leaves no record twice.
     """
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
