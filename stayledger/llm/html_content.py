@@ -83,8 +83,8 @@ def fit_weights(pages: DataFrame, label: str | None = None, tag_cost: float = 3.
 
     ``label`` names a column with a page's main text, one block per line. Where there is none or it is null, a page
     that declares an ``article`` or ``main`` element is labelled by that, and other pages are not used. Each page is
-    also counted as if it declared nothing, which trains the weights for pages that do not. Without labelled pages, every
-    kind keeps its expected share.
+    also counted as if it declared nothing, which trains the weights for pages that do not. Without labelled pages,
+    every kind keeps its expected share.
     """
 
     def count(batches: Batches) -> Batches:
@@ -110,8 +110,8 @@ def extract_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds. Adverts, forms and other marked furniture inside the best run are left out. Of equally good runs the first
-    wins. A null or empty page, or one without content, gives the empty text. Each row is handled by itself, whatever its
-    other columns hold and however often it is repeated; no rows give no rows. Nothing is shuffled.
+    wins. A null or empty page, or one without content, gives the empty text. Each row is handled by itself, whatever
+    its other columns hold and however often it is repeated; no rows give no rows. Nothing is shuffled.
     """
     return pages.withColumn("text", text_function(pages.sparkSession, _extract, weights, pa.string())(text_of("html")))
 
