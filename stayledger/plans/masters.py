@@ -36,7 +36,7 @@ def update_masters(transaction: Transaction, updates: MasterUpdates, run_time: d
         table, order = STAGING[entity], ["export_date", entity.recency, "record_no"]
         newest = materialize(latest(updates[entity].dropna(subset=entity.key), [entity.key], order))
         kept = lookup(transaction.read(table), newest.select(entity.key), [entity.key], "left_anti")
-        stamped = as_next_file(transaction, entity, newest).withColumn("load_timestamp", time_literal(run_time))
+        stamped = as_next_file(transaction, entity, newest, run_time)
         transaction.replace(table, kept.unionByName(stamped.select(*kept.columns)))
         return newest
 

@@ -109,11 +109,14 @@ def last_file_id(snapshot: Snapshot, entity: Entity) -> int:
     return snapshot.bookmarks.get(LAST_FILE[entity], 0)
 
 
-def as_next_file(transaction: Transaction, entity: Entity, records: DataFrame) -> DataFrame:
-    """A typed export as one more delivered file, with ``record_no`` as the line number and no times of change."""
-    file_id = transaction.bookmarks[LAST_FILE[entity]] = last_file_id(transaction, entity) + 1
+def as_next_file(transaction: Transaction, entity: Entity, records: DataFrame, run_time: datetime) -> DataFrame:
+    """A typed export as one more stamped file, with ``record_no`` as the line number. A repeated run keeps its id."""
+    last_id, bookmark = last_file_id(transaction, entity), f"last_export_file:{entity.name}"
+    file_id = last_id + (transaction.bookmarks.get(bookmark) != [last_id, run_time.isoformat()])
+    transaction.bookmarks.update({LAST_FILE[entity]: file_id, bookmark: [file_id, run_time.isoformat()]})
     position = {"file_id": F.lit(file_id).cast(LONG), "line_no": F.col("record_no")}
-    return records.withColumns({**position, "change_time": F.lit(None).cast(LOCAL_TIME)})
+    times = {"change_time": F.lit(None).cast(LOCAL_TIME), "load_timestamp": time_literal(run_time)}
+    return records.withColumns(position | times)
 
 
 def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool = False) -> Staged:
@@ -121,11 +124,12 @@ def stage(transaction: Transaction, feed: Feed, run_time: datetime, append: bool
     table, set_aside = STAGING[feed.entity], REJECTED_LINES[feed.entity]
     if not append:
         transaction.clear(table, set_aside)
-    rows, wanted = feed.rows.withColumn("load_timestamp", time_literal(run_time)), changed_after(feed.last_run)
+    rows, wanted = feed.rows, changed_after(feed.last_run)
     if feed.is_text:
-        staged = _stage_lines(transaction, feed.entity, rows, wanted)
+        stamped = rows.withColumn("load_timestamp", time_literal(run_time))
+        staged = _stage_lines(transaction, feed.entity, stamped, wanted)
     else:
-        written = transaction.append(table, as_next_file(transaction, feed.entity, rows).where(wanted))
+        written = transaction.append(table, as_next_file(transaction, feed.entity, rows, run_time).where(wanted))
         staged = Staged(written.rows, written.row_count, rows.count() if feed.last_run else written.row_count)
     log.info("staged %d rows in %s", staged.row_count, table.name)
     if rejected := staged.lines_in_rejected_files + staged.lines_rejected:

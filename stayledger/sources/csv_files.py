@@ -111,4 +111,4 @@ def _file_id(file: Column, last_id: int) -> Column:
 def _natural(name: Column) -> Column:
     """A sort key in which runs of digits, however long, compare as numbers."""
     runs = F.regexp_extract_all(name, F.lit(r"(?:0(?=[0-9]))*+([0-9]+|[^0-9])"), 1)
-    return F.transform(runs, lambda run: F.struct(F.when(run.rlike("[0-9]"), F.length(run)), run))
+    return F.transform(runs, lambda run: F.struct(F.regexp_replace(run, "[0-9]+", "0"), F.length(run), run))
