@@ -38,11 +38,12 @@ class Buckets(NamedTuple):
         """``rows`` with one partition per bucket."""
         return rows.repartition(self.number, *self.columns)
 
-    def write(self, rows: DataFrame, folder: str, sorted_by: Sequence[str]) -> None:
-        """Write a folder that does not exist yet, each of its files in the given order."""
+    def write(self, rows: DataFrame, folder: str, sorted_by: Sequence[str]) -> DataFrame:
+        """Write a new folder, each of its files in the given order, and return the rows as read from there."""
         writer = rows.write.options(**WRITE_OPTIONS).bucketBy(self.number, *self.columns).sortBy(*sorted_by)
         with _scratch_table(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=Location(rows.sparkSession, folder).absolute)
+            return rows.sparkSession.table(name)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows of a folder that :meth:`write` made."""

@@ -57,9 +57,9 @@ def number_lines(text: DataFrame, entity: Entity, binding: Binding, last_id: int
 def _steady_reader(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` whose scans split files alike, however many executors are alive at the time."""
     reader = spark.newSession()
-    inherited, wanted = reader.conf.getAll, {_MIN_SPLITS_SETTING: spark.sparkContext.defaultParallelism}
-    for name, value in (wanted | spark.conf.getAll).items():
-        if inherited.get(name) != value:
+    for name, value in {_MIN_SPLITS_SETTING: spark.sparkContext.defaultParallelism, **spark.conf.getAll}.items():
+        # Settings of file systems have no such prefix, and those of the whole application are shared anyway.
+        if not name.startswith("spark.") or spark.conf.isModifiable(name):
             reader.conf.set(name, value)
     return reader
 

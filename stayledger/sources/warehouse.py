@@ -287,9 +287,8 @@ class Transaction(Snapshot):
 
         def write(observed: DataFrame) -> DataFrame:
             if buckets:
-                buckets.write(observed, self.path_of(folder), table.sorted_by or buckets.columns)
-            else:
-                observed.write.options(**WRITE_OPTIONS).parquet(self.path_of(folder))
+                return buckets.write(observed, self.path_of(folder), table.sorted_by or buckets.columns)
+            observed.write.options(**WRITE_OPTIONS).parquet(self.path_of(folder))
             return self._combine(table, [folder])
 
         written = counted(buckets.deal(rows) if buckets and not is_dealt else rows, write, **figures)

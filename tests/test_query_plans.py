@@ -130,12 +130,20 @@ def test_stored_history_is_never_shuffled_however_large_the_batches(spark, wareh
 
 
 @pytest.mark.parametrize("last_run", [None, date(2026, 5, 27)], ids=["full", "incremental"])
-def test_a_load_scans_its_text_twice_and_splits_each_line_once(spark, warehouse, tmp_path, configure, last_run):
-    configure("spark.sql.ui.explainMode", "simple")
+def test_a_load_scans_its_text_twice_and_splits_it_once(spark, warehouse, tmp_path, configure, monkeypatch, last_run):
     configure("spark.sql.maxMetadataStringLength", 2_000)
+    plans, frame = [], type(spark.range(0))
+
+    def noting_the_plan(action):
+        def act(rows: DataFrame):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return act
+
+    monkeypatch.setattr(frame, "write", property(noting_the_plan(frame.write.fget)))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame, name, noting_the_plan(getattr(frame, name)))
     load_from_csv(spark, hotel.write_csv_input(tmp_path / "input", hotel.STAYS), warehouse.root, RUN_TIME, last_run)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
-    plans = (executions.apply(n).physicalPlanDescription().split("Initial Plan")[0] for n in range(executions.size()))
     reading = "".join(plan for plan in plans if f"{tmp_path}/input/stays" in plan)
     assert (reading.count("FileScan text"), reading.count("split(line_text")) == (2, 1)
