@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,6 +21,7 @@ from stayledger.llm.expressions import text_of
 from stayledger.llm.popcount_join import spanning_links
 from stayledger.llm.words import split_words
 from stayledger.operators.components import connected_components
+from stayledger.operators.dedup import latest
 from stayledger.operators.joins import lookup
 from stayledger.runtime.scratch import materialize
 
@@ -55,14 +56,13 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Of rows with the same id, a hash of the row decides.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    kept = _grouped(docs, key, settings).groupBy("group").agg(F.min("key").alias("key")).select("key")
+    parts = {"unnumbered": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    key = [part.alias(name) for name, part in parts.items()]
+    kept = _grouped(docs, F.struct(*key), settings).groupBy("group").agg(F.min("key").alias("key")).select("key.*")
     # Repeated rows are thinned before the one shuffle of the texts, whose partitioning the join then reuses.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("row_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
     rows = rows.withColumn("row_hash", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return distinct.join(kept.hint("merge"), "key", "left_semi").select("row.*")
+    return latest(rows, list(parts), ["row_hash"]).join(kept.hint("merge"), list(parts), "left_semi").select("row.*")
 
 
 def fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

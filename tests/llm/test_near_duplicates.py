@@ -78,6 +78,7 @@ def test_groups_of_odd_rows_and_the_one_row_that_stays_of_each(spark):
     assert in_order(found) == in_order(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(unnumbered") == 2
     groups = plain_components([value for _, value, _ in expected])
     smallest = {groups[value]: (group,) for _, value, group in expected}
     assert in_order(kept.select("doc_id").collect()) == in_order(smallest.values())
