@@ -41,7 +41,6 @@ def text_function(
     ``model`` is broadcast and must have a bounded size. It stays with a worker from task to task, so it may hold
     caches. ``texts`` are at most ``PORTION_BYTES`` or one longer text; with ``by_length``, all of similar length.
     """
-    _supply_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,6 +52,12 @@ def text_function(
             else:
                 yield from values
 
+    return batch_function(spark, apply, result)
+
+
+def batch_function(spark: SparkSession, apply: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result: pa.DataType):
+    """``arrow_udf`` for a function that uses this package and is given all batches of a task in turn."""
+    _supply_workers(spark)
     return F.arrow_udf(apply, from_arrow_type(result))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cached_property
 from struct import pack
 
@@ -17,15 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from stayledger.llm.batches import Batches, from_raw, lists_of, map_batches, offsets, ranges, raw_bytes, text_function
+from stayledger.llm.batches import batch_function, from_raw, lists_of, offsets, ranges, raw_bytes, text_function
 from stayledger.llm.byte_bpe import ByteBpe, Memo
 from stayledger.llm.expressions import text_of
 
 _PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())]))
-_PLACE = (pa.field("sequence_id", pa.int64()), pa.field("offset", pa.int64()))
+_PLACE = pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())])
 _SEQUENCE_BITS = 36
 
 
@@ -51,31 +51,31 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and gapless ``offset`` of each, replacing columns of those names.
 
     Pieces are dealt to ``shards`` by hash, so each shard has the corpus's mix of lengths. Spark sorts a shard by
-    falling length, ties by ``doc_id`` and ``piece``, and the task streams through it, holding only its open
+    falling length, ties by ``doc_id`` and ``piece``, and Python streams through the lengths, holding only the open
     sequences. The result does not depend on how the input is partitioned. A ``length`` that is null or outside
     1 to ``capacity`` fails the job.
     """
-    pieces = pieces.drop(*(field.name for field in _PLACE))
-    schema = pa.schema([*to_arrow_schema(pieces.schema), *_PLACE])
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    ordered = (
-        pieces.select(shard.alias("shard"), F.struct("*").alias("row"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
-    )
 
-    def place(batches: Batches) -> Batches:
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current, sequences = None, None
         for batch in batches:
             places = []
-            for number, length in zip(batch["shard"].to_pylist(), batch["row"].field("length").to_pylist()):
+            for number, length in zip(*(field.to_pylist() for field in batch.flatten())):
                 if number != current:
                     current, sequences = number, OpenSequences(capacity, first_id=number << _SEQUENCE_BITS)
                 places.append(sequences.place(length))
-            columns = [*batch["row"].flatten(), *map(pa.array, np.array(places, np.int64).reshape(-1, 2).T)]
-            yield pa.record_batch(columns, names=schema.names)
+            yield pa.array(places, _PLACE)
 
-    return map_batches(ordered, place, schema)
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
+    ordered = (
+        pieces.drop(*_PLACE.names)
+        .select(shard.alias("shard"), F.struct("*").alias("row"))
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
+    )
+    # A place depends on the rows before it. Saying so keeps the optimizer from dropping the sort or filtering early.
+    placing = batch_function(pieces.sparkSession, place, _PLACE).asNondeterministic()
+    return ordered.withColumn("place", placing(F.struct("shard", "row.length"))).select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

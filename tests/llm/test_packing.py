@@ -61,6 +61,7 @@ def test_odd_rows_are_cut_placed_and_assembled_whole(spark, tokenizer, library_i
     placed = packed.collect()
     expected = [(row[0], *piece) for row in rows for piece in plain_pieces([*library_ids(row[1]), 7], 32)]
     assert in_order(piece[:5] for piece in placed) == in_order(expected)
+    assert in_order(packed.where("length = 5").collect()) == in_order(piece for piece in placed if piece.length == 5)
     sequences = packing.assemble_sequences(packed).collect()
     assert len(sequences) == assert_gapless(placed, 32)
     ids = {sequence.sequence_id: sequence.token_ids for sequence in sequences}
