@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,11 +13,15 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stayledger.llm.batches import from_raw, raw_bytes
 from stayledger.llm.words import Words
 from stayledger.runtime.files import Location
 
+# A Latin word is never split before merging, and need only be spelt by :func:`byte_spellings`.
+PLAIN_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+
 # The first UTF-8 bytes of all characters that can be white space.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -63,6 +68,12 @@ class ByteBpe:
         return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
 
+def byte_spellings() -> list[str]:
+    """A table for ``str.translate`` from the characters of plain words to the symbols that stand for their bytes."""
+    pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return [pre_tokenize(chr(code))[0][0] for code in range(0x250)]
+
+
 class Memo(dict):
     """``memo[text]`` is ``compute(text)``. A bounded number of short texts are remembered."""
 

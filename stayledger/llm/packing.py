@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stayledger.llm.batches import batch_function, from_raw, lists_of, offsets, ranges, raw_bytes, text_function
-from stayledger.llm.byte_bpe import ByteBpe, Memo
+from stayledger.llm.byte_bpe import PLAIN_WORD, ByteBpe, Memo, byte_spellings
 from stayledger.llm.expressions import text_of
 
 _PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())]))
@@ -162,9 +162,13 @@ class _Cutter:
         tokenizer = Tokenizer.from_str(self._tokenizer.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        merge, spellings = tokenizer.model.tokenize, byte_spellings()
 
         def encode(chunk: str) -> bytes:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+            if PLAIN_WORD.fullmatch(chunk):
+                ids = [token.id for token in merge(chunk.translate(spellings))]
+            else:
+                ids = tokenizer.encode(chunk, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)
 
         return Memo(encode)

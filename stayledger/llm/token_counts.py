@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stayledger.llm.batches import run_totals, text_function
-from stayledger.llm.byte_bpe import ByteBpe, Memo
+from stayledger.llm.byte_bpe import PLAIN_WORD, ByteBpe, Memo, byte_spellings
 from stayledger.llm.expressions import text_of
 
-# A Latin word is never split further, and need only be spelt in the tokenizer's byte symbols.
-_PLAIN_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
-
 
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``docs`` with ``n_bytes`` and ``n_tokens`` of each whole ``text``, replacing columns of those names.
@@ -80,10 +77,10 @@ class _Counter:
         specials = sorted(self._tokenizer.special_strings, key=len, reverse=True)
         between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
         pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        spellings = {code: pre_tokenize(chr(code))[0][0] for code in range(0x250)}
+        spellings = byte_spellings()
 
         def chunk_length(chunk: str) -> int:
-            if _PLAIN_WORD.fullmatch(chunk):
+            if PLAIN_WORD.fullmatch(chunk):
                 return merged_length(chunk.translate(spellings), ranks)
             plain = between_specials(chunk)
             words = [symbols for part in plain for symbols, _ in pre_tokenize(part)]
