@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.batches import lists_of, run_totals, text_function
@@ -20,6 +20,7 @@ UNDETERMINED = "und"
 
 # A passage starts at a letter and has at most 280 characters.
 _PASSAGE = r"(?s)\p{L}.{0,239}\S{0,40}"
+_DRAWS = 1 << 50
 _RATE_UNITS = 1_000_000
 _SPAN = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
 _LABELS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
@@ -30,8 +31,8 @@ class Training:
     """The bounds of a model, which is broadcast, and of the sample that its weights are fitted on.
 
     The lexicon is counted over all words of all labelled texts. The weights see at most ``sample_passages`` passages,
-    shared evenly by the languages and picked by hash from anywhere in the texts. More than ``max_languages`` labels
-    raise an error.
+    shared about evenly by the languages and picked by hash from anywhere in the texts. More than ``max_languages``
+    labels raise an error.
     """
 
     sample_passages: int = 4_000
@@ -100,16 +101,18 @@ def _count_lexicon(texts: DataFrame, sizes: list[int]) -> np.ndarray:
 
 def _sample(texts: DataFrame, sizes: list[int], limit: int) -> tuple[pa.Array, np.ndarray]:
     """At most ``limit`` distinct passages and their labels, the same however the rows are partitioned."""
-    each, scale = max(1, limit // len(sizes)), 1 << 40
-    chance = F.lit([each / size * scale for size in sizes])[F.col("label")]
+    each, label = max(1, limit // len(sizes)), F.col("label")
+
+    def draw(column: str, among: list[int]) -> Column:
+        """An even draw from 0 up to the language's entry in ``among``, so that each has as many low ones."""
+        return F.pmod(F.xxhash64(column, label), F.lit(_DRAWS)) / _DRAWS * F.lit(among)[label]
+
     passages = (
-        texts.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < chance)
-        .select("label", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
+        texts.where(draw("text", sizes) < each)
+        .select(label, F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
         .distinct()
     )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("passage")))
-    chosen = passages.withColumn("place", place).where(F.col("place") <= each).toArrow()
-    chosen = chosen.sort_by([("label", "ascending"), ("place", "ascending")])
+    chosen = passages.orderBy(draw("passage", [min(size, each) for size in sizes])).limit(limit).toArrow()
     return chosen["passage"].combine_chunks().cast(pa.string()), chosen["label"].to_numpy()
 
 
