@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.batches import Batches, map_batches
+from stayledger.operators.components import connected_components
 from stayledger.operators.joins import lookup
-from stayledger.runtime.scratch import materialize
+from stayledger.runtime.scratch import materialize, write_scratch
 from stayledger.runtime.sizes import shuffle_partitions
 
 _POINTS = pa.schema([("fingerprint", pa.int64()), ("point", pa.int64())])
@@ -29,35 +30,28 @@ _LINKS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
 def spanning_links(fingerprints: DataFrame, radius: int, segment_bits: int = 2, tile_rows: int = 512) -> DataFrame:
     """Pairs ``left``, ``right`` that connect exactly the values of ``fingerprint`` that links within ``radius`` do.
 
-    Equal values are one point. A cell of more than ``tile_rows`` points is dealt into parts of about that size, and
-    each pair of parts is a tile of its own, so no task gets a whole crowd of near copies. Within a tile, pairs pass
-    the Manhattan bound and then the exact distance, and only a spanning forest of them is emitted.
+    Equal values are one point. Points are compared in tiles, where pairs pass the Manhattan bound and then the exact
+    distance, and only a spanning forest of them is emitted. A cell of more than ``tile_rows`` points is dealt into
+    parts of about that size, so no task gets a whole crowd of near copies.
+
+    Each part is first linked by itself, which already joins most of such a crowd. Links within a component add
+    nothing, so across parts only the points outside a cell's largest component are then compared with the rest.
     """
     if radius < 0 or segment_bits not in (1, 2, 4, 8, 16, 32):
         raise ValueError("the radius must not be negative, and segments must divide 64 bits")
+    cells = _cells(fingerprints, radius, segment_bits)
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    crowded = write_scratch(sizes.where(F.col("parts") > 1))
+    tile = F.xxhash64("cell", _part_among(F.coalesce("parts", F.lit(1)))).alias("tile")
+    links = _links_within(lookup(cells, crowded.rows, ["cell"]).select(tile, "fingerprint"), radius, segment_bits)
+    if not crowded.row_count:
+        return links
 
-    def with_points(batches: Batches) -> Batches:
-        for batch in batches:
-            points = embed(batch["fingerprint"].to_numpy().view(np.uint64), segment_bits)
-            yield pa.record_batch([batch["fingerprint"], points.view(np.int64)], _POINTS)
-
-    def link(batches: Batches) -> Batches:
-        tiles = values = np.empty(0, np.int64)
-        for batch in batches:
-            tiles, values = np.append(tiles, batch["tile"]), np.append(values, batch["fingerprint"])
-            # The last tile may go on in the next batch.
-            whole = np.searchsorted(tiles, tiles[-1])
-            yield _link_tiles(tiles[:whole], values[:whole], radius, segment_bits)
-            tiles, values = tiles[whole:], values[whole:]
-        yield _link_tiles(tiles, values, radius, segment_bits)
-
-    points = materialize(map_batches(fingerprints.select("fingerprint").distinct(), with_points, _POINTS))
-    masks = grid_masks(radius, segment_bits).view(np.int64).tolist()
-    # Few bytes make many cells, so the points are spread over more tasks than their size would get them.
-    spread = points.repartition(shuffle_partitions(points.sparkSession), "fingerprint")
-    projected = spread.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("grid", "mask"))
-    cells = projected.select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fingerprint")
-    return map_batches(_tiled(cells, tile_rows).repartition("tile").sortWithinPartitions("tile"), link, _LINKS)
+    roots = connected_components(links, "left", "right").toDF("fingerprint", "root")
+    in_crowds = lookup(cells, crowded.rows, ["cell"], "left_semi")
+    members = lookup(in_crowds, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
+    further = _links_within(_tiles_of_strays(materialize(members), tile_rows), radius, segment_bits)
+    return roots.toDF("left", "right").unionByName(further)
 
 
 def embed(fingerprints: np.ndarray, segment_bits: int) -> np.ndarray:
@@ -76,17 +70,62 @@ def grid_masks(radius: int, segment_bits: int) -> np.ndarray:
     return np.array([sum(bits for own, bits in axes if (own & grid).bit_count() % 2) for grid in vectors], np.uint64)
 
 
-def _tiled(cells: DataFrame, tile_rows: int) -> DataFrame:
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where(F.col("parts") > 1)
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    paired = lookup(cells, materialize(crowded), ["cell"]).select(
-        "cell", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+def _cells(fingerprints: DataFrame, radius: int, segment_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``cell`` in each grid."""
+
+    def with_points(batches: Batches) -> Batches:
+        for batch in batches:
+            points = embed(batch["fingerprint"].to_numpy().view(np.uint64), segment_bits)
+            yield pa.record_batch([batch["fingerprint"], points.view(np.int64)], _POINTS)
+
+    points = materialize(map_batches(fingerprints.select("fingerprint").distinct(), with_points, _POINTS))
+    masks = grid_masks(radius, segment_bits).view(np.int64).tolist()
+    # Few bytes make many cells, so the points are spread over more tasks than their size would get them.
+    spread = points.repartition(shuffle_partitions(points.sparkSession), "fingerprint")
+    projected = spread.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("grid", "mask"))
+    return projected.select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fingerprint")
+
+
+def _part_among(parts: Column) -> Column:
+    """A point's part of its cell. It is drawn anew for each cell, so that a point meets others in each grid."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), parts)
+
+
+def _tiles_of_strays(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which each stray, a point without its ``cell``'s commonest ``root``, meets all others of the cell."""
+    components = members.groupBy("cell", "root").count()
+    layouts = components.groupBy("cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main_root"),
+        F.ceil(F.max("count") / tile_rows).alias("main_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("stray_parts"),
+    )
+    is_stray, stray_parts, main_parts = F.col("root") != F.col("main_root"), F.col("stray_parts"), F.col("main_parts")
+    # The parts of strays are numbered first, and a tile is a pair of parts of which at least one holds strays.
+    own = F.when(is_stray, _part_among(stray_parts)).otherwise(stray_parts + _part_among(main_parts))
+    others = F.sequence(F.lit(0), stray_parts + F.when(is_stray, main_parts).otherwise(0) - 1)
+    paired = lookup(members, materialize(layouts.where(stray_parts > 0)), ["cell"], "inner").select(
+        "cell", "fingerprint", own.alias("own"), F.explode(others).alias("other")
     )
     tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
     return paired.select(tile.alias("tile"), "fingerprint")
 
 
+def _links_within(tiled: DataFrame, radius: int, segment_bits: int) -> DataFrame:
+    """A spanning forest of the near pairs of ``fingerprint`` in each ``tile``."""
+
+    def link(batches: Batches) -> Batches:
+        tiles = values = np.empty(0, np.int64)
+        for batch in batches:
+            tiles, values = np.append(tiles, batch["tile"]), np.append(values, batch["fingerprint"])
+            # The last tile may go on in the next batch.
+            whole = np.searchsorted(tiles, tiles[-1])
+            yield _link_tiles(tiles[:whole], values[:whole], radius, segment_bits)
+            tiles, values = tiles[whole:], values[whole:]
+        yield _link_tiles(tiles, values, radius, segment_bits)
+
+    return map_batches(tiled.repartition("tile").sortWithinPartitions("tile"), link, _LINKS)
+
+
 def _link_tiles(tiles: np.ndarray, values: np.ndarray, radius: int, segment_bits: int) -> pa.RecordBatch:
     """Compare each row with the next, the one after that and so on, as far as its tile reaches."""
     fingerprints = values.view(np.uint64)

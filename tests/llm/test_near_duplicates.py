@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from stayledger.llm import queries
+from stayledger.llm import popcount_join, queries
 from stayledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from stayledger.llm.popcount_join import embed, grid_masks, spanning_links
 from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose, with_clashing_columns, words_of
@@ -35,6 +35,12 @@ def plain_components(values: list[int], radius: int = 4) -> dict[int, frozenset]
     return components(values, ((a, b) for a, b in combinations(set(values), 2) if (a ^ b).bit_count() <= radius))
 
 
+def linked_components(spark, values: list[int], radius: int, bits: int, tile_rows: int) -> dict[int, frozenset]:
+    table = spark.createDataFrame(pa.table({"fingerprint": np.array(values, np.uint64).view(np.int64)}))
+    links = spanning_links(table, radius, bits, tile_rows).collect()
+    return components(values, ((a % (1 << 64), b % (1 << 64)) for a, b in links))
+
+
 def plain_groups(rows: list[tuple]) -> list[tuple]:
     prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
     linked, smallest = plain_components([value for _, value in prints]), {}
@@ -65,9 +71,23 @@ def test_links_connect_what_all_pairs_do(spark, as_if_large, configure, radius,
     for _ in range(900):
         parent = values[0] if chance.random() < 0.4 else chance.choice(values)
         values.append(parent ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 6))))
-    table = spark.createDataFrame(pa.table({"fingerprint": np.array(values, np.uint64).view(np.int64)}))
-    links = [(a % (1 << 64), b % (1 << 64)) for a, b in spanning_links(table, radius, bits, tile_rows).collect()]
-    assert components(values, links) == plain_components(values, radius)
+    assert linked_components(spark, values, radius, bits, tile_rows) == plain_components(values, radius)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair_and_keeps_its_outliers(spark, monkeypatch):
+    crowd = [sum(1 << 2 * axis for axis in range(11) if number >> axis & 1) for number in range(1 << 11)]
+    # Each of these is within four bits of exactly one member of the crowd, and the last of none.
+    outliers = [crowd[5] ^ 0xF << 40, crowd[900] ^ 0xF << 48, crowd[77] ^ 0x1F << 56]
+    compared, links_within = [], popcount_join._links_within
+
+    def counting(tiled, *settings):
+        compared.append(tiled.count())
+        return links_within(tiled, *settings)
+
+    monkeypatch.setattr(popcount_join, "_links_within", counting)
+    found = linked_components(spark, crowd + outliers, radius=4, bits=2, tile_rows=4)
+    assert set(found.values()) == {frozenset(crowd + outliers[:2]), frozenset(outliers[2:])}
+    assert sum(compared) < 1.1 * len(grid_masks(4, 2)) * len(crowd)
 
 
 def test_groups_of_odd_rows_and_the_one_row_that_stays_of_each(spark):
