@@ -98,6 +98,10 @@ class Windows:
         ends = self._leads[size : size + count]
         return np.packbits(ends > self._leads[: len(ends)], bitorder="little").view(np.uint64)
 
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The fingerprints of the windows from each of ``starts`` up to its stop."""
+        return np.packbits(self._leads[stops] > self._leads[starts], bitorder="little").view(np.uint64)
+
 
 class HammingIndex:
     """Finds every one of ``fingerprints`` that is within ``radius`` bits of a probe, for 8,192 probes at a time."""
@@ -133,11 +137,10 @@ class WindowIndex:
         """For each text, its best match with each item that it has one with, in the order of the items."""
         words, shingle_words = plain_words(texts), self._matching.shingle_words
         best: list[dict[int, Match]] = [{} for _ in range(len(texts))]
-        for text, start, item, distance in self._candidates(words):
+        for text, start, size, item, distance in self._candidates(words):
             if item in best[text] and best[text][item].similarity == 1:
                 continue
-            size = int(self._sizes[item])
-            window, own = _spelt(words, start, size), _spelt(self._words, self._words.bounds[item], size)
+            window, own = _spelt(words, start, size), _spelt(self._words, self._words.bounds[item], self._sizes[item])
             similarity = weighted_similarity(window, own, shingle_words)
             known = best[text].get(item)
             if similarity >= self._matching.min_similarity and (not known or similarity > known.similarity):
@@ -145,26 +148,36 @@ class WindowIndex:
         return [sorted(matches.values()) for matches in best]
 
     def _candidates(self, words: Words) -> Iterator[list[int]]:
-        """The text, first word, item and distance of each near window that could be similar, in text order."""
+        """The text, first word, size, item and distance of each near window that could be similar, in text order."""
         hashes, shingle_words = _hashes(words), self._matching.shingle_words
         shingles, reach = _shingle_hashes(hashes, shingle_words), self._sizes.max(initial=0)
+        edges = np.unique(words.bounds)
         for first in range(0, len(hashes), _STRIDE):
-            starts, items, distances = self._near_windows(hashes[first : first + _STRIDE + reach])
-            texts = np.searchsorted(words.bounds, first + starts, side="right") - 1
-            sizes = self._sizes[items]
-            lowest, highest = words.bounds[texts], words.bounds[texts + 1] - sizes
-            starts = np.clip(first + starts - self._margins[items], lowest, highest)
+            low, high = edges.searchsorted([first, first + _STRIDE])
+            stretch, own_edges = hashes[first : first + _STRIDE + reach], edges[low : high + 1] - first
+            starts, items, distances = self._near_windows(stretch, own_edges)
+            starts += first
+            texts = np.searchsorted(words.bounds, starts, side="right") - 1
+            begins, ends = words.bounds[texts], words.bounds[texts + 1]
+            # A window that runs on into the next text would make a result depend on the order of the rows.
+            is_own = (starts == begins) | (starts + self._window_sizes[items] <= ends)
+            sizes = np.minimum(self._sizes[items], ends - begins)
+            starts = np.clip(starts - self._margins[items], begins, ends - sizes)
             # A window that shares no shingle with its item has similarity 0, and need not be spelt out.
-            counts = np.maximum(sizes - shingle_words + 1, 0) * (lowest <= highest)
+            counts = np.maximum(sizes - shingle_words + 1, 0)
             own = shingles[ranges(starts, counts)] + np.repeat(items, counts).astype(np.uint64)
             is_shared = self._shingles.searchsorted(own, side="right") > self._shingles.searchsorted(own)
-            worthy = (run_totals(is_shared, offsets(counts)) > 0) | (lowest == highest)
-            yield from np.unique(np.column_stack([texts, starts, items, distances])[worthy], axis=0).tolist()
+            worthy = is_own & ((run_totals(is_shared, offsets(counts)) > 0) | (ends - begins == self._sizes[items]))
+            yield from np.unique(np.column_stack([texts, starts, sizes, items, distances])[worthy], axis=0).tolist()
 
-    def _near_windows(self, hashes: np.ndarray) -> np.ndarray:
-        windows, found = Windows(hashes), [np.empty((3, 0), np.int64)]
+    def _near_windows(self, hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Rows of starts, items and distances. A text between ``edges`` that is shorter than a window stands for it."""
+        windows, lengths, found = Windows(hashes), np.diff(edges), [np.empty((3, 0), np.int64)]
         for size, items, fingerprints, index in self._by_size:
-            probes = windows.fingerprints(size, _STRIDE)
+            probes, short = windows.fingerprints(size, _STRIDE), np.flatnonzero(lengths < size)
+            if len(short):
+                probes = np.resize(probes, min(len(hashes), _STRIDE))
+                probes[edges[short]] = windows.between(edges[short], edges[short + 1])
             starts, members = index.search(probes)
             if len(starts):
                 found.append([starts, items[members], np.bitwise_count(probes[starts] ^ fingerprints[members])])

@@ -60,6 +60,24 @@ def test_recall_of_edited_quotes_against_the_similarity_of_their_own_window():
     assert np.mean([[match.item for match in own] == [item] for item, own in enumerate(found)]) >= 0.9
 
 
+def test_a_text_that_is_an_item_less_its_first_or_last_word_is_caught():
+    items = [prose(seed, 20 + seed % 80).split() for seed in range(200)]
+    texts = [" ".join(words[1:] if number % 2 else words[:-1]) for number, words in enumerate(items)]
+    found = WindowIndex(pa.array(map(" ".join, items)), Matching()).search(pa.array(texts))
+    expected = [[(number, 0, len(words) - 1)] for number, words in enumerate(items)]
+    assert np.mean([[match[:3] for match in own] == wanted for own, wanted in zip(found, expected)]) >= 0.9
+
+
+def test_matches_do_not_depend_on_the_neighbouring_texts():
+    items, texts = [prose(seed, 20 + seed % 60) for seed in range(150)], []
+    for seed, item in enumerate(items):
+        most, last = item.rsplit(" ", 1)
+        texts += [f"{prose(-seed - 1_000, seed % 3 * 20)} {most}", "", last]
+    index = WindowIndex(pa.array(items), Matching())
+    alone = [index.search(pa.array([text]))[0] for text in texts]
+    assert any(alone) and index.search(pa.array(texts)) == alone
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 3_000])
 def test_quotes_are_caught_and_other_rows_left_alone(spark, block_bytes):
     words = ITEMS[2].split()
