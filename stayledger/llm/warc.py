@@ -14,18 +14,23 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.llm.batches import PORTION_BYTES, Batches, map_batches
 from stayledger.llm.expressions import text_of
-from stayledger.llm.warc_records import GZIP_WINDOW, Gap, format_record, salvage, sha1_label
+from stayledger.llm.warc_records import GZIP_WINDOW, Gap, Record, format_record, last_record_end, salvage, sha1_label
 from stayledger.operators.joins import lookup
 from stayledger.runtime.files import Location
 from stayledger.runtime.scratch import materialize
+from stayledger.runtime.sizes import shuffle_partitions
+
+# Crawlers start a new file at about 1 GB, and such files are read in one pass.
+SPLIT_BYTES = 2 << 30
 
 _log = logging.getLogger(__name__)
 
+_ENDS = pa.schema([("path", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _MEMBERS = pa.schema([("member", pa.binary())])
 _ENTRIES = pa.schema(
     [
@@ -79,15 +84,20 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
         Location(pages.sparkSession, f"{folder}/{name}").move_to(archive)
 
 
-def read_archives(spark: SparkSession, path: str) -> Archives:
+def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Archives:
     """Recover every intact record from the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     Damage never fails the job: the bytes up to the next intact record are logged and listed as a gap. Tasks stream
-    through the files. Only from a store that Arrow cannot open does Spark hand over whole files, of up to 2 GB.
+    through the files. One of more than ``split_bytes`` is shared by several tasks, at the cost of a first pass that
+    finds where to cut it. Only from a store that Arrow cannot open does Spark hand over whole files, of up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    content = F.lit(None).cast("binary") if _arrow_can_open(Location(spark, path).absolute) else F.col("content")
-    entries = map_batches(files.select("path", content), _read_files, _ENTRIES)
+    parts = files.select("path", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop"), "content")
+    if _arrow_can_open(Location(spark, path).absolute):
+        whole, is_large = parts.drop("content"), F.col("stop") > split_bytes
+        parts = whole.where(~is_large).unionByName(_cut_between_records(whole.where(is_large), split_bytes))
+        parts = parts.withColumn("content", F.lit(None).cast("binary"))
+    entries = map_batches(parts, _read_parts, _ENTRIES)
     return Archives(
         entries.where(F.col("reason").isNull()).drop("length", "reason"),
         entries.where(F.col("reason").isNotNull()).select("file", "offset", "length", "reason"),
@@ -195,15 +205,38 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     return io.BufferedReader(store.open_input_file(name), PORTION_BYTES)
 
 
-def _read_files(batches: Batches) -> Batches:
+def _cut_between_records(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Rows of ``path``, ``start`` and ``stop`` for whole files, cut into parts of about ``split_bytes``.
+
+    Each even slice reports where its last record ends. A slice that begins inside a payload may take bytes of it for
+    records, but those end before the true record that an earlier slice reports, so the running maximum is a safe cut.
+    """
+    tasks, size = shuffle_partitions(files.sparkSession), F.col("stop")
+    starts = F.explode(F.sequence("start", size - 1, F.lit(split_bytes).cast("long")))
+    slices = files.select("path", starts.alias("start"), size).repartition(tasks, "path", "start")
+
+    def find_ends(batches: Batches) -> Batches:
+        for path, start, length in (row.values() for batch in batches for row in batch.to_pylist()):
+            stop = start + split_bytes
+            with _open(path, None) as archive:
+                end = last_record_end(archive, start, stop) if stop < length else length
+            yield pa.record_batch([[path], [start], [end]], _ENDS)
+
+    in_file = Window.partitionBy("path").orderBy("start")
+    cuts = map_batches(slices, find_ends, _ENDS).withColumn("stop", F.max("end").over(in_file))
+    parts = cuts.select("path", F.lag("stop", default=0).over(in_file).alias("start"), "stop")
+    return materialize(parts.where(F.col("start") < F.col("stop"))).repartition(tasks, "path", "start")
+
+
+def _read_parts(batches: Batches) -> Batches:
     for batch in batches:
-        for path, content in zip(*batch.columns):
-            with _open(path.as_py(), content.as_py()) as archive:
-                yield from _in_portions(_entries(path.as_py(), archive))
+        for path, start, stop, content in ([cell.as_py() for cell in row] for row in zip(*batch.columns)):
+            with _open(path, content) as archive:
+                yield from _in_portions(_entries(path, salvage(archive, start, stop)))
 
 
-def _entries(path: str, archive: BinaryIO) -> Iterator[dict]:
-    for found in salvage(archive):
+def _entries(path: str, salvaged: Iterable[Record | Gap]) -> Iterator[dict]:
+    for found in salvaged:
         if isinstance(found, Gap):
             _log.warning("%s: %d bytes at %d quarantined: %s", path, found.length, found.offset, found.reason)
             yield {"file": path, **found._asdict()}

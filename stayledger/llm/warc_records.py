@@ -58,16 +58,18 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join((_VERSION_LINES[-1], lines.encode(), b"\r\n", block, _BLANK_LINE))
 
 
-def salvage(archive: BinaryIO) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file, plain or gzipped, in order. One record at a time is held in memory.
 
     A record must have a version line, well-formed and mandatory fields, its stated length and digests and a
     terminator; a gzip member must have its checksum. After a failed check the search goes on, one byte further, for
     the next member or version line that passes. All bytes up to there make one gap.
+
+    ``start`` and ``stop`` select a part of the file, and must not lie within a record or a gap.
     """
-    size = archive.seek(0, io.SEEK_END)
-    position, gap = 0, None
-    while position < size:
+    stop = archive.seek(0, io.SEEK_END) if stop is None else stop
+    position, gap = start, None
+    while position < stop:
         try:
             for record in _records_at(archive, position):
                 if gap:
@@ -77,17 +79,33 @@ def salvage(archive: BinaryIO) -> Iterator[Record | Gap]:
             position = archive.tell()
         except (_Damage, zlib.error) as damage:
             gap = gap or Gap(position, 0, str(damage))
-            position = _next_start(archive, position + 1, size)
+            position = _next_start(archive, position + 1, stop)
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
+
+
+def last_record_end(archive: BinaryIO, start: int, stop: int) -> int:
+    """Where the last intact record or member that begins from ``start`` to before ``stop`` ends; 0 if none does.
+
+    ``start`` may be any byte. If it lies within a payload that is itself an archive, so may the result.
+    """
+    position, end = start, 0
+    while position < stop:
+        try:
+            if sum(1 for _ in _records_at(archive, position)):
+                end = archive.tell()
+            position = archive.tell()
+        except (_Damage, zlib.error):
+            position = _next_start(archive, position + 1, stop)
+    return end
 
 
-def _next_start(archive: BinaryIO, position: int, size: int) -> int:
-    for window in range(position, size, _STEP_BYTES):
+def _next_start(archive: BinaryIO, position: int, stop: int) -> int:
+    for window in range(position, stop, _STEP_BYTES):
         archive.seek(window)
         if found := _RECORD_START.search(archive.read(_STEP_BYTES + len(_VERSION_LINES[0]))):
             return window + found.start()
-    return size
+    return stop
 
 
 def _records_at(archive: BinaryIO, offset: int) -> Iterator[Record]:

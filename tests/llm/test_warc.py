@@ -111,6 +111,24 @@ def test_damaged_files_give_their_later_records_and_their_gaps(spark, tmp_path,
     assert sorted(gaps) == [("a.warc", len(record(1)), 5), ("b.warc.gz", 0, 50)]
 
 
+@pytest.mark.parametrize("split_bytes", [97, 2_500])
+def test_files_shared_by_several_tasks_give_the_records_and_gaps_of_one_pass(spark, tmp_path, split_bytes):
+    nested = record(3, record(80) + gzip.compress(record(81)) + record(82))
+    expected = []
+    for name, wrap in {"plain.warc": bytes, "stored.warc.gz": lambda part: gzip.compress(part, 0)}.items():
+        intact = [wrap(record(number)) for number in range(4, 12)]
+        content = b"".join([b"noise", wrap(record(1)), wrap(record(2))[:300], wrap(nested), b"\0" * 900, *intact, b"x"])
+        (tmp_path / name).write_bytes(content)
+        assert recovered(content)[0] == [1, *range(3, 12)]
+        expected += [(name, entry.offset, entry[-1]) for entry in salvage(io.BytesIO(content))]
+    archives, name = warc.read_archives(spark, str(tmp_path), split_bytes), "substring_index(file, '/', -1)"
+    records = archives.records.selectExpr(name, "offset", "payload", "spark_partition_id() AS task").collect()
+    gaps = archives.gaps.selectExpr(name, "offset", "reason", "length").collect()
+    assert in_order(row[:3] for row in records + gaps) == in_order(expected)
+    assert sorted(gap.length for gap in gaps) == [1, 1, 5, 5, 300, 300, 900, 900]
+    assert len({row.task for row in records}) > 2
+
+
 def test_sample_pages(spark, sample_exports):
     pages, first = sorted(queries.read_table(spark, sample_exports, "pages").collect()), {}
     expected = []
