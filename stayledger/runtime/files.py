@@ -50,10 +50,14 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
+        """The content of this file, which must be small and in UTF-8."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         """The content of this file, which must be small."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
