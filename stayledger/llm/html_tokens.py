@@ -45,6 +45,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_FORM_EDGE_OR_ARTICLE = re.compile(r"<(?:/?form|(article|h1))(?=[\s/>])", re.IGNORECASE | re.ASCII)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CACHED_ATTRIBUTES_LENGTH = 200
 
@@ -82,6 +83,8 @@ def tokenize(html: str) -> list[Token]:
         _, closing, name, attributes = markup.groups()
         if name:
             name = name.lower()
+            if name == "form" and not closing and elements.context.marking != ARTICLE and _holds_article(html, done):
+                continue
             context = elements.close(name) if closing else elements.open(name, attributes)
             tag = name if name in BLOCK_TAGS or name in _INLINE_TAGS else "other"
             tokens.append(Token(tag, "", context, elements.depth))
@@ -90,6 +93,12 @@ def tokenize(html: str) -> list[Token]:
     return tokens
 
 
+def _holds_article(html: str, form_start: int) -> bool:
+    """Whether a form is still open when an article begins, as on sites that wrap each whole page in one."""
+    following = _FORM_EDGE_OR_ARTICLE.search(html, form_start)
+    return bool(following and following[1])
+
+
 class _OpenElements:
     """The stack of open elements. ``open`` and ``close`` return the context inside the element concerned."""
 

@@ -40,6 +40,8 @@ CASES = [
         f"<div>{f'<div><b>Reader</b><p>{prose(5, 25)}</p></div>' * 4}</div><div>{MENU}</div>",
         f"Title\n{FIRST}\n{SECOND}\nEnd.",
     ),
+    (f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{FIRST}</p></div><footer>Site</footer></form>", f"Title\n{FIRST}"),
+    (f"<form>Search <input><article><p>{FIRST}</p><form><h1>Subscribe</h1></form></article>", FIRST),
     ("<article>" + "<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ("<article>" + f"<p>{FIRST}" * 3_000, "\n".join([FIRST] * 3_000)),
     ("<p>big &#" + "9" * 5_000 + ";" + "<a " * 30_000, "big \ufffd"),
