@@ -8,6 +8,8 @@ All but the last stage return the columns that they were given. ``sf_dir`` holds
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from stayledger.llm.near_duplicates import drop_near_duplicates
 from stayledger.llm.quality import drop_rejected
 from stayledger.llm.queries import pack_documents, read_table
 from stayledger.llm.secret_scan import MASK, redact_secrets
-from stayledger.runtime.scratch import materialize
+from stayledger.llm.steps import run_once
+from stayledger.runtime.scratch import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents, and return the result of the last."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the documents, and return the result of the last.
+
+    With a ``work_dir`` on shared storage, each stage's rows and their number are kept under its name, and a run that
+    was stopped goes on after the last stage that it finished. Take a new one when the input has changed.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = run_once(spark, f"{work_dir}/{name}", str(sf_dir), partial(stage, spark, docs, sf_dir))
     return docs
