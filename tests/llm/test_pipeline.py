@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stayledger.llm.secret_scan import MASK
@@ -37,6 +39,34 @@ def test_each_stage_takes_effect(spark, folder, library_ids):
     assert packed == {doc_id: [*library_ids(text), 0] for doc_id, text in expected.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    calls, work_dir = [], tmp_path / "work"
+
+    def thin(spark, docs, sf_dir):
+        calls.append("thin")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        return docs.withColumn("text", F.raise_error("made up failure").cast("string")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("thin", thin), ("fail_once", fail_once)])
+    documents(spark, [(n, prose(n, 5)) for n in range(5)]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="made up failure"):
+        corpus_pipeline.run(spark, folder, str(work_dir))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(work_dir)).collect()) == [2, 3, 4]
+    assert calls == ["thin", "fail_once", "fail_once"]
+    assert json.loads((work_dir / "thin/finished.json").read_text())["rows"] == 3
+    documents(spark, []).write.parquet(f"{folder}/other/documents.parquet")
+    with pytest.raises(ValueError, match="rows made from"):
+        corpus_pipeline.run(spark, f"{folder}/other", str(work_dir))
+
+
+def test_no_documents_give_no_pieces(spark, folder):
+    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).collect() == []
+
+
 @pytest.mark.parametrize(
     ("name", "rows_left"),
     [("quality_rules", 6), ("near_dedup", 13), ("decontamination", 17), ("secret_redaction", 17), ("packing", 17)],
