@@ -3,6 +3,9 @@
 A fingerprint is cut into four blocks of 16 bits. Two fingerprints within ``radius`` bits have a block within
 ``radius // 4``, so listing every such variant of an item's blocks finds them all by exact lookups. See Norouzi,
 Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR 2012).
+
+No radius holds every similar window, as a clipped quote can move a fingerprint far. So the windows that have enough
+of an item's shingles are candidates too, and the matches are those of comparing every window with every item.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from stayledger.llm.batches import from_raw, offsets, ranges, raw_bytes, run_totals
+from stayledger.llm.batches import from_raw, offsets, ranges, raw_bytes
 from stayledger.llm.words import Words
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _STRIDE = 1 << 13
 _BLOCK_BASES = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, _STRIDE)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 22
 
 # Scripts that are written without spaces, whose characters count as words, and other non-ASCII separators.
 _WORD_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\pL\pM\pN\x00-\x7F]"
@@ -36,13 +41,13 @@ class Matching:
     """A window is a candidate within ``radius`` bits of an item, and a match from ``min_similarity`` on.
 
     Fingerprints are made of single words, so an edit moves them little: one changed word in thirty flips five bits
-    on average. Lookups get slower as ``radius // 4`` grows.
+    on average. Lookups get slower as ``radius // 4`` grows. A match beyond the radius is found by its shingles.
 
     Each size of window costs one sweep over a text. So an item's size is rounded down to ``size_bits`` significant
     bits, and that many of its middle words are fingerprinted. Similarity is always that of the whole item.
     """
 
-    radius: int = 7
+    radius: int = 11
     shingle_words: int = 5
     min_similarity: float = 0.8
     size_bits: int = 3
@@ -137,20 +142,24 @@ class WindowIndex:
         """For each text, its best match with each item that it has one with, in the order of the items."""
         words, shingle_words = plain_words(texts), self._matching.shingle_words
         best: list[dict[int, Match]] = [{} for _ in range(len(texts))]
-        for text, start, size, item, distance in self._candidates(words):
-            if item in best[text] and best[text][item].similarity == 1:
+        hashes = _hashes(words)
+        shingles = _shingle_hashes(hashes, shingle_words)
+        pairs = np.fromiter(self._anchored(words, shingles), (np.int64, 2))
+        near, others = self._by_fingerprint(words, hashes, pairs), self._by_shingles(words, hashes, shingles, pairs)
+        for text, start, size, item, distance in chain(near, others):
+            known, first_word = best[text].get(item), start - int(words.bounds[text])
+            if known and known.similarity == 1 and known.first_word <= first_word:
                 continue
             window, own = _spelt(words, start, size), _spelt(self._words, self._words.bounds[item], self._sizes[item])
             similarity = weighted_similarity(window, own, shingle_words)
-            known = best[text].get(item)
-            if similarity >= self._matching.min_similarity and (not known or similarity > known.similarity):
-                best[text][item] = Match(item, start - int(words.bounds[text]), size, distance, similarity)
+            is_better = not known or (similarity, -first_word) > (known.similarity, -known.first_word)
+            if similarity >= self._matching.min_similarity and is_better:
+                best[text][item] = Match(item, first_word, size, distance, similarity)
         return [sorted(matches.values()) for matches in best]
 
-    def _candidates(self, words: Words) -> Iterator[list[int]]:
+    def _by_fingerprint(self, words: Words, hashes: np.ndarray, pairs: np.ndarray) -> Iterator[list[int]]:
         """The text, first word, size, item and distance of each near window that could be similar, in text order."""
-        hashes, shingle_words = _hashes(words), self._matching.shingle_words
-        shingles, reach = _shingle_hashes(hashes, shingle_words), self._sizes.max(initial=0)
+        anchored, reach = pairs @ [len(self._sizes), 1], self._sizes.max(initial=0)
         edges = np.unique(words.bounds)
         for first in range(0, len(hashes), _STRIDE):
             low, high = edges.searchsorted([first, first + _STRIDE])
@@ -163,11 +172,10 @@ class WindowIndex:
             is_own = (starts == begins) | (starts + self._window_sizes[items] <= ends)
             sizes = np.minimum(self._sizes[items], ends - begins)
             starts = np.clip(starts - self._margins[items], begins, ends - sizes)
-            # A window that shares no shingle with its item has similarity 0, and need not be spelt out.
-            counts = np.maximum(sizes - shingle_words + 1, 0)
-            own = shingles[ranges(starts, counts)] + np.repeat(items, counts).astype(np.uint64)
-            is_shared = self._shingles.searchsorted(own, side="right") > self._shingles.searchsorted(own)
-            worthy = is_own & ((run_totals(is_shared, offsets(counts)) > 0) | (ends - begins == self._sizes[items]))
+            # A text without any anchor of its item is not similar enough, and need not be spelt out.
+            own = texts * len(self._sizes) + items
+            is_anchored = anchored.searchsorted(own, side="right") > anchored.searchsorted(own)
+            worthy = is_own & (is_anchored | (ends - begins == self._sizes[items]))
             yield from np.unique(np.column_stack([texts, starts, sizes, items, distances])[worthy], axis=0).tolist()
 
     def _near_windows(self, hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -183,6 +191,41 @@ class WindowIndex:
                 found.append([starts, items[members], np.bitwise_count(probes[starts] ^ fingerprints[members])])
         return np.concatenate(found, axis=1)
 
+    def _by_shingles(
+        self, words: Words, hashes: np.ndarray, shingles: np.ndarray, pairs: np.ndarray
+    ) -> Iterator[list[int]]:
+        """The same for every window, near or not, in which an item's shingles weigh enough for a match."""
+        width = self._matching.shingle_words
+        for text, item in pairs.tolist():
+            begin, end = words.bounds[text : text + 2].tolist()
+            size, (own, weights, counts) = min(int(self._sizes[item]), end - begin), self._weighted[item]
+            present = shingles[begin : end - width + 1]
+            places = own.searchsorted(present) % len(own)
+            held, span = offsets(np.where(own[places] == present, weights[places], 0)), size - width + 1
+            # Surplus repeats count here, so this share is never below the similarity.
+            shares = (held[span:] - held[:-span]) / (weights @ counts)
+            for start in (begin + np.flatnonzero(shares >= self._matching.min_similarity)).tolist():
+                yield [text, start, size, item, self._distance(hashes[start : start + size], item)]
+
+    def _anchored(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and item such that the text has one of the item's anchors, in order."""
+        anchors, owners, may_be_anchor = self._anchors
+        places = np.flatnonzero(may_be_anchor[shingles >> (64 - _FILTER_BITS)])
+        places = places[anchors.searchsorted(shingles[places], side="right") > anchors.searchsorted(shingles[places])]
+        firsts = places.searchsorted(words.bounds[:-1])
+        stops = places.searchsorted(words.bounds[1:] - self._matching.shingle_words + 1)
+        for text in np.flatnonzero(firsts < stops).tolist():
+            present = np.unique(shingles[places[firsts[text] : stops[text]]])
+            low, high = anchors.searchsorted(present), anchors.searchsorted(present, side="right")
+            for item in np.unique(owners[ranges(low, high - low)]).tolist():
+                yield text, item
+
+    def _distance(self, window: np.ndarray, item: int) -> int:
+        """The bits in which the fingerprint of the middle of a ``window`` of word hashes differs from an item's."""
+        size = min(int(self._window_sizes[item]), len(window))
+        first = min(int(self._margins[item]), len(window) - size)
+        return int(Windows(window[first:]).fingerprints(size, 1)[0] ^ self._fingerprints[item]).bit_count()
+
     @cached_property
     def _words(self) -> Words:
         return plain_words(self._items)
@@ -201,12 +244,40 @@ class WindowIndex:
         return (self._sizes - self._window_sizes) // 2
 
     @cached_property
-    def _shingles(self) -> np.ndarray:
-        """The hash of each shingle of each item plus the item's number, sorted."""
-        counts = np.maximum(self._sizes - self._matching.shingle_words + 1, 0)
-        hashes = _shingle_hashes(_hashes(self._words), self._matching.shingle_words)
-        numbers = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-        return np.sort(hashes[ranges(self._words.bounds[:-1], counts)] + numbers)
+    def _weighted(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each item, the sorted hashes of its distinct shingles, their characters and how often each occurs."""
+        width, weighted = self._matching.shingle_words, []
+        hashes = _shingle_hashes(_hashes(self._words), width)
+        before = offsets(pc.utf8_length(self._words.vocabulary).to_numpy()[self._words.ids])
+        for start, count in zip(self._words.bounds, np.maximum(self._sizes - width + 1, 0)):
+            own, places, counts = np.unique(hashes[start : start + count], return_index=True, return_counts=True)
+            weighted.append((own, before[start + places + width] - before[start + places], counts))
+        return weighted
+
+    @cached_property
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted shingle hashes, their items, and which leading bits occur among them.
+
+        An item's anchors are its rarest shingles, so many that the rest weigh too little for a match.
+        """
+        anchors, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        known, uses = np.unique(np.concatenate(anchors + [own for own, _, _ in self._weighted]), return_counts=True)
+        for item, (own, weights, counts) in enumerate(self._weighted):
+            commonest = np.argsort(-uses[known.searchsorted(own)], kind="stable")
+            shares = np.cumsum((weights * counts)[commonest]) / (weights @ counts)
+            anchors.append(own[commonest[shares >= self._matching.min_similarity]])
+            owners.append(np.full(len(anchors[-1]), item))
+        hashes, may_be_anchor = np.concatenate(anchors), np.zeros(1 << _FILTER_BITS, bool)
+        may_be_anchor[hashes >> (64 - _FILTER_BITS)] = True
+        order = np.argsort(hashes)
+        return hashes[order], np.concatenate(owners)[order], may_be_anchor
+
+    @cached_property
+    def _fingerprints(self) -> np.ndarray:
+        fingerprints = np.zeros(len(self._sizes), np.uint64)
+        for _, items, own, _ in self._by_size:
+            fingerprints[items] = own
+        return fingerprints
 
     @cached_property
     def _by_size(self) -> list[tuple[int, np.ndarray, np.ndarray, HammingIndex]]:

@@ -22,6 +22,16 @@ def around(passage: str, before: int = 30) -> str:
     return f"{prose(7, before)} {passage} {prose(8, 30)}"
 
 
+def best_of_all_windows(words: list[str], items: list[list[str]], first_item: int = 0) -> list[tuple]:
+    matches = []
+    for number, item in enumerate(items, first_item):
+        size = min(len(item), len(words))
+        scores = [weighted_similarity(words[at : at + size], item, 5) for at in range(len(words) - size + 1)]
+        if max(scores) >= 0.8:
+            matches.append((number, scores.index(max(scores)), size, max(scores)))
+    return matches
+
+
 @pytest.mark.parametrize("count", [300, 17_000])
 def test_window_fingerprints_are_majorities(count):
     hashes = np.random.default_rng(0).integers(0, 1 << 64, count, np.uint64)
@@ -68,6 +78,28 @@ def test_a_text_that_is_an_item_less_its_first_or_last_word_is_caught():
     assert np.mean([[match[:3] for match in own] == wanted for own, wanted in zip(found, expected)]) >= 0.9
 
 
+@pytest.mark.parametrize(("share", "place"), [(0.9, around), (0.85, str)])
+def test_clipped_quotes_are_found_as_by_comparing_every_window(share, place):
+    items, texts, expected = [prose(1_000 + seed, 15 + seed % 45).split() for seed in range(45)], [], []
+    for number, item in enumerate(items):
+        kept = round(share * len(item))
+        for quote in (item[:kept], item[-kept:]):
+            texts.append(place(" ".join(quote)))
+            expected.append(best_of_all_windows(texts[-1].split(), [item], number))
+    found = WindowIndex(pa.array(map(" ".join, items)), Matching()).search(pa.array(texts))
+    assert any(expected) and [[(*match[:3], match.similarity) for match in own] for own in found] == expected
+
+
+@pytest.mark.parametrize("radius", [0, 11])
+def test_repetitive_texts_match_as_by_comparing_every_window(radius):
+    chance = random.Random(radius)
+    items = [chance.choices(["a", "bééé"], k=chance.randint(5, 20)) for _ in range(10)]
+    texts = [chance.choices(["a", "bééé"], k=chance.randint(1, 50)) for _ in range(30)]
+    found = WindowIndex(pa.array(map(" ".join, items)), Matching(radius)).search(pa.array(map(" ".join, texts)))
+    expected = [best_of_all_windows(words, items) for words in texts]
+    assert any(expected) and [[(*match[:3], match.similarity) for match in own] for own in found] == expected
+
+
 def test_matches_do_not_depend_on_the_neighbouring_texts():
     items, texts = [prose(seed, 20 + seed % 60) for seed in range(150)], []
     for seed, item in enumerate(items):
