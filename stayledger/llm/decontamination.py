@@ -1,7 +1,7 @@
 """Finding and dropping the documents that quote a benchmark item, verbatim or nearly.
 
 Every window of a document that has the size of some item is fingerprinted and looked up in a Hamming index of
-the items (:mod:`~stayledger.llm.window_index`); the exact similarity of their weighted shingles then decides. Case and
+the items (:mod:`~stayledger.llm.window_index`); the weighted share of the item's shingles in it decides. Case and
 punctuation are ignored. Null and wordless texts and items match nothing, and a text shorter than an item is compared
 whole. An item shorter than a shingle would occur by chance, so it matches only a document that says nothing else.
 

@@ -74,8 +74,11 @@ def plain_words(texts: pa.Array) -> Words:
     return Words.of(from_raw(pa.string(), np.frombuffer(data.tobytes().translate(_ASCII_BREAKS), np.uint8), bounds))
 
 
-def weighted_similarity(first: Sequence[str], second: Sequence[str], shingle_words: int) -> float:
-    """The weighted Jaccard similarity of two runs of words. Each occurrence of a shingle weighs its characters."""
+def weighted_similarity(window: Sequence[str], item: Sequence[str], shingle_words: int) -> float:
+    """The share of an item's shingles that a window holds. Each occurrence of a shingle weighs its characters.
+
+    The window's other shingles do not count, so the words around a quote cannot hide it.
+    """
 
     def weights(words: Sequence[str]) -> Counter:
         found = Counter()
@@ -83,8 +86,8 @@ def weighted_similarity(first: Sequence[str], second: Sequence[str], shingle_wor
             found[shingle] += sum(map(len, shingle))
         return found
 
-    own, other = weights(first), weights(second)
-    return (own & other).total() / (own | other).total()
+    own = weights(item)
+    return (own & weights(window)).total() / own.total()
 
 
 class Windows:

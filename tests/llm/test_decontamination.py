@@ -52,8 +52,9 @@ def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 
 def test_similarity_weighs_shingles_by_length_and_repeats():
-    assert weighted_similarity(["a", "bb", "ccc"], ["a", "bb", "d"], 2) == 3 / (3 + 5 + 3)
-    assert weighted_similarity(["a", "a", "a"], ["a", "a", "b"], 2) == 2 / (4 + 2)
+    assert weighted_similarity(["a", "bb", "ccc"], ["a", "bb", "d"], 2) == 3 / (3 + 3)
+    assert weighted_similarity(["a", "a", "a"], ["a", "a", "b"], 2) == 2 / (2 + 2)
+    assert weighted_similarity(["a", "a", "b"], ["a", "a", "a", "ccc"], 2) == 2 / (2 + 2 + 4)
 
 
 def test_recall_of_edited_quotes_against_the_similarity_of_their_own_window():
@@ -63,7 +64,7 @@ def test_recall_of_edited_quotes_against_the_similarity_of_their_own_window():
         edited = list(words)
         for place in chance.sample(range(len(words)), chance.randint(1, 3)):
             edited[place] = "changed"
-        if weighted_similarity(words, edited, 5) >= 0.8:
+        if weighted_similarity(edited, words, 5) >= 0.8:
             items.append(" ".join(words))
             quotes.append(around(" ".join(edited)))
     found = WindowIndex(pa.array(items), Matching()).search(pa.array(quotes))
@@ -78,7 +79,7 @@ def test_a_text_that_is_an_item_less_its_first_or_last_word_is_caught():
     assert np.mean([[match[:3] for match in own] == wanted for own, wanted in zip(found, expected)]) >= 0.9
 
 
-@pytest.mark.parametrize(("share", "place"), [(0.9, around), (0.85, str)])
+@pytest.mark.parametrize(("share", "place"), [(0.9, around), (0.85, around), (0.85, str)])
 def test_clipped_quotes_are_found_as_by_comparing_every_window(share, place):
     items, texts, expected = [prose(1_000 + seed, 15 + seed % 45).split() for seed in range(45)], [], []
     for number, item in enumerate(items):
@@ -90,6 +91,14 @@ def test_clipped_quotes_are_found_as_by_comparing_every_window(share, place):
     assert any(expected) and [[(*match[:3], match.similarity) for match in own] for own in found] == expected
 
 
+def test_words_that_are_not_the_items_do_not_count_against_a_quote():
+    item = [f"w{number}" for number in range(10, 50)]
+    quotes = [item[:34], [*item[:20], "changed", *item[21:]], item[:32]]
+    texts = pa.array([around(" ".join(quote)) for quote in quotes])
+    found = WindowIndex(pa.array([" ".join(item)]), Matching()).search(texts)
+    assert [[match.similarity for match in own] for own in found] == [[30 / 36], [31 / 36], []]
+
+
 @pytest.mark.parametrize("radius", [0, 11])
 def test_repetitive_texts_match_as_by_comparing_every_window(radius):
     chance = random.Random(radius)
