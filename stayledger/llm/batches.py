@@ -13,7 +13,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -32,7 +32,7 @@ _supplying = threading.Lock()
 def text_function(
     spark: SparkSession,
     compute: Callable[[Model, pa.Array], pa.Array],
-    model: Model,
+    model: Model | Broadcast[Model],
     result: pa.DataType,
     by_length: bool = False,
 ) -> Callable[[Column], Column]:
@@ -40,8 +40,9 @@ def text_function(
 
     ``model`` is broadcast and must have a bounded size. It stays with a worker from task to task, so it may hold
     caches. ``texts`` are at most ``PORTION_BYTES`` or one longer text; with ``by_length``, all of similar length.
+    A caller that wants to release the model afterwards passes its own broadcast of it.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = model if isinstance(model, Broadcast) else spark.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in filter(len, batches):

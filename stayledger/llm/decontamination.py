@@ -5,7 +5,8 @@ the items (:mod:`~stayledger.llm.window_index`); the weighted share of the item'
 punctuation are ignored. Null and wordless texts and items match nothing, and a text shorter than an item is compared
 whole. An item shorter than a shingle would occur by chance, so it matches only a document that says nothing else.
 
-The items go to the documents in blocks of bounded size, one scan per block, and no document is shuffled.
+The items go to the documents in blocks of bounded size, one scan per block, and no document is shuffled. The blocks
+wait in shared scratch space. Each one's result is stored and its broadcast released before the next is loaded.
 """
 
 from __future__ import annotations
@@ -15,19 +16,21 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stayledger.llm.batches import text_function
 from stayledger.llm.expressions import text_of
 from stayledger.llm.window_index import Matching, WindowIndex
-from stayledger.runtime.scratch import materialize
+from stayledger.runtime.files import Location
+from stayledger.runtime.scratch import materialize, scratch_folder, write_scratch
 
 BLOCK_BYTES = 16 << 20
 
 # What an item takes in a block besides its text, so that a block also has a bounded number of items.
 _ITEM_BYTES = 1_000
+_SLICE_BITS = 16
 _MEASURES = {"first_word": pa.int64(), "n_words": pa.int64(), "distance": pa.int32(), "similarity": pa.float64()}
 
 
@@ -50,9 +53,7 @@ def find_contamination(
     the ``distance`` of the fingerprints and the ``similarity``. Clean documents have no row, and an empty table on
     either side gives none. Null and repeated ids are carried along, and other columns are ignored.
     """
-    found = (
-        docs.select("doc_id", F.inline(matches(text_of()))) for matches in _matchers(benchmark, matching, block_bytes)
-    )
+    found = _scans(benchmark, matching, block_bytes, lambda matches: docs.select("doc_id", F.inline(matches)))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -60,28 +61,45 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` that quote no item, unchanged. Each row is judged by its own text, whatever its id."""
-    for position, matches in enumerate(_matchers(benchmark, matching, block_bytes)):
-        # Stored between blocks, so that no task holds more than one.
-        docs = (materialize(docs) if position else docs).where(F.size(matches(text_of())) == 0)
+
+    def still_clean(matches: Column) -> DataFrame:
+        return docs.where(F.size(matches) == 0)
+
+    for kept in _scans(benchmark, matching, block_bytes, still_clean):
+        docs = kept
     return docs
 
 
-def _matchers(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iterator[Callable[[Column], Column]]:
-    """Per block of items, a function from a text column to the list of its matches."""
-    items = benchmark.select("item_id", text_of())
+def _scans(
+    benchmark: DataFrame, matching: Matching, block_bytes: int, scan: Callable[[Column], DataFrame]
+) -> Iterator[DataFrame]:
+    """Per block of items, ``scan`` of the column that lists a text's matches. All but the last are stored."""
+    spark, items = benchmark.sparkSession, benchmark.select("item_id", text_of().alias("text"))
     result = pa.list_(pa.struct({"item_id": to_arrow_type(items.schema[0].dataType), **_MEASURES}))
-    for rows in _blocks(items, block_bytes):
+    blocks = _blocks(items, block_bytes)
+    for block in blocks:
+        rows = block.select("item_id", "text").collect()
         index = WindowIndex(pa.array([text for _, text in rows], pa.string()), matching)
-        block = _Block([item_id for item_id, _ in rows], index, result)
-        yield text_function(benchmark.sparkSession, _Block.matches, block, result)
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += _ITEM_BYTES + len(text.encode())
-    yield block
+        shared = spark.sparkContext.broadcast(_Block([item_id for item_id, _ in rows], index, result))
+        scanned = scan(text_function(spark, _Block.matches, shared, result)(text_of()))
+        if block is not blocks[-1]:
+            scanned = materialize(scanned)
+            shared.destroy()
+        yield scanned
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """All ``items`` as one or more stored blocks, none of which exceeds ``block_bytes`` by more than an item."""
+    spark, size = items.sparkSession, F.octet_length("text").cast("long") + _ITEM_BYTES
+    stored = write_scratch(items.withColumn("position", F.monotonically_increasing_id()), size=F.sum(size))
+    if (stored.figures["size"] or 0) <= block_bytes:
+        return [stored.rows]
+    # The running size is taken within slices of consecutive items, and only their totals are brought together.
+    sliced = stored.rows.withColumns({"size": size, "slice": F.shiftright("position", _SLICE_BITS)})
+    totals = sliced.groupBy("slice").agg(F.sum("size").alias("size"))
+    starts = totals.select("slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("size")).alias("start"))
+    before = F.col("start") + F.sum("size").over(Window.partitionBy("slice").orderBy("position")) - F.col("size")
+    numbered = sliced.join(starts, "slice").select(*items.columns, F.floor(before / block_bytes).alias("block"))
+    folder = f"{scratch_folder(spark, 'benchmark')}/blocks"
+    numbered.write.partitionBy("block").parquet(folder)
+    return [spark.read.schema(items.schema).parquet(f"{folder}/{name}") for name in Location(spark, folder).names()]

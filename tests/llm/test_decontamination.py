@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from stayledger.llm import queries
 from stayledger.llm.decontamination import drop_contaminated, find_contamination
@@ -145,6 +146,28 @@ def test_quotes_are_caught_and_other_rows_left_alone(spark, block_bytes):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(row[:2] for row in clean)
 
 
+@pytest.mark.parametrize(("job", "expected"), [(find_contamination, range(6)), (drop_contaminated, [6])])
+def test_only_one_bounded_block_is_broadcast_at_a_time(spark, monkeypatch, job, expected):
+    broadcast, destroy, alive, held = SparkContext.broadcast, Broadcast.destroy, {}, []
+
+    def record(context, block):
+        shared = broadcast(context, block)
+        alive[shared] = len(block.item_ids)
+        held.append(sum(alive.values()))
+        return shared
+
+    def release(shared):
+        del alive[shared]
+        destroy(shared)
+
+    monkeypatch.setattr(SparkContext, "broadcast", record)
+    monkeypatch.setattr(Broadcast, "destroy", release)
+    rows = [(number, prose(number, 14)) for number in range(7)]
+    result = job(documents(spark, rows), spark.createDataFrame(rows[:6], BENCHMARK), block_bytes=2_000)
+    assert sorted(row.doc_id for row in result.collect()) == list(expected)
+    assert held == [2, 2, 2]
+
+
 def test_sample_corpus(spark, sample_exports, sample_texts):
     def plain(text: str) -> str:
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
