@@ -127,7 +127,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table as one folder, with one bucket per shuffle partition. That makes reading it cheaper."""
+    """Rewrite each table as one folder, with buckets to suit its size. That makes reading it cheaper."""
     with _existing(spark, args).transaction() as transaction:
         for table in transaction.tables.values():
             transaction.compact(table)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayledger.runtime.buckets import Buckets
 from stayledger.schemas import FILE_POSITION, GUEST, RECORD_POSITION, ROOM, STAY, STAY_VERSION, Entity
 
 
@@ -36,9 +37,9 @@ def current_rooms(rows: DataFrame) -> DataFrame:
     return current(rows, ROOM)
 
 
-def current_stays(rows: DataFrame) -> DataFrame:
-    """Each stay's newest state. An old state that was written late does not win."""
-    return current(rows, STAY)
+def current_stays(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """Each stay's newest state, lying in ``buckets`` if given. An old state that was written late does not win."""
+    return current(buckets.deal(rows) if buckets else rows, STAY)
 
 
 def daily_states(rows: DataFrame) -> DataFrame:

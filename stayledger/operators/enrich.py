@@ -12,7 +12,8 @@ from stayledger.functions.clock import DAY, HOUR, day_literal, in_units, time_li
 from stayledger.functions.stay import billed_nights, checkin_date, checkout_date, expected_total, stay_seconds
 from stayledger.functions.text import UNKNOWN, full_name, or_unknown
 from stayledger.operators.dedup import current_guests, current_rooms, current_stays
-from stayledger.operators.joins import lookup, narrowed
+from stayledger.operators.joins import lookup_in_buckets, narrowed
+from stayledger.runtime.buckets import Buckets
 from stayledger.schemas import ENRICHED_STAY, LOCAL_TIME, LONG
 
 # What stands in for a value that the master lacks.
@@ -32,21 +33,26 @@ def room_details(rooms: DataFrame) -> DataFrame:
     return listed.fillna(_ROOM_DEFAULTS)
 
 
-def with_guest(rows: DataFrame, guests: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def with_guest(
+    rows: DataFrame, guests: DataFrame, origin: DataFrame | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Add the guest's details to every row. Rows without a known guest are kept.
 
-    ``origin`` is the table that ``rows`` were derived from, if they are not stored themselves.
+    ``origin`` is the table that ``rows`` were derived from, if they are not stored themselves. Rows that lie in
+    ``buckets`` are left there.
     """
     origin = rows if origin is None else origin
     details = guest_details(narrowed(guests, origin, ["guest_id"]))
-    return lookup(rows, details, ["guest_id"], origin=origin).fillna(_GUEST_DEFAULTS)
+    return lookup_in_buckets(rows, details, "guest_id", origin, buckets).fillna(_GUEST_DEFAULTS)
 
 
-def with_room(rows: DataFrame, rooms: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def with_room(
+    rows: DataFrame, rooms: DataFrame, origin: DataFrame | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Add the room's details to every row, as :func:`with_guest` adds the guest's."""
     origin = rows if origin is None else origin
     details = room_details(narrowed(rooms, origin, ["room_id"]))
-    return lookup(rows, details, ["room_id"], origin=origin).fillna(_ROOM_DEFAULTS)
+    return lookup_in_buckets(rows, details, "room_id", origin, buckets).fillna(_ROOM_DEFAULTS)
 
 
 def with_duration(stays: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,10 +88,18 @@ def enrich(
 
 
 def final_rows(
-    rows: DataFrame, guests: DataFrame, rooms: DataFrame, run_time: datetime, origin: DataFrame | None = None
+    rows: DataFrame,
+    guests: DataFrame,
+    rooms: DataFrame,
+    run_time: datetime,
+    origin: DataFrame | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
-    """What a run at ``run_time`` writes to the final table for raw stay ``rows``."""
-    return ready_to_store(_described(rows, guests, rooms, run_time, origin), run_time)
+    """What a run at ``run_time`` writes to the final table for raw stay ``rows``.
+
+    Given that table's ``buckets``, the rows are shuffled just once, into those and before they are widened.
+    """
+    return ready_to_store(_described(rows, guests, rooms, run_time, origin, buckets), run_time)
 
 
 def ready_to_store(enriched: DataFrame, run_time: datetime) -> DataFrame:
@@ -113,7 +127,13 @@ def per_room(stays: DataFrame, rooms: DataFrame | None, *figures: Column, by: Se
 
 
 def _described(
-    rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of: datetime, origin: DataFrame | None
+    rows: DataFrame,
+    guests: DataFrame,
+    rooms: DataFrame,
+    as_of: datetime,
+    origin: DataFrame | None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     origin = rows if origin is None else origin
-    return with_duration(with_room(with_guest(current_stays(rows), guests, origin), rooms, origin), as_of)
+    stays = with_guest(current_stays(rows, buckets), guests, origin, buckets)
+    return with_duration(with_room(stays, rooms, origin, buckets), as_of)

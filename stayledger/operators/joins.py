@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.runtime.buckets import Buckets
 from stayledger.runtime.sizes import estimated_bytes, fits_broadcast, fits_hash_join
 from stayledger.runtime.skew import find_hot_keys
 
@@ -37,6 +38,34 @@ def lookup(
     return rows.withColumn("_salt", salt).join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_buckets(
+    rows: DataFrame, master: DataFrame, key: str, origin: DataFrame, buckets: Buckets | None
+) -> DataFrame:
+    """A left :func:`lookup` that leaves ``rows`` in the ``buckets`` in which they lie, if any.
+
+    Only ids travel to a large master, and only its columns come back. The ids are read from ``origin``, the table
+    that ``rows`` were derived from; the bucket columns of ``rows`` must not be null. The ids of hot keys do not
+    travel at all, as their few master rows are broadcast.
+    """
+    if buckets is None or fits_broadcast(master):
+        return lookup(rows, master, [key], origin=origin)
+    master = master.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    hot = find_hot_keys(origin.dropna(subset=key), [key])
+    ids = origin.select(*buckets.columns, key).dropna()
+    asked = (ids.where(~hot.match()) if hot else ids).repartition(key).distinct()
+    sent = _prefixed(buckets.deal(asked.join(master, key)), "_sent_")
+    same_place = [F.col(name) == F.col(f"_sent_{name}") for name in buckets.columns]
+    # An equality would become a join key, and Spark would shuffle both sides by it.
+    same_key = F.col(key).between(F.col(f"_sent_{key}"), F.col(f"_sent_{key}"))
+    joined = rows.join(sent.hint("merge"), [*same_place, same_key], "left")
+    found = {name: F.col(f"_sent_{name}") for name in master.columns if name != key}
+    if hot:
+        common = F.broadcast(_prefixed(master.where(hot.match()), "_hot_"))
+        joined = joined.join(common, F.col(key) == F.col(f"_hot_{key}"), "left")
+        found = {name: F.coalesce(value, f"_hot_{name}") for name, value in found.items()}
+    return joined.select(key, *rows.drop(key).columns, *(value.alias(name) for name, value in found.items()))
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` as far as a join with ``batch`` on ``keys`` needs it.
 
@@ -49,3 +78,7 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     if estimated_bytes(wanted) >= estimated_bytes(table.select(*keys)):
         return table
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi").select(*table.columns)
+
+
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.toDF(*(prefix + name for name in rows.columns))

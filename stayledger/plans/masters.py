@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from stayledger.functions.clock import time_literal
 from stayledger.operators.dedup import latest
 from stayledger.operators.enrich import guest_details, room_details
-from stayledger.operators.joins import lookup
+from stayledger.operators.joins import lookup, lookup_in_buckets
 from stayledger.plans.staging import as_next_file
 from stayledger.plans.tables import GUEST_STAY, STAGING
+from stayledger.runtime.buckets import Buckets
 from stayledger.runtime.scratch import materialize, scratch_scope
 from stayledger.runtime.session import run_together
 from stayledger.schemas import GUEST, ROOM, Entity
@@ -52,25 +53,23 @@ def refresh_stays(warehouse: Warehouse, updates: MasterUpdates, run_time: dateti
     """
     with warehouse.transaction() as transaction:
         newest = update_masters(transaction, updates, run_time)
-        # Only ids are joined by guest and room. The wide rows are then fetched bucket by bucket.
-        ids = transaction.read(GUEST_STAY).select("stay_id", *(entity.key for entity in newest))
-        concerned = (lookup(ids, rows.select(entity.key), [entity.key], "left_semi") for entity, rows in newest.items())
-        touched = materialize(reduce(DataFrame.unionByName, concerned))
-        changed = _with_new_details(transaction.read_for(GUEST_STAY, touched), newest, touched)
-        refreshed = transaction.upsert(GUEST_STAY, changed.withColumn("etl_load_timestamp", time_literal(run_time)))
+        buckets = transaction.buckets_of(GUEST_STAY)
+        changed = (_with_new_details(part, newest, buckets) for part in transaction.current_parts(GUEST_STAY))
+        stamped = reduce(DataFrame.unionByName, changed).withColumn("etl_load_timestamp", time_literal(run_time))
+        refreshed = transaction.upsert(GUEST_STAY, stamped, is_dealt=True)
     log.info("refreshed %d stays", refreshed.row_count)
     return refreshed.row_count
 
 
-def _with_new_details(stays: DataFrame, newest: MasterUpdates, origin: DataFrame) -> DataFrame:
-    """Those ``stays`` to which the ``newest`` master rows make a difference, with the details of those rows."""
-    stays = stays.withColumn("differs", F.lit(False))
+def _with_new_details(stored: DataFrame, newest: MasterUpdates, buckets: Buckets) -> DataFrame:
+    """The ``stored`` stays to which the ``newest`` master rows make a difference, with the details of those rows."""
+    stays = stored.withColumn("differs", F.lit(False))
     for entity, rows in newest.items():
         details = _DETAILS[entity](rows)
         names = [name for name in details.columns if name != entity.key]
         offered = details.select(entity.key, F.struct(*names).alias("offered"))
         present = F.coalesce("offered", F.struct(*names))
         differs = F.col("differs") | (present != F.struct(*names))
-        joined = lookup(stays, offered, [entity.key], origin=origin)
+        joined = lookup_in_buckets(stays, offered, entity.key, stored, buckets)
         stays = joined.withColumns({"differs": differs, **{name: present[name] for name in names}}).drop("offered")
     return stays.where("differs")

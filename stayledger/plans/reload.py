@@ -45,7 +45,9 @@ def merge_staging(warehouse: Warehouse, run_time: datetime) -> int:
     The merge is published only after ``stay_id`` has been confirmed unique.
     """
     with warehouse.transaction() as transaction:
-        merged = transaction.upsert(GUEST_STAY, final_rows(*_staged(transaction), run_time))
+        stays, guests, rooms = _staged(transaction)
+        buckets = transaction.buckets_for(GUEST_STAY, stays)
+        merged = transaction.upsert(GUEST_STAY, final_rows(stays, guests, rooms, run_time, buckets=buckets))
         stored, ids = transaction.read(GUEST_STAY).agg(F.count("*"), F.count_distinct("stay_id")).first()
         if stored != ids:
             raise ValueError(f"{GUEST_STAY.name} would have {stored} rows for {ids} stay ids")

@@ -6,6 +6,7 @@ long as it takes to write or to open it. Dropping such a table leaves its files
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayledger.runtime.files import Location
-from stayledger.runtime.parquet import WRITE_OPTIONS
+from stayledger.runtime.parquet import TABLE_OPTIONS
 from stayledger.runtime.sizes import is_local, shuffle_partitions
 
 SCRATCH_DATABASE_SETTING = "spark.stayledger.scratchDatabase"
+BUCKET_ROWS_SETTING = "spark.stayledger.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
 
 _LOCAL_BUCKETS = 16
 
@@ -28,6 +31,13 @@ def default_bucket_number(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), _LOCAL_BUCKETS) if is_local(spark) else shuffle_partitions(spark)
 
 
+def bucket_number_for(spark: SparkSession, rows: int) -> int:
+    """At least the default number, and enough for a task to sort its share of so many ``rows`` in memory."""
+    needed = math.ceil(rows / int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS))))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(default_bucket_number(spark), min(needed, allowed))
+
+
 class Buckets(NamedTuple):
     """Rows dealt into ``number`` buckets by the hash of ``columns``."""
 
@@ -40,7 +50,7 @@ class Buckets(NamedTuple):
 
     def write(self, rows: DataFrame, folder: str, sorted_by: Sequence[str]) -> DataFrame:
         """Write a new folder, each of its files in the given order, and return the rows as read from there."""
-        writer = rows.write.options(**WRITE_OPTIONS).bucketBy(self.number, *self.columns).sortBy(*sorted_by)
+        writer = rows.write.options(**TABLE_OPTIONS).bucketBy(self.number, *self.columns).sortBy(*sorted_by)
         with _scratch_table(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=Location(rows.sparkSession, folder).absolute)
             return rows.sparkSession.table(name)

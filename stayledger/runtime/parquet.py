@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +26,9 @@ _MOSTLY_DISTINCT = (
 )
 WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_DISTINCT}
 
+# For whole deliveries and tables, where the bytes saved are worth a slower codec.
+TABLE_OPTIONS = WRITE_OPTIONS | {"compression": "zstd"}
+
 
 class Written(NamedTuple):
     """Rows as read back from where they were written, their number, and figures taken during the write."""
@@ -35,9 +38,9 @@ class Written(NamedTuple):
     figures: dict[str, Any]
 
 
-def write_folder(rows: DataFrame, folder: str) -> DataFrame:
+def write_folder(rows: DataFrame, folder: str, options: Mapping[str, str] = WRITE_OPTIONS) -> DataFrame:
     """Write ``rows`` to a Parquet folder that does not exist yet, and return them as read from there."""
-    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.runtime.buckets import Buckets, default_bucket_number
+from stayledger.runtime.buckets import Buckets, bucket_number_for
 from stayledger.runtime.files import Location
-from stayledger.runtime.parquet import WRITE_OPTIONS, Written, counted, no_rows
+from stayledger.runtime.parquet import TABLE_OPTIONS, Written, counted, no_rows
 from stayledger.runtime.sizes import fits_broadcast
+from stayledger.runtime.skew import find_hot_keys
 
 # Small appended folders are rewritten as one when more than this many have piled up.
 MAX_FOLDERS = 16
@@ -136,6 +137,7 @@ class Snapshot:
         self.folders: dict[str, list[Folder]] = state.get("folders", {})
         self.tables = {name: Table.described(name, stored) for name, stored in state.get("tables", {}).items()}
         self._opened: dict[str, DataFrame] = {}
+        self._expected_rows: dict[str, int] = {}
 
     def read(self, table: Table | str) -> DataFrame:
         """The table's rows. A table given by its definition is empty if it was never written."""
@@ -155,6 +157,17 @@ class Snapshot:
         """Each folder of a bucketed table by itself. Joined one by one, unlike their union, they keep their buckets."""
         return [self._open(table, folder) for folder in self.folders.get(table.name, [])]
 
+    def current_parts(self, table: Table) -> list[DataFrame]:
+        """The :meth:`parts` of a keyed table, less the rows that later ones replace; one empty part if it has none."""
+        kept: list[DataFrame] = []
+        for part in self.parts(table):
+            kept = [*(older.join(part.select(*table.key), list(table.key), "left_anti") for older in kept), part]
+        return kept or [self.read(table)]
+
+    def buckets_of(self, table: Table) -> Buckets | None:
+        """The buckets that the table's rows lie in; None if it is not bucketed."""
+        return table.buckets(self._bucket_number(table))
+
     def rows_written(self, table: Table) -> int:
         """The rows in the table's folders, known without reading them. In a keyed table, replaced rows count too."""
         return sum(folder["rows"] for folder in self.folders.get(table.name, []))
@@ -165,7 +178,14 @@ class Snapshot:
 
     def _bucket_number(self, table: Table) -> int:
         folders = self.folders.get(table.name)
-        return folders[0]["buckets"] if folders else default_bucket_number(self.spark)
+        return folders[0]["buckets"] if folders else self._new_bucket_number(table)
+
+    def _new_bucket_number(self, table: Table) -> int:
+        """A table that is bucketed by the key of another follows that one, so that joining them shuffles neither."""
+        for other in list(self.tables.values()):
+            if other.key and other.key == table.bucketed_by and (folders := self.folders.get(other.name)):
+                return folders[0]["buckets"]
+        return bucket_number_for(self.spark, self._expected_rows.get(table.name, 0))
 
     def _combine(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -202,6 +222,15 @@ class Transaction(Snapshot):
         for table in tables:
             self.tables[table.name], self.folders[table.name] = table, []
 
+    def buckets_for(self, table: Table, batch: DataFrame) -> Buckets | None:
+        """The buckets in which to work on the raw ``batch``, so that upserting the outcome takes no further shuffle.
+
+        A table without rows is sized for the batch. None if a key has so many rows that they would crowd its bucket.
+        """
+        if not self.folders.get(table.name):
+            self._expected_rows[table.name] = batch.count()
+        return None if find_hot_keys(batch.dropna(subset=table.key), table.key) else self.buckets_of(table)
+
     def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
         """Make ``rows`` the table's only content."""
         self.clear(table)
@@ -213,11 +242,14 @@ class Transaction(Snapshot):
             raise ValueError(f"table {table.name} has a key; upsert into it")
         return self._add(table, rows, figures)
 
-    def upsert(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
-        """Insert ``rows``, one per key, wholly replacing the stored rows with the same keys."""
+    def upsert(self, table: Table, rows: DataFrame, is_dealt: bool = False, **figures: Column) -> Written:
+        """Insert ``rows``, one per key, wholly replacing the stored rows with the same keys.
+
+        ``is_dealt`` spares a shuffle to rows that were read from the table's buckets and have not left them.
+        """
         if not table.key:
             raise ValueError(f"table {table.name} has no key; append to it")
-        return self._add(table, rows, figures)
+        return self._add(table, rows, figures, is_dealt)
 
     def distribute(self, tables: Sequence[Table], rows: DataFrame, **figures: Column) -> Written:
         """In one job, append each row to that one of the unbucketed ``tables`` which its ``destination`` names.
@@ -227,7 +259,7 @@ class Transaction(Snapshot):
         path, destination = self._new_path(tables[0]), F.col("destination")
 
         def write(observed: DataFrame) -> DataFrame:
-            writer = observed.where(destination.isNotNull()).write.options(**WRITE_OPTIONS)
+            writer = observed.where(destination.isNotNull()).write.options(**TABLE_OPTIONS)
             writer.partitionBy("destination").parquet(f"{self.warehouse.root}/{path}")
             return observed
 
@@ -241,8 +273,9 @@ class Transaction(Snapshot):
         return Written(self._combine(tables[0], [first] if first["rows"] else []), first["rows"], seen)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, with as many buckets as a new table would get."""
-        resized = table.buckets(default_bucket_number(self.spark)) != table.buckets(self._bucket_number(table))
+        """Rewrite the table as one folder, with as many buckets as a new table of its size would get."""
+        self._expected_rows[table.name] = self.rows_written(table)
+        resized = table.buckets(self._new_bucket_number(table)) != self.buckets_of(table)
         if resized:
             self.replace(table, self.read(table))
         elif len(self.folders.get(table.name, [])) > 1:
@@ -254,10 +287,10 @@ class Transaction(Snapshot):
         state = {"bookmarks": self.bookmarks, "folders": self.folders, "tables": tables}
         self.warehouse.version_file(self.version + 1).publish_text(json.dumps(state))
 
-    def _add(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> Written:
+    def _add(self, table: Table, rows: DataFrame, figures: dict[str, Column], is_dealt: bool = False) -> Written:
         self.create(table)
         conformed = rows.select(*table.schema.names).to(table.schema)
-        folder, written = self._write(table, conformed, figures, is_dealt=False)
+        folder, written = self._write(table, conformed, figures, is_dealt)
         self._attach(table, folder)
         return written
 
@@ -288,7 +321,7 @@ class Transaction(Snapshot):
         def write(observed: DataFrame) -> DataFrame:
             if buckets:
                 return buckets.write(observed, self.path_of(folder), table.sorted_by or buckets.columns)
-            observed.write.options(**WRITE_OPTIONS).parquet(self.path_of(folder))
+            observed.write.options(**TABLE_OPTIONS).parquet(self.path_of(folder))
             return self._combine(table, [folder])
 
         written = counted(buckets.deal(rows) if buckets and not is_dealt else rows, write, **figures)
