@@ -57,10 +57,12 @@ def upsert_stays(records: DataFrame, guests: DataFrame, rooms: DataFrame, clock:
         now = clock()
         if STAGING[ROOM].name not in transaction.tables:
             stage(transaction, Feed.from_records(ROOM, rooms), now)
-        stored = transaction.read_for(GUEST_STAY, increment)
+        stored, buckets = transaction.read_for(GUEST_STAY, increment), transaction.buckets_for(GUEST_STAY, increment)
         streamed_as = F.when(F.col("file_id").isNull(), F.col("line_no")).alias("record_no")
-        newer = newer_states(stored.select("stay_id", "last_updated", streamed_as), clean(increment, guests, rooms))
-        enriched = with_duration(with_room(with_guest(newer, guests, increment), rooms, increment), now)
+        versions = stored.select("stay_id", "last_updated", streamed_as)
+        newer = newer_states(versions, clean(increment, guests, rooms), buckets)
+        named = with_guest(newer, guests, increment, buckets)
+        enriched = with_duration(with_room(named, rooms, increment, buckets), now)
         audit_upsert(transaction, stored, transaction.upsert(GUEST_STAY, ready_to_store(enriched, now)).rows, now)
 
     return StreamJob("upsert_stays", records, apply)

@@ -18,6 +18,7 @@ from stayledger.runtime.buckets import BUCKET_ROWS_SETTING, Buckets
 from stayledger.runtime.scratch import materialize
 from stayledger.schemas import STAY
 from stayledger.sources.exports import Exports
+from stayledger.streaming.loads import upsert_stays
 from tests import awkward, hotel
 
 
@@ -105,3 +106,11 @@ def test_a_refresh_shuffles_no_stored_stay(spark, folder, warehouse, shuffles):
     refreshed = hotel.values(stays, "stay_id", "guest_full_name", "room_type")
     assert refreshed == [(5, "Noor Late", "Suite"), (6, "Asha Rao", "Loft")]
     assert stay_shuffles(shuffles) == ["raw"]
+
+
+def test_each_streamed_increment_is_shuffled_once(spark, folder, warehouse, shuffles):
+    exports = Exports(spark, folder)
+    job = upsert_stays(exports.stays, exports.guests, exports.rooms)
+    for number, increment in enumerate([exports.stays, exports.updates]):
+        job.commit_once(warehouse, increment, number)
+    assert stay_shuffles(shuffles) == ["raw"] * 2
