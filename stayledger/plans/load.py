@@ -112,9 +112,10 @@ def apply_load(
 
     guests, rooms = transaction.read(STAGING[GUEST]), transaction.read(STAGING[ROOM])
     stored_before = transaction.read_for(GUEST_STAY, extracted.rows)
+    buckets = transaction.buckets_for(GUEST_STAY, extracted.rows)
     flagged = with_missing_flags(extracted.rows, guests, rooms)
     accepted = not_outdated(faultless(flagged), stored_before) if options.take_late_rows else faultless(flagged)
-    batch = final_rows(accepted, guests, rooms, run_time, origin=extracted.rows)
+    batch = final_rows(accepted, guests, rooms, run_time, origin=extracted.rows, buckets=buckets)
     upserted, quality, _ = run_together(
         transaction.spark,
         lambda: transaction.upsert(GUEST_STAY, batch, misbilled=F.count_if(is_misbilled())),

@@ -14,6 +14,7 @@ from stayledger.plans import reload
 from stayledger.plans.masters import refresh_stays
 from stayledger.plans.staging import export_feeds
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
+from stayledger.queries import loads
 from stayledger.runtime.buckets import BUCKET_ROWS_SETTING, Buckets
 from stayledger.runtime.scratch import materialize
 from stayledger.schemas import STAY
@@ -114,3 +115,8 @@ def test_each_streamed_increment_is_shuffled_once(spark, folder, warehouse, shuf
     for number, increment in enumerate([exports.stays, exports.updates]):
         job.commit_once(warehouse, increment, number)
     assert stay_shuffles(shuffles) == ["raw"] * 2
+
+
+def test_stopped_restarted_and_repeated_loads_shuffle_their_stays_once(spark, folder, shuffles):
+    loads.load_restart_after_stop(spark, folder)
+    assert stay_shuffles(shuffles) == ["raw"] * 4
