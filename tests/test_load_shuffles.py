@@ -120,3 +120,8 @@ def test_each_streamed_increment_is_shuffled_once(spark, folder, warehouse, shuf
 def test_stopped_restarted_and_repeated_loads_shuffle_their_stays_once(spark, folder, shuffles):
     loads.load_restart_after_stop(spark, folder)
     assert stay_shuffles(shuffles) == ["raw"] * 4
+
+
+def test_each_merge_shuffles_its_stays_once(spark, folder, shuffles):
+    loads.staged_merge_load(spark, folder)
+    assert stay_shuffles(shuffles) == ["raw"] * 2
