@@ -65,7 +65,9 @@ def backfill_audit(warehouse: Warehouse, run_time: datetime) -> Written:
 def reconcile_audit(warehouse: Warehouse, run_time: datetime) -> Written:
     """Also log the changes of status and total that merges made, which a backfill ignores. Returns the new entries."""
     with warehouse.transaction() as transaction:
-        entries = unreconciled(transaction.read(GUEST_STAY), transaction.read(AUDIT_LOG))
+        # One shuffle serves both to find each stay's last entry and to bring it to the stored stay.
+        audit_log = transaction.buckets_of(GUEST_STAY).deal(transaction.read(AUDIT_LOG))
+        entries = unreconciled(transaction.read(GUEST_STAY), audit_log)
         return append_entries(transaction, entries, run_time)
 
 

@@ -14,7 +14,7 @@ from stayledger.plans import reload
 from stayledger.plans.masters import refresh_stays
 from stayledger.plans.staging import export_feeds
 from stayledger.plans.tables import AUDIT_LOG, GUEST_STAY
-from stayledger.queries import loads
+from stayledger.queries import audit, loads
 from stayledger.runtime.buckets import BUCKET_ROWS_SETTING, Buckets
 from stayledger.runtime.scratch import materialize
 from stayledger.schemas import STAY
@@ -125,3 +125,12 @@ def test_stopped_restarted_and_repeated_loads_shuffle_their_stays_once(spark, fo
 def test_each_merge_shuffles_its_stays_once(spark, folder, shuffles):
     loads.staged_merge_load(spark, folder)
     assert stay_shuffles(shuffles) == ["raw"] * 2
+
+
+def test_reconciling_shuffles_the_audit_log_once(spark, folder, shuffles, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BUCKET_ROWS_SETTING, 4)
+    assert sorted(hotel.values(audit.audit_reconcile(spark, folder), "stay_id")) == [(2,), (8,)]
+    assert stay_shuffles(shuffles) == ["raw"] * 2
+    of_the_log = [columns for columns in shuffles if columns & {"audit_id", "before"} and "changed_by" not in columns]
+    assert of_the_log == [{"audit_id", "stay_id", "new_status", "new_total_amount"}]
