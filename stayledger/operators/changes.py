@@ -90,12 +90,12 @@ def newer_states(stored: DataFrame, rows: DataFrame, buckets: Buckets | None = N
     return current_stays(rows, buckets).join(replaced, "stay_id", "left").where(F.col("replaced").isNull() | is_newer)
 
 
-def not_outdated(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def not_outdated(rows: DataFrame, stored: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Each stay's newest staged row, unless the stored stay was changed later."""
     age = F.struct("last_updated", "change_time")
     ages = stored.select("stay_id", age.alias("stored_age"))
     in_time = F.col("stored_age").isNull() | (age >= F.col("stored_age"))
-    return current_stays(rows).join(ages, "stay_id", "left").where(in_time).drop("stored_age")
+    return current_stays(rows, buckets).join(ages, "stay_id", "left").where(in_time).drop("stored_age")
 
 
 def accepted_states(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

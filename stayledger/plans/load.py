@@ -114,7 +114,9 @@ def apply_load(
     stored_before = transaction.read_for(GUEST_STAY, extracted.rows)
     buckets = transaction.buckets_for(GUEST_STAY, extracted.rows)
     flagged = with_missing_flags(extracted.rows, guests, rooms)
-    accepted = not_outdated(faultless(flagged), stored_before) if options.take_late_rows else faultless(flagged)
+    accepted = faultless(flagged)
+    if options.take_late_rows:
+        accepted = not_outdated(accepted, stored_before, buckets)
     batch = final_rows(accepted, guests, rooms, run_time, origin=extracted.rows, buckets=buckets)
     upserted, quality, _ = run_together(
         transaction.spark,

@@ -134,3 +134,9 @@ def test_reconciling_shuffles_the_audit_log_once(spark, folder, shuffles, config
     assert stay_shuffles(shuffles) == ["raw"] * 2
     of_the_log = [columns for columns in shuffles if columns & {"audit_id", "before"} and "changed_by" not in columns]
     assert of_the_log == [{"audit_id", "stay_id", "new_status", "new_total_amount"}]
+
+
+def test_taking_late_rows_costs_no_further_shuffle_of_stays(spark, folder, shuffles, configure):
+    configure(BUCKET_ROWS_SETTING, 4)
+    loads.late_changes_load(spark, folder)
+    assert stay_shuffles(shuffles) == ["raw"] * 2
