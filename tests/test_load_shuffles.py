@@ -140,3 +140,8 @@ def test_taking_late_rows_costs_no_further_shuffle_of_stays(spark, folder, shuff
     configure(BUCKET_ROWS_SETTING, 4)
     loads.late_changes_load(spark, folder)
     assert stay_shuffles(shuffles) == ["raw"] * 2
+
+
+def test_full_and_incremental_loads_shuffle_their_stays_once(spark, folder, shuffles):
+    loads.incremental_load(spark, folder)
+    assert stay_shuffles(shuffles) == ["raw"] * 2
