@@ -135,7 +135,9 @@ def report_pack_export(
     exports, warehouse = Exports(spark, data_dir), empty_warehouse(spark)
     with warehouse.transaction() as transaction:
         stage(transaction, Feed.from_records(ROOM, exports.rooms), RUN_TIME)
-        transaction.upsert(GUEST_STAY, final_rows(exports.stays, exports.guests, exports.rooms, RUN_TIME))
+        buckets = transaction.buckets_for(GUEST_STAY, exports.stays)
+        stays = final_rows(exports.stays, exports.guests, exports.rooms, RUN_TIME, buckets=buckets)
+        transaction.upsert(GUEST_STAY, stays)
     return export_report_pack(warehouse, run_date, output_folder or scratch_folder(spark, "reports"))
 
 

@@ -145,3 +145,8 @@ def test_taking_late_rows_costs_no_further_shuffle_of_stays(spark, folder, shuff
 def test_full_and_incremental_loads_shuffle_their_stays_once(spark, folder, shuffles):
     loads.incremental_load(spark, folder)
     assert stay_shuffles(shuffles) == ["raw"] * 2
+
+
+def test_the_report_pack_shuffles_its_stays_once(spark, folder, shuffles):
+    loads.report_pack_export(spark, folder)
+    assert stay_shuffles([columns for columns in shuffles if "stay_id" in columns]) == ["raw"]
