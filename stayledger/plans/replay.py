@@ -68,9 +68,10 @@ def replay_quarantine(transaction: Transaction, run_time: datetime) -> ReplaySum
         winners = materialize(_outranking(released.rows, stored))
         judged = released.rows.join(winners.select(*FILE_POSITION.names, "outcome"), FILE_POSITION.names, "left")
         judged = judged.fillna({"outcome": "superseded"}).withColumn("released_on", day_literal(run_time.date()))
+        buckets = transaction.buckets_for(GUEST_STAY, winners)
         run_together(
             transaction.spark,
-            lambda: transaction.upsert(GUEST_STAY, final_rows(winners, guests, rooms, run_time)),
+            lambda: transaction.upsert(GUEST_STAY, final_rows(winners, guests, rooms, run_time, buckets=buckets)),
             lambda: audit_upsert(transaction, stored, winners, run_time),
             lambda: transaction.append(RELEASES, judged),
         )

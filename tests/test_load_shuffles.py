@@ -150,3 +150,9 @@ def test_full_and_incremental_loads_shuffle_their_stays_once(spark, folder, shuf
 def test_the_report_pack_shuffles_its_stays_once(spark, folder, shuffles):
     loads.report_pack_export(spark, folder)
     assert stay_shuffles([columns for columns in shuffles if "stay_id" in columns]) == ["raw"]
+
+
+def test_released_stays_are_not_shuffled_once_they_are_enriched(spark, folder, shuffles):
+    outcomes = loads.quarantine_replay(spark, folder).where("outcome = 'inserted'")
+    assert sorted(hotel.values(outcomes, "stay_id")) == [(5,), (6,)]
+    assert set(stay_shuffles(shuffles)) == {"raw"}
