@@ -156,3 +156,8 @@ def test_released_stays_are_not_shuffled_once_they_are_enriched(spark, folder, s
     outcomes = loads.quarantine_replay(spark, folder).where("outcome = 'inserted'")
     assert sorted(hotel.values(outcomes, "stay_id")) == [(5,), (6,)]
     assert set(stay_shuffles(shuffles)) == {"raw"}
+
+
+def test_each_nightly_load_shuffles_its_stays_once(spark, folder, shuffles):
+    loads.nightly_loads_catch_up(spark, folder)
+    assert stay_shuffles(shuffles) == ["raw"] * 2
