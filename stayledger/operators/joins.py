@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.sieve import sieve_for
 from stayledger.runtime.buckets import Buckets
 from stayledger.runtime.sizes import estimated_bytes, fits_broadcast, fits_hash_join
 from stayledger.runtime.skew import find_hot_keys
@@ -70,14 +71,19 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """``table`` as far as a join with ``batch`` on ``keys`` needs it.
 
     When a small batch meets a large table, the batch's keys are broadcast and filter the table while it is
-    scanned, so that a nightly load shuffles only the rows it concerns. Otherwise the table is returned whole.
+    scanned, so that a nightly load shuffles only the rows it concerns. Keys too many to broadcast are sent as a
+    sieve, which keeps some other rows too and so pays only for a batch under half the table. Otherwise the table is
+    returned whole.
     """
-    wanted = batch.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(wanted):
-        return table
-    if estimated_bytes(wanted) >= estimated_bytes(table.select(*keys)):
+    if fits_broadcast(table):
         return table
-    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi").select(*table.columns)
+    wanted = batch.select(*keys)
+    batch_bytes, table_bytes = estimated_bytes(wanted), estimated_bytes(table.select(*keys))
+    if batch_bytes < table_bytes and fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi").select(*table.columns)
+    if 2 * batch_bytes < table_bytes and (sieve := sieve_for(table, wanted, keys)):
+        return sieve.caught(table)
+    return table
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:

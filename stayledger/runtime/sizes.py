@@ -22,14 +22,15 @@ def is_local(spark: SparkSession) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def fits_hash_join(rows: DataFrame) -> bool:
     """Whether each task's share of evenly shuffled ``rows`` is within the broadcast threshold."""
     spark = rows.sparkSession
-    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
+    return estimated_bytes(rows) <= broadcast_limit(spark) * shuffle_partitions(spark)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
