@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.joins import lookup, narrowed
+from stayledger.operators.joins import lookup_rare, narrowed
 from stayledger.runtime.scratch import materialize
 from stayledger.runtime.sizes import fits_broadcast
 
@@ -19,7 +19,7 @@ def with_missing_flags(rows: DataFrame, guests: DataFrame, rooms: DataFrame) ->
     """Add ``missing_guest`` and ``missing_room``: the id is null or absent from its master.
 
     A master too large to broadcast is compared with the distinct ids only. The rows are then joined with the
-    unknown ones among them, which as a rule are few enough to spare the rows a shuffle.
+    unknown ones among them, which spares most rows a shuffle even if those are too many to broadcast.
     """
     flagged = rows
     for flag, key, master in zip(_FLAGS, ("guest_id", "room_id"), (guests, rooms)):
@@ -29,7 +29,7 @@ def with_missing_flags(rows: DataFrame, guests: DataFrame, rooms: DataFrame) ->
         else:
             unknown = rows.select(key).distinct().join(narrowed(known, rows, [key]).distinct(), key, "left_anti")
             listed, missing = materialize(unknown), F.col(flag).isNotNull() | F.col(key).isNull()
-        flagged = lookup(flagged, listed.withColumn(flag, F.lit(True)), [key], origin=rows).withColumn(flag, missing)
+        flagged = lookup_rare(flagged, listed.withColumn(flag, F.lit(True)), [key], rows).withColumn(flag, missing)
     return flagged.select(*rows.columns, *_FLAGS)
 
 

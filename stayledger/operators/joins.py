@@ -39,6 +39,17 @@ def lookup(
     return rows.withColumn("_salt", salt).join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_rare(rows: DataFrame, listed: DataFrame, keys: Sequence[str], origin: DataFrame) -> DataFrame:
+    """A left :func:`lookup` in a list that concerns few of ``rows``.
+
+    If the list is too long to broadcast, ``rows`` are read twice, and only those that may be on it are shuffled.
+    """
+    if fits_broadcast(listed) or not (sieve := sieve_for(rows, listed, keys)):
+        return lookup(rows, listed, keys, origin=origin)
+    looked_up = lookup(sieve.caught(rows), listed, keys, origin=origin)
+    return looked_up.unionByName(sieve.passed(rows), allowMissingColumns=True)
+
+
 def lookup_in_buckets(
     rows: DataFrame, master: DataFrame, key: str, origin: DataFrame, buckets: Buckets | None
 ) -> DataFrame:

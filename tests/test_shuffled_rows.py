@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.cleaning import with_missing_flags
 from stayledger.operators.enrich import with_guest
 from stayledger.operators.sieve import sieve_for
+from stayledger.runtime.scratch import materialize
+from stayledger.runtime.skew import HOT_KEY_ROWS_SETTING
 from stayledger.schemas import GUEST
 from tests.hotel import frame, values
 
@@ -64,3 +67,14 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_master(spark,
     found, shuffled = run(with_guest(batch, guests).select("guest_id", "city"), "city")
     assert found == Counter((n, str(n) if n < GUESTS else None) for n in range(0, GUESTS + 1, 20))
     assert 0 < shuffled < GUESTS / 10
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 20_000], ids=["salted", "plain"])
+def test_unknown_ids_too_many_to_broadcast_do_not_shuffle_all_stays(spark, guests, configure, hot_key_rows):
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    known = range(GUESTS)
+    stays = [(n, n, n - 300) for n in range(GUESTS + 300)] + [(1, None, 1), (2, 2, None)] * 2 + [(None, -1, 5)] * 400
+    rows = materialize(frame(spark, "stay_id long, guest_id long, room_id long", stays))
+    found, shuffled = run(with_missing_flags(rows, guests, spark.range(GUESTS).toDF("room_id")), "stay_id")
+    assert found == Counter((stay, guest, room, guest not in known, room not in known) for stay, guest, room in stays)
+    assert 0 < shuffled < len(stays) / 5
