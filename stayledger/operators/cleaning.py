@@ -23,11 +23,11 @@ def with_missing_flags(rows: DataFrame, guests: DataFrame, rooms: DataFrame) ->
     """
     flagged = rows
     for flag, key, master in zip(_FLAGS, ("guest_id", "room_id"), (guests, rooms)):
-        known = master.select(key)
+        known = narrowed(master, rows, [key]).select(key)
         if fits_broadcast(known):
             listed, missing = known.distinct(), F.col(flag).isNull()
         else:
-            unknown = rows.select(key).distinct().join(narrowed(known, rows, [key]).distinct(), key, "left_anti")
+            unknown = rows.select(key).distinct().join(known.distinct(), key, "left_anti")
             listed, missing = materialize(unknown), F.col(flag).isNotNull() | F.col(key).isNull()
         flagged = lookup_rare(flagged, listed.withColumn(flag, F.lit(True)), [key], rows).withColumn(flag, missing)
     return flagged.select(*rows.columns, *_FLAGS)

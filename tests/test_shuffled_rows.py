@@ -28,8 +28,10 @@ def small_broadcasts(configure) -> None:
 
 @pytest.fixture
 def guests(spark) -> DataFrame:
+    """The ids are out of order, as Spark would group a plain range without a shuffle."""
     blank = {field.name: F.lit(None).cast(field.kind) for field in GUEST.fields}
-    filled = {"guest_id": F.col("id"), "record_no": F.col("id"), "city": F.col("id").cast("string")}
+    guest_id = F.col("id") * 7 % GUESTS
+    filled = {"guest_id": guest_id, "record_no": F.col("id"), "city": guest_id.cast("string")}
     return spark.range(GUESTS).withColumns(blank | filled).drop("id")
 
 
@@ -78,3 +80,11 @@ def test_unknown_ids_too_many_to_broadcast_do_not_shuffle_all_stays(spark, guest
     found, shuffled = run(with_missing_flags(rows, guests, spark.range(GUESTS).toDF("room_id")), "stay_id")
     assert found == Counter((stay, guest, room, guest not in known, room not in known) for stay, guest, room in stays)
     assert 0 < shuffled < len(stays) / 5
+
+
+def test_checking_a_small_batch_does_not_shuffle_every_id_of_a_wide_master(spark, guests, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 10 * GUESTS)
+    night = spark.range(GUESTS - 5, GUESTS + 5).select(F.col("id").alias("guest_id"), F.lit(0).alias("room_id"))
+    found, shuffled = run(with_missing_flags(night, guests, spark.range(1).toDF("room_id")), "guest_id")
+    assert found == Counter((n, 0, n >= GUESTS, False) for n in range(GUESTS - 5, GUESTS + 5))
+    assert shuffled <= 20
